@@ -13,13 +13,15 @@ class Entity:
         name: The name that landed pages carry.
         id_path: The payload field that identifies a record across repositories.
         date_path: The payload field that is compared with the high-water mark.
-        keeps_undated: Whether an item without that field is loaded.
+        account_path: The payload object that describes the author's account.
+        keeps_undated: Whether an item without a date is loaded.
         stray_key: A top-level key that marks an item as belonging to another entity.
     """
 
     name: str
     id_path: str = "id"
     date_path: str = "updated_at"
+    account_path: str = "user"
     keeps_undated: bool = True
     stray_key: str | None = None
 
@@ -29,10 +31,11 @@ class Entity:
         return f"raw_{self.name}"
 
 
-COMMITS = Entity("commits", id_path="sha", date_path="commit.committer.date")
+COMMITS = Entity("commits", id_path="sha", date_path="commit.committer.date", account_path="author")
 PULL_REQUESTS = Entity("pull_requests", keeps_undated=False)
 ISSUES = Entity("issues", stray_key="pull_request")
 PULL_REQUEST_DETAILS = Entity("pull_request_details")
 
 # The entities that come from list endpoints, in the order in which they are loaded.
 ENTITIES = (COMMITS, PULL_REQUESTS, ISSUES)
+ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)

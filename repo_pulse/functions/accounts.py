@@ -2,32 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from repo_pulse.functions.payload import Field, text
 
-from repo_pulse.functions.payload import PAYLOAD
+# The two signs of an automated account: the host's account type, and a word anywhere in the
+# login and in any case, as "Abbott" also has it.
+HAS_BOT_TYPE = "author_type = 'Bot'"
+HAS_BOT_LOGIN = "author_login RLIKE '(?i)bot'"
 
-# The two signs of an automated account: the host's account type, and a word in the login.
-BOT_TYPE = "Bot"
-BOT_LOGIN_WORD = "bot"
+# The flag is null if neither sign shows but one of them could not be checked.
+IS_BOT = f"({HAS_BOT_TYPE} OR {HAS_BOT_LOGIN})"
 
 
-def has_bot_login(login: Column) -> Column:
-    """Whether a login contains the word in any case and position, as "Abbott" also does."""
-    return F.lower(login).contains(BOT_LOGIN_WORD)
-
-
-def is_bot(account_type: Column, login: Column) -> Column:
-    """The bot heuristic. It is null if neither sign shows but one of them could not be checked."""
-    return (account_type == BOT_TYPE) | has_bot_login(login)
-
-
-def author_fields(path: str) -> dict[str, Column]:
-    """The id, login, type and bot flag of the account object at ``path``."""
-    login, account_type = PAYLOAD.text(f"{path}.login"), PAYLOAD.text(f"{path}.type")
-    return {
-        "author_id": PAYLOAD.text(f"{path}.id"),
-        "author_login": login,
-        "author_type": account_type,
-        "is_bot": is_bot(account_type, login),
-    }
+def author_fields(path: str) -> dict[str, Field]:
+    """The id, login and type of the account object at ``path``."""
+    return {f"author_{key}": text(f"{path}.{key}") for key in ("id", "login", "type")}

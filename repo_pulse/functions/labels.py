@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repo_pulse.functions.payload import Json
+from repo_pulse.functions.payload import member_text_sql
 
 
 def label_names(labels: str) -> Column:
@@ -14,5 +14,5 @@ def label_names(labels: str) -> Column:
     Null and empty names are dropped. Without an array the result is empty, never null.
     """
     elements = f"try_cast(try_parse_json({labels}) AS array<variant>)"
-    names = f"transform({elements}, label -> lower(trim({Json('label').text_sql('name')})))"
+    names = f"transform({elements}, item -> lower(trim({member_text_sql('item', 'name')})))"
     return F.expr(f"coalesce(array_distinct(filter({names}, name -> name != '')), array())")

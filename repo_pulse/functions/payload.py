@@ -1,118 +1,173 @@
 """Reading JSON payloads.
 
-A payload is parsed once, into a VARIANT, and every field is a lookup in that value. Reading
-never fails: what is absent, of the wrong kind or unreadable is null, and
+A job declares the fields that it wants, and ``with_fields`` parses each payload once for all of
+them. Reading never fails: what is absent, of the wrong kind or unreadable is null, and
 ``quality.quarantine`` reports it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # ISO 8601 with seconds and a zone. The calendar has no year zero.
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 # Up to 18 digits always fit a BIGINT, and so does the sum of two such counts.
 COUNT_PATTERN = r"\A\d{1,18}\z"
 
+# Parser options that turn off the extensions to JSON that Spark accepts by default.
+STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
 
 @dataclass(frozen=True)
-class Json:
-    """Typed access to the JSON value at ``root`` in a VARIANT column, by dotted path."""
+class Field:
+    """A value in a payload: its dotted path, its type for the parser and the SQL that reads it."""
+
+    path: str
+    parsed_as: str
+    sql: str
 
-    column: str
-    root: str = "$"
 
-    def _get(self, path: str, sql_type: str) -> str:
-        location = f"{self.root}.{path}" if path else self.root
-        return f"try_variant_get({self.column}, '{location}', '{sql_type}')"
+def text(path: str) -> Field:
+    """The string, number or boolean at ``path`` as text; null for anything else.
+
+    The parser hands over objects and arrays as text too. Only a value that begins like one
+    needs the second look that tells it from a title such as "[cli] crash".
+    """
+    value = f"_payload.{path}"
+    is_string = f"schema_of_variant({_variant_sql(path)}) = 'STRING'"
+    looks_nested = f"startswith({value}, '{{') OR startswith({value}, '[')"
+    return Field(path, "string", f"if({looks_nested}, if({is_string}, {value}, NULL), {value})")
 
-    def _matching(self, path: str, pattern: str, sql_type: str) -> Column:
-        text = f"regexp_extract({self._get(path, 'string')}, r'{pattern}', 0)"
-        return F.expr(f"try_cast({text} AS {sql_type})")
 
-    def _is_nested_sql(self, path: str) -> str:
-        as_object, as_array = self._get(path, "struct<>"), self._get(path, "array<variant>")
-        return f"({as_object} IS NOT NULL OR {as_array} IS NOT NULL)"
+def time(path: str) -> Field:
+    """The instant at ``path``, with its offset applied."""
+    return _matching(path, TIME_PATTERN, "TIMESTAMP_LTZ")
 
-    def text_sql(self, path: str) -> str:
-        """``text`` as SQL, for use inside lambda expressions."""
-        return f"if({self._is_nested_sql(path)}, NULL, {self._get(path, 'string')})"
 
-    def text(self, path: str) -> Column:
-        """The string, number or boolean at ``path`` as text; null for anything else."""
-        return F.expr(self.text_sql(path))
+def count(path: str) -> Field:
+    """The unsigned whole number at ``path``, quoted or not."""
+    return _matching(path, COUNT_PATTERN, "BIGINT")
 
-    def time(self, path: str) -> Column:
-        """The instant at ``path``, with its offset applied."""
-        return self._matching(path, TIME_PATTERN, "TIMESTAMP_LTZ")
 
-    def count(self, path: str) -> Column:
-        """The unsigned whole number at ``path``, quoted or not."""
-        return self._matching(path, COUNT_PATTERN, "BIGINT")
+def array_length(path: str) -> Field:
+    """The number of elements of the array at ``path``; null if there is no array."""
+    return Field(path, "array<variant>", f"array_size(_payload.{path})")
 
-    def value(self, path: str) -> Column:
-        """The value at ``path`` as a VARIANT. It is SQL null only if the key is absent."""
-        return F.expr(self._get(path, "variant"))
 
-    def elements(self, path: str = "") -> Column:
-        """The elements of the array at ``path``; null if there is no array."""
-        return F.expr(self._get(path, "array<variant>"))
+def first_element_text(path: str, key: str) -> Field:
+    """The text under ``key`` in the first element of the array at ``path``."""
+    return Field(path, "array<variant>", member_text_sql(f"get(_payload.{path}, 0)", key))
 
-    def members(self, path: str = "") -> Column:
-        """The keys and values of the object at ``path``; null if there is no object."""
-        return F.expr(self._get(path, "map<string,variant>"))
 
-    def is_nested(self, path: str) -> Column:
-        """Whether the value at ``path`` is an object or an array."""
-        return F.expr(self._is_nested_sql(path))
+def has_key(key: str) -> Field:
+    """Whether the payload has a top-level key, even one whose value is JSON null."""
+    return Field(key, "variant", f"_payload.{key} IS NOT NULL")
 
 
-# The column that ``with_payload`` adds.
-PAYLOAD = Json("payload", "$[0]")
+def json_text(path: str) -> Field:
+    """The value at ``path`` as compact JSON, keys in their order; null if absent or JSON null."""
+    value = f"_payload.{path}"
+    quoted = f"to_json({_variant_sql(path)})"
+    compact = f"if(startswith({quoted}, '\"'), {quoted}, {unescaped_sql(value)})"
+    return Field(path, "string", f"if({value} IS NULL, NULL, {compact})")
 
 
-def with_payload(rows: DataFrame, text: str = "data", opening: str = "{") -> DataFrame:
-    """Parse the column ``text`` into the column ``payload``, to be read through ``PAYLOAD``.
+def with_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Add ``is_damaged`` and the given fields of the payload in the column ``data``.
 
-    The payload is null, or *damaged*, unless the text is exactly one complete JSON value that
-    begins with ``opening``. Spark's parser ignores whatever follows the first value, so the text
-    is parsed as the first element of an array that must go on to end in the text's length.
+    A payload is *damaged*, and all its fields are null, unless it is exactly one complete JSON
+    object. Spark's parser ignores whatever follows the first value, so the payload is parsed as
+    the first element of an array that must go on to end in the payload's length.
 
     The parse sits in a generator because Catalyst copies a projected expression into every
     filter that is pushed past it, which would parse a payload once for each condition.
     """
-    length = f"string(octet_length({text}))"
-    parsed = f"explode(array(try_parse_json(concat('[', {text}, ',', {length}, ']'))))"
+    shape = _struct_sql({"_length": "int", **{f.path: f.parsed_as for f in fields.values()}})
+    wrapped = """concat('{"_parts":[', data, ',{"_length":', octet_length(data), '}]}')"""
+    options = f"map({STRICT_JSON}, 'columnNameOfCorruptRecord', '_irregular')"
+    parsed = f"from_json({wrapped}, '_parts array<{shape}>, _irregular string', {options})"
+    # A payload is irregular after a syntax error, but also if a value has an unexpected type.
     is_whole = (
-        f"try_variant_get(payload, '$[1]', 'string') = {length}"
-        " AND try_variant_get(payload, '$[2]', 'variant') IS NULL"
-        rf" AND {text} RLIKE r'\A\s*\{opening}'"
+        "array_size(_parts) = 2 AND get(_parts, 1)._length = octet_length(data) AND if("
+        r"_irregular IS NULL, true, data RLIKE r'\A\s*\{' AND try_parse_json(data) IS NOT NULL)"
     )
-    return rows.selectExpr("*", f"{parsed} AS payload").withColumn(
-        "payload", F.expr(f"if({is_whole}, payload, NULL)")
+    return (
+        rows.selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr("*", f"if({is_whole}, get(_parts, 0), NULL) AS _payload")
+        .selectExpr(
+            "* EXCEPT (_parts, _irregular, _payload)",
+            "_payload IS NULL AS is_damaged",
+            *(f"{field.sql} AS {name}" for name, field in fields.items()),
+        )
     )
 
 
-def compact_json(path: str, text: str = "data") -> Column:
-    """The payload's value at ``path`` as compact JSON text; null if absent or JSON null.
+def with_members(rows: DataFrame) -> DataFrame:
+    """Add ``members``: all keys of the payload with their values as VARIANTs; null if damaged."""
+    wrapped = "try_parse_json(concat('[', data, ',{\"_length\":', octet_length(data), '}]'))"
+    parts = f"try_variant_get({wrapped}, '$', 'array<map<string, variant>>')"
+    length = "try_cast(get(_parts, 1)['_length'] AS int)"
+    is_whole = f"array_size(_parts) = 2 AND {length} = octet_length(data)"
+    return rows.selectExpr("*", f"explode(array({parts})) AS _parts").selectExpr(
+        "* EXCEPT (_parts)", f"if({is_whole}, _parts[0], NULL) AS members"
+    )
+
 
-    A VARIANT sorts the keys of its objects, so nested values are taken from the original text.
+def with_objects(rows: DataFrame, array_text: str) -> DataFrame:
+    """Split the JSON array that the SQL ``array_text`` gives into the column ``objects``.
+
+    Each object becomes its compact text, keys in their order, and any other element a null. The
+    column is null unless the text is exactly one complete array. The text is parsed a second
+    time, as a VARIANT, because only that tells an object from a string that spells one.
     """
-    value = PAYLOAD.value(path)
-    nested = unescape_surrogates(F.get_json_object(text, f"$.{path}"))
-    return F.when(PAYLOAD.is_nested(path), nested).when(~F.is_variant_null(value), F.to_json(value))
+    length = f"string(octet_length({array_text}))"
+    wrapped = f"concat('[', {array_text}, ',[', {length}, ']]')"
+    parts = f"from_json({wrapped}, 'array<array<string>>', map({STRICT_JSON}))"
+    is_whole = f"array_size(_parts) = 2 AND get(_parts, 1) = array({length})"
+    shapes = f"try_variant_get(try_parse_json({array_text}), '$', 'array<struct<>>')"
+    objects = f"zip_with(_parts[0], {shapes}, (item, shape) -> if(shape IS NULL, NULL, item))"
+    return rows.selectExpr("*", f"explode(array({parts})) AS _parts").selectExpr(
+        "* EXCEPT (_parts)", f"explode(array(if({is_whole}, {objects}, NULL))) AS objects"
+    )
 
 
-def unescape_surrogates(json_text: Column) -> Column:
-    """Spell out the characters, such as emoji, that Spark writes as two ``\\u`` escapes.
+def member_text_sql(variant: str, key: str) -> str:
+    """SQL for the string, number or boolean under ``key`` in a VARIANT, as text."""
+    member = f"try_variant_get({variant}, '$.{key}')"
+    return f"if(left(to_json({member}), 1) IN ('{{', '['), NULL, try_cast({member} AS string))"
+
+
+def unescaped_sql(json: str) -> str:
+    """SQL that spells out the characters, such as emoji, that Spark writes as two escapes.
 
     Quotes and all other backslashes are escaped once more, and the whole is decoded as one JSON
     string, which undoes exactly that and resolves the surrogate pairs.
     """
-    guarded = F.replace(json_text, F.lit("\\\\"), F.lit(r"\u005c\u005c"))
-    guarded = F.regexp_replace(guarded, r"\\(?!uD|u005c)", r"\\u005c")
-    guarded = F.replace(guarded, F.lit('"'), F.lit(r"\u0022"))
-    return F.get_json_object(F.concat(F.lit('"'), guarded, F.lit('"')), "$")
+    guarded = rf"replace({json}, r'\\', r'\u005c\u005c')"
+    guarded = rf"regexp_replace({guarded}, r'\\(?!uD|u005c)', r'\\u005c')"
+    guarded = rf"""replace({guarded}, '"', r'\u0022')"""
+    decoded = f"""get_json_object(concat('"', {guarded}, '"'), '$')"""
+    return rf"if(contains({json}, r'\uD'), {decoded}, {json})"
+
+
+def _matching(path: str, pattern: str, sql_type: str) -> Field:
+    value = f"_payload.{path}"
+    cast = f"try_cast({value} AS {sql_type})"
+    return Field(path, "string", f"if({value} RLIKE r'{pattern}', {cast}, NULL)")
+
+
+def _variant_sql(path: str) -> str:
+    return f"try_variant_get(try_parse_json(data), '$.{path}')"
+
+
+def _struct_sql(types: Mapping[str, str]) -> str:
+    """The nested struct type that holds the given dotted paths."""
+    members: dict[str, dict[str, str]] = {}
+    for path, sql_type in types.items():
+        name, _, rest = path.partition(".")
+        members.setdefault(name, {})[rest] = sql_type
+    declared = (f"{name}: {inner.get('') or _struct_sql(inner)}" for name, inner in members.items())
+    return f"struct<{', '.join(declared)}>"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
@@ -46,18 +46,39 @@ def contributions(
     """One row per commit and pull request, and per issue if given: who did it, where and when.
 
     ``entity`` tells the kind and ``contributed_at`` the time. ``extra`` names further columns
-    that all the inputs have.
+    to keep, which are null for the kinds that lack them.
     """
-    shared = ["record_id", "repo_id", "author_id", "author_login", "is_bot", *extra]
+    wanted = ["record_id", "repo_id", "author_id", "author_login", "is_bot", *extra]
+
+    def timed_by(rows: DataFrame, time: str) -> DataFrame:
+        kept = (name for name in wanted if name in rows.columns)
+        return rows.selectExpr(*kept, f"{time} AS contributed_at")
+
     kinds = {
-        COMMITS.name: commits.selectExpr(*shared, "authored_at AS contributed_at"),
-        PULL_REQUESTS.name: pull_requests.selectExpr(*shared, "created_at AS contributed_at"),
+        COMMITS.name: timed_by(commits, "authored_at"),
+        PULL_REQUESTS.name: timed_by(pull_requests, "created_at"),
     }
     if issues is not None:
-        kinds[ISSUES.name] = issues.selectExpr(*shared, "created_at AS contributed_at")
+        kinds[ISSUES.name] = timed_by(issues, "created_at")
     return stacked("entity", kinds)
 
 
+def human_periods(contributed: DataFrame, period: Column) -> DataFrame:
+    """The distinct pairs of ``author_id`` and ``period`` in which a human contributed.
+
+    A *human* is an account whose bot flag is false on some contribution, even an untimed one,
+    and true on none. The calendar bounds the window that finds that out.
+    """
+    return (
+        contributed.where("author_id IS NOT NULL")
+        .groupBy("author_id", period.alias("period"))
+        .agg(F.bool_or("is_bot").alias("is_bot"))
+        .withColumn("is_bot", F.bool_or("is_bot").over(Window.partitionBy("author_id")))
+        .where("NOT is_bot AND period IS NOT NULL")
+        .drop("is_bot")
+    )
+
+
 def accounts(contributed: DataFrame, *measures: Column) -> DataFrame:
     """One row per account that contributed, with any further aggregates in ``measures``.
 

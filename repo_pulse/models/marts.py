@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.functions.periods import month_at, period_start, utc_date
 from repo_pulse.models import kpis
-from repo_pulse.models.intermediate import (
-    accounts,
-    contributions,
-    measured_pull_requests,
-    reviewable,
-)
+from repo_pulse.models.intermediate import accounts, contributions, reviewable
 from repo_pulse.operators.frames import union_all
 from repo_pulse.settings import Settings, month_number
 
@@ -23,15 +18,14 @@ _COUNTS_BY_ENTITY = (
 )
 
 
-def contributor_dimension(contributed: DataFrame, settings: Settings) -> DataFrame:
-    """One row per account in ``intermediate.contributions``, and whether it is still active."""
-    is_active = F.col("last_contribution_at") >= settings.active_since
-    return accounts(contributed).withColumn("is_active", is_active)
+def with_activity(people: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``is_active`` to ``intermediate.accounts``; null if no contribution has a time."""
+    return people.withColumn("is_active", F.col("last_contribution_at") >= settings.active_since)
 
 
 def contributors(commits: DataFrame, pull_requests: DataFrame, settings: Settings) -> DataFrame:
     """The accounts that wrote a commit or a pull request, bots included."""
-    return contributor_dimension(contributions(commits, pull_requests), settings)
+    return with_activity(accounts(contributions(commits, pull_requests)), settings)
 
 
 def users(commits: DataFrame, pull_requests: DataFrame, issues: DataFrame) -> DataFrame:
@@ -53,11 +47,10 @@ def repositories(
     settings: Settings,
 ) -> DataFrame:
     """Every repository that is listed or has records, with its totals and open work."""
-    stateless = commits.withColumn("state", F.lit(None).cast("string"))
     is_code = F.col("entity") != "issues"
     is_past_code = is_code & (F.col("contributed_at") <= settings.now)
     totals = (
-        contributions(stateless, pull_requests, issues, extra=["state"])
+        contributions(commits, pull_requests, issues, extra=["state"])
         .groupBy("repo_id")
         .agg(
             *map(F.expr, _COUNTS_BY_ENTITY),
@@ -74,7 +67,9 @@ def repositories(
 def months(spark: SparkSession, settings: Settings) -> DataFrame:
     """The calendar: one row per complete month of the reporting period."""
     first, end = map(month_number, settings.complete_months)
-    calendar = spark.range(first, end, numPartitions=1).select(month_at("id").alias("month"))
+    calendar = spark.range(first, end, numPartitions=1).select(
+        month_at("id").alias("month"), month_at("id - 1").alias("previous_month")
+    )
     return calendar.withColumns(
         {
             "quarter": period_start("month", "quarter"),
@@ -116,8 +111,8 @@ def contributor_activity(
     )
 
 
-def pull_request_sizes(staged: DataFrame, details: DataFrame) -> DataFrame:
-    """Staged pull requests with their size, and whether the details need fetching again."""
+def pull_request_sizes(pull_requests: DataFrame, details: DataFrame) -> DataFrame:
+    """Pull requests with their size, and whether the details need fetching again."""
     sizes = details.where("NOT is_damaged").selectExpr(
         "record_id",
         "additions",
@@ -133,5 +128,5 @@ def pull_request_sizes(staged: DataFrame, details: DataFrame) -> DataFrame:
         .when(F.expr("details_updated_at < updated_at"), "stale")
         .otherwise("fresh")
     )
-    pull_requests = measured_pull_requests(staged).drop("commit_count")
-    return pull_requests.join(sizes, "record_id", "left").withColumn("details_status", status)
+    sized = pull_requests.drop("commit_count").join(sizes, "record_id", "left")
+    return sized.withColumn("details_status", status)

@@ -1,83 +1,69 @@
 """Staging: one typed row per record, from its current snapshot.
 
-Each function reads every field that some job uses; Catalyst drops those that a given job does
-not. ``models.catalog`` declares which of them the staged tables publish. Ids and numbers stay
-text, because they are names and not quantities.
+Ids and numbers stay text, because they are names and not quantities. ``models.catalog`` declares
+which columns the staged tables publish.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUEST_DETAILS, PULL_REQUESTS, Entity
-from repo_pulse.functions.accounts import author_fields
-from repo_pulse.functions.payload import PAYLOAD, compact_json
-from repo_pulse.operators.snapshots import current_rows
-
-
-def _commit_fields() -> dict[str, Column]:
-    return {
-        "commit_sha": PAYLOAD.text("sha"),
-        "authored_at": PAYLOAD.time("commit.author.date"),
-        "committed_at": PAYLOAD.time("commit.committer.date"),
-        "author_email": PAYLOAD.text("commit.author.email"),
-        "is_merge_commit": F.array_size(PAYLOAD.elements("parents")) > 1,
-        "first_parent_sha": PAYLOAD.text("parents[0].sha"),
-        **author_fields("author"),
-    }
-
-
-def _pull_request_fields() -> dict[str, Column]:
-    return {
-        "pr_number": PAYLOAD.text("number"),
-        "state": PAYLOAD.text("state"),
-        "is_draft": PAYLOAD.text("draft") == "true",
-        "created_at": PAYLOAD.time("created_at"),
-        "closed_at": PAYLOAD.time("closed_at"),
-        "merged_at": PAYLOAD.time("merged_at"),
-        "merge_commit_sha": PAYLOAD.text("merge_commit_sha"),
-        "commit_count": PAYLOAD.count("commits"),
-        **author_fields("user"),
-    }
-
-
-def _issue_fields() -> dict[str, Column]:
-    return {
-        "issue_number": PAYLOAD.text("number"),
-        "title": PAYLOAD.text("title"),
-        "body": PAYLOAD.text("body"),
-        "state": PAYLOAD.text("state"),
-        "created_at": PAYLOAD.time("created_at"),
-        "closed_at": PAYLOAD.time("closed_at"),
-        "comment_count": PAYLOAD.count("comments"),
-        "labels": compact_json("labels"),
-        **author_fields("user"),
-    }
-
-
-def _detail_fields() -> dict[str, Column]:
-    return {
-        "additions": PAYLOAD.count("additions"),
-        "deletions": PAYLOAD.count("deletions"),
-        "changed_files": PAYLOAD.count("changed_files"),
-        "commit_count": PAYLOAD.count("commits"),
-    }
-
+from repo_pulse.functions.accounts import IS_BOT, author_fields
+from repo_pulse.functions.payload import Field, array_length, count, json_text, text, time
+from repo_pulse.operators.snapshots import last_snapshots, typed_snapshots
+
+FIELDS = {
+    COMMITS: {
+        "commit_sha": text("sha"),
+        "authored_at": time("commit.author.date"),
+        "parent_count": array_length("parents"),
+        **author_fields(COMMITS.account_path),
+    },
+    PULL_REQUESTS: {
+        "pr_number": text("number"),
+        "state": text("state"),
+        "draft": text("draft"),
+        "created_at": time("created_at"),
+        "updated_at": time("updated_at"),
+        "closed_at": time("closed_at"),
+        "merged_at": time("merged_at"),
+        "merge_commit_sha": text("merge_commit_sha"),
+        "commit_count": count("commits"),
+        **author_fields(PULL_REQUESTS.account_path),
+    },
+    ISSUES: {
+        "issue_number": text("number"),
+        "title": text("title"),
+        "state": text("state"),
+        "created_at": time("created_at"),
+        "updated_at": time("updated_at"),
+        "closed_at": time("closed_at"),
+        "comment_count": count("comments"),
+        "labels": json_text("labels"),
+        **author_fields(ISSUES.account_path),
+    },
+    PULL_REQUEST_DETAILS: {
+        "additions": count("additions"),
+        "deletions": count("deletions"),
+        "changed_files": count("changed_files"),
+        "commit_count": count("commits"),
+    },
+}
 
-_FIELDS = {
-    COMMITS: _commit_fields,
-    PULL_REQUESTS: _pull_request_fields,
-    ISSUES: _issue_fields,
-    PULL_REQUEST_DETAILS: _detail_fields,
+FLAGS = {
+    COMMITS: (f"{IS_BOT} AS is_bot", "parent_count > 1 AS is_merge_commit"),
+    PULL_REQUESTS: (f"{IS_BOT} AS is_bot", "draft = 'true' AS is_draft"),
+    ISSUES: (f"{IS_BOT} AS is_bot",),
+    PULL_REQUEST_DETAILS: (),
 }
 
 
-def fields(entity: Entity) -> dict[str, Column]:
-    """The typed columns of an entity, as expressions over its parsed payload."""
-    return {**_FIELDS[entity](), "is_damaged": F.isnull(PAYLOAD.column)}
+def snapshots(raw: DataFrame, entity: Entity, **extra: Field) -> DataFrame:
+    """Every raw row of an entity with its typed columns, and any ``extra`` payload fields."""
+    return typed_snapshots(raw, {**FIELDS[entity], **extra}).selectExpr("*", *FLAGS[entity])
 
 
-def stage(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The current state of each of the entity's records. ``raw`` may be a stream."""
-    return current_rows(raw, fields(entity))
+def stage(raw: DataFrame, entity: Entity, **extra: Field) -> DataFrame:
+    """The current state of each of the entity's records, even if that payload is damaged."""
+    return last_snapshots(snapshots(raw, entity, **extra))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -25,6 +25,34 @@ def each_of(values: Iterable) -> Column:
     return F.explode(F.lit(list(values)))
 
 
+def completed(rows: DataFrame, keys: Sequence[str], column: str, names: Sequence[str]) -> DataFrame:
+    """Give every key one row for each of a few ``names``, with nulls where it had none.
+
+    ``rows`` holds each key and name at most once. A row whose ``column`` is null only makes its
+    key appear.
+    """
+    measures = ", ".join(name for name in rows.columns if name not in (*keys, column))
+    found = (f"'{name}', max(if({column} = '{name}', struct({measures}), NULL))" for name in names)
+    return (
+        rows.groupBy(*keys)
+        .agg(F.expr(f"map({', '.join(found)}) AS found"))
+        .selectExpr(*keys, f"explode(found) AS ({column}, measures)")
+        .selectExpr(*keys, column, "measures.*")
+    )
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate by ``on`` to rows among which one key may be very frequent.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
+    aggregate that is already partitioned by the key does not. Rebalancing it, the small side,
+    restores that.
+    """
+    return rows.join(totals.hint("rebalance"), on, how)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are computed again."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repo_pulse.operators.frames import each_of
 
 # Members of equal weight are ranked in blocks that share this many leading characters.
-BLOCK_CHARACTERS = 3
+BLOCK_CHARACTERS = 4
 
 
 def fewest_covering(

@@ -9,37 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repo_pulse.functions.payload import PAYLOAD, with_payload
+from repo_pulse.functions.payload import Field, time, with_fields
 
 # Rows that tie on all of these differ in ``batch_id`` alone, which no model carries.
 SNAPSHOT_ORDER = ("loaded_at", "updated_at", "data", "repo_id")
 
 
-def typed_snapshots(raw: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """Every raw row, with ``updated_at`` and the given fields read from its payload."""
-    columns = {"updated_at": PAYLOAD.time("updated_at"), **fields}
-    return with_payload(raw).withColumns(columns).drop("payload", "batch_id")
+def typed_snapshots(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Every raw row, with ``is_damaged``, ``updated_at`` and the given fields of its payload."""
+    return with_fields(raw.drop("batch_id"), {"updated_at": time("updated_at"), **fields})
 
 
-def last_snapshots(snapshots: DataFrame, keys: Sequence[str] = ("record_id",)) -> DataFrame:
-    """The last of the typed snapshots of each key, without its payload text.
+def last_snapshots(
+    snapshots: DataFrame, keys: Sequence[str] = ("record_id",), columns: Sequence[str] = ()
+) -> DataFrame:
+    """The last typed snapshot of each key, with the given columns or else all but the payload.
 
     Every task keeps only its own last row of a key before the shuffle, so a record with very
     many copies costs one row per task. On a stream, the result is an aggregation for update
     mode: it emits a key's last row whenever the key is seen again, however late.
     """
-    columns = [name for name in snapshots.columns if name not in (*keys, "data")]
+    columns = [name for name in columns or snapshots.columns if name not in (*keys, "data")]
     if snapshots.isStreaming:
         last = F.max_by(F.struct(*columns), F.struct(*SNAPSHOT_ORDER))
         return snapshots.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
     last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, SNAPSHOT_ORDER))
     ranked = snapshots.withColumn("_rank", F.row_number().over(last_first))
     return ranked.where("_rank = 1").selectExpr(*keys, *columns)
-
-
-def current_rows(raw: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """One typed row per record, from its current snapshot, even if that is damaged."""
-    return last_snapshots(typed_snapshots(raw, fields))

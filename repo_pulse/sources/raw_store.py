@@ -13,14 +13,14 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, Entity
 from repo_pulse.functions.periods import utc_date
 from repo_pulse.settings import as_utc
 from repo_pulse.sources import schemas
-from repo_pulse.sources.storage import Location
+from repo_pulse.sources.storage import Location, write_once
 
 ORIGIN_FILE = "_origin"
 
@@ -73,6 +73,11 @@ class RawStore:
         self.spark = root.spark
         self.root = root
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> RawStore:
+        """The store in the folder ``path``."""
+        return cls(Location(spark, path))
+
     def folder(self, entity: Entity) -> Location:
         """Where the entity's table lies."""
         return self.root / f"{entity.table}.parquet"
@@ -105,16 +110,16 @@ class RawStore:
         origin = self._origin(entity)
         return origin.read(entity, window).union(rows) if origin else rows
 
+    def tables(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
+        """The snapshots of several entities."""
+        return {entity: self.read(entity) for entity in entities}
+
     def read_run(self, entity: Entity, run: LoadRun) -> DataFrame:
         """The rows that one run appended."""
         folder = self._run_folder(entity, run)
         paths = [folder.path] if folder.exists() else []
         return self.spark.read.schema(schemas.RAW).parquet(*paths)
 
-    def holds_run(self, entity: Entity, batch_id: str) -> bool:
-        """Whether a run has appended to the table, on whatever day."""
-        return bool(self.folder(entity).names(f"load_date=*/run={batch_id}"))
-
     def check_schema(self, entity: Entity) -> None:
         """Raise ``SchemaMismatch`` if the stored files do not have the raw schema."""
         try:
@@ -128,29 +133,26 @@ class RawStore:
             origin.check_schema(entity)
 
     def append(self, entity: Entity, items: DataFrame, run: LoadRun) -> None:
-        """Append ``items`` (``record_id``, ``data``, ``repo_id``) as the rows of one run."""
+        """Append ``items`` (``record_id``, ``data``, ``repo_id``) as a run's rows, only once."""
         rows = items.withColumns(
             {"loaded_at": F.lit(run.loaded_at), "batch_id": F.lit(run.batch_id)}
         )
         schemas.require_columns(entity.table, rows.schema, schemas.RAW)
         # Rebalancing sizes the files evenly, and splits a record that has very many copies.
         rows = rows.to(schemas.RAW).hint("rebalance", "record_id")
-        pending = self._pending()
-        rows.sortWithinPartitions("record_id").write.parquet(pending.path)
-        pending.move_to(self._run_folder(entity, run))
+        write_once(rows.sortWithinPartitions("record_id"), self._run_folder(entity, run))
 
     def fill(self, entity: Entity, rows: DataFrame) -> None:
         """Write a table that does not exist yet from the raw rows of any number of runs."""
-        pending = self._pending()
-        (
+        if self.folder(entity).exists():
+            raise FileExistsError(self.folder(entity).path)
+        laid_out = (
             rows.to(schemas.RAW)
             .withColumns({"load_date": utc_date("loaded_at"), "run": F.lit("merged")})
             .hint("rebalance", "load_date")
             .sortWithinPartitions("load_date", "run", "record_id")
-            .write.partitionBy("load_date", "run")
-            .parquet(pending.path)
         )
-        pending.move_to(self.folder(entity))
+        write_once(laid_out, self.folder(entity), partition_by=["load_date", "run"])
 
     def _origin(self, entity: Entity) -> RawStore | None:
         pointer = self.folder(entity) / ORIGIN_FILE
@@ -158,6 +160,3 @@ class RawStore:
 
     def _run_folder(self, entity: Entity, run: LoadRun) -> Location:
         return self.folder(entity) / f"load_date={run.loaded_at.date()}" / f"run={run.batch_id}"
-
-    def _pending(self) -> Location:
-        return self.root / "pending" / uuid.uuid4().hex

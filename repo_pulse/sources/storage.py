@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -34,6 +35,11 @@ class Location:
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this file or folder."""
+        return Location(self.spark, self.qualified.rpartition("/")[0])
+
     @property
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
@@ -57,7 +63,6 @@ class Location:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._file_system.mkdirs(target._hadoop_path.getParent())
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -110,3 +115,15 @@ def materialize(rows: DataFrame, folder: Location) -> DataFrame:
     """
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def write_once(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to ``folder`` unless it exists. Readers see all of them or none.
+
+    The files are written beside it, under a name that Spark's readers skip, and then renamed.
+    """
+    if folder.exists():
+        return
+    pending = folder.parent / f"_pending-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(pending.path)
+    pending.move_to(folder)

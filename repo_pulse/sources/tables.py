@@ -54,13 +54,14 @@ def read_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, table: str, batch_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear below ``folder``, at most ``batch_bytes`` per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    """The files of ``api_pages`` or a raw table as they appear, ``batch_files`` per micro-batch."""
+    reader = spark.readStream.schema(schemas.PAGES if table == "api_pages" else schemas.RAW)
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    # A stream takes a single file only through a pattern, so the last letter is written as one.
+    return reader.parquet(f"{data_dir}/{table}.parque[t]", recursiveFileLookup=True)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:

@@ -21,6 +21,8 @@ from repo_pulse.sources.storage import Location
 
 # The upsert after this many rewrites the table, which bounds the work that readers have.
 MAX_CHANGE_SETS = 16
+# Log files begin with their number, padded to this width so that they sort by name.
+NUMBER_WIDTH = 10
 
 CHANGE_FIELDS = [StructField("_change", IntegerType()), StructField("_deleted", BooleanType())]
 
@@ -49,7 +51,7 @@ class VersionedTable:
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._log.names(f"*-{label}.json"))
+        return bool(self._log.names(f"{'?' * NUMBER_WIDTH}-{label}.json"))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -128,4 +130,5 @@ class VersionedTable:
 
     def _commit(self, version: Version, label: str) -> None:
         entry = {"schema": version.schema.jsonValue(), "folders": version.folders}
-        self._log.add_text(f"{len(self._entries()):010d}-{label}.json", json.dumps(entry))
+        number = str(len(self._entries())).zfill(NUMBER_WIDTH)
+        self._log.add_text(f"{number}-{label}.json", json.dumps(entry))
