@@ -31,15 +31,8 @@ class Field:
 
 
 def text(path: str) -> Field:
-    """The string, number or boolean at ``path`` as text; null for anything else.
-
-    The parser hands over objects and arrays as text too. Only a value that begins like one
-    needs the second look that tells it from a title such as "[cli] crash".
-    """
-    value = f"_payload.{path}"
-    is_string = f"schema_of_variant({_variant_sql(path)}) = 'STRING'"
-    looks_nested = f"startswith({value}, '{{') OR startswith({value}, '[')"
-    return Field(path, "string", f"if({looks_nested}, if({is_string}, {value}, NULL), {value})")
+    """The string, number or boolean at ``path`` as text; null for anything else."""
+    return Field(path, "string", _scalar_sql(f"_payload.{path}", _variant_sql(path)))
 
 
 def time(path: str) -> Field:
@@ -70,8 +63,10 @@ def has_key(key: str) -> Field:
 def json_text(path: str) -> Field:
     """The value at ``path`` as compact JSON, keys in their order; null if absent or JSON null."""
     value = f"_payload.{path}"
-    quoted = f"to_json({_variant_sql(path)})"
-    compact = f"if(startswith({quoted}, '\"'), {quoted}, {unescaped_sql(value)})"
+    key = path.rpartition(".")[2]
+    # The parser has taken the quotes off a string. Its key shows the few that need them back.
+    is_string = _is_string_sql(_variant_sql(path), provided=rf"""data RLIKE r'"{key}"\s*:\s*"'""")
+    compact = f"if({is_string}, to_json({_variant_sql(path)}), {unescaped_sql(value)})"
     return Field(path, "string", f"if({value} IS NULL, NULL, {compact})")
 
 
@@ -137,7 +132,7 @@ def with_objects(rows: DataFrame, array_text: str) -> DataFrame:
 def member_text_sql(variant: str, key: str) -> str:
     """SQL for the string, number or boolean under ``key`` in a VARIANT, as text."""
     member = f"try_variant_get({variant}, '$.{key}')"
-    return f"if(left(to_json({member}), 1) IN ('{{', '['), NULL, try_cast({member} AS string))"
+    return _scalar_sql(f"try_variant_get({variant}, '$.{key}', 'string')", member)
 
 
 def unescaped_sql(json: str) -> str:
@@ -159,6 +154,19 @@ def _matching(path: str, pattern: str, sql_type: str) -> Field:
     return Field(path, "string", f"if({value} RLIKE r'{pattern}', {cast}, NULL)")
 
 
+def _scalar_sql(value: str, variant: str) -> str:
+    """SQL for ``value`` unless it is the text of an object or array, as the parser gives them.
+
+    Only what begins like one needs the slow look that tells it from a title like "[cli] crash".
+    """
+    looks_nested = f"startswith({value}, '{{') OR startswith({value}, '[')"
+    return f"if({looks_nested}, if({_is_string_sql(variant)}, {value}, NULL), {value})"
+
+
+def _is_string_sql(variant: str, provided: str = "true") -> str:
+    return f"if({provided}, schema_of_variant({variant}) = 'STRING', false)"
+
+
 def _variant_sql(path: str) -> str:
     return f"try_variant_get(try_parse_json(data), '$.{path}')"
 

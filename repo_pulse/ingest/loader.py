@@ -55,6 +55,7 @@ def load_pages(
 
 def load_day_by_day(pages: DataFrame, store: RawStore, start_date: date) -> list[LoadRun]:
     """One run for each UTC day on which pages came, oldest first, timed by its last page."""
+    pages = pages.where(F.col("entity").isin(*ENTITY_NAMES))
     days = pages.groupBy(utc_date("fetched_at")).agg(F.expr("max(unix_micros(fetched_at))"))
     runs = [LoadRun(utc(1970) + timedelta(microseconds=last)) for _, last in sorted(days.collect())]
     for run in runs:

@@ -48,6 +48,7 @@ def classify_accounts(commits: DataFrame, pull_requests: DataFrame) -> Trained:
             F.expr("right(author_id, 1) IN ('0', '5') AS is_held_out"),
             *(F.expr(sql).alias(name) for name, sql in BEHAVIOUR.items()),
         )
+        .where(F.col("contribution_count") >= MIN_CONTRIBUTIONS)
     )
     accounts = materialize(accounts, work_folder(commits.sparkSession, "behaviour"))
     model = fit_chance(accounts.where("NOT is_held_out"), list(BEHAVIOUR), "is_bot_type")

@@ -108,16 +108,15 @@ def issue_events(issues: DataFrame) -> DataFrame:
     return issues.selectExpr("*", events).where("event_at IS NOT NULL")
 
 
-def with_closing_ratio(counts: DataFrame) -> DataFrame:
-    """Add ``closed_to_opened_ratio``, which is null where nothing was opened."""
-    return counts.withColumn("closed_to_opened_ratio", F.try_divide("closed_count", "opened_count"))
+def closing_measures(opened: Column, closed: Column) -> list[Column]:
+    """Two counts under their published names, and their ratio: null where nothing was opened."""
+    ratio = F.try_divide(closed, opened).alias("closed_to_opened_ratio")
+    return [opened.alias("opened_count"), closed.alias("closed_count"), ratio]
 
 
 def monthly_issue_counts(events: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Openings, closings and their ratio per ``month`` that has any, from ``issue_events``."""
-    counts = events.groupBy(*by, period_start("event_at", "month").alias("month")).agg(
-        F.expr("count_if(is_opening) AS opened_count"),
-        F.expr("count_if(NOT is_opening) AS closed_count"),
-        *measures,
+    opened, closed = F.count_if("is_opening"), F.count_if(~F.col("is_opening"))
+    return events.groupBy(*by, period_start("event_at", "month").alias("month")).agg(
+        *closing_measures(opened, closed), *measures
     )
-    return with_closing_ratio(counts)

@@ -139,5 +139,5 @@ def repo_contributor_concentration(
     percents: Sequence[int] = (50, 80, 90),
 ) -> DataFrame:
     """Concentration for each repository on its own, at several thresholds."""
-    pull_requests = Activity(spark, data_dir).pull_requests
-    return kpis.concentration(pull_requests, settings, ["repo_id"], percents)
+    numbered = Activity(spark, data_dir).pull_requests.where("pr_number IS NOT NULL")
+    return kpis.concentration(numbered, settings, ["repo_id"], percents)

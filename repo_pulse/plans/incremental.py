@@ -41,9 +41,8 @@ class IncrementalStage:
 
         A window without an end can still grow, so it is never done.
         """
-        done = set(self.table.labels())
         for window in windows:
-            if window.until is None or window.label not in done:
+            if window.until is None or not self.table.has_label(window.label):
                 self.merge(raw.read(self.entity, window), window.label)
 
     def merge(self, increment: DataFrame, label: str) -> None:

@@ -110,7 +110,7 @@ class Warehouse:
 
     def _register(self, relation: Relation) -> None:
         stored, table = self.stored(relation.name), self.full_name(relation.name)
-        version = stored.current()
+        version = stored.version()
         (path,) = stored.paths(version)
         location = _quoted(Location(self.spark, path).qualified)
         columns = [(c.name, c.dataType.simpleString(), COLUMNS[c.name]) for c in version.schema]

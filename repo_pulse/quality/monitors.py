@@ -14,10 +14,9 @@ from repo_pulse.functions.payload import with_members
 from repo_pulse.functions.periods import whole_hours
 from repo_pulse.operators.frames import completed, each_of, stacked, union_all
 
-# The first character of a JSON value tells its type.
-JSON_TYPE = """CASE left(to_json(value), 1)
-    WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+JSON_TYPE = """CASE kind
+    WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
 
 
 def freshness(
@@ -57,9 +56,11 @@ def key_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
         "members IS NULL AS is_damaged",
         "posexplode_outer(members) AS (position, json_key, value)",
     )
+    kind = F.substring_index(F.schema_of_variant("value"), "<", 1)
     json_type = f"CASE WHEN is_damaged THEN 'damaged' WHEN position >= 0 THEN {JSON_TYPE} END"
     return (
-        members.groupBy("table_name", "json_key", F.expr(json_type).alias("json_type"))
+        members.withColumn("kind", kind)
+        .groupBy("table_name", "json_key", F.expr(json_type).alias("json_type"))
         .agg(
             F.count("*").alias("row_count"),
             # A payload counts toward its table's total once, on the row of its first key.

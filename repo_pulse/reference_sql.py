@@ -1,0 +1,31 @@
+"""A second, independent statement of what the queries return, as SQL for DuckDB.
+
+Each package keeps its statements in ``sql/``, one file per result, over the input tables by name.
+They are written for clarity and not for scale, and the tests compare the Spark jobs with them. A
+statement may select from another by that file's name.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def statements() -> dict[str, str]:
+    """The text of every statement, by name."""
+    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained query for a result, with all that it selects from in a WITH clause."""
+    parts = (f"{part} AS (\n{statements()[part]})" for part in dict.fromkeys(_inputs_first(name)))
+    return f"WITH {', '.join(parts)}\nSELECT * FROM {name}"
+
+
+def _inputs_first(name: str) -> list[str]:
+    mentioned = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements()[name])
+    inputs = [table for table in mentioned if table in statements()]
+    return [part for table in inputs for part in _inputs_first(table)] + [name]

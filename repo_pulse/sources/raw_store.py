@@ -21,6 +21,7 @@ from repo_pulse.functions.periods import utc_date
 from repo_pulse.settings import as_utc
 from repo_pulse.sources import schemas
 from repo_pulse.sources.storage import Location, write_once
+from repo_pulse.sources.tables import spread
 
 ORIGIN_FILE = "_origin"
 
@@ -106,7 +107,7 @@ class RawStore:
     def read(self, entity: Entity, window: LoadWindow = ALL_LOADS) -> DataFrame:
         """The entity's snapshots, in the declared raw schema."""
         rows = self.spark.read.schema(schemas.RAW).parquet(self.folder(entity).path)
-        rows = window.select(rows).selectExpr(*schemas.RAW.names)
+        rows = window.select(spread(rows)).selectExpr(*schemas.RAW.names)
         origin = self._origin(entity)
         return origin.read(entity, window).union(rows) if origin else rows
 

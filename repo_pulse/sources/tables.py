@@ -17,10 +17,21 @@ from repo_pulse.sources import schemas
 
 PAGE_FILE_PATTERN = r"/([^/]+)/(\d+)/(\d+)/(\d+)\.json$"
 
+# Sizes of compressed Parquet. Larger tables have enough splits of their own.
+SPREAD_BELOW_BYTES = 32 << 20
+SPREAD_BYTES_PER_TASK = 256 << 10
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a small table, which is often one row group that one task would parse alone."""
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = min(size // SPREAD_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(tasks) if tasks > 1 and size < SPREAD_BELOW_BYTES else scan
+
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses of the host's list endpoints, one row each."""
-    return spark.read.schema(schemas.PAGES).parquet(f"{data_dir}/api_pages.parquet")
+    return spread(spark.read.schema(schemas.PAGES).parquet(f"{data_dir}/api_pages.parquet"))
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from repo_pulse.sources.storage import Location
 
-# The upsert after this many rewrites the table, which bounds the work that readers have.
+# An upsert that finds this many change sets first folds them into a new full copy, which bounds
+# the work that readers have.
 MAX_CHANGE_SETS = 16
 # Log files begin with their number, padded to this width so that they sort by name.
 NUMBER_WIDTH = 10
@@ -45,23 +46,19 @@ class VersionedTable:
         self._log = folder / "log"
         self._data = folder / "data"
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first. A restarted job resumes from them."""
-        return [name.removesuffix(".json").partition("-")[2] for name in self._entries()]
-
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(self._log.names(f"{'?' * NUMBER_WIDTH}-{label}.json"))
-
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._entries())
 
-    def current(self) -> Version:
-        """The state after the last finished write."""
-        entries = self._entries()
+    def has_label(self, label: str) -> bool:
+        """Whether a write with this label has finished. A restarted job resumes from that."""
+        return bool(self._entries(label))
+
+    def version(self, label: str = "*") -> Version:
+        """The state after the last finished write, or the last with the given label."""
+        entries = self._entries(label)
         if not entries:
-            raise FileNotFoundError(f"no table has been written to {self.folder}")
+            raise FileNotFoundError(f"no such version has been written to {self.folder}")
         entry = json.loads((self._log / entries[-1]).read_text())
         return Version(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
 
@@ -71,24 +68,30 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders of older versions and of writes that never finished."""
-        in_use = self.current().folders
+        in_use = self.version().folders
         return [(self._data / name).path for name in self._data.names() if name not in in_use]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        version = self.current()
-        full_copy, *change_sets = self.paths(version)
-        rows = self.spark.read.schema(version.schema).parquet(full_copy)
-        if not change_sets:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table as it is now, or in a version. Later writes do not change the result."""
+        version = version or self.version()
+        paths = self.paths(version)
+        rows = self.spark.read.schema(version.schema).parquet(*paths[:1])
+        if len(paths) <= 1:
             return rows
         change_schema = StructType(version.schema.fields + CHANGE_FIELDS)
-        changes = self.spark.read.schema(change_schema).parquet(*change_sets)
-        latest = changes
-        if len(change_sets) > 1:
+        latest = changes = self.spark.read.schema(change_schema).parquet(*paths[1:])
+        if len(paths) > 2:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_change"))
-            latest = changes.withColumn("_rank", F.row_number().over(newest_first))
-            latest = latest.where("_rank = 1")
-        return self._overlay(rows, changes, latest.where("NOT _deleted"))
+            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+            latest = ranked.where("_rank = 1")
+        untouched = rows.join(changes, self.key, "left_anti").selectExpr(*rows.columns)
+        return untouched.union(latest.where("NOT _deleted").selectExpr(*rows.columns))
+
+    def read_upsert(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The table as an upsert found it, and the rows that the upsert was given."""
+        version = self.version(label)
+        before, own = version.folders[:-1], version.folders[-1:]
+        return self.read(Version(version.schema, before)), self.read(Version(version.schema, own))
 
     def replace(
         self, rows: DataFrame, label: str = "replace", partition_by: Sequence[str] = ()
@@ -109,19 +112,15 @@ class VersionedTable:
         if not self.exists():
             self.replace(rows.where(~deleted), label)
             return
-        version = self.current()
+        version = self.version()
         if len(version.folders) > MAX_CHANGE_SETS:
-            self.replace(self._overlay(self.read(), rows, rows.where(~deleted)), label)
-            return
+            self.replace(self.read(version), "folded")
+            version = self.version()
         changes = rows.withColumns({"_change": F.lit(len(version.folders)), "_deleted": deleted})
         self._commit(Version(version.schema, (*version.folders, self._write(changes))), label)
 
-    def _overlay(self, stored: DataFrame, changed: DataFrame, new_rows: DataFrame) -> DataFrame:
-        untouched = stored.join(changed.select(*self.key), self.key, "left_anti")
-        return untouched.selectExpr(*stored.columns).union(new_rows.selectExpr(*stored.columns))
-
-    def _entries(self) -> list[str]:
-        return self._log.names("*.json")
+    def _entries(self, label: str = "*") -> list[str]:
+        return self._log.names(f"{'?' * NUMBER_WIDTH}-{label}.json")
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = uuid.uuid4().hex

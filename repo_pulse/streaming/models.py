@@ -3,8 +3,8 @@
 Spark's state decides which snapshot of a record is current, so a batch emits only the records
 that it has seen, and only their rows are written.
 
-Where a job keeps a second table to remember what it has counted, that table is written last. A
-batch that is repeated then finds it as the first attempt did.
+A job that must take something back first upserts the batch into a table of records. It then
+derives its result from that table's rows before and after, which a retry finds unchanged.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from repo_pulse.functions.payload import time, with_fields
 from repo_pulse.functions.periods import period_start, utc_date
 from repo_pulse.models import history, intermediate, marts, staging
 from repo_pulse.models.catalog import STAGED
-from repo_pulse.operators.frames import union_all
+from repo_pulse.operators.frames import join_totals, union_all
 from repo_pulse.operators.snapshots import SNAPSHOT_ORDER, last_snapshots
 from repo_pulse.settings import Settings
 from repo_pulse.sources.storage import Location
 from repo_pulse.sources.versioned import VersionedTable
-from repo_pulse.streaming.runner import StreamJob
+from repo_pulse.streaming.runner import StreamJob, upsert_once
 
 
 def staged_table(raw: DataFrame, entity: Entity, folder: Location) -> StreamJob:
@@ -72,22 +72,21 @@ def issues_monthly(raw_issues: DataFrame, folder: Location) -> StreamJob:
             F.lit(True).alias("is_touched"),
         )
 
-    def totals(batch: DataFrame) -> DataFrame:
-        parts = [tally(batch, 1), tally(_stored_rows_of(counted, batch, "record_id"), -1)]
-        counts = (
+    def totals(before: DataFrame, seen: DataFrame) -> DataFrame:
+        parts = [tally(seen, 1), tally(before.join(seen, "record_id", "left_semi"), -1)]
+        sums = intermediate.closing_measures(F.sum("opened_count"), F.sum("closed_count"))
+        return (
             union_all([*parts, monthly.read()] if monthly.exists() else parts)
             .groupBy(*month)
-            .agg(
-                F.sum("opened_count").alias("opened_count"),
-                F.sum("closed_count").alias("closed_count"),
-                F.bool_or("is_touched").alias("is_touched"),
-            )
+            .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
+            .where("is_touched")
+            .drop("is_touched")
         )
-        return intermediate.with_closing_ratio(counts.where("is_touched").drop("is_touched"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        _once(monthly, label, totals(batch), "opened_count = 0 AND closed_count = 0")
-        _once(counted, label, batch)
+        upsert_once(counted, batch, label)
+        changed = totals(*counted.read_upsert(label))
+        upsert_once(monthly, changed, label, delete_where="opened_count = 0 AND closed_count = 0")
 
     snapshots = staging.snapshots(raw_issues, ISSUES)
     current = last_snapshots(snapshots, columns=["repo_id", "created_at", "closed_at"])
@@ -106,17 +105,18 @@ def contributors(
     contributed = VersionedTable(folder / "contributions", record)
     dimension = VersionedTable(folder / "dim_contributors", ["author_id"])
 
-    def accounts(batch: DataFrame) -> DataFrame:
-        replaced = _stored_rows_of(contributed, batch, *record)
-        touched = batch.unionByName(replaced).select("author_id").dropna().distinct()
-        kept = _stored_rows_of(contributed, touched, "author_id", like=batch)
-        current = kept.join(batch, record, "left_anti").unionByName(batch)
-        found = intermediate.accounts(current, F.count("*").alias("contributions"))
-        return touched.join(found, "author_id", "left")
+    def accounts(before: DataFrame, seen: DataFrame) -> DataFrame:
+        replaced = before.join(seen, record, "left_semi")
+        touched = seen.unionByName(replaced).select("author_id").distinct()
+        kept = join_totals(before.join(seen, record, "left_anti"), touched, "author_id", "semi")
+        # An account that has lost its last contribution still needs a row, to be deleted by.
+        rows = union_all([kept, seen, replaced.select("author_id")])
+        return intermediate.accounts(rows, F.count("record_id").alias("contributions"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        _once(dimension, label, accounts(batch), "contributions IS NULL")
-        _once(contributed, label, batch)
+        upsert_once(contributed, batch, label)
+        changed = accounts(*contributed.read_upsert(label))
+        upsert_once(dimension, changed, label, delete_where="contributions = 0")
 
     def result() -> DataFrame:
         # Activity is judged on reading, because it also ends when nothing arrives.
@@ -141,13 +141,12 @@ def pull_request_transitions(raw_pull_requests: DataFrame, folder: Location) ->
     statuses = VersionedTable(folder / "statuses", moment)
     transitions = VersionedTable(folder / "transitions", ["record_id", "changed_at"])
 
-    def steps(batch: DataFrame) -> DataFrame:
-        earlier = _stored_rows_of(statuses, batch, "record_id").join(batch, moment, "left_anti")
-        return history.status_steps(earlier.unionByName(batch))
-
     def apply(batch: DataFrame, label: str) -> None:
-        _once(transitions, label, steps(batch), "from_status = to_status")
-        _once(statuses, label, batch)
+        upsert_once(statuses, batch, label)
+        _, seen = statuses.read_upsert(label)
+        touched = seen.select("record_id").distinct()
+        steps = history.status_steps(join_totals(statuses.read(), touched, "record_id", "semi"))
+        upsert_once(transitions, steps, label, delete_where="from_status = to_status")
 
     changes = history.pull_request_statuses(raw_pull_requests)
     return StreamJob(changes, folder, apply, transitions.read)
@@ -155,20 +154,6 @@ def pull_request_transitions(raw_pull_requests: DataFrame, folder: Location) ->
 
 def _upserting(changes: DataFrame, folder: Location, table: VersionedTable) -> StreamJob:
     def apply(batch: DataFrame, label: str) -> None:
-        _once(table, label, batch)
+        upsert_once(table, batch, label)
 
     return StreamJob(changes, folder, apply, table.read)
-
-
-def _once(table: VersionedTable, label: str, rows: DataFrame, delete_where: str = "false") -> None:
-    if not table.has_label(label):
-        table.upsert(rows, label, delete_where)
-
-
-def _stored_rows_of(
-    table: VersionedTable, keys: DataFrame, *on: str, like: DataFrame | None = None
-) -> DataFrame:
-    """The stored rows that match ``keys``. Before the first batch there are none."""
-    if not table.exists():
-        return (like or keys).limit(0)
-    return table.read().join(keys, list(on), "left_semi")

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from repo_pulse.operators.frames import cached
 from repo_pulse.sources.storage import Location
+from repo_pulse.sources.versioned import VersionedTable
 
 # State has one entry per record, which belongs on disk and not in the executors' heaps.
 STATE_DEFAULTS = {
@@ -46,7 +46,7 @@ class StreamJob:
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self._run_batch)
+            .foreachBatch(lambda batch, number: self.apply(batch, f"batch_{number}"))
         )
         with _state_defaults(self.changes.sparkSession):
             return writer.start()
@@ -60,11 +60,16 @@ class StreamJob:
             self.apply(nothing, "empty")
         return self.result()
 
-    def _run_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # State is saved only by computing every partition, even if all writes are skipped.
-            batch.write.format("noop").mode("append").save()
-            self.apply(batch, f"batch_{number}")
+
+def upsert_once(
+    table: VersionedTable, rows: DataFrame, label: str, delete_where: str = "false"
+) -> None:
+    """Upsert what a batch gives, unless an earlier attempt at the batch did."""
+    if table.has_label(label):
+        # Spark saves the batch's state only as its rows are computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(rows, label, delete_where)
 
 
 @contextmanager
