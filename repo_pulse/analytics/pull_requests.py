@@ -56,11 +56,13 @@ def cycle_time_spikes(pull_requests: DataFrame, settings: Settings) -> DataFrame
     )
 
 
-def owner_rollup(pull_requests: DataFrame, repositories: DataFrame, settings: Settings) -> DataFrame:
+def owner_rollup(
+    pull_requests: DataFrame, repositories: DataFrame, settings: Settings
+) -> DataFrame:
     """Merges per organisation by quarter and year, then for all of them, then in total."""
     level = """concat(
         if(grouping(owner_login) = 0, 'owner_', ''),
-        CASE 0 WHEN grouping(quarter) THEN 'quarter' WHEN grouping(year) THEN 'year' ELSE 'total' END
+        if(grouping(quarter) = 0, 'quarter', if(grouping(year) = 0, 'year', 'total'))
     )"""
     sets = [["owner_login", "quarter"], ["owner_login", "year"], ["quarter"], ["year"], []]
     # Grouping sets and distinct counts copy every row, so rows are first summed at their grain.
@@ -95,7 +97,7 @@ def owner_rollup(pull_requests: DataFrame, repositories: DataFrame, settings: Se
 
 
 def core_contributors(pull_requests: DataFrame, settings: Settings) -> DataFrame:
-    """The authors who make up each repository's core in a quarter, and whether they just did too."""
+    """The authors in each repository's quarterly core, and whether they were in the one before."""
     authors = (
         merges_by_quarter(pull_requests, settings)
         .where("author_id IS NOT NULL")

@@ -60,7 +60,9 @@ def issue_resolution_curve(
     return issues.resolution_curve(Activity(spark, data_dir).issues, settings)
 
 
-def cycle_time_by_size(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def cycle_time_by_size(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
     """Monthly cycle time by size, to tell a slow month from a month of large changes."""
     return pull_requests.cycle_time_by_size(Activity(spark, data_dir).sized_pull_requests, settings)
 

@@ -50,7 +50,9 @@ def listing_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def missed_records(pages: DataFrame, raw: Mapping[Entity, DataFrame], start_date: date) -> DataFrame:
+def missed_records(
+    pages: DataFrame, raw: Mapping[Entity, DataFrame], start_date: date
+) -> DataFrame:
     """Fetched records at or below their mark that are ``absent`` or ``outdated`` in the tables.
 
     The loader drops them although they are news: the price of a strict mark.

@@ -67,8 +67,10 @@ def load_day_by_day(pages: DataFrame, store: RawStore, start_date: date) -> list
 
 def _load(entity: Entity, pages: DataFrame, store: RawStore, run: LoadRun, start: date) -> Load:
     store.create([entity])
-    before = materialize(stored_state(store.read(entity), entity), work_folder(store.spark, "marks"))
-    is_new = F.coalesce(F.col("item_date") > mark("newest_date", start), F.lit(entity.keeps_undated))
+    before = stored_state(store.read(entity), entity)
+    before = materialize(before, work_folder(store.spark, "marks"))
+    is_newer = F.col("item_date") > mark("newest_date", start)
+    is_new = F.coalesce(is_newer, F.lit(entity.keeps_undated))
     fresh = page_items(pages, entity).join(before, "repo_id", "left").where(is_new)
     with cached(fresh.select("record_id", "data", "repo_id", "is_stray")) as items:
         appended, strays = items.selectExpr("count_if(NOT is_stray)", "count_if(is_stray)").first()

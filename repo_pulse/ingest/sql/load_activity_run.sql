@@ -1,4 +1,6 @@
-WITH known AS (SELECT entity, repo_id FROM stored_marks UNION SELECT entity, repo_id FROM known_pages),
+WITH known AS (
+    SELECT entity, repo_id FROM stored_marks UNION SELECT entity, repo_id FROM known_pages
+),
 fetched AS (SELECT entity, repo_id, count(*) AS items FROM listed_items GROUP BY ALL),
 added AS (
     SELECT entity, repo_id, count(*) AS items, max(item_date) AS added_date

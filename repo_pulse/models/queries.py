@@ -44,6 +44,16 @@ def stg_issues(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return _published(catalog.STG_ISSUES, spark, data_dir, target)
 
 
+def int_pull_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The view that adds merge flag and cycle time to the staged pull requests."""
+    return _published(catalog.INT_PULL_REQUESTS, spark, data_dir, target)
+
+
+def int_issues(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The view that adds closed flag and resolution time to the staged issues."""
+    return _published(catalog.INT_ISSUES, spark, data_dir, target)
+
+
 def dim_contributors(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:

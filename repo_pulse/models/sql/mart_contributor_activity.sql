@@ -1,5 +1,6 @@
 WITH work AS (
-    SELECT *, entity = 'pull_requests' AND NOT is_draft AS is_pr FROM current_records WHERE NOT is_bot
+    SELECT *, entity = 'pull_requests' AND NOT is_draft AS is_pr
+    FROM current_records WHERE NOT is_bot
 )
 SELECT author_id, person.author_login, first_contribution_at,
        avg(cycle_time_hours) FILTER (is_pr) AS avg_cycle_time_hours,

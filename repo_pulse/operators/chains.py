@@ -94,7 +94,8 @@ def _continue(walks: DataFrame, onward: DataFrame) -> DataFrame:
     joined = walks.withColumn("entry", F.coalesce("next", "node")).join(
         onward, ["scope", "entry"], "left"
     )
-    return joined.withColumn("goes_on", F.expr("next IS NOT NULL AND onward IS NOT NULL")).selectExpr(
+    goes_on = F.expr("next IS NOT NULL AND onward IS NOT NULL")
+    return joined.withColumn("goes_on", goes_on).selectExpr(
         "scope",
         "node",
         "if(goes_on, onward.reached, reached) AS reached",

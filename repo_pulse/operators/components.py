@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels)
-    return labels
+    return labels.select("node", "component")
 
 
 def with_groups(links: DataFrame, member: str, tie: str) -> DataFrame:

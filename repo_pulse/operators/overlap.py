@@ -36,7 +36,8 @@ def overlapping_sets(memberships: DataFrame, sets_per_block: int = SETS_PER_BLOC
 
     pairs = _shared_counts(joinable, sets_per_block)
     for side in "ab":
-        pairs = pairs.join(sets.toDF(f"set_{side}", f"size_{side}", f"widest_{side}"), f"set_{side}")
+        described = sets.toDF(f"set_{side}", f"size_{side}", f"widest_{side}")
+        pairs = pairs.join(described, f"set_{side}")
     # Of the two members that were kept out, only the rarer one can be in both sets.
     probes = pairs.withColumns(
         {

@@ -9,13 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from repo_pulse.entities import ENTITIES, Entity
+from repo_pulse.ingest.loader import load_pages
 from repo_pulse.models.activity import Activity
-from repo_pulse.models.catalog import CORE_MODELS, MODELS, RAW_TESTS, Model
+from repo_pulse.models.catalog import CORE_MODELS, MODELS, RAW_TESTS, Model, with_upstream
 from repo_pulse.operators.frames import union_all
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.quality.data_tests import REPORT_COLUMNS, run_tests
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import Settings
+from repo_pulse.sources.raw_store import LoadRun
 from repo_pulse.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +35,7 @@ class Outcome(NamedTuple):
 
 
 class BuildFailed(RuntimeError):
-    """Data tests failed in a gated build. All that did not depend on them was still built."""
+    """Data tests have failed. All that does not depend on them was still built."""
 
 
 def build(
@@ -89,8 +91,15 @@ def build_gated(
 def build_alone(
     model: Model, activity: Activity, warehouse: Warehouse, settings: Settings
 ) -> DataFrame:
-    """Publish one table straight from the raw tables, log its test results and return it."""
-    published = warehouse.publish(model, activity.relation(model.name, settings))
+    """Publish one model, log its test results and return it.
+
+    A table comes straight from the raw tables. A view needs its input published too.
+    """
+    if model.kind == "view":
+        build(activity, warehouse, settings, with_upstream([model.name]))
+    else:
+        warehouse.publish(model, activity.relation(model.name, settings))
+    published = warehouse.table(model.name)
     if model.tests:
         _tested(model, published)
     return published
@@ -113,6 +122,15 @@ def report_tests(
     return stored.read()
 
 
+def refresh(
+    pages: DataFrame, activity: Activity, warehouse: Warehouse, settings: Settings
+) -> DataFrame:
+    """Load the pages into the activity's raw tables, ``build``, and return ``report_tests``."""
+    load_pages(pages, activity.raw, LoadRun(settings.now), settings.start_date)
+    build(activity, warehouse, settings)
+    return report_tests(activity, warehouse)
+
+
 def _waves(models: Sequence[Model]) -> Iterator[list[Model]]:
     """Groups of models that read only earlier groups, and so can be built at the same time."""
     waiting = {model.name: model for model in models}

@@ -14,18 +14,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
-from repo_pulse.ingest.loader import load_pages
 from repo_pulse.models import kpis
 from repo_pulse.models.activity import Activity
 from repo_pulse.models.catalog import CORE_MODELS, MODELS, with_upstream
 from repo_pulse.models.intermediate import reviewable
 from repo_pulse.operators.frames import stacked
 from repo_pulse.plans import incremental, layout, reports
-from repo_pulse.plans.build import BuildFailed, build, build_gated, report_tests
+from repo_pulse.plans.build import BuildFailed, build, build_gated, refresh
 from repo_pulse.plans.warehouse import Warehouse, relations_named
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED, Settings, utc
-from repo_pulse.sources.raw_store import LoadRun, LoadWindow, RawStore
+from repo_pulse.sources.raw_store import LoadWindow, RawStore
 from repo_pulse.sources.storage import materialize, work_folder
 from repo_pulse.sources.tables import read_pages
 from repo_pulse.sources.versioned import VersionedTable
@@ -83,10 +82,7 @@ def refresh_end_to_end(
     """Load the landed pages, rebuild and test all models, and return the three KPIs."""
     warehouse = Warehouse.at(spark, target)
     raw = RawStore.at(spark, data_dir).clone(warehouse.root / "raw")
-    load_pages(read_pages(spark, data_dir), raw, LoadRun(settings.now), settings.start_date)
-    activity = Activity(spark, data_dir, raw)
-    build(activity, warehouse, settings)
-    report_tests(activity, warehouse)
+    refresh(read_pages(spark, data_dir), Activity(spark, data_dir, raw), warehouse, settings)
     return reports.kpi_table(warehouse.table).select("kpi", "period", "volume", "kpi_value")
 
 

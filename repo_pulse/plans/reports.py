@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repo_pulse.models.catalog import Model
+from repo_pulse.models.glossary import COLUMNS
 from repo_pulse.operators.frames import stacked, union_all
 from repo_pulse.plans.warehouse import Warehouse
 
@@ -88,3 +89,15 @@ def markdown_lines(rows: DataFrame) -> Iterator[str]:
     numbered = rows.toDF(*(f"cell_{index}" for index in range(len(rows.columns))))
     as_text = numbered.select(*(F.col(name).cast("string") for name in numbered.columns))
     yield from map(line, as_text.toLocalIterator())
+
+
+def documentation_lines(models: Iterable[Model]) -> Iterator[str]:
+    """The models with their inputs, columns and tests, as the lines of a Markdown document."""
+    for model in models:
+        yield f"## {model.layer}.{model.name}\n"
+        yield f"{model.description} A {model.kind} that reads {', '.join(model.inputs)}.\n"
+        yield "| column | meaning | tests |\n| --- | --- | --- |"
+        for column in model.columns:
+            tests = ", ".join(test.name for test in model.tests if test.column == column)
+            yield f"| {column} | {COLUMNS[column]} | {tests} |"
+        yield ""

@@ -20,6 +20,7 @@ FROM monthly
 WHERE period BETWEEN '2024-03-01' AND '2025-10-01'
 UNION ALL
 SELECT 'concentration', quarter, total,
-       [n FOR n IN generate_series(1, len(counts)) IF 5 * list_sum(counts[:n]) >= 4 * total][1], NULL
+       [n FOR n IN generate_series(1, len(counts)) IF 5 * list_sum(counts[:n]) >= 4 * total][1],
+       NULL
 FROM quarters
 WHERE total > 0

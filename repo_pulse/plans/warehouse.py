@@ -105,8 +105,8 @@ class Warehouse:
         ]
 
     def _create_namespace(self, relation: Relation) -> None:
-        folder = _quoted((self.root / relation.layer).qualified)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{relation.layer} LOCATION {folder}")
+        path = _quoted((self.root / relation.layer).qualified)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{relation.layer} LOCATION {path}")
 
     def _register(self, relation: Relation) -> None:
         stored, table = self.stored(relation.name), self.full_name(relation.name)
@@ -124,10 +124,10 @@ class Warehouse:
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists, but was not published by this library")
             self.spark.sql(f"DROP TABLE {table}")
-        described = ", ".join(f"{name} {kind} COMMENT {_quoted(text)}" for name, kind, text in columns)
+        described = (f"{name} {kind} COMMENT {_quoted(text)}" for name, kind, text in columns)
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE {table} ({described}) USING parquet {layout}"
+            f"CREATE TABLE {table} ({', '.join(described)}) USING parquet {layout}"
             f" COMMENT {_quoted(relation.description)} LOCATION {location}"
         )
         if partitions:

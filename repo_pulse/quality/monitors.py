@@ -92,7 +92,9 @@ def merge_reconciliation(pull_requests: DataFrame, commits: DataFrame) -> DataFr
         .groupBy("repo_id", F.col("merge_commit_sha").alias("sha"))
         .agg(F.count("*").alias("prs"))
     )
-    loaded = commits.selectExpr("repo_id", "record_id AS sha", "is_merge_commit IS TRUE AS is_merge")
+    loaded = commits.selectExpr(
+        "repo_id", "record_id AS sha", "is_merge_commit IS TRUE AS is_merge"
+    )
     return (
         merges.join(loaded, ["repo_id", "sha"], "left")
         .groupBy("repo_id")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,18 @@ def differences(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     return problems + [f"{a} instead of {b}" for a, b in unequal[:3]]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in detail. After ``collect``, it is the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_below(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {str(field.type).partition('[')[0]}" for field in table.schema]
 

@@ -1,0 +1,43 @@
+"""Every query that SQL can state gives what DuckDB gives, on sample, messy and empty tables."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from repo_pulse.queries import all_queries
+from repo_pulse.reference_sql import statements
+from tests.support import differences, stated
+
+QUERIES = all_queries()
+STATED = sorted(QUERIES.keys() & statements().keys())
+ZONE = "spark.sql.session.timeZone"
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def results(request, spark):
+    """The data folder, and each query's result in the making.
+
+    The queries run a few at a time, and in a zone with daylight saving and an odd offset.
+    """
+    data_dir, zone = request.getfixturevalue(request.param), spark.conf.get(ZONE)
+    spark.conf.set(ZONE, "America/St_Johns")
+    pool = ThreadPoolExecutor(4)
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    yield data_dir, {name: pool.submit(run, name) for name in STATED}
+    pool.shutdown(cancel_futures=True)
+    spark.conf.set(ZONE, zone)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(results, name):
+    data_dir, futures = results
+    actual = futures[name].result()
+    if name in ("load_commits", "load_pull_requests", "load_issues"):
+        assert len(actual["batch_id"].unique()) == min(1, len(actual))
+        actual = actual.drop_columns("batch_id")
+    assert not differences(actual, stated(name, data_dir))
