@@ -20,13 +20,15 @@ from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.queries import all_queries
 from repo_pulse.session import build_session
 from repo_pulse.settings import Settings
-from repo_pulse.sources.raw_store import LoadRun
+from repo_pulse.sources.raw_store import LoadRun, RawStore
+from repo_pulse.sources.storage import Location
 from repo_pulse.sources.tables import read_page_files, read_pages
 
 log = logging.getLogger(__name__)
 
 OPTIONS = {
     "--data": {"required": True, "help": "the folder of the raw tables, pages and repositories"},
+    "--raw": {"help": "keep appended rows in this folder, and leave the data folder untouched"},
     "--page-files": {"help": "read pages from <entity>/<repo_id>/<listing_id>/<page_no>.json here"},
     "--warehouse": {"required": True, "help": "the folder of the published models"},
     "--name": {"help": "the prefix of the catalog namespaces; by default made from the folder"},
@@ -42,6 +44,7 @@ OPTIONS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 SETTINGS = ("--now", "--start-date", "--active-months", "--concentration-pct")
+DATA = ("--data", "--raw")
 WAREHOUSE = ("--warehouse", "--name")
 
 
@@ -56,10 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
 
-    command("load", _load, "--data", "--page-files", "--now", "--start-date")
-    command("build", _build, "--data", *WAREHOUSE, "--select", "--gated", *SETTINGS)
-    command("test", _test, "--data", *WAREHOUSE, "--select")
-    command("refresh", _refresh, "--data", "--page-files", *WAREHOUSE, *SETTINGS)
+    command("load", _load, *DATA, "--page-files", "--now", "--start-date")
+    command("build", _build, *DATA, *WAREHOUSE, "--select", "--gated", *SETTINGS)
+    command("test", _test, *DATA, *WAREHOUSE, "--select")
+    command("refresh", _refresh, *DATA, "--page-files", *WAREHOUSE, *SETTINGS)
     command("summary", _summary, *WAREHOUSE, "--output")
     command("sql", _sql, "statement", *WAREHOUSE, "--output")
     command("query", _query, "query", "--data", "--target", "--output", *SETTINGS)
@@ -132,7 +135,11 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _activity(options: argparse.Namespace) -> Activity:
-    return Activity(build_session(), options.data)
+    spark = build_session()
+    raw = RawStore.at(spark, options.data)
+    if options.raw:
+        raw = raw.clone(Location(spark, options.raw))
+    return Activity(spark, options.data, raw)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

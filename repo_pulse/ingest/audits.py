@@ -81,6 +81,18 @@ def missed_records(
     )
 
 
+def missed_items(pages: DataFrame, missed: DataFrame, entity: Entity) -> DataFrame:
+    """The newest listed payload of each of an entity's ``missed_records``, once."""
+    wanted = missed.where(F.col("entity") == entity.name)
+    return (
+        page_items(pages, entity)
+        .where("NOT is_stray")
+        .join(wanted, ["repo_id", "record_id", "item_date"], "left_semi")
+        .groupBy("repo_id", "record_id")
+        .agg(F.max("data").alias("data"))
+    )
+
+
 def batch_audit(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """What each loader run stored for each entity.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, ENTITY_NAMES, Entity
 from repo_pulse.functions.periods import utc_date, within
-from repo_pulse.ingest.marks import all_dated, mark, stored_state
+from repo_pulse.ingest.marks import StoredMarks, all_dated, mark
 from repo_pulse.ingest.pages import page_items
 from repo_pulse.operators.frames import cached, each_of, stacked, union_all
 from repo_pulse.settings import utc
@@ -28,14 +28,15 @@ class Load:
     """What one run did for one entity.
 
     Attributes:
-        before: The ``marks.stored_state`` from which the run took its marks.
-        appended: The number of rows that it appended.
-        strays: The number of new items that it dropped as belonging to another entity.
+        before: The ``StoredMarks`` that the run found.
+        after: Those that it left.
+        items: For each repository, the items that it ``fetched``, those that it ``appended``,
+            and the new ones that it dropped as ``strays`` of another entity.
     """
 
     before: DataFrame
-    appended: int
-    strays: int
+    after: DataFrame
+    items: DataFrame
 
 
 def load_pages(
@@ -66,50 +67,52 @@ def load_day_by_day(pages: DataFrame, store: RawStore, start_date: date) -> list
 
 
 def _load(entity: Entity, pages: DataFrame, store: RawStore, run: LoadRun, start: date) -> Load:
-    store.create([entity])
-    before = stored_state(store.read(entity), entity)
-    before = materialize(before, work_folder(store.spark, "marks"))
+    marks = StoredMarks(store.create([entity]), entity)
+    before = marks.current()
     is_newer = F.col("item_date") > mark("newest_date", start)
-    is_new = F.coalesce(is_newer, F.lit(entity.keeps_undated))
-    fresh = page_items(pages, entity).join(before, "repo_id", "left").where(is_new)
-    with cached(fresh.select("record_id", "data", "repo_id", "is_stray")) as items:
-        appended, strays = items.selectExpr("count_if(NOT is_stray)", "count_if(is_stray)").first()
+    judged = (
+        page_items(pages, entity)
+        .join(before, "repo_id", "left")
+        .withColumn("is_new", F.coalesce(is_newer, F.lit(entity.keeps_undated)))
+        .selectExpr(
+            "repo_id",
+            "record_id",
+            "if(is_new AND NOT is_stray, data, NULL) AS data",
+            "is_new AND is_stray AS is_dropped",
+        )
+    )
+    with cached(judged):
+        items = judged.groupBy("repo_id").agg(
+            F.count("*").alias("fetched"),
+            F.count("data").alias("appended"),
+            F.count_if("is_dropped").alias("strays"),
+        )
+        items = materialize(items, work_folder(store.spark, "loaded-items"))
+        appended, strays = items.agg(F.sum("appended"), F.sum("strays")).fillna(0).first()
         if appended:
-            store.append(entity, items.where("NOT is_stray"), run)
+            store.append(entity, judged.where("data IS NOT NULL"), run)
     log.info("%s: appended %d rows, dropped %d of another kind", entity.table, appended, strays)
-    return Load(before, appended, strays)
+    return Load(before, marks.advance(before, run), items)
 
 
-def run_report(
-    loads: Mapping[Entity, Load], pages: DataFrame, store: RawStore, run: LoadRun, start_date: date
-) -> DataFrame:
-    """The rows and marks of each entity and repository before and after a run.
-
-    The tables only grow, so the state after is the state before plus the run's own partition as
-    read back. The history is not parsed a second time.
-    """
+def run_report(loads: Mapping[Entity, Load], pages: DataFrame, start_date: date) -> DataFrame:
+    """The rows and marks before and after a run, for each repository with rows or pages."""
 
     def tallies(entity: Entity) -> DataFrame:
-        written = stored_state(store.read_run(entity, run), entity)
-        return union_all(
-            [
-                loads[entity].before,
-                written.toDF("repo_id", "written_rows", "written_date"),
-                pages.where(F.col("entity") == entity.name).select("repo_id"),
-                page_items(pages, entity).selectExpr("repo_id", "true AS is_item"),
-            ]
-        )
+        before = loads[entity].before.toDF("repo_id", "rows_before", "date_before")
+        asked = pages.where(F.col("entity") == entity.name).select("repo_id")
+        return union_all([before, loads[entity].items, loads[entity].after, asked]).fillna(0)
 
     return (
         stacked("entity", {entity.name: tallies(entity) for entity in loads})
         .groupBy("entity", "repo_id")
         .agg(
-            mark("max(newest_date)", start_date).alias("mark_before"),
-            F.expr("coalesce(sum(stored_rows), 0) AS rows_before"),
-            F.expr("count(is_item) AS items_fetched"),
-            F.expr("coalesce(sum(written_rows), 0) AS rows_appended"),
-            F.expr("sum(coalesce(stored_rows, written_rows, 0)) AS rows_after"),
-            mark("max(coalesce(newest_date, written_date))", start_date).alias("mark_after"),
+            mark("max(date_before)", start_date).alias("mark_before"),
+            F.sum("rows_before").alias("rows_before"),
+            F.sum("fetched").alias("items_fetched"),
+            F.sum("appended").alias("rows_appended"),
+            F.sum("stored_rows").alias("rows_after"),
+            mark("max(newest_date)", start_date).alias("mark_after"),
         )
     )
 

@@ -16,6 +16,8 @@ from repo_pulse.entities import Entity
 from repo_pulse.functions.payload import text, with_fields
 from repo_pulse.operators.frames import completed, stacked, union_all
 from repo_pulse.settings import Settings
+from repo_pulse.sources.raw_store import LoadRun, RawStore
+from repo_pulse.sources.storage import write_once
 
 
 def dated(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -28,13 +30,39 @@ def all_dated(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return stacked("entity", {entity.name: dated(rows, entity) for entity, rows in raw.items()})
 
 
-def stored_state(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The ``stored_rows`` and ``newest_date`` of each repository in a raw table."""
-    return (
-        dated(raw, entity)
-        .groupBy("repo_id")
-        .agg(F.count("*").alias("stored_rows"), F.max("item_date").alias("newest_date"))
-    )
+class StoredMarks:
+    """The ``stored_rows`` and ``newest_date`` of each repository in one raw table.
+
+    Finding them takes a parse of every stored payload, which would dwarf the load itself. So
+    they are kept beside the table, under the fingerprint of its files, and advanced by each
+    append. If the files change in any other way, the next run works them out afresh.
+    """
+
+    SCHEMA = "repo_id bigint, stored_rows bigint, newest_date string"
+
+    def __init__(self, store: RawStore, entity: Entity) -> None:
+        self.store = store
+        self.entity = entity
+
+    def current(self) -> DataFrame:
+        """The marks of the table as it is."""
+        return self._kept(self._of_rows(self.store.read(self.entity)))
+
+    def advance(self, before: DataFrame, run: LoadRun) -> DataFrame:
+        """The marks after a run, from those before it and the run's rows as read back."""
+        return self._kept(before.union(self._of_rows(self.store.read_run(self.entity, run))))
+
+    def _of_rows(self, raw: DataFrame) -> DataFrame:
+        rows = dated(raw, self.entity)
+        return rows.selectExpr("repo_id", "1L AS stored_rows", "item_date AS newest_date")
+
+    def _kept(self, parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy("repo_id").agg(
+            F.sum("stored_rows").alias("stored_rows"), F.max("newest_date").alias("newest_date")
+        )
+        folder = self.store.root / "marks" / self.entity.name / self.store.fingerprint(self.entity)
+        write_once(totals, folder)
+        return self.store.spark.read.schema(self.SCHEMA).parquet(folder.path)
 
 
 def mark(newest_date: str, start_date: date) -> Column:

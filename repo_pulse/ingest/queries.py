@@ -20,7 +20,7 @@ from repo_pulse.operators.frames import stacked
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED, Settings
 from repo_pulse.sources.raw_store import LoadRun, RawStore
-from repo_pulse.sources.storage import work_folder
+from repo_pulse.sources.storage import materialize, work_folder
 from repo_pulse.sources.tables import read_pages, read_repositories
 
 
@@ -31,7 +31,7 @@ def load_activity_run(
     pages, run = read_pages(spark, data_dir), LoadRun(settings.now)
     store = _copy(spark, data_dir, target)
     loads = loader.load_pages(pages, store, run, settings.start_date)
-    return loader.run_report(loads, pages, store, run, settings.start_date)
+    return loader.run_report(loads, pages, settings.start_date)
 
 
 def load_commits(
@@ -109,6 +109,26 @@ def load_missed_records(
     return audits.missed_records(read_pages(spark, data_dir), raw, settings.start_date)
 
 
+def load_missed_repair(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
+    """Append the newest listed state of each record that the marks miss, and list them.
+
+    All of them lie at or below their mark, so the repair moves no mark.
+    """
+    pages, run = read_pages(spark, data_dir), LoadRun(settings.now)
+    store = _copy(spark, data_dir, target)
+    missed = audits.missed_records(pages, store.tables(), settings.start_date)
+    missed = materialize(missed, work_folder(spark, "missed"))
+
+    def repair(entity: Entity) -> DataFrame:
+        store.append(entity, audits.missed_items(pages, missed, entity), run)
+        return store.read_run(entity, run)
+
+    appended = dict(zip(ENTITIES, side_by_side(spark, repair, ENTITIES)))
+    return marks.all_dated(appended).select("entity", "repo_id", "record_id", "item_date")
+
+
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each loader run stored, to spot runs that stopped, reloaded or fetched twice."""
     return audits.batch_audit(RawStore.at(spark, data_dir).tables())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +22,21 @@ KINDS = ("bug", "enhancement", "question", "docs")
 # The issue field that ``classify_issues`` needs beyond the staged ones.
 TEXT_FIELDS = {"body": text("body")}
 
-# Words are hashed, so the model has a fixed size however large the vocabulary grows. A word
-# says more in a title than in a body, so the two are separate features.
-WORD_BUCKETS = 1 << 16
+# A word says more in a title than in a body, so the two are separate features. Each counts once
+# per issue, so that a long body cannot shout.
 WORDS = r"""
-    SELECT *, concat(
-        transform(regexp_extract_all(lower(title), r'[\p{L}\p{N}]+|\?', 0), word -> 'title:' || word),
+    SELECT *, array_union(
+        transform(regexp_extract_all(lower(title), r'[\p{L}\p{N}]+|\?', 0), w -> 'title:' || w),
         regexp_extract_all(lower(body), r'[\p{L}\p{N}]+|\?', 0)
     ) AS words
     FROM __THIS__
 """
 
+# The model keeps the words whose spread over the kinds is least likely to be chance: those above
+# the chi-squared value for p = 0.001, but no fewer and no more than these.
+SIGNIFICANT = 16.27
+MIN_VOCABULARY, MAX_VOCABULARY = 25, 50_000
+
 
 def classify_issues(issues: DataFrame, split: datetime) -> Trained:
     """Learn from the issues before ``split`` that have exactly one kind, and label all others.
@@ -64,15 +69,35 @@ def classify_issues(issues: DataFrame, split: datetime) -> Trained:
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    """Naive Bayes on which words occur. It takes one pass, and a long body cannot shout."""
-    seen = training.agg(F.sort_array(F.collect_set("known_label"))).first()[0]
-    if len(seen) < 2:
-        return constant(f"'{(seen or KINDS)[0]}'")
+    """Naive Bayes on which words occur: one pass to choose the words, one to count them."""
+    sizes = dict(sorted(training.groupBy("known_label").count().collect()))
+    splitter, kinds = SQLTransformer(statement=WORDS), list(sizes)
+    vocabulary = _telling_words(splitter.transform(training), sizes) if len(kinds) > 1 else []
+    if not vocabulary:
+        return constant(f"'{max(kinds, key=sizes.get, default=KINDS[0])}'")
     stages = [
-        SQLTransformer(statement=WORDS),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.1, predictionCol="kind_index", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="kind_index", outputCol="prediction", labels=seen),
+        splitter,
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        NaiveBayes(predictionCol="kind_index", probabilityCol="", rawPredictionCol=""),
+        IndexToString(inputCol="kind_index", outputCol="prediction", labels=kinds),
     ]
-    index = F.array_position(F.lit(seen), F.col("known_label")) - 1
+    index = F.array_position(F.lit(kinds), F.col("known_label")) - 1
     return Pipeline(stages=stages).fit(training.withColumn("label", index))
+
+
+def _telling_words(training: DataFrame, sizes: Mapping[str, int]) -> list[str]:
+    share = F.count("*") / sum(sizes.values())
+    deviations = (
+        (F.count_if(F.col("known_label") == kind) - size * share) ** 2 / size
+        for kind, size in sizes.items()
+    )
+    best = (
+        training.select("known_label", F.explode_outer("words").alias("word"))
+        .groupBy("word")
+        .agg(F.try_divide(sum(deviations), share * (1 - share)).alias("chi_squared"))
+        .dropna()
+        .orderBy(F.desc("chi_squared"), "word")
+        .take(MAX_VOCABULARY)
+    )
+    significant = sum(chi_squared > SIGNIFICANT for _, chi_squared in best)
+    return [word for word, _ in best[: max(significant, MIN_VOCABULARY)]]

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,28 +47,32 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
 
 def _walk_within_batches(links: DataFrame) -> DataFrame:
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = pd.MultiIndex.from_frame(batch[["scope", "node"]])
-            parent = nodes.get_indexer(pd.MultiIndex.from_frame(batch[["scope", "parent"]]))
-            is_linked = (parent >= 0) & batch["parent"].notna().to_numpy()
+            parent = pc.index_in(batch["parent_key"], batch["key"]).fill_null(-1).to_numpy()
+            is_linked = parent >= 0
             reached = np.where(is_linked, parent, np.arange(len(batch)))
             depth = is_linked.astype(np.int64)
             for _ in range(len(batch).bit_length()):
                 depth, reached = depth + depth[reached], reached[reached]
             # A walk that can go on after more steps than there are nodes is in a cycle.
             cyclic = is_linked[reached]
-            yield batch[["scope", "node"]].assign(
-                reached=batch["node"].to_numpy()[reached],
-                depth=depth,
-                next=np.where(cyclic, None, batch["parent"].to_numpy()[reached]),
-                cyclic=cyclic,
+            yield pa.record_batch(
+                {
+                    "scope": batch["scope"],
+                    "node": batch["node"],
+                    "reached": batch["node"].take(reached),
+                    "depth": depth,
+                    "next": batch["parent"].take(pa.array(reached, mask=cyclic)),
+                    "cyclic": cyclic,
+                }
             )
 
     # Ranges split a large scope over many tasks and keep neighbours together.
     order = ["scope", "position", "node"]
     neighbours = links.repartitionByRange(*order).sortWithinPartitions(*order)
-    return neighbours.select("scope", "node", "parent").mapInPandas(walk, WALK_SCHEMA)
+    keys = ["concat(scope, ':', node) AS key", "concat(scope, ':', parent) AS parent_key"]
+    return neighbours.selectExpr("scope", "node", "parent", *keys).mapInArrow(walk, WALK_SCHEMA)
 
 
 def _walk_to_the_end(walks: DataFrame, folder: Location) -> DataFrame:

@@ -7,6 +7,7 @@ readers see all of an append or none of it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, Entity
 from repo_pulse.functions.periods import utc_date
+from repo_pulse.operators.frames import union_all
 from repo_pulse.settings import as_utc
 from repo_pulse.sources import schemas
 from repo_pulse.sources.storage import Location, write_once
-from repo_pulse.sources.tables import spread
+from repo_pulse.sources.tables import scan_bytes, spread
 
 ORIGIN_FILE = "_origin"
 
@@ -106,10 +108,13 @@ class RawStore:
 
     def read(self, entity: Entity, window: LoadWindow = ALL_LOADS) -> DataFrame:
         """The entity's snapshots, in the declared raw schema."""
-        rows = self.spark.read.schema(schemas.RAW).parquet(self.folder(entity).path)
-        rows = window.select(spread(rows)).selectExpr(*schemas.RAW.names)
-        origin = self._origin(entity)
-        return origin.read(entity, window).union(rows) if origin else rows
+        scans = (window.select(spread(scan)) for scan in self._scans(entity))
+        return union_all(scan.selectExpr(*schemas.RAW.names) for scan in scans)
+
+    def fingerprint(self, entity: Entity) -> str:
+        """A digest of the names and the size of the table's files. It changes when they do."""
+        listing = [(sorted(scan.inputFiles()), scan_bytes(scan)) for scan in self._scans(entity)]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
 
     def tables(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         """The snapshots of several entities."""
@@ -155,6 +160,15 @@ class RawStore:
         )
         write_once(laid_out, self.folder(entity), partition_by=["load_date", "run"])
 
+    def _scans(self, entity: Entity) -> list[DataFrame]:
+        folder, origin = self.folder(entity), self._origin(entity)
+        reader, paths = self.spark.read.schema(schemas.RAW), [folder.path]
+        if folder.holds("load_date=*") and folder.holds("*.parquet"):
+            # In one scan, Spark would skip the files that lie beside the partitions.
+            reader = reader.option("basePath", folder.path)
+            paths = [f"{folder}/load_date=*", f"{folder}/*.parquet"]
+        return (origin._scans(entity) if origin else []) + [reader.parquet(path) for path in paths]
+
     def _origin(self, entity: Entity) -> RawStore | None:
         pointer = self.folder(entity) / ORIGIN_FILE
         return RawStore(Location(self.spark, pointer.read_text())) if pointer.exists() else None

@@ -54,6 +54,10 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of what matches a glob pattern below this folder."""
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or []

@@ -22,9 +22,14 @@ SPREAD_BELOW_BYTES = 32 << 20
 SPREAD_BYTES_PER_TASK = 256 << 10
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark knows from listing them."""
+    return scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a small table, which is often one row group that one task would parse alone."""
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size = scan_bytes(scan)
     tasks = min(size // SPREAD_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
     return scan.repartition(tasks) if tasks > 1 and size < SPREAD_BELOW_BYTES else scan
 

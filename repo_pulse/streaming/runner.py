@@ -54,7 +54,7 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived since the checkpoint, and return the result."""
         self.start().awaitTermination()
-        if not (self.folder / "checkpoint").names("commits/*"):
+        if not (self.folder / "checkpoint").holds("commits/*"):
             # No file has ever arrived. An empty batch creates the tables.
             nothing = self.folder.spark.createDataFrame([], self.changes.schema)
             self.apply(nothing, "empty")

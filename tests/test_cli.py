@@ -37,8 +37,9 @@ def test_refresh_then_report(run, data, folder):
 
 def test_failed_tests_set_the_exit_code(run, data, folder):
     data_dir = data(api_pages=[page("issues", [{"id": 1}])])
-    options = ("--data", data_dir, "--warehouse", folder, "--select", "fact_issues")
-    assert run("load", "--data", data_dir)[0] == 0
+    sources = ("--data", data_dir, "--raw", folder / "raw")
+    options = (*sources, "--warehouse", folder, "--select", "fact_issues")
+    assert run("load", *sources)[0] == 0
     assert run("build", *options, "--gated")[0] == 1
     assert run("build", *options)[0] == 0
     code, report = run("test", *options)

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from repo_pulse.entities import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS
-from repo_pulse.ingest import compaction, queries
+from repo_pulse.ingest import audits, compaction, queries
 from repo_pulse.ingest.loader import load_pages
+from repo_pulse.ingest.marks import StoredMarks, resume_points
 from repo_pulse.models import staging
-from repo_pulse.settings import utc
+from repo_pulse.settings import PINNED, utc
 from repo_pulse.sources.raw_store import LoadRun, LoadWindow, RawStore
 from repo_pulse.sources.schemas import SchemaMismatch
-from repo_pulse.sources.tables import read_page_files, read_pages
+from repo_pulse.sources.tables import read_page_files, read_pages, read_repositories
 from tests.builders import commit, item, page, row
 from tests.support import differences, files_below, plan_of, tuples
 
@@ -32,7 +33,7 @@ def test_a_load_appends_whole_payloads_by_day_and_sorted_by_id(spark, data, fold
 
     loads = load_pages(pages, RawStore(folder), run, START)
 
-    assert (loads[ISSUES].appended, loads[ISSUES].strays) == (3, 1)
+    assert tuples(loads[ISSUES].items, "fetched", "appended", "strays") == [(5, 3, 1)]
     (file,) = Path(folder.path).glob("raw_issues.parquet/load_date=2026-03-15/*/*.parquet")
     stored = pq.ParquetFile(file).read().to_pydict()
     assert stored["record_id"] == ["10", "20", "30"]
@@ -62,6 +63,21 @@ def test_a_rerun_without_news_writes_nothing_and_the_input_stays(spark, data, fo
     assert tuples(RawStore(folder).read(COMMITS), "record_id") == [("a",), ("b",)]
 
 
+def test_kept_marks_are_reused_until_the_files_change_behind_them(spark, data):
+    pages = [page("issues", [item(2, updated_at="2025-02-02")])]
+    data_dir = data(raw_issues=[row(item(1))], api_pages=pages)
+    marks = StoredMarks(RawStore.at(spark, data_dir), ISSUES)
+    load_pages(read_pages(spark, data_dir), marks.store, LoadRun(), START, [ISSUES])
+    written = files_below(data_dir)
+    assert tuples(marks.current()) == [(1, 2, "2025-02-02T00:00:00Z")]
+    assert files_below(data_dir) == written
+
+    (run_folder,) = Path(data_dir).glob("raw_issues.parquet/*/run=*")
+    late = RawStore.at(spark, data(raw_issues=[row(item(3, updated_at="2025-03-03"))]))
+    late.read(ISSUES).write.mode("append").parquet(str(run_folder))
+    assert tuples(marks.current()) == [(1, 3, "2025-03-03T00:00:00Z")]
+
+
 def test_an_append_that_dies_is_invisible_and_can_be_repeated(spark, folder):
     store, run = RawStore(folder).create(), LoadRun()
     items = spark.range(100).selectExpr("string(id) AS record_id", "'{}' AS data", "id AS repo_id")
@@ -122,6 +138,14 @@ def test_the_page_audit_sets_unusable_responses_aside(spark, data, folder):
     ]
 
 
+def test_after_a_repair_nothing_is_missed_and_no_mark_has_moved(spark, messy_dir, folder):
+    assert not queries.load_missed_repair(spark, messy_dir, target=folder.path).isEmpty()
+    repaired = RawStore(folder).tables()
+    assert audits.missed_records(read_pages(spark, messy_dir), repaired, START).isEmpty()
+    marks = resume_points(repaired, read_repositories(spark, messy_dir), PINNED)
+    assert not differences(marks, queries.high_water_marks(spark, messy_dir))
+
+
 def test_compaction_changes_no_staged_row_and_is_done_after_once(spark, messy_dir, folder):
     report = queries.raw_snapshot_compaction(spark, messy_dir, folder.path)
     assert not report.where("rows_after < rows_before").isEmpty()
