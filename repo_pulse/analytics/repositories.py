@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repo_pulse.entities import ISSUES, PULL_REQUESTS
 from repo_pulse.functions.periods import period_start, whole_days, within
 from repo_pulse.models.intermediate import issue_events, reviewable
-from repo_pulse.operators.frames import stacked, union_all
+from repo_pulse.operators.frames import by_entity, union_all
 from repo_pulse.settings import Settings
 
 IDLE_DAYS = 90
@@ -71,10 +71,10 @@ def open_work_ages(issues: DataFrame, pull_requests: DataFrame, settings: Settin
         whole_days("created_at", settings.now).alias("age"),
         whole_days("updated_at", settings.now).alias("quiet_days"),
     ]
-    work = {ISSUES.name: issues, PULL_REQUESTS.name: pull_requests}
-    unfinished = {name: rows.where("state = 'open'").select(columns) for name, rows in work.items()}
+    work = {ISSUES: issues, PULL_REQUESTS: pull_requests}
+    unfinished = {kind: rows.where("state = 'open'").select(columns) for kind, rows in work.items()}
     return (
-        stacked("entity", unfinished)
+        by_entity(unfinished)
         .groupBy("repo_id", "entity", F.expr(AGE_BAND).alias("age_band"))
         .agg(
             F.count("*").alias("open_count"),

@@ -19,7 +19,7 @@ def statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One self-contained query for a result, with all that it selects from in a WITH clause."""
     parts = (f"{part} AS (\n{statements()[part]})" for part in dict.fromkeys(_inputs_first(name)))
     return f"WITH {', '.join(parts)}\nSELECT * FROM {name}"

@@ -12,7 +12,7 @@ from repo_pulse.entities import ENTITIES, Entity
 from repo_pulse.functions.payload import text, with_fields
 from repo_pulse.ingest.marks import all_dated, mark
 from repo_pulse.ingest.pages import judged_pages, page_items
-from repo_pulse.operators.frames import completed, join_totals, stacked, union_all
+from repo_pulse.operators.frames import by_entity, completed, join_totals, union_all
 from repo_pulse.sources.storage import materialize, work_folder
 
 
@@ -59,7 +59,7 @@ def missed_records(
     """
     record = ["entity", "repo_id", "record_id"]
     fetched = (
-        stacked("entity", {entity.name: page_items(pages, entity) for entity in raw})
+        by_entity({entity: page_items(pages, entity) for entity in raw})
         .where(~F.col("is_stray") & (F.col("item_date") > start_date.isoformat()))
         .select(*record, "item_date")
     )
@@ -100,7 +100,7 @@ def batch_audit(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     a run that fetched records twice.
     """
     run = ["batch_id", "loaded_at"]
-    rows = stacked("entity", {entity.name: table for entity, table in raw.items()})
+    rows = by_entity(raw)
     volumes = (
         with_fields(rows, {})
         .groupBy(*run, "entity")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,7 +14,8 @@ from repo_pulse.entities import ENTITIES, ENTITY_NAMES, Entity
 from repo_pulse.functions.periods import utc_date, within
 from repo_pulse.ingest.marks import StoredMarks, all_dated, mark
 from repo_pulse.ingest.pages import page_items
-from repo_pulse.operators.frames import cached, each_of, stacked, union_all
+from repo_pulse.operators.frames import each_of, stacked, union_all
+from repo_pulse.session import side_by_side
 from repo_pulse.settings import utc
 from repo_pulse.sources.raw_store import LoadRun, RawStore
 from repo_pulse.sources.storage import materialize, work_folder
@@ -22,6 +23,8 @@ from repo_pulse.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+IS_APPENDED = "is_new AND NOT is_stray"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -30,8 +33,8 @@ class Load:
     Attributes:
         before: The ``StoredMarks`` that the run found.
         after: Those that it left.
-        items: For each repository, the items that it ``fetched``, those that it ``appended``,
-            and the new ones that it dropped as ``strays`` of another entity.
+        items: Every listed item, with ``is_stray`` and ``is_new``. The new ones that are no
+            strays of another entity were appended.
     """
 
     before: DataFrame
@@ -44,14 +47,28 @@ def load_pages(
     store: RawStore,
     run: LoadRun,
     start_date: date,
-    entities: Iterable[Entity] = ENTITIES,
+    entities: Sequence[Entity] = ENTITIES,
 ) -> dict[Entity, Load]:
-    """One loader run, entity after entity.
+    """One loader run, which appends entity after entity.
 
     Each append is whole or absent, and marks come from the stored rows alone. So a run that
     stops keeps what it has appended, and the next one resumes every entity where it stands.
     """
-    return {entity: _load(entity, pages, store, run, start_date) for entity in entities}
+    store.create(entities)
+
+    def judge(entity: Entity) -> tuple[DataFrame, DataFrame]:
+        marks = StoredMarks(store, entity).current()
+        items = _judged_items(pages, entity, marks, start_date)
+        return marks, materialize(items, work_folder(store.spark, "items"))
+
+    def conclude(entity: Entity) -> Load:
+        before, items = judged[entity]
+        return Load(before, StoredMarks(store, entity).advance(before, run), items)
+
+    judged = side_by_side(store.spark, judge, entities)
+    for entity, (_, items) in judged.items():
+        _append_news(items, entity, store, run)
+    return side_by_side(store.spark, conclude, entities)
 
 
 def load_day_by_day(pages: DataFrame, store: RawStore, start_date: date) -> list[LoadRun]:
@@ -66,42 +83,14 @@ def load_day_by_day(pages: DataFrame, store: RawStore, start_date: date) -> list
     return runs
 
 
-def _load(entity: Entity, pages: DataFrame, store: RawStore, run: LoadRun, start: date) -> Load:
-    marks = StoredMarks(store.create([entity]), entity)
-    before = marks.current()
-    is_newer = F.col("item_date") > mark("newest_date", start)
-    judged = (
-        page_items(pages, entity)
-        .join(before, "repo_id", "left")
-        .withColumn("is_new", F.coalesce(is_newer, F.lit(entity.keeps_undated)))
-        .selectExpr(
-            "repo_id",
-            "record_id",
-            "if(is_new AND NOT is_stray, data, NULL) AS data",
-            "is_new AND is_stray AS is_dropped",
-        )
-    )
-    with cached(judged):
-        items = judged.groupBy("repo_id").agg(
-            F.count("*").alias("fetched"),
-            F.count("data").alias("appended"),
-            F.count_if("is_dropped").alias("strays"),
-        )
-        items = materialize(items, work_folder(store.spark, "loaded-items"))
-        appended, strays = items.agg(F.sum("appended"), F.sum("strays")).fillna(0).first()
-        if appended:
-            store.append(entity, judged.where("data IS NOT NULL"), run)
-    log.info("%s: appended %d rows, dropped %d of another kind", entity.table, appended, strays)
-    return Load(before, marks.advance(before, run), items)
-
-
 def run_report(loads: Mapping[Entity, Load], pages: DataFrame, start_date: date) -> DataFrame:
     """The rows and marks before and after a run, for each repository with rows or pages."""
 
     def tallies(entity: Entity) -> DataFrame:
         before = loads[entity].before.toDF("repo_id", "rows_before", "date_before")
         asked = pages.where(F.col("entity") == entity.name).select("repo_id")
-        return union_all([before, loads[entity].items, loads[entity].after, asked]).fillna(0)
+        items = loads[entity].items.select("repo_id", F.expr(IS_APPENDED).alias("is_appended"))
+        return union_all([before, items, loads[entity].after, asked]).fillna(0)
 
     return (
         stacked("entity", {entity.name: tallies(entity) for entity in loads})
@@ -109,8 +98,8 @@ def run_report(loads: Mapping[Entity, Load], pages: DataFrame, start_date: date)
         .agg(
             mark("max(date_before)", start_date).alias("mark_before"),
             F.sum("rows_before").alias("rows_before"),
-            F.sum("fetched").alias("items_fetched"),
-            F.sum("appended").alias("rows_appended"),
+            F.count("is_appended").alias("items_fetched"),
+            F.count_if("is_appended").alias("rows_appended"),
             F.sum("stored_rows").alias("rows_after"),
             mark("max(newest_date)", start_date).alias("mark_after"),
         )
@@ -154,3 +143,22 @@ def growth_by_run(store: RawStore, runs: Sequence[LoadRun]) -> DataFrame:
         )
         .where("run_no > 0")
     )
+
+
+def _judged_items(pages: DataFrame, entity: Entity, marks: DataFrame, start: date) -> DataFrame:
+    is_newer = F.col("item_date") > mark("newest_date", start)
+    return (
+        page_items(pages, entity)
+        .join(marks, "repo_id", "left")
+        .withColumn("is_new", F.coalesce(is_newer, F.lit(entity.keeps_undated)))
+        .withColumn("data", F.expr(f"if({IS_APPENDED}, data, NULL)"))
+        .select("repo_id", "record_id", "data", "is_new", "is_stray")
+    )
+
+
+def _append_news(items: DataFrame, entity: Entity, store: RawStore, run: LoadRun) -> None:
+    counts = items.where("is_new").selectExpr("count_if(NOT is_stray)", "count_if(is_stray)")
+    appended, strays = counts.first()
+    if appended:
+        store.append(entity, items.where(IS_APPENDED), run)
+    log.info("%s: appended %d rows, dropped %d of another kind", entity.table, appended, strays)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import Entity
 from repo_pulse.functions.payload import text, with_fields
-from repo_pulse.operators.frames import completed, stacked, union_all
+from repo_pulse.operators.frames import by_entity, completed, union_all
 from repo_pulse.settings import Settings
 from repo_pulse.sources.raw_store import LoadRun, RawStore
 from repo_pulse.sources.storage import write_once
@@ -27,7 +27,7 @@ def dated(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def all_dated(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """``dated`` for several raw tables, told apart by ``entity``."""
-    return stacked("entity", {entity.name: dated(rows, entity) for entity, rows in raw.items()})
+    return by_entity({entity: dated(rows, entity) for entity, rows in raw.items()})
 
 
 class StoredMarks:

@@ -16,7 +16,7 @@ from repo_pulse.entities import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, Entity
 from repo_pulse.functions.payload import Field, text, with_fields
 from repo_pulse.ingest import audits, compaction, loader, marks
 from repo_pulse.ingest.pages import set_aside_unusable
-from repo_pulse.operators.frames import stacked
+from repo_pulse.operators.frames import by_entity
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED, Settings
 from repo_pulse.sources.raw_store import LoadRun, RawStore
@@ -125,7 +125,7 @@ def load_missed_repair(
         store.append(entity, audits.missed_items(pages, missed, entity), run)
         return store.read_run(entity, run)
 
-    appended = dict(zip(ENTITIES, side_by_side(spark, repair, ENTITIES)))
+    appended = side_by_side(spark, repair, ENTITIES)
     return marks.all_dated(appended).select("entity", "repo_id", "record_id", "item_date")
 
 
@@ -140,12 +140,12 @@ def raw_snapshot_compaction(
     """Write the raw tables without their repeated snapshots, and report what each day saves."""
     source, compacted = RawStore.at(spark, data_dir), RawStore(work_folder(spark, "raw", target))
 
-    def compact(entity: Entity) -> tuple[str, DataFrame]:
+    def compact(entity: Entity) -> DataFrame:
         rows = source.read(entity)
         compacted.fill(entity, compaction.without_repeats(rows))
-        return entity.name, compaction.savings(rows, compacted.read(entity))
+        return compaction.savings(rows, compacted.read(entity))
 
-    return stacked("entity", dict(side_by_side(spark, compact, ENTITIES)))
+    return by_entity(side_by_side(spark, compact, ENTITIES))
 
 
 def _copy(spark: SparkSession, data_dir: str, target: str | None) -> RawStore:

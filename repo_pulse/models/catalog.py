@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUEST_DETAILS, PULL_REQUESTS
 from repo_pulse.models import history, intermediate, kpis, marts, staging
@@ -18,7 +17,7 @@ LAYERS = ("staging", "intermediate", "marts")
 RAW_TESTS = not_null("record_id", "data", "loaded_at", "batch_id")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Relation:
     """A table or view that the warehouse publishes. ``models.glossary`` describes its columns."""
 
@@ -29,7 +28,7 @@ class Relation:
     tests: Sequence[DataTest] = ()
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, eq=False, kw_only=True)
 class Model(Relation):
     """A relation that is a function of other relations and the run's settings.
 
@@ -177,7 +176,7 @@ MART_CONTRIBUTOR_ACTIVITY = Model(
     inputs=["dim_contributors", "fact_pull_requests", "fact_issues"],
     query=lambda people, pull_requests, issues, _: marts.contributor_activity(
         people, pull_requests, issues
-    ).orderBy(F.desc("total_prs"), "author_id"),
+    ),
     columns="""author_id author_login first_contribution_at avg_cycle_time_hours total_prs
         merged_prs merge_rate total_issues_opened""".split(),
     tests=primary_key("author_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
 from repo_pulse.functions.periods import SECONDS_PER_HOUR, elapsed_sql, period_start
-from repo_pulse.operators.frames import stacked
+from repo_pulse.operators.frames import by_entity
 
 # The row-level measures are SQL text, because catalog views are defined by them too.
 PULL_REQUEST_MEASURES = (
@@ -55,12 +55,12 @@ def contributions(
         return rows.selectExpr(*kept, f"{time} AS contributed_at")
 
     kinds = {
-        COMMITS.name: timed_by(commits, "authored_at"),
-        PULL_REQUESTS.name: timed_by(pull_requests, "created_at"),
+        COMMITS: timed_by(commits, "authored_at"),
+        PULL_REQUESTS: timed_by(pull_requests, "created_at"),
     }
     if issues is not None:
-        kinds[ISSUES.name] = timed_by(issues, "created_at")
-    return stacked("entity", kinds)
+        kinds[ISSUES] = timed_by(issues, "created_at")
+    return by_entity(kinds)
 
 
 def human_periods(contributed: DataFrame, period: Column) -> DataFrame:

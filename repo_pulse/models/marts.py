@@ -103,7 +103,7 @@ def contributor_activity(
         F.count_if("is_merged").alias("merged_prs"),
         F.count("issue_number").alias("total_issues_opened"),
     )
-    return (
+    return busiest_first(
         dimension.where("is_active AND NOT is_bot")
         .join(totals, "author_id", "left")
         .fillna(0, ["total_prs", "merged_prs", "total_issues_opened"])
@@ -111,6 +111,11 @@ def contributor_activity(
     )
 
 
+def busiest_first(activity: DataFrame) -> DataFrame:
+    """The order of ``contributor_activity``, which reading its files does not keep."""
+    return activity.orderBy(F.desc("total_prs"), "author_id")
+
+
 def pull_request_sizes(pull_requests: DataFrame, details: DataFrame) -> DataFrame:
     """Pull requests with their size, and whether the details need fetching again."""
     sizes = details.where("NOT is_damaged").selectExpr(

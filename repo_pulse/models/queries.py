@@ -2,7 +2,7 @@
 
 Each takes a session and a data folder. Those with a ``target`` publish their table in the
 warehouse there, or in a new one in the cluster's shared folder, with its descriptions; they run
-its tests, log the results and return the table as published.
+its tests, log and store the results, and return the table as published.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repo_pulse.models import catalog, history, kpis
+from repo_pulse.models import catalog, history, kpis, marts
 from repo_pulse.models.activity import Activity
 from repo_pulse.plans.build import build_alone
 from repo_pulse.plans.warehouse import Warehouse
@@ -115,7 +115,8 @@ def mart_contributor_activity(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Every active human contributor's pull requests, merge rate, cycle time and issues."""
-    return _published(catalog.MART_CONTRIBUTOR_ACTIVITY, spark, data_dir, target, settings)
+    people = _published(catalog.MART_CONTRIBUTOR_ACTIVITY, spark, data_dir, target, settings)
+    return marts.busiest_first(people)
 
 
 def issue_state_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repo_pulse.operators.frames import join_totals
 from repo_pulse.sources.storage import materialize, work_folder
 
 # Once contraction has left no more edges than this, further passes would be all overhead, and
@@ -54,8 +55,8 @@ def with_groups(links: DataFrame, member: str, tie: str) -> DataFrame:
     folder = work_folder(links.sparkSession, "groups")
     links = materialize(links, folder / "links")
     anchors = links.groupBy(tie).agg(F.min(member).alias("a"), F.count("*").alias("members"))
-    edges = links.join(anchors.where("members > 1"), tie).select("a", F.col(member).alias("b"))
-    labels = connected_components(edges)
+    tied = join_totals(links, anchors.where("members > 1"), tie)
+    labels = connected_components(tied.select("a", F.col(member).alias("b")))
     grouped = _relabel(links.withColumn("component", F.col(member)), "component", labels)
     return materialize(grouped, folder / "grouped")
 

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repo_pulse.entities import Entity
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -20,6 +22,11 @@ def stacked(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
+def by_entity(frames: Mapping[Entity, DataFrame]) -> DataFrame:
+    """``stacked`` for one frame per entity, whose name goes into the column ``entity``."""
+    return stacked("entity", {entity.name: rows for entity, rows in frames.items()})
+
+
 def each_of(values: Iterable) -> Column:
     """A generator that repeats every row once for each of a few constant values."""
     return F.explode(F.lit(list(values)))

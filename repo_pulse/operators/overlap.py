@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repo_pulse.operators.frames import join_totals
 from repo_pulse.sources.storage import materialize, work_folder
 
 # A member of more sets than this has their sets spread over several join keys.
@@ -27,7 +28,7 @@ def overlapping_sets(memberships: DataFrame, sets_per_block: int = SETS_PER_BLOC
     folder = work_folder(memberships.sparkSession, "overlap")
     memberships = materialize(memberships, folder / "memberships")
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
-    ranked = memberships.join(reach, "member")
+    ranked = join_totals(memberships, reach, "member")
     sets = ranked.groupBy("set_id").agg(
         F.count("*").alias("size"), F.max(F.struct("reach", "member")).alias("widest")
     )

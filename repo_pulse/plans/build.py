@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -67,7 +68,7 @@ def build_gated(
     to the audit table ``run_results``, and ``BuildFailed`` is raised if any test failed.
     """
     _check_sources(activity, models)
-    raw_results = _logged(union_all(_raw_reports(activity, models)))
+    raw_results = _reported(union_all(_raw_reports(activity, models)), warehouse)
     failed = {result.table_name for result in raw_results if not result.passed}
     blocked = set(failed)
 
@@ -75,11 +76,11 @@ def build_gated(
         if blocked.intersection(model.inputs):
             return Outcome(model.name, "skipped")
         _publish(model, activity, warehouse, settings)
-        return _tested(model, warehouse.table(model.name))
+        return _tested(model, warehouse)
 
     outcomes = []
     for wave in _waves(models):
-        outcomes += side_by_side(warehouse.spark, attempt, wave)
+        outcomes += side_by_side(warehouse.spark, attempt, wave).values()
         blocked.update(name for name, status, *_ in outcomes if status != "passed")
     results = small_table(warehouse.spark, outcomes, OUTCOME_SCHEMA)
     warehouse.audit_table("run_results").replace(results)
@@ -91,18 +92,19 @@ def build_gated(
 def build_alone(
     model: Model, activity: Activity, warehouse: Warehouse, settings: Settings
 ) -> DataFrame:
-    """Publish one model, log its test results and return it.
+    """Publish one model, report its test results and return it.
 
-    A table comes straight from the raw tables. A view needs its input published too.
+    What lies upstream is inlined, so only the columns that the model needs are computed. The
+    exceptions are the table under a view, and a table that would be computed twice.
     """
-    if model.kind == "view":
-        build(activity, warehouse, settings, with_upstream([model.name]))
-    else:
-        warehouse.publish(model, activity.relation(model.name, settings))
-    published = warehouse.table(model.name)
+    lineage = with_upstream([model.name])
+    readers = Counter(name for reader in lineage for name in reader.inputs)
+    kept = [m for m in lineage if m is model or readers[m.name] > 1 or model.kind == "view"]
+    for stored in kept:
+        _publish(stored, activity, warehouse, settings, inlined=set(lineage) - set(kept))
     if model.tests:
-        _tested(model, published)
-    return published
+        _tested(model, warehouse)
+    return warehouse.table(model.name)
 
 
 def report_tests(
@@ -139,9 +141,19 @@ def _waves(models: Sequence[Model]) -> Iterator[list[Model]]:
         yield [waiting.pop(name) for name in ready]
 
 
-def _publish(model: Model, activity: Activity, warehouse: Warehouse, settings: Settings) -> None:
+def _publish(
+    model: Model,
+    activity: Activity,
+    warehouse: Warehouse,
+    settings: Settings,
+    inlined: Container[Model] = (),
+) -> None:
     def read(name: str) -> DataFrame:
-        return warehouse.table(name) if name in MODELS else activity.source(name)
+        if name not in MODELS:
+            return activity.source(name)
+        if MODELS[name] in inlined:
+            return MODELS[name].build(read, settings)
+        return warehouse.table(name)
 
     if model.kind == "view":
         warehouse.publish_view(model)
@@ -150,21 +162,23 @@ def _publish(model: Model, activity: Activity, warehouse: Warehouse, settings: S
     log.info("published %s", warehouse.full_name(model.name))
 
 
-def _tested(model: Model, rows: DataFrame) -> Outcome:
+def _tested(model: Model, warehouse: Warehouse) -> Outcome:
+    rows = warehouse.table(model.name)
     if not model.tests:
         return Outcome(model.name, "passed", 0, rows.count())
-    results = _logged(run_tests(model.name, rows, model.tests))
+    results = _reported(run_tests(model.name, rows, model.tests), warehouse)
     failures = sum(not result.passed for result in results)
     return Outcome(model.name, "failed" if failures else "passed", failures, results[0].row_count)
 
 
-def _logged(report: DataFrame) -> list[Row]:
-    """Run a test report, which has one row per declared test, and log each result."""
+def _reported(report: DataFrame, warehouse: Warehouse) -> list[Row]:
+    """Run a report, which has one row per declared test. Log it and add it to the history."""
     results = report.collect()
     for result in results:
         level = logging.INFO if result.passed else logging.WARNING
         subject = f"{result.table_name}.{result.column_name}"
         log.log(level, "%s on %s: %d failures", result.test_name, subject, result.failures)
+    warehouse.add_to_history("test_history", [result.asDict() for result in results])
     return results
 
 

@@ -148,12 +148,12 @@ def facts_partitioned_publish(
     """Publish the two large facts by month and author, and total each written partition."""
     activity, warehouse = Activity(spark, data_dir), Warehouse.at(spark, target)
 
-    def published(fact: layout.PartitionedFact) -> tuple[str, DataFrame]:
+    def published(fact: layout.PartitionedFact) -> DataFrame:
         rows = activity.relation(fact.model.name, settings)
-        table = layout.publish_partitioned(fact, rows, warehouse)
-        return fact.model.name, layout.partition_totals(fact, table)
+        return layout.partition_totals(fact, layout.publish_partitioned(fact, rows, warehouse))
 
-    return stacked("table_name", dict(side_by_side(spark, published, layout.PARTITIONED_FACTS)))
+    totals = side_by_side(spark, published, layout.PARTITIONED_FACTS)
+    return stacked("table_name", {fact.model.name: rows for fact, rows in totals.items()})
 
 
 def stg_commits_incremental(

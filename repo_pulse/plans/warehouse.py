@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +54,12 @@ class Warehouse:
         """A table about the builds themselves, such as test results or quarantined records."""
         return VersionedTable(self.root / "audit" / name)
 
+    def add_to_history(self, name: str, records: Sequence[Mapping[str, object]]) -> None:
+        """Add a few records, with the time, to a folder of JSON lines beside the audit tables."""
+        now = datetime.now(UTC).isoformat()
+        lines = "".join(f"{json.dumps({'recorded_at': now, **record})}\n" for record in records)
+        (self.root / "audit" / name).add_text(f"{uuid.uuid4().hex}.json", lines)
+
     def publish(
         self, relation: Relation, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:

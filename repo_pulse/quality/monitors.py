@@ -12,7 +12,7 @@ from repo_pulse.entities import Entity
 from repo_pulse.functions.accounts import HAS_BOT_LOGIN, HAS_BOT_TYPE
 from repo_pulse.functions.payload import with_members
 from repo_pulse.functions.periods import whole_hours
-from repo_pulse.operators.frames import completed, each_of, stacked, union_all
+from repo_pulse.operators.frames import by_entity, completed, each_of, stacked, union_all
 
 JSON_TYPE = """CASE kind
     WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
@@ -30,7 +30,7 @@ def freshness(
     if warn_after_hours > error_after_hours:
         raise ValueError("the warning limit must not lie above the error limit")
     names = [entity.name for entity in raw]
-    loads = stacked("entity", dict(zip(names, raw.values())))
+    loads = by_entity(raw)
     latest = F.max("loaded_at").alias("last_loaded_at")
     live = repositories.where("NOT is_archived").select("repo_id", each_of(names).alias("entity"))
     by_repository = live.join(

@@ -8,7 +8,7 @@ from repo_pulse.entities import ENTITIES, PULL_REQUEST_DETAILS, Entity
 from repo_pulse.models.activity import Activity
 from repo_pulse.models.catalog import STAGED
 from repo_pulse.models.intermediate import contributions
-from repo_pulse.operators.frames import stacked
+from repo_pulse.operators.frames import by_entity
 from repo_pulse.plans.build import build, report_tests
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.quality import monitors, quarantine
@@ -44,10 +44,10 @@ def staging_quarantine(
     def publish(entity: Entity) -> None:
         warehouse.publish(STAGED[entity], quarantine.sound(checked[entity]))
 
-    checked = dict(zip(ENTITIES, side_by_side(spark, check, ENTITIES)))
-    rejected = {entity.name: quarantine.rejected(rows) for entity, rows in checked.items()}
+    checked = side_by_side(spark, check, ENTITIES)
+    rejected = {entity: quarantine.rejected(rows) for entity, rows in checked.items()}
     set_aside = warehouse.audit_table("quarantine")
-    set_aside.replace(stacked("entity", rejected).hint("rebalance"))
+    set_aside.replace(by_entity(rejected).hint("rebalance"))
     if strict and (records := set_aside.read().count()):
         raise quarantine.UnreadablePayloads(f"{records} records are in {set_aside.folder}")
     side_by_side(spark, publish, ENTITIES)

@@ -41,8 +41,8 @@ def build_session(
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit ``job`` for all items at once, so one job's last tasks leave no executors idle."""
+) -> dict[Item, Result]:
+    """The result of ``job`` for each item. Jobs overlap, so their last tasks idle no executors."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}

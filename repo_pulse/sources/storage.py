@@ -56,12 +56,16 @@ class Location:
 
     def holds(self, pattern: str) -> bool:
         """Whether anything below this folder matches a glob pattern."""
-        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+        return bool(self._matches(pattern))
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of what matches a glob pattern below this folder."""
-        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(found[index].getPath().getName() for index in range(len(found)))
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        found = self._matches(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist yet."""
@@ -88,6 +92,9 @@ class Location:
             stream.close()
         draft.move_to(self / name)
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach, as the cluster names it.

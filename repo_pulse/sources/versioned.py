@@ -48,18 +48,18 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._entries())
+        return self._last_entry() is not None
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished. A restarted job resumes from that."""
-        return bool(self._entries(label))
+        return self._last_entry(label) is not None
 
     def version(self, label: str = "*") -> Version:
         """The state after the last finished write, or the last with the given label."""
-        entries = self._entries(label)
-        if not entries:
+        name = self._last_entry(label)
+        if name is None:
             raise FileNotFoundError(f"no such version has been written to {self.folder}")
-        entry = json.loads((self._log / entries[-1]).read_text())
+        entry = json.loads((self._log / name).read_text())
         return Version(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
 
     def paths(self, version: Version) -> list[str]:
@@ -119,8 +119,8 @@ class VersionedTable:
         changes = rows.withColumns({"_change": F.lit(len(version.folders)), "_deleted": deleted})
         self._commit(Version(version.schema, (*version.folders, self._write(changes))), label)
 
-    def _entries(self, label: str = "*") -> list[str]:
-        return self._log.names(f"{'?' * NUMBER_WIDTH}-{label}.json")
+    def _last_entry(self, label: str = "*") -> str | None:
+        return self._log.last_name(f"{'?' * NUMBER_WIDTH}-{label}.json")
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = uuid.uuid4().hex
@@ -129,5 +129,6 @@ class VersionedTable:
 
     def _commit(self, version: Version, label: str) -> None:
         entry = {"schema": version.schema.jsonValue(), "folders": version.folders}
-        number = str(len(self._entries())).zfill(NUMBER_WIDTH)
-        self._log.add_text(f"{number}-{label}.json", json.dumps(entry))
+        last = self._last_entry()
+        number = int(last[:NUMBER_WIDTH]) + 1 if last else 0
+        self._log.add_text(f"{number:0{NUMBER_WIDTH}}-{label}.json", json.dumps(entry))

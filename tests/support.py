@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from repo_pulse.reference_sql import reference_sql
+from repo_pulse.expected_sql import expected_sql
 
 TABLES = (
     "raw_commits",
@@ -35,9 +35,9 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def stated(name: str, data_dir: str | Path) -> pa.Table:
-    """The result of a reference statement."""
+    """What DuckDB gives for one of the statements in the ``sql`` folders."""
     with duckdb_over(data_dir) as connection:
-        return connection.sql(reference_sql(name)).to_arrow_table()
+        return connection.sql(expected_sql(name)).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from repo_pulse.expected_sql import statements
 from repo_pulse.queries import all_queries
-from repo_pulse.reference_sql import statements
 from tests.support import differences, stated
 
 QUERIES = all_queries()

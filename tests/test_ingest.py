@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from datetime import date
 from pathlib import Path
 
@@ -25,15 +26,17 @@ from tests.support import differences, files_below, plan_of, tuples
 START = date(2023, 1, 1)
 
 
-def test_a_load_appends_whole_payloads_by_day_and_sorted_by_id(spark, data, folder):
+def test_a_load_appends_whole_payloads_by_day_and_sorted_by_id(spark, data, folder, caplog):
     listed = [item(n, title="größer 🐛", extra={"z": [1, None], "a": ""}) for n in (30, 10, 20)]
     listed += [item(40, pull_request=None), item(50, updated_at="2022-12-31")]
     pages = read_pages(spark, data(api_pages=[page("issues", listed)]))
     run = LoadRun(utc(2026, 3, 15, 23))
 
-    loads = load_pages(pages, RawStore(folder), run, START)
+    with caplog.at_level(logging.INFO, "repo_pulse"):
+        loads = load_pages(pages, RawStore(folder), run, START)
 
-    assert tuples(loads[ISSUES].items, "fetched", "appended", "strays") == [(5, 3, 1)]
+    assert loads[ISSUES].items.count() == 5
+    assert "raw_issues: appended 3 rows, dropped 1 of another kind" in caplog.text
     (file,) = Path(folder.path).glob("raw_issues.parquet/load_date=2026-03-15/*/*.parquet")
     stored = pq.ParquetFile(file).read().to_pydict()
     assert stored["record_id"] == ["10", "20", "30"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from repo_pulse.analytics import queries as analytics
 from repo_pulse.entities import ISSUES
@@ -59,12 +58,12 @@ def test_freshness_reads_no_payloads(spark, messy_dir):
 
 def test_a_record_with_most_of_the_rows_shuffles_one_row_per_task(spark):
     raw = spark.range(0, 40_000, numPartitions=4).selectExpr(
-        "'hot' AS record_id",
+        "if(id = 0, 'other', 'hot') AS record_id",
         "to_json(struct(string(id % 100) AS title)) AS data",
         "timestamp_seconds(id % 2) AS loaded_at",
         "1L AS repo_id",
     )
-    assert "rowCount=4)" in operators_run(staging.stage(raw, ISSUES))
+    assert "rowCount=5)" in operators_run(staging.stage(raw, ISSUES))
 
 
 def test_a_hot_key_is_split_when_it_meets_its_totals(spark, configure):

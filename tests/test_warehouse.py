@@ -132,10 +132,12 @@ def test_data_tests_count_null_rows_and_repeated_values(spark):
     ]
 
 
-def test_a_single_model_reports_its_failed_tests(spark, data, caplog):
+def test_a_single_model_reports_its_failed_tests(spark, data, folder, caplog):
     with caplog.at_level(logging.WARNING):
-        models.stg_issues(spark, data(raw_issues=[row({"id": 1})]))
+        models.stg_issues(spark, data(raw_issues=[row({"id": 1})]), folder.path)
     assert "not_null on stg_issues.issue_number: 1 failures" in caplog.text
+    history = spark.read.json(f"{folder}/audit/test_history")
+    assert tuples(history, "test_name", "failures") == [("not_null", 1), ("unique", 0)]
 
 
 def test_quarantine_splits_the_records_and_strict_mode_stages_nothing(spark, data, folder):
