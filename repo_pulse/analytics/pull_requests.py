@@ -31,6 +31,28 @@ def cycle_time_by_size(sized: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def cycle_time_by_opening(pull_requests: DataFrame, settings: Settings) -> DataFrame:
+    """Each month's merges by the month in which they were opened.
+
+    ``hours_of_mean`` is what they add to that month's mean cycle time, and sums to it. A spike
+    that comes from clearing old pull requests shows as a large part from early months.
+    """
+    month_total = F.sum("merged_prs").over(Window.partitionBy("month"))
+    return (
+        merges_by_month(pull_requests, settings)
+        .where("cycle_time_hours IS NOT NULL")
+        .groupBy("month", period_start("created_at", "month").alias("opened_month"))
+        .agg(F.count("*").alias("merged_prs"), F.sum("cycle_time_hours").alias("hours"))
+        .withColumns(
+            {
+                "avg_cycle_time_hours": F.col("hours") / F.col("merged_prs"),
+                "hours_of_mean": F.col("hours") / month_total,
+            }
+        )
+        .drop("hours")
+    )
+
+
 def cycle_time_spikes(pull_requests: DataFrame, settings: Settings) -> DataFrame:
     """Each month's exact median and 90th percentile, its slowest merge and the mean without it."""
     histogram = (

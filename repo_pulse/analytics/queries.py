@@ -67,6 +67,13 @@ def cycle_time_by_size(
     return pull_requests.cycle_time_by_size(Activity(spark, data_dir).sized_pull_requests, settings)
 
 
+def cycle_time_by_opening_month(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """How much of a month's cycle time comes from pull requests that had waited for months."""
+    return pull_requests.cycle_time_by_opening(Activity(spark, data_dir).pull_requests, settings)
+
+
 def cycle_time_spikes_monthly(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:
@@ -104,6 +111,13 @@ def open_work_aging(spark: SparkSession, data_dir: str, settings: Settings = PIN
     return repositories.open_work_ages(activity.issues, activity.pull_requests, settings)
 
 
+def repo_yearly_trends(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """Which repositories are growing, and which are left to a few maintainers."""
+    return repositories.yearly_trends(Activity(spark, data_dir).pull_requests, settings)
+
+
 def commit_activity_monthly(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:

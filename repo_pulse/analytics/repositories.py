@@ -1,4 +1,4 @@
-"""Views of each repository: its calendar, its open work and its commits."""
+"""Views of each repository: its calendar, its open work, its trend and its commits."""
 
 from __future__ import annotations
 
@@ -9,11 +9,16 @@ from repo_pulse.entities import ISSUES, PULL_REQUESTS
 from repo_pulse.functions.periods import period_start, whole_days, within
 from repo_pulse.models.intermediate import issue_events, reviewable
 from repo_pulse.operators.frames import by_entity, union_all
-from repo_pulse.settings import Settings
+from repo_pulse.operators.ranking import fewest_covering
+from repo_pulse.settings import Settings, add_months
 
 IDLE_DAYS = 90
 AGE_BAND = """CASE WHEN age < 7 THEN 'week' WHEN age < 30 THEN 'month' WHEN age < 90 THEN 'quarter'
     WHEN age < 365 THEN 'year' WHEN age >= 365 THEN 'older' ELSE 'unknown' END"""
+TREND = """CASE WHEN merged_prs_before = 0 THEN 'new' WHEN merged_prs = 0 THEN 'dormant'
+    WHEN merged_prs < merged_prs_before AND authors < authors_before THEN 'narrowing'
+    WHEN merged_prs > merged_prs_before AND authors > authors_before THEN 'widening'
+    ELSE 'steady' END"""
 
 
 def monthly_calendar(
@@ -84,6 +89,32 @@ def open_work_ages(issues: DataFrame, pull_requests: DataFrame, settings: Settin
     )
 
 
+def yearly_trends(pull_requests: DataFrame, settings: Settings) -> DataFrame:
+    """Each repository's merges, authors and core in the last four quarters and the four before.
+
+    The ``trend`` is ``new`` or ``dormant`` if only one of the two years has merges. Otherwise it
+    is ``narrowing`` if both merges and authors fell, the mark of a project that is only being
+    maintained, ``widening`` if both rose, and ``steady`` if neither holds.
+    """
+    end = settings.current_quarter
+    is_recent = F.col("merged_at") >= add_months(end, -12)
+    authors = (
+        reviewable(pull_requests)
+        .where(within("merged_at", add_months(end, -24), end))
+        .groupBy("repo_id", is_recent.alias("is_recent"), "author_id")
+        .agg(F.count("*").alias("prs"))
+    )
+    years = fewest_covering(authors, ["repo_id", "is_recent"], "prs", [settings.concentration_pct])
+    measures = {"merged_prs": "total_weight", "authors": "total_members", "core": "members_needed"}
+    sides = {"": "is_recent", "_before": "NOT is_recent"}
+    totals = (
+        F.expr(f"sum(if({condition}, {source}, 0)) AS {name}{suffix}")
+        for name, source in measures.items()
+        for suffix, condition in sides.items()
+    )
+    return years.groupBy("repo_id").agg(*totals).withColumn("trend", F.expr(TREND))
+
+
 def commit_activity(commits: DataFrame, settings: Settings) -> DataFrame:
     """Each repository's commits per month of writing: by people, by bots and without an account."""
     return (

@@ -28,7 +28,9 @@ def results(request, spark):
     def run(name: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    yield data_dir, {name: pool.submit(run, name) for name in STATED}
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    yield data_dir, {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
     spark.conf.set(ZONE, zone)
 

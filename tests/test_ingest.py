@@ -20,7 +20,7 @@ from repo_pulse.settings import PINNED, utc
 from repo_pulse.sources.raw_store import LoadRun, LoadWindow, RawStore
 from repo_pulse.sources.schemas import SchemaMismatch
 from repo_pulse.sources.tables import read_page_files, read_pages, read_repositories
-from tests.builders import commit, item, page, row
+from tests.builders import add_file, commit, item, page, row
 from tests.support import differences, files_below, plan_of, tuples
 
 START = date(2023, 1, 1)
@@ -66,6 +66,12 @@ def test_a_rerun_without_news_writes_nothing_and_the_input_stays(spark, data, fo
     assert tuples(RawStore(folder).read(COMMITS), "record_id") == [("a",), ("b",)]
 
 
+def test_a_missing_raw_table_is_created(spark, tmp_path):
+    add_file(tmp_path, "api_pages", [page("commits", [commit("a"), commit("old", "2022-12-31")])])
+    report = queries.load_activity_run(spark, str(tmp_path))
+    assert tuples(report) == [("commits", 1, "2023-01-01", 0, 2, 1, 1, "2025-01-01T00:00:00Z")]
+
+
 def test_kept_marks_are_reused_until_the_files_change_behind_them(spark, data):
     pages = [page("issues", [item(2, updated_at="2025-02-02")])]
     data_dir = data(raw_issues=[row(item(1))], api_pages=pages)

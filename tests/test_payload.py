@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from repo_pulse.functions import payload
@@ -51,6 +53,44 @@ def test_only_one_complete_object_is_undamaged(spark):
     assert tuples(damaged) == sorted((text,) for text in DAMAGED)
 
 
+def mutations(text: str) -> set[str]:
+    """The text cut off, and with one character lost or added, at every position."""
+    return {
+        mutated
+        for n in range(len(text) + 1)
+        for added in '{}[]",:x1 \\'
+        for mutated in (text[:n], text[:n] + text[n + 1 :], text[:n] + added + text[n:])
+    }
+
+
+def parsed(text: str, kind: type):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, kind) else None
+
+
+def test_a_mutated_payload_is_read_as_a_strict_parser_reads_it(spark):
+    documents = mutations('{"u":{"id":1,"v":[{}]},"p":[{"s":"a"},2],"z":[null],"t":"é","w":true}')
+    fields = {"id": payload.count("u.id"), "n": payload.array_length("p"), "t": payload.text("t")}
+    rows = payload.with_members(payload.with_fields(texts(spark, documents), fields))
+    for text, is_damaged, *found in tuples(rows.withColumn("members", F.isnull("members"))):
+        value = parsed(text, dict)
+        assert is_damaged == found.pop() == (value is None), text
+        value = value or {}
+        length = len(value["p"]) if "p" in value else None
+        assert found == [value.get("u", {}).get("id"), length, value.get("t")], text
+
+
+def test_a_mutated_page_is_split_as_a_strict_parser_splits_it(spark):
+    documents = mutations('[{"id":1,"v":[{}]},null,"{}",[2],{"t":"é"}]')
+    for text, objects in tuples(payload.with_objects(texts(spark, documents), "data")):
+        elements = parsed(text, list)
+        expected = elements and [item if isinstance(item, dict) else None for item in elements]
+        assert (objects and [json.loads(item or "null") for item in objects]) == expected, text
+
+
 def test_text_is_a_scalar_even_if_it_looks_nested(spark):
     expected = {
         '"[cli] crash"': "[cli] crash",

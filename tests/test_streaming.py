@@ -76,6 +76,13 @@ def test_a_reopened_issue_leaves_its_closing_month(spark, data, folder):
     assert tuples(monthly) == [(1, at("2025-01-01"), 1, 0, 0.0)]
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, data, folder):
+    settings = spark.conf.getAll
+    queries.stream_commit_daily_counts(spark, data(raw_commits=[row(commit("a"))]), folder.path)
+    assert any(path.suffix == ".changelog" for path in files_below(folder.path))
+    assert spark.conf.getAll == settings
+
+
 def test_an_account_disappears_with_its_last_contribution(spark, data, folder):
     data_dir = data(raw_commits=[row(commit("a", author=user(1)), "2025-03-01")])
     queries.stream_dim_contributors(spark, data_dir, folder.path)
