@@ -115,15 +115,18 @@ def with_objects(rows: DataFrame, array_text: str) -> DataFrame:
     """Split the JSON array that the SQL ``array_text`` gives into the column ``objects``.
 
     Each object becomes its compact text, keys in their order, and any other element a null. The
-    column is null unless the text is exactly one complete array. The text is parsed a second
-    time, as a VARIANT, because only that tells an object from a string that spells one.
+    column is null unless the text is exactly one complete array.
     """
     length = f"string(octet_length({array_text}))"
     wrapped = f"concat('[', {array_text}, ',[', {length}, ']]')"
     parts = f"from_json({wrapped}, 'array<array<string>>', map({STRICT_JSON}))"
     is_whole = f"array_size(_parts) = 2 AND get(_parts, 1) = array({length})"
+    # Only a second parse tells an object from a string that spells one. Few texts can hold such.
+    has_lookalike = rf"""contains({array_text}, '"{{') OR contains({array_text}, r'"\u007')"""
     shapes = f"try_variant_get(try_parse_json({array_text}), '$', 'array<struct<>>')"
-    objects = f"zip_with(_parts[0], {shapes}, (item, shape) -> if(shape IS NULL, NULL, item))"
+    by_shape = f"zip_with(_parts[0], {shapes}, (item, shape) -> if(shape IS NULL, NULL, item))"
+    by_brace = "transform(_parts[0], item -> if(startswith(item, '{'), item, NULL))"
+    objects = f"if({has_lookalike}, {by_shape}, {by_brace})"
     return rows.selectExpr("*", f"explode(array({parts})) AS _parts").selectExpr(
         "* EXCEPT (_parts)", f"explode(array(if({is_whole}, {objects}, NULL))) AS objects"
     )

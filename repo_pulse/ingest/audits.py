@@ -16,22 +16,26 @@ from repo_pulse.operators.frames import by_entity, completed, join_totals, union
 from repo_pulse.sources.storage import materialize, work_folder
 
 
-def listing_audit(pages: DataFrame) -> DataFrame:
-    """For each paged request: its responses by verdict, its gaps and its repeated items."""
+def page_elements(pages: DataFrame) -> DataFrame:
+    """``judged_pages`` with a row for each element: its ``position`` and any ``item_id``.
+
+    A page without elements keeps one row.
+    """
     elements = judged_pages(pages).selectExpr(
-        "* EXCEPT (objects, body)", "posexplode_outer(objects) AS (position, data)"
+        "* EXCEPT (objects)", "posexplode_outer(objects) AS (position, data)"
     )
     ids = {f"{entity.name}_id": text(entity.id_path) for entity in ENTITIES}
     own_id = " ".join(f"WHEN '{entity.name}' THEN {entity.name}_id" for entity in ENTITIES)
+    return with_fields(elements, ids).selectExpr(
+        *pages.columns, "verdict", "position", f"CASE entity {own_id} END AS item_id"
+    )
+
+
+def listing_audit(elements: DataFrame) -> DataFrame:
+    """Each paged request's responses by verdict, gaps and repeats, from ``page_elements``."""
+    # A page is counted on the row of its first element.
     return (
-        with_fields(elements, ids)
-        .withColumns(
-            {
-                "item_id": F.expr(f"CASE entity {own_id} END"),
-                # A page is counted on the row of its first element.
-                "verdict": F.expr("if(position > 0, NULL, verdict)"),
-            }
-        )
+        elements.withColumn("verdict", F.expr("if(position > 0, NULL, verdict)"))
         .groupBy("repo_id", "entity", "listing_id")
         .agg(
             F.expr("count(verdict) AS responses"),
@@ -59,7 +63,7 @@ def missed_records(
     """
     record = ["entity", "repo_id", "record_id"]
     fetched = (
-        by_entity({entity: page_items(pages, entity) for entity in raw})
+        by_entity({entity: page_items(judged_pages(pages), entity) for entity in raw})
         .where(~F.col("is_stray") & (F.col("item_date") > start_date.isoformat()))
         .select(*record, "item_date")
     )
@@ -85,7 +89,7 @@ def missed_items(pages: DataFrame, missed: DataFrame, entity: Entity) -> DataFra
     """The newest listed payload of each of an entity's ``missed_records``, once."""
     wanted = missed.where(F.col("entity") == entity.name)
     return (
-        page_items(pages, entity)
+        page_items(judged_pages(pages), entity)
         .where("NOT is_stray")
         .join(wanted, ["repo_id", "record_id", "item_date"], "left_semi")
         .groupBy("repo_id", "record_id")

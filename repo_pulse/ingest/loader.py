@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, ENTITY_NAMES, Entity
 from repo_pulse.functions.periods import utc_date, within
-from repo_pulse.ingest.marks import StoredMarks, all_dated, mark
-from repo_pulse.ingest.pages import page_items
-from repo_pulse.operators.frames import each_of, stacked, union_all
+from repo_pulse.ingest.marks import StoredMarks, mark
+from repo_pulse.ingest.pages import judged_pages, page_items
+from repo_pulse.operators.frames import by_entity, each_of, union_all
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import utc
 from repo_pulse.sources.raw_store import LoadRun, RawStore
@@ -93,7 +93,7 @@ def run_report(loads: Mapping[Entity, Load], pages: DataFrame, start_date: date)
         return union_all([before, items, loads[entity].after, asked]).fillna(0)
 
     return (
-        stacked("entity", {entity.name: tallies(entity) for entity in loads})
+        by_entity({entity: tallies(entity) for entity in loads})
         .groupBy("entity", "repo_id")
         .agg(
             mark("max(date_before)", start_date).alias("mark_before"),
@@ -106,17 +106,20 @@ def run_report(loads: Mapping[Entity, Load], pages: DataFrame, start_date: date)
     )
 
 
-def growth_by_run(store: RawStore, runs: Sequence[LoadRun]) -> DataFrame:
+def growth_by_run(stored: DataFrame, runs: Sequence[LoadRun]) -> DataFrame:
     """Each raw table as it stood after each of its latest ``runs``, numbered from 1.
 
-    Returns ``run_no``, ``run_date``, ``entity``, ``rows_appended``, ``total_rows``,
-    ``distinct_records`` and ``newest_date``. One scan serves all runs.
+    ``stored`` holds the rows of all raw tables by ``entity``; one scan serves all runs. Returns
+    ``run_no``, ``run_date``, ``entity``, ``rows_appended``, ``total_rows``, ``distinct_records``
+    and ``newest_date``, which is null unless the rows have an ``item_date``.
     """
+    if "item_date" not in stored.columns:
+        stored = stored.withColumn("item_date", F.expr("string(NULL)"))
     numbers = [(run.batch_id, n, run.loaded_at.date()) for n, run in enumerate(runs, start=1)]
-    numbered = small_table(store.spark, numbers, "batch_id string, run_no int, run_date date")
+    schema = "batch_id string, run_no int, run_date date"
+    numbered = small_table(stored.sparkSession, numbers, schema)
     records = (
-        all_dated(store.create().tables())
-        .join(numbered.drop("run_date"), "batch_id", "left")
+        stored.join(numbered.drop("run_date"), "batch_id", "left")
         .groupBy("entity", "record_id", F.expr("coalesce(run_no, 0) AS run_no"))
         .agg(F.count("*").alias("copies"), F.max("item_date").alias("item_date"))
         .withColumn("first_run", F.min("run_no").over(Window.partitionBy("entity", "record_id")))
@@ -148,7 +151,7 @@ def growth_by_run(store: RawStore, runs: Sequence[LoadRun]) -> DataFrame:
 def _judged_items(pages: DataFrame, entity: Entity, marks: DataFrame, start: date) -> DataFrame:
     is_newer = F.col("item_date") > mark("newest_date", start)
     return (
-        page_items(pages, entity)
+        page_items(judged_pages(pages), entity)
         .join(marks, "repo_id", "left")
         .withColumn("is_new", F.coalesce(is_newer, F.lit(entity.keeps_undated)))
         .withColumn("data", F.expr(f"if({IS_APPENDED}, data, NULL)"))

@@ -19,7 +19,7 @@ def judged_pages(pages: DataFrame) -> DataFrame:
     """The pages of the known entities, with a ``verdict`` and the ``objects`` in their bodies.
 
     The verdict is ``usable``, ``broken`` (a success with a bad body), ``rate_limited`` or
-    ``failed``. Only usable pages have objects.
+    ``failed``. Usable pages have their objects in place of their body.
     """
     known = pages.where(F.col("entity").isin(*ENTITY_NAMES))
     verdict = (
@@ -28,11 +28,13 @@ def judged_pages(pages: DataFrame) -> DataFrame:
         .when(F.expr("status = 403 AND body RLIKE '(?i)rate limit'"), "rate_limited")
         .otherwise("failed")
     )
-    return with_objects(known, "if(status = 200, body, NULL)").withColumn("verdict", verdict)
+    return with_objects(known, "if(status = 200, body, NULL)").withColumns(
+        {"verdict": verdict, "body": F.expr("if(objects IS NULL, body, NULL)")}
+    )
 
 
-def page_items(pages: DataFrame, entity: Entity) -> DataFrame:
-    """One row for each time that an item of the entity is listed on a usable page.
+def page_items(judged: DataFrame, entity: Entity) -> DataFrame:
+    """One row for each time that an item of the entity is listed on ``judged_pages``.
 
     Returns ``repo_id``, ``record_id``, the whole payload as compact JSON in ``data``, its
     ``item_date`` as text, and ``is_stray`` for items that belong to another entity.
@@ -40,7 +42,7 @@ def page_items(pages: DataFrame, entity: Entity) -> DataFrame:
     fields = {"record_id": text(entity.id_path), "item_date": text(entity.date_path)}
     if entity.stray_key:
         fields["is_stray"] = has_key(entity.stray_key)
-    own = judged_pages(pages.where(F.col("entity") == entity.name))
+    own = judged.where(F.col("entity") == entity.name)
     return (
         with_fields(own.selectExpr("repo_id", "explode(objects) AS data"), fields)
         .where("record_id IS NOT NULL")
@@ -54,8 +56,8 @@ def page_items(pages: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def set_aside_unusable(pages: DataFrame, folder: Location, batch_id: str) -> None:
+def set_aside_unusable(judged: DataFrame, folder: Location, batch_id: str) -> None:
     """Write a batch's unusable pages, whole and with their ``reason``, unless that is done."""
-    unusable = judged_pages(pages).where("verdict != 'usable'")
+    unusable = judged.where("verdict != 'usable'")
     reasoned = unusable.selectExpr(*schemas.PAGES.names, "verdict AS reason")
     write_once(reasoned.hint("rebalance"), folder / "unusable_pages" / f"run={batch_id}")

@@ -74,7 +74,7 @@ def load_resume_after_stop(
     runs = [LoadRun(settings.now + timedelta(minutes=n)) for n in range(len(attempts))]
     for run, entities in zip(runs, attempts):
         loader.load_pages(pages, store, run, settings.start_date, entities)
-    return loader.growth_by_run(store, runs).selectExpr(
+    return loader.growth_by_run(by_entity(store.tables()), runs).selectExpr(
         "run_no AS attempt", "entity", "rows_appended", "total_rows", "distinct_records"
     )
 
@@ -83,9 +83,9 @@ def load_daily_runs(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Fill new raw tables with one run per day of landed pages, and show how they grow."""
-    store = RawStore(work_folder(spark, "raw", target))
+    store = RawStore(work_folder(spark, "raw", target)).create()
     runs = loader.load_day_by_day(read_pages(spark, data_dir), store, settings.start_date)
-    return loader.growth_by_run(store, runs).drop("run_no")
+    return loader.growth_by_run(marks.all_dated(store.tables()), runs).drop("run_no")
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -96,9 +96,10 @@ def high_water_marks(spark: SparkSession, data_dir: str, settings: Settings = PI
 
 def load_page_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count failed, cut-off and missing pages per listing, and set the unusable ones aside."""
-    pages = read_pages(spark, data_dir)
-    set_aside_unusable(pages, work_folder(spark, "quarantine", target), LoadRun().batch_id)
-    return audits.listing_audit(pages)
+    elements = audits.page_elements(read_pages(spark, data_dir))
+    elements = materialize(elements, work_folder(spark, "elements"))
+    set_aside_unusable(elements, work_folder(spark, "quarantine", target), LoadRun().batch_id)
+    return audits.listing_audit(elements)
 
 
 def load_missed_records(

@@ -12,7 +12,7 @@ from repo_pulse.functions.accounts import author_fields
 from repo_pulse.functions.payload import with_fields
 from repo_pulse.functions.periods import utc_date
 from repo_pulse.models import staging
-from repo_pulse.operators.frames import stacked
+from repo_pulse.operators.frames import by_entity
 from repo_pulse.operators.sequences import with_previous
 from repo_pulse.operators.snapshots import last_snapshots
 
@@ -42,12 +42,8 @@ def issue_versions(raw_issues: DataFrame) -> DataFrame:
 
 def logins(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """Each login of the accounts that were seen with several, and the loads that showed it."""
-    sightings = stacked(
-        "entity",
-        {
-            entity.name: with_fields(rows, author_fields(entity.account_path))
-            for entity, rows in raw.items()
-        },
+    sightings = by_entity(
+        {entity: with_fields(raw[entity], author_fields(entity.account_path)) for entity in raw}
     )
     account = Window.partitionBy("author_id")
     recency = F.struct("last_seen_at", "first_seen_at", "author_login")

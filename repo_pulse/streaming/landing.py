@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, Entity
 from repo_pulse.ingest.marks import all_dated
-from repo_pulse.ingest.pages import page_items, set_aside_unusable
+from repo_pulse.ingest.pages import judged_pages, page_items, set_aside_unusable
+from repo_pulse.operators.frames import cached
 from repo_pulse.session import side_by_side
 from repo_pulse.sources.raw_store import LoadRun, RawStore
 from repo_pulse.sources.storage import Location
@@ -29,10 +30,11 @@ def land_pages(pages: DataFrame, folder: Location) -> StreamJob:
         run = _run_of(folder / "runs", label)
 
         def append(entity: Entity) -> None:
-            store.append(entity, page_items(batch, entity).where("NOT is_stray"), run)
+            store.append(entity, page_items(judged, entity).where("NOT is_stray"), run)
 
-        side_by_side(batch.sparkSession, append, ENTITIES)
-        set_aside_unusable(batch, folder, run.batch_id)
+        with cached(judged_pages(batch)) as judged:
+            set_aside_unusable(judged, folder, run.batch_id)
+            side_by_side(batch.sparkSession, append, ENTITIES)
 
     def result() -> DataFrame:
         return (

@@ -153,6 +153,8 @@ def test_a_key_counts_only_at_the_top_level_but_also_when_null(spark):
 def test_an_array_splits_into_its_objects(spark):
     documents = {
         '[ {"z": 1,\n "a": [ ]}, null, 5, [{}], "{}" ]': ['{"z":1,"a":[]}', None, None, None, None],
+        r'["\u007b}", " {}"]': [None, None],
+        '[1, " {}", {}]': [None, None, "{}"],
         "[]": [],
         '[{"a": 1}, {"a"': None,
         "[] x": None,
