@@ -16,6 +16,7 @@ from repo_pulse.models.activity import Activity
 from repo_pulse.models.catalog import CORE_MODELS, MODELS, Model, with_upstream
 from repo_pulse.plans import reports
 from repo_pulse.plans.build import BuildFailed, build, build_gated, refresh, report_tests
+from repo_pulse.plans.incremental import staged_incrementally
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.queries import all_queries
 from repo_pulse.session import build_session
@@ -34,6 +35,7 @@ OPTIONS = {
     "--name": {"help": "the prefix of the catalog namespaces; by default made from the folder"},
     "--select": {"nargs": "+", "choices": MODELS, "metavar": "MODEL", "help": "and their inputs"},
     "--gated": {"action": "store_true", "help": "skip all that depends on a failed test"},
+    "--incremental": {"action": "store_true", "help": "stage only what is new since the last time"},
     "--target": {"help": "where the query keeps its tables, checkpoint or model"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock; by default the wall clock"},
@@ -55,14 +57,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     def command(name: str, run: Callable[[argparse.Namespace], None], *options: str) -> None:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, select=None, incremental=False)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
 
     command("load", _load, *DATA, "--page-files", "--now", "--start-date")
-    command("build", _build, *DATA, *WAREHOUSE, "--select", "--gated", *SETTINGS)
+    command("build", _build, *DATA, *WAREHOUSE, "--select", "--gated", "--incremental", *SETTINGS)
     command("test", _test, *DATA, *WAREHOUSE, "--select")
-    command("refresh", _refresh, *DATA, "--page-files", *WAREHOUSE, *SETTINGS)
+    command("refresh", _refresh, *DATA, "--page-files", *WAREHOUSE, "--incremental", *SETTINGS)
     command("summary", _summary, *WAREHOUSE, "--output")
     command("sql", _sql, "statement", *WAREHOUSE, "--output")
     command("query", _query, "query", "--data", "--target", "--output", *SETTINGS)
@@ -87,19 +89,22 @@ def _load(options: argparse.Namespace) -> None:
 
 def _build(options: argparse.Namespace) -> None:
     """Publish the staging, intermediate and mart models."""
+    warehouse = _warehouse(options)
     run = build_gated if options.gated else build
-    run(_activity(options), _warehouse(options), _settings(options), _models(options))
+    run(_activity(options), warehouse, _settings(options), _models(options, warehouse))
 
 
 def _test(options: argparse.Namespace) -> None:
     """Run the declared tests on the raw tables and the published models."""
-    _show_tests(report_tests(_activity(options), _warehouse(options), _models(options)))
+    warehouse = _warehouse(options)
+    _show_tests(report_tests(_activity(options), warehouse, _models(options, warehouse)))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load, build and test."""
-    settings = _settings(options)
-    _show_tests(refresh(_pages(options), _activity(options), _warehouse(options), settings))
+    warehouse, settings = _warehouse(options), _settings(options)
+    models = _models(options, warehouse)
+    _show_tests(refresh(_pages(options), _activity(options), warehouse, settings, models))
 
 
 def _summary(options: argparse.Namespace) -> None:
@@ -146,8 +151,9 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse.at(build_session(), options.warehouse, options.name).attach()
 
 
-def _models(options: argparse.Namespace) -> Sequence[Model]:
-    return with_upstream(options.select) if options.select else CORE_MODELS
+def _models(options: argparse.Namespace, warehouse: Warehouse) -> Sequence[Model]:
+    models = with_upstream(options.select) if options.select else CORE_MODELS
+    return staged_incrementally(models, warehouse) if options.incremental else models
 
 
 def _pages(options: argparse.Namespace) -> DataFrame:

@@ -125,12 +125,16 @@ def report_tests(
 
 
 def refresh(
-    pages: DataFrame, activity: Activity, warehouse: Warehouse, settings: Settings
+    pages: DataFrame,
+    activity: Activity,
+    warehouse: Warehouse,
+    settings: Settings,
+    models: Sequence[Model] = CORE_MODELS,
 ) -> DataFrame:
     """Load the pages into the activity's raw tables, ``build``, and return ``report_tests``."""
     load_pages(pages, activity.raw, LoadRun(settings.now), settings.start_date)
-    build(activity, warehouse, settings)
-    return report_tests(activity, warehouse)
+    build(activity, warehouse, settings, models)
+    return report_tests(activity, warehouse, models)
 
 
 def _waves(models: Sequence[Model]) -> Iterator[list[Model]]:

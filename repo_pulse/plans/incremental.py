@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from repo_pulse.entities import Entity
 from repo_pulse.functions.periods import month_index
 from repo_pulse.models import staging
-from repo_pulse.models.catalog import STAGED
+from repo_pulse.models.catalog import STAGED, Model
 from repo_pulse.operators.frames import cached, stacked
+from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.settings import add_months, as_utc, utc
 from repo_pulse.sources.raw_store import LoadWindow, RawStore
 from repo_pulse.sources.storage import Location
@@ -23,14 +25,14 @@ class IncrementalStage:
     """A staged table that takes raw rows one increment at a time, in any order.
 
     An increment holds whole loader runs, so ``loaded_at`` alone decides between a stored row and
-    a new one, and no payload has to be kept. When rows of an old run turn up late, merge that
-    run's window again. Beside the staged columns, the table has the ``loaded_at`` of each
-    record's current snapshot and its ``first_loaded_at``.
+    a new one, and no payload has to be kept. Beside the staged columns, the table has the
+    ``loaded_at`` of each record's current snapshot and its ``first_loaded_at``.
     """
 
     def __init__(self, folder: Location, entity: Entity) -> None:
         self.entity = entity
         self.table = VersionedTable(folder / STAGED[entity].name, key=["record_id"])
+        self._synced_runs = VersionedTable(folder / f"runs_of_{entity.name}")
 
     def read(self) -> DataFrame:
         """The table after the last finished increment."""
@@ -45,6 +47,20 @@ class IncrementalStage:
             if window.until is None or not self.table.has_label(window.label):
                 self.merge(raw.read(self.entity, window), window.label)
 
+    def sync(self, raw: DataFrame) -> DataFrame:
+        """Merge the runs of a raw table that have gained rows since the last call, and ``read``.
+
+        Counting the rows per run reads one small column, and also finds the old runs whose rows
+        have turned up late. Only the payloads of those runs are parsed.
+        """
+        runs = raw.groupBy("loaded_at").count()
+        if not self._synced_runs.exists():
+            self.merge(raw, "synced")
+        elif grown := runs.subtract(self._synced_runs.read()).toArrow()["loaded_at"].to_pylist():
+            self.merge(raw.where(F.col("loaded_at").isin(grown)), "synced")
+        self._synced_runs.replace(runs)
+        return self.read()
+
     def merge(self, increment: DataFrame, label: str) -> None:
         """Upsert the records of some raw rows. Doing so twice changes nothing."""
         first_loads = increment.groupBy("record_id").agg(
@@ -62,6 +78,17 @@ class IncrementalStage:
         self.table.upsert(_newer_of(touched, incoming), label)
 
 
+def staged_incrementally(models: Iterable[Model], warehouse: Warehouse) -> list[Model]:
+    """The models of a build, with staging that parses only what is new since the last one."""
+
+    def synced(entity: Entity) -> Model:
+        stage = IncrementalStage(warehouse.root / "increments", entity)
+        return replace(STAGED[entity], query=lambda raw, _: stage.sync(raw))
+
+    entities = {model: entity for entity, model in STAGED.items()}
+    return [synced(entities[model]) if model in entities else model for model in models]
+
+
 def _newer_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The later row of each record, with the earlier first load. A run read again wins."""
     record = Window.partitionBy("record_id")

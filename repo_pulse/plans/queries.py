@@ -86,6 +86,22 @@ def refresh_end_to_end(
     return reports.kpi_table(warehouse.table).select("kpi", "period", "volume", "kpi_value")
 
 
+def refresh_incremental(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
+    """``refresh_end_to_end``, but only the newly loaded payloads are parsed and merged in.
+
+    A new warehouse first stages what is stored already.
+    """
+    warehouse = Warehouse.at(spark, target)
+    activity = Activity(spark, data_dir, RawStore.at(spark, data_dir).clone(warehouse.root / "raw"))
+    models = incremental.staged_incrementally(CORE_MODELS, warehouse)
+    unstaged = [m for m in models if m.layer == "staging" and not warehouse.stored(m.name).exists()]
+    build(activity, warehouse, settings, unstaged)
+    refresh(read_pages(spark, data_dir), activity, warehouse, settings, models)
+    return reports.kpi_table(warehouse.table).select("kpi", "period", "volume", "kpi_value")
+
+
 def analytical_summary(
     spark: SparkSession,
     data_dir: str,

@@ -41,7 +41,7 @@ def test_failed_tests_set_the_exit_code(run, data, folder):
     options = (*sources, "--warehouse", folder, "--select", "fact_issues")
     assert run("load", *sources)[0] == 0
     assert run("build", *options, "--gated")[0] == 1
-    assert run("build", *options)[0] == 0
+    assert run("build", *options, "--incremental")[0] == 0
     code, report = run("test", *options)
     assert code == 1
     assert "| fact_issues | issue_number | not_null | 1 | false |" in report

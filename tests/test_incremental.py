@@ -44,13 +44,20 @@ def test_a_stopped_job_resumes_with_the_increment_that_died(spark, messy_dir, fo
     assert stage.table.version().folders[:-3] == first_version.folders
 
 
-def test_a_late_row_of_a_merged_run_is_taken_by_merging_the_run_again(spark, data, folder):
-    data_dir = data(raw_issues=[row(item(1, title="stored", updated_at="2025-02-01"))])
+def test_sync_merges_new_runs_and_late_rows_of_old_runs_and_nothing_else(spark, data, folder):
+    stored = [row(item(1, title="stored")), row(item(2, title="untouched"), "2025-05-01")]
+    data_dir = data(raw_issues=stored)
     raw, stage = RawStore.at(spark, data_dir), IncrementalStage(folder, ISSUES)
-    stage.catch_up(raw, [EARLY])
-    add_file(data_dir, "raw_issues", [row(item(1, title="late", updated_at="2025-03-01"))])
-    stage.merge(raw.read(ISSUES, EARLY), EARLY.label)
-    assert tuples(stage.read(), "title") == [("late",)]
+    stage.sync(raw.read(ISSUES))
+    late = row(item(1, title="late", updated_at="2025-03-01"))
+    add_file(data_dir, "raw_issues", [late, row(item(3, title="new"), "2025-07-01")])
+
+    assert tuples(stage.sync(raw.read(ISSUES)), "title") == [("late",), ("new",), ("untouched",)]
+    _, merged = stage.table.read_upsert("synced")
+    assert tuples(merged, "record_id") == [("1",), ("3",)]
+    version = stage.table.version()
+    stage.sync(raw.read(ISSUES))
+    assert stage.table.version() == version
 
 
 def test_a_restated_fact_equals_a_rebuild(spark, data, folder):

@@ -167,14 +167,17 @@ def test_partitioned_facts_are_whole_clustered_pruned_and_replaced(spark, messy_
 
 
 @pytest.mark.parametrize("given", ["messy_dir", "empty_dir"])
-def test_a_refresh_equals_a_build_over_stored_and_new_rows(spark, request, given, tmp_path, folder):
+@pytest.mark.parametrize("refresh", [queries.refresh_end_to_end, queries.refresh_incremental])
+def test_a_refresh_equals_a_build_over_stored_and_new_rows(
+    spark, request, refresh, given, tmp_path, folder
+):
     data_dir = request.getfixturevalue(given)
     extended = shutil.copytree(data_dir, tmp_path / "extended")
     appended = tuples(stated("appended_items", data_dir), "entity", "data", "repo_id", "record_id")
     for name in ("commits", "pull_requests", "issues"):
         new = [row(text, "2026-03-15 12:00", *ids) for kind, text, *ids in appended if kind == name]
         add_file(extended, f"raw_{name}", new)
-    kpis = queries.refresh_end_to_end(spark, data_dir, target=folder.path)
+    kpis = refresh(spark, data_dir, target=folder.path)
     assert not differences(kpis, stated("kpi_series", extended).select(kpis.columns))
     report = Warehouse(folder).audit_table("data_tests").read()
     assert not differences(report, stated("data_tests_report", extended))
