@@ -31,7 +31,7 @@ class Load:
     """What one run did for one entity.
 
     Attributes:
-        before: The ``StoredMarks`` that the run found.
+        before: The ``StoredMarks.totals`` that the run found.
         after: Those that it left.
         items: Every listed item, with ``is_stray`` and ``is_new``. The new ones that are no
             strays of another entity were appended.
@@ -56,14 +56,14 @@ def load_pages(
     """
     store.create(entities)
 
-    def judge(entity: Entity) -> tuple[DataFrame, DataFrame]:
-        marks = StoredMarks(store, entity).current()
-        items = _judged_items(pages, entity, marks, start_date)
+    def judge(entity: Entity) -> tuple[StoredMarks, DataFrame]:
+        marks = StoredMarks.of(store, entity)
+        items = _judged_items(pages, entity, marks.totals, start_date)
         return marks, materialize(items, work_folder(store.spark, "items"))
 
     def conclude(entity: Entity) -> Load:
-        before, items = judged[entity]
-        return Load(before, StoredMarks(store, entity).advance(before, run), items)
+        marks, items = judged[entity]
+        return Load(marks.totals, marks.after(run).totals, items)
 
     judged = side_by_side(store.spark, judge, entities)
     for entity, (_, items) in judged.items():

@@ -7,6 +7,7 @@ fetcher hands back to the host. Where nothing is stored, the start date is the m
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from repo_pulse.operators.frames import by_entity, completed, union_all
 from repo_pulse.settings import Settings
 from repo_pulse.sources.raw_store import LoadRun, RawStore
 from repo_pulse.sources.storage import write_once
+from repo_pulse.sources.tables import fingerprint
 
 
 def dated(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -30,39 +32,47 @@ def all_dated(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return by_entity({entity: dated(rows, entity) for entity, rows in raw.items()})
 
 
+@dataclass(frozen=True)
 class StoredMarks:
-    """The ``stored_rows`` and ``newest_date`` of each repository in one raw table.
+    """What a raw table holds for each repository.
 
-    Finding them takes a parse of every stored payload, which would dwarf the load itself. So
-    they are kept beside the table, under the fingerprint of its files, and advanced by each
-    append. If the files change in any other way, the next run works them out afresh.
-    """
-
-    SCHEMA = "repo_id bigint, stored_rows bigint, newest_date string"
-
-    def __init__(self, store: RawStore, entity: Entity) -> None:
-        self.store = store
-        self.entity = entity
-
-    def current(self) -> DataFrame:
-        """The marks of the table as it is."""
-        return self._kept(self._of_rows(self.store.read(self.entity)))
+    Finding that out takes a parse of every stored payload, which would dwarf the load itself.
+    So the totals are kept beside the table, under a fingerprint of the files that they cover,
+    and advanced by each append. If the files change in any other way, the next run finds no
+    totals for them and works them out afresh.
 
-    def advance(self, before: DataFrame, run: LoadRun) -> DataFrame:
-        """The marks after a run, from those before it and the run's rows as read back."""
-        return self._kept(before.union(self._of_rows(self.store.read_run(self.entity, run))))
-
-    def _of_rows(self, raw: DataFrame) -> DataFrame:
-        rows = dated(raw, self.entity)
-        return rows.selectExpr("repo_id", "1L AS stored_rows", "item_date AS newest_date")
+    Attributes:
+        rows: The raw rows that are covered.
+        totals: Their number as ``stored_rows``, and their ``newest_date``, by ``repo_id``.
+    """
 
-    def _kept(self, parts: DataFrame) -> DataFrame:
+    store: RawStore
+    entity: Entity
+    rows: DataFrame
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, store: RawStore, entity: Entity) -> StoredMarks:
+        """The marks of a table as it is now."""
+        rows = store.read(entity)
+        return cls._kept(store, entity, rows, _as_totals(rows, entity))
+
+    def after(self, run: LoadRun) -> StoredMarks:
+        """The marks once a run has appended, from these and the run's rows as read back."""
+        appended = self.store.read_run(self.entity, run)
+        parts = self.totals.union(_as_totals(appended, self.entity))
+        return self._kept(self.store, self.entity, self.rows.union(appended), parts)
+
+    @classmethod
+    def _kept(
+        cls, store: RawStore, entity: Entity, rows: DataFrame, parts: DataFrame
+    ) -> StoredMarks:
         totals = parts.groupBy("repo_id").agg(
             F.sum("stored_rows").alias("stored_rows"), F.max("newest_date").alias("newest_date")
         )
-        folder = self.store.root / "marks" / self.entity.name / self.store.fingerprint(self.entity)
+        folder = store.root / "marks" / entity.name / fingerprint(rows)
         write_once(totals, folder)
-        return self.store.spark.read.schema(self.SCHEMA).parquet(folder.path)
+        return cls(store, entity, rows, store.spark.read.schema(totals.schema).parquet(folder.path))
 
 
 def mark(newest_date: str, start_date: date) -> Column:
@@ -88,3 +98,7 @@ def resume_points(
         F.expr("nullif(newest, '') IS NULL AS is_default"),
         (marks > f"{settings.now:%Y-%m-%dT%H:%M:%SZ}").alias("is_ahead"),
     )
+
+
+def _as_totals(raw: DataFrame, entity: Entity) -> DataFrame:
+    return dated(raw, entity).selectExpr("repo_id", "1L AS stored_rows", "item_date AS newest_date")

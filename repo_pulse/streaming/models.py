@@ -38,7 +38,8 @@ def commit_daily_counts(raw_commits: DataFrame, folder: Location) -> StreamJob:
     commits = (
         with_fields(raw_commits, {"committed_at": time(COMMITS.date_path)})
         .where("committed_at IS NOT NULL")
-        .select("record_id", "repo_id", "committed_at", utc_date("committed_at").alias(day[1]))
+        .select("record_id", "repo_id", "committed_at")
+        .withColumn("commit_date", utc_date("committed_at"))
     )
     # A commit counts on its first sighting, but every sighting may bring another time of day.
     first_sightings = commits.select(*day, "record_id").distinct()

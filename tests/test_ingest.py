@@ -75,16 +75,25 @@ def test_a_missing_raw_table_is_created(spark, tmp_path):
 def test_kept_marks_are_reused_until_the_files_change_behind_them(spark, data):
     pages = [page("issues", [item(2, updated_at="2025-02-02")])]
     data_dir = data(raw_issues=[row(item(1))], api_pages=pages)
-    marks = StoredMarks(RawStore.at(spark, data_dir), ISSUES)
-    load_pages(read_pages(spark, data_dir), marks.store, LoadRun(), START, [ISSUES])
+    store = RawStore.at(spark, data_dir)
+    load_pages(read_pages(spark, data_dir), store, LoadRun(), START, [ISSUES])
     written = files_below(data_dir)
-    assert tuples(marks.current()) == [(1, 2, "2025-02-02T00:00:00Z")]
+    assert tuples(StoredMarks.of(store, ISSUES).totals) == [(1, 2, "2025-02-02T00:00:00Z")]
     assert files_below(data_dir) == written
 
     (run_folder,) = Path(data_dir).glob("raw_issues.parquet/*/run=*")
     late = RawStore.at(spark, data(raw_issues=[row(item(3, updated_at="2025-03-03"))]))
     late.read(ISSUES).write.mode("append").parquet(str(run_folder))
-    assert tuples(marks.current()) == [(1, 3, "2025-03-03T00:00:00Z")]
+    assert tuples(StoredMarks.of(store, ISSUES).totals) == [(1, 3, "2025-03-03T00:00:00Z")]
+
+
+def test_a_file_that_arrives_during_a_run_is_not_lost_to_the_marks(spark, data):
+    data_dir = data(raw_issues=[row(item(1))])
+    store = RawStore.at(spark, data_dir)
+    marks = StoredMarks.of(store, ISSUES)
+    add_file(data_dir, "raw_issues", [row(item(2))])
+    marks.after(LoadRun())
+    assert tuples(StoredMarks.of(store, ISSUES).totals, "stored_rows") == [(2,)]
 
 
 def test_an_append_that_dies_is_invisible_and_can_be_repeated(spark, folder):
