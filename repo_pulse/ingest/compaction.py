@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.functions.periods import utc_date
 from repo_pulse.operators.frames import stacked
-from repo_pulse.operators.snapshots import SNAPSHOT_ORDER, typed_snapshots
+from repo_pulse.operators.snapshots import SNAPSHOT_ORDER, lightened, typed_snapshots
 
 # Equal for rows with the same payload and repository.
 CONTENT = "unhex(sha2(concat(repo_id, ':', data), 256))"
@@ -31,7 +31,7 @@ def _carried_over(rows: DataFrame) -> DataFrame:
     order = F.struct(*SNAPSHOT_ORDER)
     by_load = Window.partitionBy("record_id").orderBy("loaded_at")
     return (
-        typed_snapshots(rows, {})
+        lightened(typed_snapshots(rows, {}), rows)
         .groupBy("record_id", "loaded_at")
         .agg(F.min_by("content", order).alias("content"), F.max_by("content", order).alias("last"))
         .withColumn("before", F.lag("last").over(by_load))

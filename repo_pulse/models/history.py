@@ -14,7 +14,7 @@ from repo_pulse.functions.periods import utc_date
 from repo_pulse.models import staging
 from repo_pulse.operators.frames import by_entity
 from repo_pulse.operators.sequences import with_previous
-from repo_pulse.operators.snapshots import last_snapshots
+from repo_pulse.operators.snapshots import last_snapshots, lightened
 
 
 def issue_versions(raw_issues: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def issue_versions(raw_issues: DataFrame) -> DataFrame:
     A version is valid from the load that first showed it until the load that showed the next.
     Each run contributes one snapshot per issue, so the number of runs bounds the windows.
     """
-    readable = staging.snapshots(raw_issues, ISSUES).where("NOT is_damaged")
+    readable = lightened(staging.snapshots(raw_issues, ISSUES), raw_issues).where("NOT is_damaged")
     by_load = Window.partitionBy("record_id").orderBy("loaded_at")
     tracked = F.struct("state", "closed_at", "labels")
     return (

@@ -11,7 +11,7 @@ from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS, Entity
 from repo_pulse.functions.payload import text
 from repo_pulse.models import staging
 from repo_pulse.models.catalog import STAGED
-from repo_pulse.operators.snapshots import last_snapshots
+from repo_pulse.operators.snapshots import last_snapshots, lightened
 
 
 class UnreadablePayloads(ValueError):
@@ -52,9 +52,8 @@ def checked_stage(raw: DataFrame, entity: Entity) -> DataFrame:
         .withColumn("problems", F.expr(f"array_compact(array({', '.join(found)}))"))
         .withColumn("payload", F.expr("if(size(problems) > 0, data, NULL)"))
     )
-    return last_snapshots(
-        snapshots, columns=[*STAGED[entity].columns, "loaded_at", "problems", "payload"]
-    )
+    columns = [*STAGED[entity].columns, "loaded_at", "problems", "payload"]
+    return last_snapshots(lightened(snapshots, raw), columns=columns)
 
 
 def sound(checked: DataFrame) -> DataFrame:

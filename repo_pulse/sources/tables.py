@@ -23,14 +23,20 @@ SPREAD_BELOW_BYTES = 32 << 20
 SPREAD_BYTES_PER_TASK = 256 << 10
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` reads, which Spark knows from listing them."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A digest of the names and the total size of the files that ``rows`` reads."""
-    return hashlib.sha256(repr((sorted(rows.inputFiles()), _file_bytes(rows))).encode()).hexdigest()
+    return hashlib.sha256(repr((sorted(rows.inputFiles()), file_bytes(rows))).encode()).hexdigest()
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a small table, which is often one row group that one task would parse alone."""
-    size = _file_bytes(scan)
+    size = file_bytes(scan)
     tasks = min(size // SPREAD_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
     return scan.repartition(tasks) if tasks > 1 and size < SPREAD_BELOW_BYTES else scan
 
@@ -86,9 +92,3 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def _file_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` reads, which Spark knows from listing them."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
