@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from repo_pulse.session import defaults
 from repo_pulse.sources.storage import Location
 from repo_pulse.sources.versioned import VersionedTable
 
@@ -20,6 +20,15 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Spark's default way to write a checkpoint file starts several processes, and
+# Hadoop keeps checksums already.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -48,7 +57,8 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch_{number}"))
         )
-        with _state_defaults(self.changes.sparkSession):
+        local = LOCAL_DISK_DEFAULTS if self.folder.qualified.startswith("file:") else {}
+        with defaults(self.changes.sparkSession, STATE_DEFAULTS | local):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -70,16 +80,3 @@ def upsert_once(
         rows.write.format("noop").mode("append").save()
     else:
         table.upsert(rows, label, delete_where)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session does not set. A query copies them as it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -131,7 +131,7 @@ def test_pages_can_be_files(spark, tmp_path, folder):
     listing.mkdir(parents=True)
     (listing / "1.json").write_text(json.dumps([item(1), item(2)], indent=2))
     (listing / "2.json").write_text("[]")
-    # Cut off on purpose.
+    # Made up for the test, and cut off on purpose.
     (listing / "3.json").write_text(json.dumps([item(3)])[:-5])
     pages = read_page_files(spark, str(tmp_path / "pages"))
     load_pages(pages, RawStore(folder), LoadRun(), START, [PULL_REQUESTS])

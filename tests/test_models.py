@@ -24,7 +24,7 @@ def test_the_last_load_wins_then_the_last_update_then_the_greater_payload(spark,
         row(item(3, title="a")),
         row(item(3, title="b")),
         row(item(4, title="whole"), "2025-06-01"),
-        # Cut off on purpose.
+        # Made up for the test, and cut off on purpose.
         row('{"id": 4, "title": "cu', "2025-06-08", record=4),
     ]
     staged = queries.stg_issues(spark, data(raw_issues=raw + raw))
