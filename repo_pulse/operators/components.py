@@ -8,23 +8,16 @@ chains take a logarithmic number of passes and each pass is smaller than the one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repo_pulse.operators.frames import join_totals
 from repo_pulse.sources.storage import materialize, work_folder
 
-# Once contraction has left no more edges than this, further passes would be all overhead, and
-# one task finishes the rest.
-FINISH_BELOW_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected graph with the edges (``a``, ``b``).
 
     Returns ``node`` and ``component``, which is one of the component's nodes, for every node
@@ -37,10 +30,10 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
         merges.append(materialize(_merge_targets(edges, step), folder / f"merges-{step}"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges = materialize(_simple(edges), folder / f"edges-{step}")
-        if edges.count() <= finish_below:
+        if edges.isEmpty():
             break
     # Going from the last pass to the first keeps all but the final join small.
-    labels = _finish(edges)
+    labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels)
     return labels.select("node", "component")
@@ -74,24 +67,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(best)
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        ends = ends.dictionary_encode()
-        a, b = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     labels = labels.selectExpr(f"node AS {column}", "component AS _label")

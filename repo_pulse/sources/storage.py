@@ -84,10 +84,14 @@ class Location:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a small metadata file to this folder. It appears whole or not at all."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file to this folder. It appears whole or not at all."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
