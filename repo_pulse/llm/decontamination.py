@@ -63,7 +63,8 @@ def find_benchmark_passages(
     widths = [row[0] for row in items.select("item_width").distinct().collect()] or [max(STRIDES)]
     index = _fingerprints(items, dict.fromkeys(widths, 1)).where("width = item_width")
     index = index.selectExpr("item", "width", "start", "fingerprint", "size(words) AS item_words")
-    flips = (bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= radius * BLOCK_BITS // 64)
+    block_radius = radius * BLOCK_BITS // 64
+    flips = (bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= block_radius)
     index = (
         _blocks(stored(index, "item-windows"))
         .withColumn("flip", each_of(flips))
@@ -90,13 +91,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings: floa
     found = (
         find_benchmark_passages(docs, benchmark, **settings)
         .groupBy("doc_id", "row_key")
-        .agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.expr("max(similarity) AS best"))
+        .agg(F.expr("count(DISTINCT struct(item_id)) AS items"), F.expr("max(similarity) AS best"))
     )
     rows = texts_of(docs).select("doc_id", row_key())
     return join_by_row(rows, found, "left").selectExpr(
         "doc_id",
         "best IS NOT NULL AS contaminated",
-        "coalesce(n_items, 0) AS n_items",
+        "coalesce(items, 0) AS n_items",
         "coalesce(best, 0) AS similarity",
     )
 
@@ -149,22 +150,18 @@ def _blocks(windows: DataFrame) -> DataFrame:
     """A row for each block of a fingerprint, keyed by its bits, its place and the width."""
     bits = f"(shiftright(fingerprint, place) & {(1 << BLOCK_BITS) - 1})"
     key = f"{bits} | shiftleft(place | shiftleft(width, 6), {BLOCK_BITS})"
-    return windows.withColumn("place", each_of(range(0, 64, BLOCK_BITS))).withColumn("block", F.expr(key))
+    places = windows.withColumn("place", each_of(range(0, 64, BLOCK_BITS)))
+    return places.withColumn("block", F.expr(key))
 
 
 def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     """The words of a document that line up with an item, for each fingerprint close to its own."""
+    passage = "array_join(slice(words, first + 1, start - offset + item_words - first), ' ')"
     return (
         probes.join(F.broadcast(index), "block")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         .withColumn("first", F.expr("greatest(start - offset, 0)"))
-        .selectExpr(
-            "doc_id",
-            "row_key",
-            "item",
-            "first AS start",
-            "array_join(slice(words, first + 1, start - offset + item_words - first), ' ') AS passage",
-        )
+        .selectExpr("doc_id", "row_key", "item", "first AS start", f"{passage} AS passage")
     )
 
 

@@ -170,5 +170,6 @@ def _redact(texts: pa.Array, tagger: Crf) -> pa.Array:
         for start, end, kind in zip(starts, ends, kinds):
             parts += words.data[done:start].tobytes(), f"[{KINDS[kind].upper()}]".encode()
             done = end
-        rewritten.append(b"".join([*parts, words.data[done : words.text_offsets[row + 1]].tobytes()]))
+        parts.append(words.data[done : words.text_offsets[row + 1]].tobytes())
+        rewritten.append(b"".join(parts))
     return pc.replace_with_mask(texts, changed, pa.array(rewritten, texts.type))

@@ -25,7 +25,12 @@ PERSONAL = {
         "«X{4}:X{3}:X{4}:X{4}:X{2}:X{4}:X{3}:X{4}»",
         "«2001:X{3}::X{4}:X{3}:X{4}»",
     ),
-    "card": ("card «9{4} 9{4} 9{4} 9{4}»", "«9{4}-9{4}-9{4}-9{4}»", "card: «9{16}»", "Visa «9{16}»"),
+    "card": (
+        "card «9{4} 9{4} 9{4} 9{4}»",
+        "«9{4}-9{4}-9{4}-9{4}»",
+        "card: «9{16}»",
+        "Visa «9{16}»",
+    ),
     "phone": (
         "«+1 (999) 999-9999»",
         "«+49 999 9{7}»",

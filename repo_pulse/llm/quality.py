@@ -137,7 +137,7 @@ def featurize(texts: pa.Array, settings: QualitySettings) -> SparseRows:
     words, bits = Words.of(texts, BYTE_KINDS), settings.hash_bits
     hashes, keys = words.hashes(), []
     spelled = np.flatnonzero(BYTE_KINDS[words.data[words.starts]] == 1)
-    hashes[spelled[~changes(hashes[spelled])]] = DITTO
+    hashes[spelled[~changes(hashes[spelled], owners_of(words.counts)[spelled])]] = DITTO
     for size in range(1, settings.longest_gram + 1):
         starts, counts = window_starts(words.offsets, size)
         cells = gram_hashes(hashes, size)[starts] >> (64 - bits)

@@ -141,7 +141,8 @@ def with_prefixes(sets: DataFrame, percent: int, overlap: int) -> DataFrame:
         "set_id long, n_shingles long, copies long, shingles binary, prefix binary, "
         "frequencies binary, least long, greatest long"
     )
-    return by_shard(*carried, "shingles").cogroup(totals.groupBy("group")).applyInArrow(order, schema)
+    with_totals = by_shard(*carried, "shingles").cogroup(totals.groupBy("group"))
+    return with_totals.applyInArrow(order, schema)
 
 
 def _shingles_of(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -134,7 +134,8 @@ class Suffixes:
         """A hash of each one's prefix, which grows while ``extend(prefixes, suffixes)`` holds."""
         hashes, growing = np.zeros(len(self.at), np.uint64), np.arange(len(self.at))
         for length in range(self.window):
-            hashes[growing] = longer = mix(hashes[growing] + self.symbols[self.at[growing] + length])
+            longer = mix(hashes[growing] + self.symbols[self.at[growing] + length])
+            hashes[growing] = longer
             growing = growing[extend(longer, growing)]
         return hashes
 
@@ -217,8 +218,8 @@ def _plan(stretches: DataFrame, window: int, total: int, capacity: int) -> Parti
     )
     extended = frequent["prefix"].to_numpy().view(np.uint64)
     order, ways = np.argsort(extended), round(share / wanted)
-    early = frequent["doc_id"].to_numpy()[order]
-    return Partitioning(window, capacity, group_count(total, capacity), ways, extended[order], early)
+    groups, early = group_count(total, capacity), frequent["doc_id"].to_numpy()[order]
+    return Partitioning(window, capacity, groups, ways, extended[order], early)
 
 
 def _later_copies(
@@ -244,9 +245,9 @@ def _later_copies(
         early = plan.early_doc_ids[np.searchsorted(plan.extended, prefixes[hot])]
         later = hot[suffixes.doc_ids[hot] > early]
         due[later] = False
-        decided = spans_of(suffixes.doc_ids[later], suffixes.row_keys[later], suffixes.starts[later])
-        rows = pa.concat_batches([decided, pack(groups[due], suffixes.leaves(due))])
-        return rows.append_column("decided", pa.array(np.arange(len(rows)) < len(decided)))
+        spans = spans_of(suffixes.doc_ids[later], suffixes.row_keys[later], suffixes.starts[later])
+        rows = pa.concat_batches([spans, pack(groups[due], suffixes.leaves(due))])
+        return rows.append_column("decided", pa.array(np.arange(len(rows)) < len(spans)))
 
     def settle(leaves: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         below, nodes = deep_nodes(leaves["path"])
@@ -256,7 +257,9 @@ def _later_copies(
         spans = spans_of(*(leaves[name][later] for name in ("doc_id", "row_key", "start")))
         return spans, leaves.compress(~later)
 
-    def build(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         if key[1].as_py():
             return (batch.drop_columns("decided") for batch in rows)
         return settle_group(rows, _leaf_layout(shared.value.window), shared.value.capacity, settle)

@@ -85,6 +85,7 @@ class Fragments:
         is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
         cut[1:-1] = is_letter & self._closes_word[data[1:]]
         cut[:-2] |= is_space(data[:-1]) & self._opens_word[data[1:]]
+        cut[text_offsets[1:] - 1] = False  # What follows a text's last byte is another text.
         cut[text_offsets] = True
         cuts = np.flatnonzero(cut)
         fragments = binary_array(data, cuts).dictionary_encode()

@@ -108,7 +108,7 @@ def _features(words: Words, opens_line: np.ndarray) -> np.ndarray:
     numeric, counts = np.flatnonzero(classes & DIGIT), np.zeros(len(starts), np.uint16)
     sizes = (ends - starts)[numeric]
     inside, firsts = bits[ranges(starts[numeric], sizes)], offsets_of(sizes)[:-1]
-    digits, marks = (np.add.reduceat(1 * kind, firsts) for kind in (inside == DIGIT, inside > DIGIT))
+    digits, marks = np.add.reduceat([inside == DIGIT, inside > DIGIT], firsts, axis=1, dtype=int)
     counts[numeric] = np.minimum(digits, 31) * 8 + np.minimum(marks, 7)
 
     cue = _cues(words)
