@@ -23,6 +23,7 @@ from repo_pulse.llm.exchange import PACKED, group_count, pack, records_of, repea
 from repo_pulse.llm.texts import Words, gram_hashes, map_texts, total_words
 
 OCCURRENCE = np.dtype([("fingerprint", "<u4"), ("row_key", "<i8")])
+REPEATS = np.dtype([("row_key", "<i8"), ("repeated", "<i4")])
 TALLY = np.dtype([("shingle", "<i8"), ("sets", "<i8"), ("shard", "<i4")])
 SHARD_SHINGLES = 1 << 19
 
@@ -51,6 +52,7 @@ def document_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
     The shingles are null if fewer than ``percent`` of them occur in any other row, since then the
     row links with nothing. That is true of most rows, and counting it takes only fingerprints.
     """
+    words = total_words(texts)
 
     def extract(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         shingles, offsets = shingle_sets(batch["text"], size)
@@ -60,7 +62,14 @@ def document_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
     def report(found: np.ndarray) -> pa.RecordBatch:
         row_keys = np.sort(found["row_key"])
         firsts, counts = runs(row_keys)
-        return pa.record_batch({"row_key": row_keys[firsts], "repeated": counts})
+        repeats = records_of(REPEATS, row_key=row_keys[firsts], repeated=counts)
+        return pack(repeats["row_key"] % group_count(words), repeats)
+
+    def add_up(group: pa.Table) -> pa.Table:
+        repeats = unpack(group, REPEATS)
+        table = pa.table({name: repeats[name] for name in REPEATS.names})
+        totals = table.group_by("row_key", use_threads=False).aggregate([("repeated", "sum")])
+        return totals.rename_columns({"repeated_sum": "repeated"})
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, offsets = shingle_sets(batch["text"], size)
@@ -76,9 +85,8 @@ def document_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
             }
         )
 
-    schema = "row_key long, repeated long"
-    counts = repeated_records(texts, extract, OCCURRENCE, total_words(texts), report, schema)
-    counts = stored(counts.groupBy("row_key").agg(F.sum("repeated").alias("repeated")), "repeated")
+    packed = repeated_records(texts, extract, OCCURRENCE, words, report, PACKED).groupBy("group")
+    counts = stored(packed.applyInArrow(add_up, "row_key long, repeated long"), "repeated")
     schema = "doc_id long, row_key long, n_shingles long, digest binary, shingles binary"
     return map_texts(texts.join(counts, "row_key", "left"), describe, schema)
 
