@@ -217,19 +217,21 @@ def _candidate_tiles(tiles: DataFrame, percent: int, boundary: int | None) -> Da
         .groupBy("key", "tile")
         .agg(F.count("*").alias("holders"), F.min("needed").alias("needed"))
     )
-    heavy_pairs = (
-        _meetings(lists.where("needed IS NOT NULL"), lists)
-        .groupBy("tile", "other")
-        .agg(F.expr("count(*) >= min(needed) AS enough"))
-        .where("enough")
+    lists = lists.withColumn("probes", F.col("needed").isNotNull())
+    heavy = _meetings(lists).groupBy("a", "b").agg(F.expr("count(*) >= min(needed) AS enough"))
+    light = _meetings(subsets.withColumn("probes", F.lit(True))).select("a", "b")
+    return heavy.where("enough").select("a", "b").union(light).distinct()
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """The tiles ``a <= b`` that share a key which one of them probes, once for each key."""
+    others = postings.selectExpr("key", "tile AS other", "probes AS other_probes")
+    return (
+        postings.where("probes")
+        .join(others, "key")
+        .where("tile < other OR NOT other_probes OR (tile = other AND holders > 1)")
+        .selectExpr("*", "least(tile, other) AS a", "greatest(tile, other) AS b")
     )
-    pairs = heavy_pairs.unionByName(_meetings(subsets, subsets), allowMissingColumns=True)
-    return pairs.selectExpr("least(tile, other) AS a", "greatest(tile, other) AS b").distinct()
-
-
-def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
-    others = index.selectExpr("key", "tile AS other")
-    return probes.join(others, "key").where("tile != other OR holders > 1")
 
 
 def _verify(pairs: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:

@@ -128,14 +128,18 @@ def with_prefixes(sets: DataFrame, percent: int, overlap: int) -> DataFrame:
         offsets, lengths = offsets_of(counts), np.minimum(counts - needed + overlap, counts)
         by_rarity = np.argsort(rows << 40 | frequencies, kind="stable")
         prefixes = by_rarity[ranges(offsets[:-1], lengths)]
+        # Min-hashes of the rare shingles, which are edits, would scatter a group of near copies.
+        median = frequencies[by_rarity[offsets[:-1] + counts // 2]]
+        typical = np.flatnonzero(2 * frequencies >= np.repeat(median, counts))
+        bounds = np.searchsorted(typical, offsets)
         return pa.table(
             {
                 **{name: shard[name].filter(alive) for name in carried},
                 "shingles": binary_array(shingles, offsets),
                 "prefix": binary_array(shingles[prefixes], offsets_of(lengths)),
                 "frequencies": binary_array(frequencies[prefixes], offsets_of(lengths)),
-                "least": shingles[offsets[:-1]],
-                "greatest": shingles[offsets[1:] - 1],
+                "least": shingles[typical[bounds[:-1]]],
+                "greatest": shingles[typical[bounds[1:] - 1]],
             }
         )
 
