@@ -23,19 +23,20 @@ KINDS = ("bug", "enhancement", "question", "docs")
 TEXT_FIELDS = {"body": text("body")}
 
 # A word says more in a title than in a body, so the two are separate features. Each counts once
-# per issue, so that a long body cannot shout.
+# per issue, so that a long body cannot shout. Every word is hashed to one of 2**18 cells, which
+# bounds the model for a vocabulary of any size.
 WORDS = r"""
-    SELECT *, array_union(
+    SELECT *, array_distinct(transform(concat(
         transform(regexp_extract_all(lower(title), r'[\p{L}\p{N}]+|\?', 0), w -> 'title:' || w),
         regexp_extract_all(lower(body), r'[\p{L}\p{N}]+|\?', 0)
-    ) AS words
+    ), w -> string(pmod(xxhash64(w), 262144)))) AS words
     FROM __THIS__
 """
 
-# The model keeps the words whose spread over the kinds is least likely to be chance: those above
-# the chi-squared value for p = 0.001, but no fewer and no more than these.
+# The model keeps every cell whose spread over the kinds is unlikely to be chance: those above the
+# chi-squared value for p = 0.001, and the best few even if they are below it.
 SIGNIFICANT = 16.27
-MIN_VOCABULARY, MAX_VOCABULARY = 25, 50_000
+FEWEST_CELLS = 25
 
 
 def classify_issues(issues: DataFrame, split: datetime) -> Trained:
@@ -97,7 +98,7 @@ def _telling_words(training: DataFrame, sizes: Mapping[str, int]) -> list[str]:
         .agg(F.try_divide(sum(deviations), share * (1 - share)).alias("chi_squared"))
         .dropna()
         .orderBy(F.desc("chi_squared"), "word")
-        .take(MAX_VOCABULARY)
+        .collect()
     )
     significant = sum(chi_squared > SIGNIFICANT for _, chi_squared in best)
-    return [word for word, _ in best[: max(significant, MIN_VOCABULARY)]]
+    return [word for word, _ in best[: max(significant, FEWEST_CELLS)]]

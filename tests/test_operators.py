@@ -95,15 +95,14 @@ def test_completed_adds_the_missing_names(spark):
     ]
 
 
-@pytest.mark.parametrize("finish_below", [0, 50, 10_000])
-def test_connected_components_of_a_path_a_star_and_noise(spark, finish_below):
+def test_connected_components_of_a_path_a_star_and_noise(spark):
     random = Random(8)
     path = random.sample(range(1000, 1300), 300)
     edges = list(zip(path, path[1:])) + [(5000, leaf) for leaf in range(5001, 5200)]
     edges += [(random.randrange(300), random.randrange(300)) for _ in range(150)] * 2 + [(9, 9)]
     found = defaultdict(set)
     graph = small_table(spark, edges, "a int, b int")
-    for node, component in tuples(connected_components(graph, finish_below)):
+    for node, component in tuples(connected_components(graph)):
         found[component].add(node)
     assert all(component in nodes for component, nodes in found.items())
     expected = brute_force.components(edge for edge in edges if edge[0] != edge[1])
