@@ -7,6 +7,7 @@ them. Reading never fails: what is absent, of the wrong kind or unreadable is nu
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -20,6 +21,12 @@ COUNT_PATTERN = r"\A\d{1,18}\z"
 # Parser options that turn off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
+# Spark rewrites a number with a fraction or an exponent as a double. To keep its digits, it passes
+# through the parser as a string that begins with a mark which no payload can know.
+NUMBER_MARK = uuid.uuid4().hex
+UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
+NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -114,11 +121,12 @@ def with_members(rows: DataFrame) -> DataFrame:
 def with_objects(rows: DataFrame, array_text: str) -> DataFrame:
     """Split the JSON array that the SQL ``array_text`` gives into the column ``objects``.
 
-    Each object becomes its compact text, keys in their order, and any other element a null. The
-    column is null unless the text is exactly one complete array.
+    Each object becomes its compact text, keys in their order and numbers as written, and any other
+    element a null. The column is null unless the text is exactly one complete array.
     """
     length = f"string(octet_length({array_text}))"
-    wrapped = f"concat('[', {array_text}, ',[', {length}, ']]')"
+    marked = f"""regexp_replace({array_text}, r'{UP_TO_NUMBER}{NUMBER}', '$1"{NUMBER_MARK}$2"')"""
+    wrapped = f"concat('[', {marked}, ',[', {length}, ']]')"
     parts = f"from_json({wrapped}, 'array<array<string>>', map({STRICT_JSON}))"
     is_whole = f"array_size(_parts) = 2 AND get(_parts, 1) = array({length})"
     # Only a second parse tells an object from a string that spells one. Few texts can hold such.
@@ -126,7 +134,8 @@ def with_objects(rows: DataFrame, array_text: str) -> DataFrame:
     shapes = f"try_variant_get(try_parse_json({array_text}), '$', 'array<struct<>>')"
     by_shape = f"zip_with(_parts[0], {shapes}, (item, shape) -> if(shape IS NULL, NULL, item))"
     by_brace = "transform(_parts[0], item -> if(startswith(item, '{'), item, NULL))"
-    objects = f"if({has_lookalike}, {by_shape}, {by_brace})"
+    unmarked = f"""regexp_replace(object, '"{NUMBER_MARK}([^"]*)"', '$1')"""
+    objects = f"transform(if({has_lookalike}, {by_shape}, {by_brace}), object -> {unmarked})"
     return rows.selectExpr("*", f"explode(array({parts})) AS _parts").selectExpr(
         "* EXCEPT (_parts)", f"explode(array(if({is_whole}, {objects}, NULL))) AS objects"
     )
@@ -142,13 +151,15 @@ def unescaped_sql(json: str) -> str:
     """SQL that spells out the characters, such as emoji, that Spark writes as two escapes.
 
     Quotes and all other backslashes are escaped once more, and the whole is decoded as one JSON
-    string, which undoes exactly that and resolves the surrogate pairs.
+    string, which undoes exactly that and resolves the surrogate pairs. Half a pair, as in text
+    that was cut inside an emoji, has no spelling and stays an escape.
     """
+    in_pair = r"uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F]"
     guarded = rf"replace({json}, r'\\', r'\u005c\u005c')"
-    guarded = rf"regexp_replace({guarded}, r'\\(?!uD|u005c)', r'\\u005c')"
+    guarded = rf"regexp_replace({guarded}, r'\\(?!u005c|{in_pair})', r'\\u005c')"
     guarded = rf"""replace({guarded}, '"', r'\u0022')"""
     decoded = f"""get_json_object(concat('"', {guarded}, '"'), '$')"""
-    return rf"if(contains({json}, r'\uD'), {decoded}, {json})"
+    return rf"if(contains({json}, r'\uD'), coalesce({decoded}, {json}), {json})"
 
 
 def _matching(path: str, pattern: str, sql_type: str) -> Field:
