@@ -35,8 +35,10 @@ def by_author_kind(issues: DataFrame, contributed: DataFrame, settings: Settings
         .when(F.expr("debut_at > created_at"), "later_contributor")
         .otherwise("reporter_only")
     )
+    # Issues without an author ignore what they meet, so they join by their own id and stay spread.
+    opened = opened.withColumn("account", F.coalesce("author_id", "record_id"))
     return (
-        join_totals(opened, debuts, "author_id", "left")
+        join_totals(opened, debuts.withColumnRenamed("author_id", "account"), "account", "left")
         .groupBy(period_start("created_at", "quarter").alias("quarter"), kind.alias("author_kind"))
         .agg(
             F.count("*").alias("issue_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repo_pulse.functions.payload import first_element_text, text, time
 from repo_pulse.operators.chains import chain_roots
 from repo_pulse.operators.components import with_groups
-from repo_pulse.operators.frames import join_totals
+from repo_pulse.operators.frames import join_totals, union_all
 from repo_pulse.operators.overlap import overlapping_sets
 from repo_pulse.sources.storage import materialize, work_folder
 
@@ -89,6 +89,5 @@ def _people_by_repository(contributed: DataFrame) -> DataFrame:
     accounts = contributed.groupBy("repo_id", "author_id").agg(F.bool_or("is_bot").alias("is_bot"))
     accounts = materialize(accounts, work_folder(contributed.sparkSession, "accounts"))
     verdicts = accounts.groupBy("author_id").agg(F.expr("NOT bool_or(is_bot) AS is_human"))
-    return join_totals(accounts, verdicts, "author_id", "left").selectExpr(
-        "repo_id", "if(is_human, author_id, NULL) AS person"
-    )
+    judged = [join_totals(accounts, verdicts, "author_id"), accounts.where("author_id IS NULL")]
+    return union_all(judged).selectExpr("repo_id", "if(is_human, author_id, NULL) AS person")

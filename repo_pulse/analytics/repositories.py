@@ -15,8 +15,10 @@ from repo_pulse.settings import Settings, add_months
 IDLE_DAYS = 90
 AGE_BAND = """CASE WHEN age < 7 THEN 'week' WHEN age < 30 THEN 'month' WHEN age < 90 THEN 'quarter'
     WHEN age < 365 THEN 'year' WHEN age >= 365 THEN 'older' ELSE 'unknown' END"""
-TREND = """CASE WHEN merged_prs_before = 0 THEN 'new' WHEN merged_prs = 0 THEN 'dormant'
+TREND = """CASE WHEN merged_prs = 0 THEN 'dormant'
+    WHEN merged_prs_before = 0 THEN if(merged_prs_earlier = 0, 'new', 'revived')
     WHEN merged_prs < merged_prs_before AND authors < authors_before THEN 'narrowing'
+    WHEN 2 * merged_prs <= merged_prs_before THEN 'declining'
     WHEN merged_prs > merged_prs_before AND authors > authors_before THEN 'widening'
     ELSE 'steady' END"""
 
@@ -92,27 +94,30 @@ def open_work_ages(issues: DataFrame, pull_requests: DataFrame, settings: Settin
 def yearly_trends(pull_requests: DataFrame, settings: Settings) -> DataFrame:
     """Each repository's merges, authors and core in the last four quarters and the four before.
 
-    The ``trend`` is ``new`` or ``dormant`` if only one of the two years has merges. Otherwise it
-    is ``narrowing`` if both merges and authors fell, the mark of a project that is only being
-    maintained, ``widening`` if both rose, and ``steady`` if neither holds.
+    Every repository that ever had a merge in a finished quarter has a ``trend``. It is ``dormant``
+    without merges in the last year. Without any in the year before, it is ``new``, or ``revived``
+    if there were earlier ones. The marks of a project that is only being maintained are
+    ``narrowing``, where both merges and authors fell, and else ``declining``, where merges at
+    least halved. It is ``widening`` if both rose, and otherwise ``steady``.
     """
-    end = settings.current_quarter
-    is_recent = F.col("merged_at") >= add_months(end, -12)
+    end, merged_at = settings.current_quarter, F.col("merged_at")
+    years_back = sum((merged_at < add_months(end, -months)).cast("int") for months in (12, 24))
     authors = (
         reviewable(pull_requests)
-        .where(within("merged_at", add_months(end, -24), end))
-        .groupBy("repo_id", is_recent.alias("is_recent"), "author_id")
+        .where(merged_at < end)
+        .groupBy("repo_id", years_back.alias("years_back"), "author_id")
         .agg(F.count("*").alias("prs"))
     )
-    years = fewest_covering(authors, ["repo_id", "is_recent"], "prs", [settings.concentration_pct])
+    years = fewest_covering(authors, ["repo_id", "years_back"], "prs", [settings.concentration_pct])
     measures = {"merged_prs": "total_weight", "authors": "total_members", "core": "members_needed"}
-    sides = {"": "is_recent", "_before": "NOT is_recent"}
+    sides = {"": "years_back = 0", "_before": "years_back = 1"}
     totals = (
         F.expr(f"sum(if({condition}, {source}, 0)) AS {name}{suffix}")
         for name, source in measures.items()
         for suffix, condition in sides.items()
     )
-    return years.groupBy("repo_id").agg(*totals).withColumn("trend", F.expr(TREND))
+    earlier = F.expr("sum(if(years_back = 2, total_weight, 0)) AS merged_prs_earlier")
+    return years.groupBy("repo_id").agg(*totals, earlier).withColumn("trend", F.expr(TREND))
 
 
 def commit_activity(commits: DataFrame, settings: Settings) -> DataFrame:
