@@ -36,13 +36,17 @@ def run_tests(table: str, rows: DataFrame, tests: Sequence[DataTest]) -> DataFra
     """One row per test, with ``REPORT_COLUMNS`` and the table's ``row_count``.
 
     The null counts ride along with the first uniqueness test, so a table with one key is
-    scanned once.
+    scanned once. Without such a test only rows with a null are asked for, so Parquet's statistics
+    spare reading a sound table's payloads, and ``row_count`` is null.
     """
-    passes = [[test] for test in tests if test.name == "unique"] or [[]]
-    passes[0] += [test for test in tests if test.name == "not_null"]
-    return union_all(_one_pass(rows, together) for together in passes).select(
-        F.lit(table).alias("table_name"), "*", F.expr("failures = 0 AS passed")
-    )
+    passes = [[test] for test in tests if test.name == "unique"]
+    if passes:
+        passes[0] += [test for test in tests if test.name == "not_null"]
+        results = union_all(_one_pass(rows, together) for together in passes)
+    else:
+        suspects = rows.where(" OR ".join(f"{test.column} IS NULL" for test in tests))
+        results = _one_pass(suspects, tests).withColumn("row_count", F.expr("bigint(NULL)"))
+    return results.select(F.lit(table).alias("table_name"), "*", F.expr("failures = 0 AS passed"))
 
 
 def _one_pass(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
