@@ -1,4 +1,7 @@
-"""Entry points for the analyses. Each takes a session and a data folder."""
+"""Entry points for the analyses. Each takes a session and a data folder.
+
+Given the folder of a built ``warehouse``, an analysis reads its staged tables and not the raw ones.
+"""
 
 from __future__ import annotations
 
@@ -25,104 +28,122 @@ from repo_pulse.sources.versioned import VersionedTable
 
 
 def issues_by_label_monthly(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Monthly issue resolution broken down by label, such as bug or enhancement."""
-    return issues.by_label(Activity(spark, data_dir).issues, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return issues.by_label(activity.issues, settings)
 
 
 def issues_by_author_kind(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """How the issues of contributors get resolved, compared with those of outsiders."""
-    activity = Activity(spark, data_dir)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     return issues.by_author_kind(activity.issues, activity.contributions, settings)
 
 
 def issue_backlog_daily(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Each repository's backlog of open issues, day by day."""
-    return issues.daily_backlog(Activity(spark, data_dir).issues, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return issues.daily_backlog(activity.issue_times, settings)
 
 
 def issue_closure_bursts(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """The busiest two days of each repository's month, to tell a clean-up from steady work."""
-    return issues.closure_bursts(Activity(spark, data_dir).issues, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return issues.closure_bursts(activity.issues, settings)
 
 
 def issue_resolution_curve(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """The share of issues still open after each number of days, counting unfinished ones too."""
-    return issues.resolution_curve(Activity(spark, data_dir).issues, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return issues.resolution_curve(activity.issue_times, settings)
 
 
 def cycle_time_by_size(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Monthly cycle time by size, to tell a slow month from a month of large changes."""
-    return pull_requests.cycle_time_by_size(Activity(spark, data_dir).sized_pull_requests, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return pull_requests.cycle_time_by_size(activity.sized_pull_requests, settings)
 
 
 def cycle_time_by_opening_month(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """How much of a month's cycle time comes from pull requests that had waited for months."""
-    return pull_requests.cycle_time_by_opening(Activity(spark, data_dir).pull_requests, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return pull_requests.cycle_time_by_opening(activity.pull_requests, settings)
 
 
 def cycle_time_spikes_monthly(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """What lies behind a noisy monthly cycle time: its median, its tail and its slowest merge."""
-    return pull_requests.cycle_time_spikes(Activity(spark, data_dir).pull_requests, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return pull_requests.cycle_time_spikes(activity.pull_requests, settings)
 
 
-def merged_prs_rollup(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def merged_prs_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
+) -> DataFrame:
     """Merges and contributors across organisations by quarter and year, with totals."""
-    activity = Activity(spark, data_dir)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     return pull_requests.owner_rollup(activity.pull_requests, activity.repositories, settings)
 
 
 def core_contributors_quarterly(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """The people behind each repository's 80% of merges, and who is new to that core."""
-    return pull_requests.core_contributors(Activity(spark, data_dir).pull_requests, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return pull_requests.core_contributors(activity.pull_requests, settings)
 
 
 def repo_monthly_calendar(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    target: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Monthly KPIs without gaps, on a calendar that is published as ``dim_months``."""
-    activity = Activity(spark, data_dir)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     calendar = Warehouse.at(spark, target).publish(DIM_MONTHS, marts.months(spark, settings))
     return repositories.monthly_calendar(
         activity.repositories, calendar, activity.issues, activity.pull_requests, settings
     )
 
 
-def open_work_aging(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def open_work_aging(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
+) -> DataFrame:
     """How old each repository's open work is, which the KPIs on finished work do not show."""
-    activity = Activity(spark, data_dir)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     return repositories.open_work_ages(activity.issues, activity.pull_requests, settings)
 
 
 def repo_yearly_trends(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Which repositories are growing, and which are left to a few maintainers."""
-    return repositories.yearly_trends(Activity(spark, data_dir).pull_requests, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return repositories.yearly_trends(activity.pull_requests, settings)
 
 
 def commit_activity_monthly(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Each repository's monthly commits, and how many come from people and from bots."""
-    return repositories.commit_activity(Activity(spark, data_dir).commits, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return repositories.commit_activity(activity.commits, settings)
 
 
 def active_contributors_by_window(
@@ -130,32 +151,40 @@ def active_contributors_by_window(
     data_dir: str,
     settings: Settings = PINNED,
     window_months: Sequence[int] = (1, 3, 6, 12),
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The number of active human contributors over time, for several activity windows."""
-    contributed = Activity(spark, data_dir).contributions
-    return contributors.active_by_window(contributed, settings, window_months)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return contributors.active_by_window(activity.contributions, settings, window_months)
 
 
 def contributor_cohort_retention(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """How many of each quarter's newcomers still contribute in later quarters."""
-    return contributors.cohort_retention(Activity(spark, data_dir).contributions, settings)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return contributors.cohort_retention(activity.contributions, settings)
 
 
 def approx_distinct_contributors(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    target: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Store one sketch per month, and estimate the contributors of every period from them."""
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     stored = VersionedTable(work_folder(spark, "sketches", target) / "monthly_contributors")
-    contributed = Activity(spark, data_dir).contributions
-    stored.replace(sketches.monthly_contributor_sketches(contributed, settings))
+    stored.replace(sketches.monthly_contributor_sketches(activity.contributions, settings))
     return sketches.distinct_contributors(stored.read())
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The estimated median and tail of cycle time and resolution time."""
-    activity = Activity(spark, data_dir)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     return sketches.duration_quantiles(activity.pull_requests, activity.issues)
 
 
@@ -165,14 +194,18 @@ def contributor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame
     return networks.identity_groups(commits)
 
 
-def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_communities(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The groups of repositories that shared human contributors tie together."""
-    return networks.communities(Activity(spark, data_dir).contributions)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return networks.communities(activity.contributions)
 
 
-def repo_contributor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_contributor_overlap(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The pairs of repositories that depend on the same people."""
-    return networks.contributor_overlap(Activity(spark, data_dir).contributions)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return networks.contributor_overlap(activity.contributions)
 
 
 def commit_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from repo_pulse.ingest.loader import load_pages
 from repo_pulse.models.activity import Activity
 from repo_pulse.models.catalog import CORE_MODELS, MODELS, Model, with_upstream
 from repo_pulse.plans import reports
-from repo_pulse.plans.build import BuildFailed, build, build_gated, refresh, report_tests
+from repo_pulse.plans.build import BuildFailed, build, build_gated, release, report_tests
 from repo_pulse.plans.incremental import staged_incrementally
+from repo_pulse.plans.layout import with_partitioned_facts
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.queries import all_queries
 from repo_pulse.session import build_session
@@ -34,11 +35,12 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder of the published models"},
     "--name": {"help": "the prefix of the catalog namespaces; by default made from the folder"},
     "--select": {"nargs": "+", "choices": MODELS, "metavar": "MODEL", "help": "and their inputs"},
-    "--gated": {"action": "store_true", "help": "skip all that depends on a failed test"},
+    "--ungated": {"action": "store_true", "help": "publish every model without testing any"},
     "--incremental": {"action": "store_true", "help": "stage only what is new since the last time"},
     "--target": {"help": "where the query keeps its tables, checkpoint or model"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
-    "--now": {"type": datetime.fromisoformat, "help": "the run's clock; by default the wall clock"},
+    "--now": {"type": datetime.fromisoformat, "help": "the time to report as of; by default now"},
+    "--loaded-at": {"type": datetime.fromisoformat, "help": "the load's time; by default now"},
     "--start-date": {"type": date.fromisoformat, "help": "where loading and reporting begin"},
     "--active-months": {"type": int, "help": "how long a contributor counts as active"},
     "--concentration-pct": {"type": int, "help": "the share of merges that makes up the core"},
@@ -47,27 +49,33 @@ OPTIONS = {
 }
 SETTINGS = ("--now", "--start-date", "--active-months", "--concentration-pct")
 DATA = ("--data", "--raw")
+LOAD = ("--page-files", "--loaded-at")
 WAREHOUSE = ("--warehouse", "--name")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if it ran data tests and any failed."""
+    """Run one command. The exit code is 1 if a data test failed or a source is stale."""
     parser = argparse.ArgumentParser(prog="repo_pulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[argparse.Namespace], None], *options: str) -> None:
+    def command(
+        name: str, run: Callable[[argparse.Namespace], None], *options: str
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run, select=None, incremental=False)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
+        return subparser
 
-    command("load", _load, *DATA, "--page-files", "--now", "--start-date")
-    command("build", _build, *DATA, *WAREHOUSE, "--select", "--gated", "--incremental", *SETTINGS)
+    command("load", _load, *DATA, *LOAD, "--start-date")
+    command("build", _build, *DATA, *WAREHOUSE, "--select", "--ungated", "--incremental", *SETTINGS)
     command("test", _test, *DATA, *WAREHOUSE, "--select")
-    command("refresh", _refresh, *DATA, "--page-files", *WAREHOUSE, "--incremental", *SETTINGS)
+    command("refresh", _refresh, *DATA, *LOAD, *WAREHOUSE, "--incremental", *SETTINGS)
     command("summary", _summary, *WAREHOUSE, "--output")
     command("sql", _sql, "statement", *WAREHOUSE, "--output")
-    command("query", _query, "query", "--data", "--target", "--output", *SETTINGS)
+    query = command("query", _query, "query", "--data", "--target", "--output", *SETTINGS)
+    query.add_argument("--warehouse", help="read this warehouse's staged tables where they suffice")
+    command("superseded", _superseded, *WAREHOUSE)
     command("docs", _docs)
 
     options = parser.parse_args(arguments)
@@ -83,14 +91,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(options: argparse.Namespace) -> None:
     """Append the new items of the landed pages to the raw tables."""
-    settings = _settings(options)
-    load_pages(_pages(options), _activity(options).raw, LoadRun(settings.now), settings.start_date)
+    start_date = _settings(options).start_date
+    load_pages(_pages(options), _activity(options).raw, _load_run(options), start_date)
 
 
 def _build(options: argparse.Namespace) -> None:
-    """Publish the staging, intermediate and mart models."""
+    """Publish and test the models, holding back all that depends on a failed test."""
     warehouse = _warehouse(options)
-    run = build_gated if options.gated else build
+    run = build if options.ungated else build_gated
     run(_activity(options), warehouse, _settings(options), _models(options, warehouse))
 
 
@@ -101,10 +109,16 @@ def _test(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Load, build and test."""
+    """Load, check freshness, build and test, holding back all that depends on a failure."""
     warehouse, settings = _warehouse(options), _settings(options)
     models = _models(options, warehouse)
-    _show_tests(refresh(_pages(options), _activity(options), warehouse, settings, models))
+    run, results = _load_run(options), warehouse.audit_table("run_results")
+    try:
+        release(_pages(options), _activity(options), warehouse, settings, run, models)
+    except BuildFailed:
+        _emit(results.read())
+        raise
+    _emit(results.read())
 
 
 def _summary(options: argparse.Namespace) -> None:
@@ -113,18 +127,24 @@ def _summary(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a SQL query over the published models."""
+    """Run a SQL query over the raw tables and the published models."""
     _emit(_warehouse(options).sql(options.statement), options.output)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run one of the library's queries over a data folder."""
     query = all_queries()[options.query]
-    offered = {"settings": _settings(options), "target": options.target, **_given(options)}
+    places = {"target": options.target, "warehouse": options.warehouse}
+    offered = {"settings": _settings(options), **places, **_given(options)}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     _emit(query(build_session(), options.data, **taken), options.output)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders of earlier table versions, which a retention job may remove."""
+    print(*_warehouse(options).superseded(), sep="\n")
+
+
 def _docs(_: argparse.Namespace) -> None:
     """Describe every model, its inputs, its columns and its tests, in Markdown."""
     print(*reports.documentation_lines(MODELS.values()), sep="\n")
@@ -139,6 +159,10 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(**_given(options))
 
 
+def _load_run(options: argparse.Namespace) -> LoadRun:
+    return LoadRun(options.loaded_at) if options.loaded_at else LoadRun()
+
+
 def _activity(options: argparse.Namespace) -> Activity:
     spark = build_session()
     raw = RawStore.at(spark, options.data)
@@ -152,7 +176,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _models(options: argparse.Namespace, warehouse: Warehouse) -> Sequence[Model]:
-    models = with_upstream(options.select) if options.select else CORE_MODELS
+    chosen = with_upstream(options.select) if options.select else CORE_MODELS
+    models = with_partitioned_facts(chosen)
     return staged_incrementally(models, warehouse) if options.incremental else models
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, ENTITY_NAMES, Entity
 from repo_pulse.functions.periods import utc_date, within
-from repo_pulse.ingest.marks import StoredMarks, mark
+from repo_pulse.ingest.marks import mark, stored_totals
 from repo_pulse.ingest.pages import judged_pages, page_items
 from repo_pulse.operators.frames import by_entity, each_of, union_all
 from repo_pulse.session import side_by_side
@@ -31,7 +31,7 @@ class Load:
     """What one run did for one entity.
 
     Attributes:
-        before: The ``StoredMarks.totals`` that the run found.
+        before: The ``stored_totals`` that the run found.
         after: Those that it left.
         items: Every listed item, with ``is_stray`` and ``is_new``. The new ones that are no
             strays of another entity were appended.
@@ -56,14 +56,14 @@ def load_pages(
     """
     store.create(entities)
 
-    def judge(entity: Entity) -> tuple[StoredMarks, DataFrame]:
-        marks = StoredMarks.of(store, entity)
-        items = _judged_items(pages, entity, marks.totals, start_date)
+    def judge(entity: Entity) -> tuple[DataFrame, DataFrame]:
+        marks = stored_totals(store, entity)
+        items = _judged_items(pages, entity, marks, start_date)
         return marks, materialize(items, work_folder(store.spark, "items"))
 
     def conclude(entity: Entity) -> Load:
         marks, items = judged[entity]
-        return Load(marks.totals, marks.after(run).totals, items)
+        return Load(marks, stored_totals(store, entity), items)
 
     judged = side_by_side(store.spark, judge, entities)
     for entity, (_, items) in judged.items():

@@ -7,19 +7,17 @@ fetcher hands back to the host. Where nothing is stored, the start date is the m
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repo_pulse.entities import Entity
+from repo_pulse.entities import ENTITIES, ENTITY_NAMES, Entity
 from repo_pulse.functions.payload import text, with_fields
 from repo_pulse.operators.frames import by_entity, completed, union_all
 from repo_pulse.settings import Settings
-from repo_pulse.sources.raw_store import LoadRun, RawStore
-from repo_pulse.sources.storage import write_once
-from repo_pulse.sources.tables import fingerprint
+from repo_pulse.sources.raw_store import ALL_LOADS, RawStore
+from repo_pulse.sources.versioned import VersionedTable
 
 
 def dated(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -32,47 +30,33 @@ def all_dated(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return by_entity({entity: dated(rows, entity) for entity, rows in raw.items()})
 
 
-@dataclass(frozen=True)
-class StoredMarks:
-    """What a raw table holds for each repository.
+def stored_totals(store: RawStore, entity: Entity, keep: bool = True) -> DataFrame:
+    """A raw table's ``stored_rows`` and their ``newest_date``, by ``repo_id``.
 
-    Finding that out takes a parse of every stored payload, which would dwarf the load itself.
-    So the totals are kept beside the table, under a fingerprint of the files that they cover,
-    and advanced by each append. If the files change in any other way, the next run finds no
-    totals for them and works them out afresh.
-
-    Attributes:
-        rows: The raw rows that are covered.
-        totals: Their number as ``stored_rows``, and their ``newest_date``, by ``repo_id``.
+    Finding the dates takes a parse of every payload, which would dwarf a load. So the totals are
+    kept beside the table with the rows per load day that they cover, and only the days that have
+    grown since are parsed. Without ``keep``, kept totals are used but nothing is written.
     """
-
-    store: RawStore
-    entity: Entity
-    rows: DataFrame
-    totals: DataFrame
-
-    @classmethod
-    def of(cls, store: RawStore, entity: Entity) -> StoredMarks:
-        """The marks of a table as it is now."""
-        rows = store.read(entity)
-        return cls._kept(store, entity, rows, _as_totals(rows, entity))
-
-    def after(self, run: LoadRun) -> StoredMarks:
-        """The marks once a run has appended, from these and the run's rows as read back."""
-        appended = self.store.read_run(self.entity, run)
-        parts = self.totals.union(_as_totals(appended, self.entity))
-        return self._kept(self.store, self.entity, self.rows.union(appended), parts)
-
-    @classmethod
-    def _kept(
-        cls, store: RawStore, entity: Entity, rows: DataFrame, parts: DataFrame
-    ) -> StoredMarks:
-        totals = parts.groupBy("repo_id").agg(
-            F.sum("stored_rows").alias("stored_rows"), F.max("newest_date").alias("newest_date")
-        )
-        folder = store.root / "marks" / entity.name / fingerprint(rows)
-        write_once(totals, folder)
-        return cls(store, entity, rows, store.spark.read.schema(totals.schema).parquet(folder.path))
+    kept = VersionedTable(store.root / "marks" / entity.name)
+    covered, exists = kept.notes(), kept.exists()
+    days = store.rows_by_day(entity) if keep or exists else {}
+    if exists and days == covered:
+        return kept.read()
+    # The table is listed after it was counted, so the totals cover at least the counted rows.
+    rows = store.read(entity)
+    if exists and all(days.get(day, 0) >= count for day, count in covered.items()):
+        grown = _as_totals(store.read(entity, ALL_LOADS.changed(covered, days)), entity)
+        dates = kept.read().union(grown).drop("stored_rows")
+        parts = union_all([rows.selectExpr("repo_id", "1L AS stored_rows"), dates])
+    else:
+        parts = _as_totals(rows, entity)
+    totals = parts.groupBy("repo_id").agg(
+        F.sum("stored_rows").alias("stored_rows"), F.max("newest_date").alias("newest_date")
+    )
+    if not keep:
+        return totals
+    kept.replace(totals, notes=days)
+    return kept.read()
 
 
 def mark(newest_date: str, start_date: date) -> Column:
@@ -80,18 +64,17 @@ def mark(newest_date: str, start_date: date) -> Column:
     return F.expr(f"coalesce(nullif({newest_date}, ''), '{start_date.isoformat()}')")
 
 
-def resume_points(
-    raw: Mapping[Entity, DataFrame], repositories: DataFrame, settings: Settings
-) -> DataFrame:
+def resume_points(store: RawStore, repositories: DataFrame, settings: Settings) -> DataFrame:
     """The mark of every entity of every repository that is listed or has rows.
 
     ``is_ahead`` flags a mark that a wrong clock has pushed past now. Nothing dated is loaded for
     that repository until time catches up.
     """
-    newest = all_dated(raw).groupBy("repo_id", "entity").agg(F.max("item_date").alias("newest"))
+    totals = by_entity({entity: stored_totals(store, entity, keep=False) for entity in ENTITIES})
+    newest = totals.selectExpr("repo_id", "entity", "newest_date AS newest")
     known = union_all([newest, repositories.select("repo_id")])
     marks = mark("newest", settings.start_date)
-    return completed(known, ["repo_id"], "entity", [entity.name for entity in raw]).select(
+    return completed(known, ["repo_id"], "entity", ENTITY_NAMES).select(
         "entity",
         "repo_id",
         marks.alias("mark"),

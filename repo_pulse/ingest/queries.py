@@ -88,9 +88,14 @@ def load_daily_runs(
     return loader.growth_by_run(marks.all_dated(store.tables()), runs).drop("run_no")
 
 
-def high_water_marks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
-    """Where the fetcher should resume, for every repository and entity."""
-    raw = RawStore.at(spark, data_dir).tables()
+def high_water_marks(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
+    """Where the fetcher should resume, for every repository and entity.
+
+    ``target`` names the copy of the raw tables that loads have gone to, if they went to one.
+    """
+    raw = _copy(spark, data_dir, target) if target else RawStore.at(spark, data_dir)
     return marks.resume_points(raw, read_repositories(spark, data_dir), settings)
 
 

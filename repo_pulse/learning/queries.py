@@ -39,9 +39,11 @@ def cycle_time_model(
     split: datetime = HELD_OUT_FROM,
     settings: Settings = PINNED,
     target: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Predict cycle times from sizes, so that slow reviews stand out from large changes."""
-    sized = Activity(spark, data_dir).sized_pull_requests
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    sized = activity.sized_pull_requests
     return _saved(predict_cycle_time(sized, split, settings.now), target)
 
 
@@ -54,11 +56,16 @@ def issue_label_classifier(
 
 
 def contributor_lapse_model(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    target: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Predict who turns inactive, from the latest cut-off whose outcome is fully known."""
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     cutoff = add_months(settings.current_month, -settings.active_months)
-    contributed = Activity(spark, data_dir).contributions
+    contributed = activity.contributions
     return _saved(predict_lapses(contributed, cutoff, settings.active_months), target)
 
 
@@ -68,10 +75,12 @@ def issue_volume_forecast(
     months: int = 6,
     settings: Settings = PINNED,
     target: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Forecast each repository's issues for the latest complete months, beside what happened."""
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     origin = add_months(settings.current_month, -months)
-    return _saved(forecast_issues(Activity(spark, data_dir).issues, origin, months), target)
+    return _saved(forecast_issues(activity.issue_times, origin, months), target)
 
 
 def _saved(trained: Trained, target: str | None) -> DataFrame:

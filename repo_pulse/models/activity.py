@@ -16,27 +16,50 @@ from repo_pulse.entities import (
 )
 from repo_pulse.functions.payload import Field
 from repo_pulse.models import intermediate, marts, staging
-from repo_pulse.models.catalog import MODELS
+from repo_pulse.models.catalog import MODELS, STAGED
 from repo_pulse.settings import Settings
 from repo_pulse.sources.raw_store import RawStore
 from repo_pulse.sources.storage import Location
 from repo_pulse.sources.tables import read_repositories
+from repo_pulse.sources.versioned import VersionedTable
 
 RAW_TABLES = {entity.table: entity for entity in (*ENTITIES, PULL_REQUEST_DETAILS)}
 
 
 class Activity:
-    """The current records in a data folder. ``raw`` names raw tables that lie elsewhere."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, raw: RawStore | None = None) -> None:
+    """The current records in a data folder. ``raw`` names raw tables that lie elsewhere.
+
+    Given the folder of a built ``warehouse``, they come from its staged tables, and payloads are
+    parsed only for fields that those do not have.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        raw: RawStore | None = None,
+        warehouse: str | None = None,
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.raw = raw or RawStore(Location(spark, data_dir))
+        self.warehouse = warehouse
 
     def current(self, entity: Entity, **extra: Field) -> DataFrame:
         """The staged records of an entity, with any ``extra`` payload fields."""
+        if self.warehouse and entity in STAGED and not extra:
+            layer = Location(self.spark, self.warehouse) / STAGED[entity].layer
+            return VersionedTable(layer / STAGED[entity].name, ["record_id"]).read()
         return staging.stage(self.raw.read(entity), entity, **extra)
 
+    @cached_property
+    def issue_times(self) -> DataFrame:
+        """``issues`` for those who need only their opening and closing, which parses less."""
+        if self.warehouse:
+            return self.issues
+        staged = staging.stage_fields(self.raw.read(ISSUES), ISSUES, "created_at", "closed_at")
+        return intermediate.measured_issues(staged)
+
     @cached_property
     def commits(self) -> DataFrame:
         """The current commits."""

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUEST_DETAILS, PULL_REQUESTS
-from repo_pulse.models import history, intermediate, kpis, marts, staging
+from repo_pulse.entities import COMMITS, ENTITIES, ISSUES, PULL_REQUEST_DETAILS, PULL_REQUESTS
+from repo_pulse.models import glossary, history, intermediate, kpis, marts, staging
 from repo_pulse.quality.data_tests import DataTest, not_null, primary_key
 from repo_pulse.settings import Settings
+from repo_pulse.sources import schemas
+from repo_pulse.sources.raw_store import RawStore
+from repo_pulse.sources.versioned import VersionedTable
 
 LAYERS = ("staging", "intermediate", "marts")
 
@@ -27,6 +30,10 @@ class Relation:
     columns: Sequence[str]
     tests: Sequence[DataTest] = ()
 
+    def meaning(self, column: str) -> str:
+        """What a column means in this relation."""
+        return glossary.IN_RELATION.get(self.name, {}).get(column) or glossary.COLUMNS[column]
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Model(Relation):
@@ -36,11 +43,16 @@ class Model(Relation):
         inputs: The models and source tables that it reads, in the order ``query`` takes them.
         query: Takes the inputs and then the settings.
         view_measures: For a view, the SQL of the columns that it adds to its one input.
+        upkeep: If set, a build calls this in place of ``query``, to bring a stored table up to
+            date, and publishes that table's own files.
+        partitioned: Whether a build lays the fact out as ``plans.layout`` describes.
     """
 
     inputs: Sequence[str]
     query: Callable[..., DataFrame]
     view_measures: Sequence[str] = ()
+    upkeep: Callable[[RawStore], VersionedTable] | None = None
+    partitioned: bool = False
 
     @property
     def kind(self) -> str:
@@ -52,6 +64,17 @@ class Model(Relation):
         return self.query(*map(read, self.inputs), settings).selectExpr(*self.columns)
 
 
+SOURCES = {
+    entity: Relation(
+        name=entity.table,
+        layer="raw",
+        description=f"One row each time a run stored one of the {entity.name.replace('_', ' ')}.",
+        columns=schemas.RAW.names,
+        tests=RAW_TESTS,
+    )
+    for entity in ENTITIES
+}
+
 STG_COMMITS = Model(
     name="stg_commits",
     layer="staging",
@@ -249,7 +272,7 @@ CORE_MODELS = (
 OPTIONAL_MODELS = (DIM_USERS, DIM_REPOSITORIES, FACT_PULL_REQUEST_SIZES, ISSUE_STATE_HISTORY)
 
 MODELS = {model.name: model for model in CORE_MODELS + OPTIONAL_MODELS}
-RELATIONS = {**MODELS, DIM_MONTHS.name: DIM_MONTHS}
+RELATIONS = {each.name: each for each in (*SOURCES.values(), *MODELS.values(), DIM_MONTHS)}
 
 
 def with_upstream(names: Iterable[str]) -> list[Model]:

@@ -8,18 +8,20 @@ COLUMNS = {
     "author_login": "The author's login, as last seen.",
     "authored_at": "When the commit was written.",
     "avg_cycle_time_hours": "The mean of the whole hours from opening to merging.",
+    "batch_id": "The UUID of the loader run that stored the row.",
     "changed_files": "Files changed.",
     "closed_at": "When it was closed; null while it is open.",
     "closed_count": "Issues closed in the month, whenever they were opened.",
     "closed_to_opened_ratio": "Closed by opened. Above 1 the backlog shrank; null if none opened.",
     "comment_count": "Comments on the issue.",
-    "commit_count": "Its number of commits; null where the host did not report it.",
+    "commit_count": "The pull request's commits; null where the host did not report it.",
     "commit_sha": "The commit's hash.",
     "contributor_count": "Accounts with a commit or pull request here, bots included.",
     "contributors_for_80pct": "The fewest authors who reach the concentration threshold.",
     "created_at": "When it was opened.",
     "cycle_time_hours": "Whole hours from opening to merging; null unless merged.",
     "cycle_time_mom_change": "The mean cycle time minus that of the previous row.",
+    "data": "The whole payload as JSON text.",
     "days_in_month": "The length of the month in days.",
     "deletions": "Lines removed.",
     "details_status": "Whether the sizes are fresh, stale (older than the record) or missing.",
@@ -40,6 +42,7 @@ COLUMNS = {
     "last_activity_at": "The latest commit, pull request or issue.",
     "last_contribution_at": "The latest commit or pull request.",
     "lines_changed": "Lines added plus lines removed.",
+    "loaded_at": "When the run that stored the row began.",
     "main_language": "The repository's main programming language, if known.",
     "merge_commit_sha": "The commit that merged the pull request, or else a trial merge.",
     "merge_rate": "The share of the author's pull requests that were merged.",
@@ -71,3 +74,46 @@ COLUMNS = {
     "version_no": "The version's number within its issue, from 1.",
     "year": "The calendar year.",
 }
+
+
+def _of_record(kind: str, identity: str) -> dict[str, str]:
+    return {
+        "record_id": identity,
+        "repo_id": f"The id of the repository that the {kind} belongs to.",
+        "author_id": f"The host's id of the account that wrote the {kind}; null if it has none.",
+        "author_login": f"That account's login when the {kind} was last loaded.",
+    }
+
+
+_COMMIT = _of_record("commit", "The commit's hash.")
+_PULL_REQUEST = _of_record("pull request", "The host's id of the pull request, not its number.")
+_ISSUE = _of_record("issue", "The host's id of the issue, not its number.")
+_ACCOUNT = {
+    "author_id": "The host's id of the account. It survives renames.",
+    "author_login": "The login on the account's latest record.",
+    "is_bot": "Whether any of the account's records marks it as automated; null if unknown.",
+}
+
+# Where a column means something narrower or other than ``COLUMNS`` says.
+IN_RELATION = {
+    **{f"{prefix}_commits": _COMMIT for prefix in ("raw", "stg")},
+    **{f"{prefix}_pull_requests": _PULL_REQUEST for prefix in ("raw", "stg", "int", "fact")},
+    **{f"{prefix}_issues": _ISSUE for prefix in ("raw", "stg", "int", "fact")},
+    "dim_contributors": _ACCOUNT,
+    "dim_users": {
+        **_ACCOUNT,
+        "commit_count": "Commits that the account wrote; 0 if none.",
+        "pr_count": "Pull requests that the account opened, drafts included.",
+        "issue_count": "Issues that the account opened.",
+    },
+    "dim_repositories": {
+        "commit_count": "The repository's loaded commits; 0 if none.",
+        "last_contribution_at": "The latest commit or pull request that is not dated ahead.",
+    },
+    "fact_pull_requests_monthly": {
+        "avg_cycle_time_hours": "The mean whole hours from opening to merging, of its merges.",
+    },
+    "mart_contributor_activity": {
+        "avg_cycle_time_hours": "The mean whole hours to merge of the author's pull requests.",
+    },
+}

@@ -14,7 +14,7 @@ from repo_pulse.functions.periods import utc_date
 from repo_pulse.models import staging
 from repo_pulse.operators.frames import by_entity
 from repo_pulse.operators.sequences import with_previous
-from repo_pulse.operators.snapshots import last_snapshots, lightened
+from repo_pulse.operators.snapshots import last_snapshots
 
 
 def issue_versions(raw_issues: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def issue_versions(raw_issues: DataFrame) -> DataFrame:
     A version is valid from the load that first showed it until the load that showed the next.
     Each run contributes one snapshot per issue, so the number of runs bounds the windows.
     """
-    readable = lightened(staging.snapshots(raw_issues, ISSUES), raw_issues).where("NOT is_damaged")
+    readable = staging.snapshots(raw_issues, ISSUES).where("NOT is_damaged")
     by_load = Window.partitionBy("record_id").orderBy("loaded_at")
     tracked = F.struct("state", "closed_at", "labels")
     return (
@@ -67,7 +67,7 @@ def logins(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def pull_request_statuses(raw_pull_requests: DataFrame) -> DataFrame:
-    """The ``status`` of each pull request at every ``updated_at`` seen. Takes a stream too."""
+    """Every pull request snapshot with an ``updated_at``, and its ``status``. Takes a stream."""
     status = (
         F.when(F.isnotnull("merged_at"), "merged")
         .when(F.col("state") == "closed", "closed")
@@ -75,13 +75,11 @@ def pull_request_statuses(raw_pull_requests: DataFrame) -> DataFrame:
         .otherwise("open")
     )
     timed = staging.snapshots(raw_pull_requests, PULL_REQUESTS).where("updated_at IS NOT NULL")
-    return last_snapshots(
-        timed.withColumn("status", status), ["record_id", "updated_at"], ["repo_id", "status"]
-    )
+    return timed.withColumn("status", status)
 
 
 def status_steps(statuses: DataFrame) -> DataFrame:
-    """Each of ``pull_request_statuses`` beside the one before it, whether or not they differ."""
+    """Each status of a pull request beside the one before it, whether or not they differ."""
     steps = with_previous(
         statuses, "record_id", "updated_at", utc_date("updated_at"), "status", "from_status"
     )

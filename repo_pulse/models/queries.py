@@ -130,17 +130,19 @@ def contributor_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_issues_monthly(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Issue resolution health for each repository on its own."""
-    return kpis.issue_resolution(Activity(spark, data_dir).issues, settings, by=["repo_id"])
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return kpis.issue_resolution(activity.issue_times, settings, by=["repo_id"])
 
 
 def repo_pull_requests_monthly(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
 ) -> DataFrame:
     """Cycle time for each repository on its own."""
-    return kpis.cycle_time(Activity(spark, data_dir).pull_requests, settings, by=["repo_id"])
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return kpis.cycle_time(activity.pull_requests, settings, by=["repo_id"])
 
 
 def repo_contributor_concentration(
@@ -148,7 +150,9 @@ def repo_contributor_concentration(
     data_dir: str,
     settings: Settings = PINNED,
     percents: Sequence[int] = (50, 80, 90),
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Concentration for each repository on its own, at several thresholds."""
-    numbered = Activity(spark, data_dir).pull_requests.where("pr_number IS NOT NULL")
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    numbered = activity.pull_requests.where("pr_number IS NOT NULL")
     return kpis.concentration(numbered, settings, ["repo_id"], percents)

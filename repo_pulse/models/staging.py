@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUEST_DETAILS, PULL_REQUESTS, Entity
 from repo_pulse.functions.accounts import IS_BOT, author_fields
 from repo_pulse.functions.payload import Field, array_length, count, json_text, text, time
-from repo_pulse.operators.snapshots import last_snapshots, lightened, typed_snapshots
+from repo_pulse.operators.snapshots import last_snapshots, typed_snapshots
 
 FIELDS = {
     COMMITS: {
@@ -66,4 +66,9 @@ def snapshots(raw: DataFrame, entity: Entity, **extra: Field) -> DataFrame:
 
 def stage(raw: DataFrame, entity: Entity, **extra: Field) -> DataFrame:
     """The current state of each of the entity's records, even if that payload is damaged."""
-    return last_snapshots(lightened(snapshots(raw, entity, **extra), raw))
+    return last_snapshots(snapshots(raw, entity, **extra))
+
+
+def stage_fields(raw: DataFrame, entity: Entity, *names: str) -> DataFrame:
+    """``stage`` with only the named fields and no flags. The parser skips all else."""
+    return last_snapshots(typed_snapshots(raw, {name: FIELDS[entity][name] for name in names}))

@@ -13,62 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repo_pulse.functions.payload import Field, time, with_fields
-from repo_pulse.sources.tables import file_bytes
 
 # Rows that tie on all of these differ in ``batch_id`` alone, which no model carries.
 SNAPSHOT_ORDER = ("loaded_at", "updated_at", "data", "repo_id")
 
-# From this size of Parquet on, a pass that finds the ties costs less than shuffling all payloads.
-FIND_TIES_FROM_BYTES = 1 << 30
-# The ties are noted in at most this many words of 64 bits, which bounds their broadcast.
-TIE_WORDS = 1 << 22
-
 
 def typed_snapshots(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Every raw row, with ``is_damaged``, ``updated_at`` and the given fields of its payload."""
     return with_fields(raw.drop("batch_id"), {"updated_at": time("updated_at"), **fields})
 
 
-def lightened(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
-    """The snapshots of a large ``raw`` table, with a null ``data`` where it cannot break a tie.
-
-    The payload is most of a row, but decides only among the rows of one record from one load.
-    A pass over those two columns sets one hashed bit for each such group. A row that shares a
-    bit by chance merely keeps its payload, so the order is exact however full the bits are.
-    """
-    if raw.isStreaming or file_bytes(raw) < FIND_TIES_FROM_BYTES:
-        return snapshots
-    load = F.xxhash64("record_id", "loaded_at").alias("_load")
-    word, bit = F.expr(f"pmod(_load >> 6, {TIE_WORDS}) AS _word"), "int(_load & 63)"
-    ties = (
-        raw.groupBy(load)
-        .count()
-        .where("count > 1")
-        .groupBy(word)
-        .agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
-    )
-    return (
-        snapshots.select("*", load)
-        .select("*", word)
-        .join(F.broadcast(ties), "_word", "left")
-        .withColumn("data", F.expr(f"if(bit_get(_bits, {bit}) = 1, data, NULL)"))
-        .select(*snapshots.columns)
-    )
-
-
 def last_snapshots(
     snapshots: DataFrame, keys: Sequence[str] = ("record_id",), columns: Sequence[str] = ()
 ) -> DataFrame:
     """The last typed snapshot of each key, with the given columns or else all but the payload.
 
     Every task keeps only its own last row of a key before the shuffle, so a record with very
-    many copies costs one row per task. On a stream, the result is an aggregation for update
-    mode: it emits a key's last row whenever the key is seen again, however late.
+    many copies costs one row per task.
     """
     columns = [name for name in columns or snapshots.columns if name not in (*keys, "data")]
-    if snapshots.isStreaming:
-        last = F.max_by(F.struct(*columns), F.struct(*SNAPSHOT_ORDER))
-        return snapshots.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
     last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, SNAPSHOT_ORDER))
     ranked = snapshots.withColumn("_rank", F.row_number().over(last_first))
     return ranked.where("_rank = 1").selectExpr(*keys, *columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Collection, Container, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -14,7 +14,9 @@ from repo_pulse.ingest.loader import load_pages
 from repo_pulse.models.activity import Activity
 from repo_pulse.models.catalog import CORE_MODELS, MODELS, RAW_TESTS, Model, with_upstream
 from repo_pulse.operators.frames import union_all
+from repo_pulse.plans.layout import LAYOUTS, publish_partitioned
 from repo_pulse.plans.warehouse import Warehouse
+from repo_pulse.quality import monitors
 from repo_pulse.quality.data_tests import REPORT_COLUMNS, run_tests
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import Settings
@@ -36,7 +38,7 @@ class Outcome(NamedTuple):
 
 
 class BuildFailed(RuntimeError):
-    """Data tests have failed. All that does not depend on them was still built."""
+    """Tests have failed or sources are stale. All that does not depend on them was still built."""
 
 
 def build(
@@ -49,7 +51,7 @@ def build(
 
     Every model is replaced whole, so a build that stopped is simply run again.
     """
-    _check_sources(activity, models)
+    _open_sources(activity, warehouse, models)
     for wave in _waves(models):
         side_by_side(
             warehouse.spark, lambda model: _publish(model, activity, warehouse, settings), wave
@@ -61,16 +63,22 @@ def build_gated(
     warehouse: Warehouse,
     settings: Settings,
     models: Sequence[Model] = CORE_MODELS,
+    stale: Collection[str] = (),
 ) -> None:
     """``build``, but test each model once it is written, and skip all that reads a failed one.
 
-    The raw tables are tested first. A skipped model keeps its earlier version. The outcomes go
-    to the audit table ``run_results``, and ``BuildFailed`` is raised if any test failed.
+    The raw tables are tested first, and the ``stale`` ones count as failed. A skipped model keeps
+    its earlier version. The outcomes go to the audit tables ``source_results`` and
+    ``run_results``, and ``BuildFailed`` is raised if anything failed.
     """
-    _check_sources(activity, models)
+    _open_sources(activity, warehouse, models)
     raw_results = _reported(union_all(_raw_reports(activity, models)), warehouse)
-    failed = {result.table_name for result in raw_results if not result.passed}
+    failures = Counter(result.table_name for result in raw_results if not result.passed)
+    failed = {*failures, *stale}
     blocked = set(failed)
+    tables = (entity.table for entity in _raw_entities(models))
+    sources = [Outcome(t, "failed" if t in failed else "passed", failures[t]) for t in tables]
+    _store_outcomes(warehouse, "source_results", sources)
 
     def attempt(model: Model) -> Outcome:
         if blocked.intersection(model.inputs):
@@ -82,11 +90,10 @@ def build_gated(
     for wave in _waves(models):
         outcomes += side_by_side(warehouse.spark, attempt, wave).values()
         blocked.update(name for name, status, *_ in outcomes if status != "passed")
-    results = small_table(warehouse.spark, outcomes, OUTCOME_SCHEMA)
-    warehouse.audit_table("run_results").replace(results)
+    _store_outcomes(warehouse, "run_results", outcomes)
     failed.update(name for name, status, *_ in outcomes if status == "failed")
     if failed:
-        raise BuildFailed(f"data tests failed on {', '.join(sorted(failed))}")
+        raise BuildFailed(f"checks failed on {', '.join(sorted(failed))}")
 
 
 def build_alone(
@@ -104,7 +111,7 @@ def build_alone(
         _publish(stored, activity, warehouse, settings, inlined=set(lineage) - set(kept))
     if model.tests:
         _tested(model, warehouse)
-    return warehouse.table(model.name)
+    return warehouse.table(model.name).select(*model.columns)
 
 
 def report_tests(
@@ -131,12 +138,40 @@ def refresh(
     settings: Settings,
     models: Sequence[Model] = CORE_MODELS,
 ) -> DataFrame:
-    """Load the pages into the activity's raw tables, ``build``, and return ``report_tests``."""
+    """Replay a refresh as of ``settings.now``: load, ``build`` and return ``report_tests``.
+
+    Every model is published whatever the tests find. The daily job is ``release``.
+    """
     load_pages(pages, activity.raw, LoadRun(settings.now), settings.start_date)
     build(activity, warehouse, settings, models)
     return report_tests(activity, warehouse, models)
 
 
+def release(
+    pages: DataFrame,
+    activity: Activity,
+    warehouse: Warehouse,
+    settings: Settings,
+    run: LoadRun,
+    models: Sequence[Model] = CORE_MODELS,
+) -> None:
+    """The daily job: load the pages as ``run``, check freshness, and ``build_gated``.
+
+    Nothing downstream of a stale raw table or a failed test is replaced. The freshness of every
+    table and repository goes to the audit table ``freshness``.
+    """
+    load_pages(pages, activity.raw, run, settings.start_date)
+    ages = warehouse.audit_table("freshness")
+    ages.replace(monitors.freshness(activity.raw.tables(), activity.repositories, settings.now))
+    overdue = ages.read().where("repo_id IS NULL AND status = 'error'").collect()
+    stale = [entity.table for entity in ENTITIES if entity.name in {row.entity for row in overdue}]
+    build_gated(activity, warehouse, settings, models, stale)
+
+
+def _store_outcomes(warehouse: Warehouse, name: str, outcomes: Sequence[Outcome]) -> None:
+    warehouse.audit_table(name).replace(small_table(warehouse.spark, outcomes, OUTCOME_SCHEMA))
+
+
 def _waves(models: Sequence[Model]) -> Iterator[list[Model]]:
     """Groups of models that read only earlier groups, and so can be built at the same time."""
     waiting = {model.name: model for model in models}
@@ -161,6 +196,11 @@ def _publish(
 
     if model.kind == "view":
         warehouse.publish_view(model)
+    elif model.upkeep:
+        warehouse.stored(model.name).follow(model.upkeep(activity.raw), model.columns)
+        warehouse.register(model)
+    elif model.name in LAYOUTS and (model.partitioned or warehouse.is_partitioned(model.name)):
+        publish_partitioned(LAYOUTS[model.name], model.build(read, settings), warehouse)
     else:
         warehouse.publish(model, model.build(read, settings))
     log.info("published %s", warehouse.full_name(model.name))
@@ -172,7 +212,8 @@ def _tested(model: Model, warehouse: Warehouse) -> Outcome:
         return Outcome(model.name, "passed", 0, rows.count())
     results = _reported(run_tests(model.name, rows, model.tests), warehouse)
     failures = sum(not result.passed for result in results)
-    return Outcome(model.name, "failed" if failures else "passed", failures, results[0].row_count)
+    row_count = rows.count() if results[0].row_count is None else results[0].row_count
+    return Outcome(model.name, "failed" if failures else "passed", failures, row_count)
 
 
 def _reported(report: DataFrame, warehouse: Warehouse) -> list[Row]:
@@ -191,8 +232,9 @@ def _raw_entities(models: Sequence[Model]) -> list[Entity]:
     return [entity for entity in ENTITIES if entity.table in inputs]
 
 
-def _check_sources(activity: Activity, models: Sequence[Model]) -> None:
+def _open_sources(activity: Activity, warehouse: Warehouse, models: Sequence[Model]) -> None:
     side_by_side(activity.spark, activity.raw.check_schema, _raw_entities(models))
+    warehouse.note_sources(activity.raw)
 
 
 def _raw_reports(activity: Activity, models: Sequence[Model]) -> list[DataFrame]:

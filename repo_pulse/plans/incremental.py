@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -16,10 +16,12 @@ from repo_pulse.models.catalog import STAGED, Model
 from repo_pulse.operators.frames import cached, stacked
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.settings import add_months, as_utc, utc
-from repo_pulse.sources.raw_store import LoadWindow, RawStore
+from repo_pulse.sources.raw_store import ALL_LOADS, LoadWindow, RawStore
 from repo_pulse.sources.storage import Location
 from repo_pulse.sources.versioned import VersionedTable
 
+INCREMENTS = "increments"
+
 
 class IncrementalStage:
     """A staged table that takes raw rows one increment at a time, in any order.
@@ -32,37 +34,24 @@ class IncrementalStage:
     def __init__(self, folder: Location, entity: Entity) -> None:
         self.entity = entity
         self.table = VersionedTable(folder / STAGED[entity].name, key=["record_id"])
-        self._synced_runs = VersionedTable(folder / f"runs_of_{entity.name}")
 
     def read(self) -> DataFrame:
         """The table after the last finished increment."""
         return self.table.read()
 
-    def catch_up(self, raw: RawStore, windows: Iterable[LoadWindow]) -> None:
-        """Merge the windows that are not done yet. A job that stopped just calls this again.
+    def catch_up(self, raw: RawStore, windows: Iterable[LoadWindow] = (ALL_LOADS,)) -> None:
+        """Merge what each window has gained. A job that stopped just calls this again.
 
-        A window without an end can still grow, so it is never done.
+        The table notes how many rows of each window and load day it has merged. A day that has
+        grown, also by late rows of an old run, is merged again whole; no other payload is read.
         """
         for window in windows:
-            if window.until is None or not self.table.has_label(window.label):
-                self.merge(raw.read(self.entity, window), window.label)
-
-    def sync(self, raw: DataFrame) -> DataFrame:
-        """Merge the runs of a raw table that have gained rows since the last call, and ``read``.
+            merged, days = self.table.notes(), raw.rows_by_day(self.entity, window)
+            if days != merged.get(window.label):
+                grown = raw.read(self.entity, window.changed(merged.get(window.label, {}), days))
+                self._merge(grown, {**merged, window.label: days})
 
-        Counting the rows per run reads one small column, and also finds the old runs whose rows
-        have turned up late. Only the payloads of those runs are parsed.
-        """
-        runs = raw.groupBy("loaded_at").count()
-        if not self._synced_runs.exists():
-            self.merge(raw, "synced")
-        elif grown := runs.subtract(self._synced_runs.read()).toArrow()["loaded_at"].to_pylist():
-            self.merge(raw.where(F.col("loaded_at").isin(grown)), "synced")
-        self._synced_runs.replace(runs)
-        return self.read()
-
-    def merge(self, increment: DataFrame, label: str) -> None:
-        """Upsert the records of some raw rows. Doing so twice changes nothing."""
+    def _merge(self, increment: DataFrame, notes: Mapping) -> None:
         first_loads = increment.groupBy("record_id").agg(
             F.min("loaded_at").alias("first_loaded_at")
         )
@@ -71,19 +60,21 @@ class IncrementalStage:
             .selectExpr(*STAGED[self.entity].columns, "loaded_at")
             .join(first_loads, "record_id", "left")
         )
-        if not self.table.exists():
-            self.table.replace(incoming, label)
-            return
-        touched = self.table.read().join(first_loads, "record_id", "left_semi")
-        self.table.upsert(_newer_of(touched, incoming), label)
+        if self.table.exists():
+            incoming = _newer_of(self.read().join(first_loads, "record_id", "left_semi"), incoming)
+        self.table.upsert(incoming, "merged", notes=notes)
 
 
 def staged_incrementally(models: Iterable[Model], warehouse: Warehouse) -> list[Model]:
-    """The models of a build, with staging that parses only what is new since the last one."""
+    """The models of a build, with staging that parses and writes only what is new."""
 
     def synced(entity: Entity) -> Model:
-        stage = IncrementalStage(warehouse.root / "increments", entity)
-        return replace(STAGED[entity], query=lambda raw, _: stage.sync(raw))
+        def upkeep(raw: RawStore) -> VersionedTable:
+            stage = IncrementalStage(warehouse.root / INCREMENTS, entity)
+            stage.catch_up(raw)
+            return stage.table
+
+        return replace(STAGED[entity], upkeep=upkeep)
 
     entities = {model: entity for entity, model in STAGED.items()}
     return [synced(entities[model]) if model in entities else model for model in models]

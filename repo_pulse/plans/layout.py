@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +26,12 @@ PARTITIONED_FACTS = (
     PartitionedFact(FACT_PULL_REQUESTS, "merged_at", "cycle_time_hours"),
     PartitionedFact(FACT_ISSUES, "created_at", "resolution_time_hours"),
 )
+LAYOUTS = {fact.model.name: fact for fact in PARTITIONED_FACTS}
+
+
+def with_partitioned_facts(models: Iterable[Model]) -> list[Model]:
+    """The models of a build that partitions the large facts. Later builds keep them that way."""
+    return [replace(each, partitioned=True) if each.name in LAYOUTS else each for each in models]
 
 
 def publish_partitioned(fact: PartitionedFact, rows: DataFrame, warehouse: Warehouse) -> DataFrame:

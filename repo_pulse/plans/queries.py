@@ -14,9 +14,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
-from repo_pulse.models import kpis
+from repo_pulse.models import kpis, staging
 from repo_pulse.models.activity import Activity
-from repo_pulse.models.catalog import CORE_MODELS, MODELS, with_upstream
+from repo_pulse.models.catalog import CORE_MODELS, FACT_ISSUES_MONTHLY, MODELS, with_upstream
 from repo_pulse.models.intermediate import reviewable
 from repo_pulse.operators.frames import stacked
 from repo_pulse.plans import incremental, layout, reports
@@ -27,7 +27,6 @@ from repo_pulse.settings import PINNED, Settings, utc
 from repo_pulse.sources.raw_store import LoadWindow, RawStore
 from repo_pulse.sources.storage import materialize, work_folder
 from repo_pulse.sources.tables import read_pages
-from repo_pulse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -177,7 +176,7 @@ def stg_commits_incremental(
 ) -> DataFrame:
     """Merge the commits loaded from ``since`` on into the staged table, and show what that did.
 
-    The increment is merged twice, as a scheduler's retry would; the repeat changes nothing.
+    The increment is applied twice, as a scheduler's retry would; the repeat finds nothing new.
     """
     stage = incremental.IncrementalStage(work_folder(spark, "staging", target), COMMITS)
     increment = LoadWindow(since=since)
@@ -212,13 +211,20 @@ def issues_monthly_restatement(
     data_dir: str,
     since: datetime = FIRST_INCREMENT,
     settings: Settings = PINNED,
+    target: str | None = None,
 ) -> DataFrame:
-    """Publish the monthly issue fact as of ``since``, refresh it, and report what changed."""
-    raw, folder = RawStore.at(spark, data_dir), work_folder(spark, "restatement")
-    stage = incremental.IncrementalStage(folder, ISSUES)
-    monthly = VersionedTable(folder / "fact_issues_monthly", key=["month"])
-
-    stage.catch_up(raw, [LoadWindow(until=since)])
-    monthly.replace(kpis.issue_resolution(stage.read(), replace(settings, now=since)))
-    stage.catch_up(raw, [LoadWindow(since=since)])
-    return incremental.restate(monthly, kpis.issue_resolution(stage.read(), settings))
+    """Update the published monthly issue fact month by month, and report what changed.
+
+    A warehouse that lacks the fact first gets it as of ``since``.
+    """
+    raw, warehouse = RawStore.at(spark, data_dir), Warehouse.at(spark, target)
+    stage = incremental.IncrementalStage(warehouse.root / incremental.INCREMENTS, ISSUES)
+    monthly = warehouse.stored(FACT_ISSUES_MONTHLY.name)
+    if not monthly.exists():
+        earlier = staging.stage(raw.read(ISSUES, LoadWindow(until=since)), ISSUES)
+        as_of_then = kpis.issue_resolution(earlier, replace(settings, now=since))
+        warehouse.publish(FACT_ISSUES_MONTHLY, as_of_then)
+    stage.catch_up(raw)
+    changes = incremental.restate(monthly, kpis.issue_resolution(stage.read(), settings))
+    warehouse.register(FACT_ISSUES_MONTHLY)
+    return changes

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repo_pulse.models.catalog import Model
-from repo_pulse.models.glossary import COLUMNS
 from repo_pulse.operators.frames import stacked, union_all
 from repo_pulse.plans.warehouse import Warehouse
 
@@ -99,5 +98,5 @@ def documentation_lines(models: Iterable[Model]) -> Iterator[str]:
         yield "| column | meaning | tests |\n| --- | --- | --- |"
         for column in model.columns:
             tests = ", ".join(test.name for test in model.tests if test.column == column)
-            yield f"| {column} | {COLUMNS[column]} | {tests} |"
+            yield f"| {column} | {model.meaning(column)} | {tests} |"
         yield ""

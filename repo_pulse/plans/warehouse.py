@@ -6,13 +6,15 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repo_pulse.models.catalog import MODELS, RELATIONS, Model, Relation
-from repo_pulse.models.glossary import COLUMNS
+from repo_pulse.entities import Entity
+from repo_pulse.models.catalog import MODELS, RELATIONS, SOURCES, Model, Relation
+from repo_pulse.sources import schemas
+from repo_pulse.sources.raw_store import RawStore
 from repo_pulse.sources.storage import Location, work_folder
 from repo_pulse.sources.versioned import VersionedTable
 
@@ -47,8 +49,32 @@ class Warehouse:
         return self.spark.table(self.full_name(name))
 
     def stored(self, name: str) -> VersionedTable:
-        """The files behind a published table."""
-        return VersionedTable(self.root / RELATIONS[name].layer / name)
+        """The files behind a published table. Upserts match rows by its first column."""
+        relation = RELATIONS[name]
+        return VersionedTable(self.root / relation.layer / name, relation.columns[:1])
+
+    def is_partitioned(self, name: str) -> bool:
+        """Whether a table is published, and with partition columns beyond its own."""
+        stored = self.stored(name)
+        return stored.exists() and len(stored.version().schema) > len(RELATIONS[name].columns)
+
+    def sources(self) -> RawStore | None:
+        """The raw tables that the last build read."""
+        notes = self.root / "sources"
+        name = notes.last_name("[0-9]*")
+        return RawStore.at(self.spark, (notes / name).read_text()) if name else None
+
+    def note_sources(self, raw: RawStore) -> None:
+        """Remember where the raw tables lie, so that queries can name them too."""
+        known = self.sources()
+        if not known or known.root.path != raw.root.qualified:
+            name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            (self.root / "sources").add_text(name, raw.root.qualified)
+
+    def superseded(self) -> list[str]:
+        """The folders of the published tables' earlier versions, for a retention job to remove."""
+        tables = (self.stored(each.name) for each in self._published() if not _is_view(each))
+        return [path for table in tables for path in table.superseded()]
 
     def audit_table(self, name: str) -> VersionedTable:
         """A table about the builds themselves, such as test results or quarantined records."""
@@ -66,20 +92,61 @@ class Warehouse:
         """Replace a table by ``rows``, and return it as published."""
         rows = rows.selectExpr(*relation.columns, *partition_by)
         self.stored(relation.name).replace(rows, partition_by=partition_by)
-        self._register(relation)
+        self.register(relation)
         return self.table(relation.name)
 
     def publish_view(self, model: Model) -> None:
         """Replace the view that a model defines over its published input."""
         (source,) = model.inputs
-        described = ", ".join(f"{name} COMMENT {_quoted(COLUMNS[name])}" for name in model.columns)
         selected = ", ".join([*MODELS[source].columns, *model.view_measures])
-        self._create_namespace(model)
+        self._create_view(model, f"SELECT {selected} FROM {self.full_name(source)}")
+
+    def register(self, relation: Relation) -> None:
+        """Point the catalog at a table's stored version. One with upserts becomes a view."""
+        stored, table = self.stored(relation.name), self.full_name(relation.name)
+        version = stored.version()
+        path, *changes = stored.paths(version)
+        if changes:
+            self._create_view(relation, stored.as_sql(version))
+            return
+        location = _quoted(Location(self.spark, path).qualified)
+        columns = [
+            (column.name, column.dataType.simpleString(), relation.meaning(column.name))
+            for column in version.schema
+        ]
+        partitions = ", ".join(version.schema.names[len(relation.columns) :])
+
+        self._create_namespace(relation)
+        if self.spark.catalog.tableExists(table):
+            if not partitions and self._is_declared_as(table, relation.description, columns):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+                return
+            self._drop(table)
+        described = (f"{name} {kind} COMMENT {_quoted(text)}" for name, kind, text in columns)
+        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.full_name(model.name)} ({described})"
-            f" COMMENT {_quoted(model.description)}"
-            f" AS SELECT {selected} FROM {self.full_name(source)}"
+            f"CREATE TABLE {table} ({', '.join(described)}) USING parquet {layout}"
+            f" COMMENT {_quoted(relation.description)} LOCATION {location}"
         )
+        if partitions:
+            self.spark.catalog.recoverPartitions(table)
+
+    def register_sources(self, entities: Iterable[Entity]) -> None:
+        """Enter raw tables into the catalog as they are now, each as a view of its folders."""
+        raw = self.sources()
+        for entity in entities:
+            if not raw or not raw.folder(entity).exists():
+                continue
+            self._create_namespace(SOURCES[entity])
+            table = self.full_name(entity.table)
+            parts = {f"{table}_part_{n}": folder for n, folder in enumerate(raw.folders(entity))}
+            for part, folder in parts.items():
+                self._drop(part)
+                self.spark.sql(
+                    f"CREATE TABLE {part} ({schemas.RAW.toDDL()}) USING parquet"
+                    f" OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder.qualified)}"
+                )
+            self._create_view(SOURCES[entity], " UNION ALL ".join(f"TABLE {p}" for p in parts))
 
     def attach(self) -> Warehouse:
         """Enter what earlier sessions published into a catalog that does not know it yet."""
@@ -89,15 +156,17 @@ class Warehouse:
             if _is_view(relation):
                 self.publish_view(relation)
             else:
-                self._register(relation)
+                self.register(relation)
+        self.register_sources(SOURCES)
         return self
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run one query that refers to published models by their plain names.
+        """Run one query that refers to raw tables and published models by their plain names.
 
         ``parameters`` fills its ``:name`` markers. The names are bound by a ``WITH`` clause, so
         nothing is left in the session, and a statement that is no query does not parse.
         """
+        self.register_sources(each for each in SOURCES if each.table in relations_named(statement))
         named = [
             f"{name} AS (TABLE {self.full_name(name)})"
             for name in relations_named(statement)
@@ -117,30 +186,25 @@ class Warehouse:
         path = _quoted((self.root / relation.layer).qualified)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{relation.layer} LOCATION {path}")
 
-    def _register(self, relation: Relation) -> None:
-        stored, table = self.stored(relation.name), self.full_name(relation.name)
-        version = stored.version()
-        (path,) = stored.paths(version)
-        location = _quoted(Location(self.spark, path).qualified)
-        columns = [(c.name, c.dataType.simpleString(), COLUMNS[c.name]) for c in version.schema]
-        partitions = ", ".join(version.schema.names[len(relation.columns) :])
-
+    def _create_view(self, relation: Relation, query: str) -> None:
+        view = self.full_name(relation.name)
+        described = (f"{c} COMMENT {_quoted(relation.meaning(c))}" for c in relation.columns)
         self._create_namespace(relation)
-        if self.spark.catalog.tableExists(table):
-            if not partitions and self._is_declared_as(table, relation.description, columns):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                return
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists, but was not published by this library")
-            self.spark.sql(f"DROP TABLE {table}")
-        described = (f"{name} {kind} COMMENT {_quoted(text)}" for name, kind, text in columns)
-        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+        self._drop(view, unless="VIEW")
         self.spark.sql(
-            f"CREATE TABLE {table} ({', '.join(described)}) USING parquet {layout}"
-            f" COMMENT {_quoted(relation.description)} LOCATION {location}"
+            f"CREATE OR REPLACE VIEW {view} ({', '.join(described)})"
+            f" COMMENT {_quoted(relation.description)} AS {query}"
         )
-        if partitions:
-            self.spark.catalog.recoverPartitions(table)
+
+    def _drop(self, name: str, unless: str = "") -> None:
+        """Take an external table or a view out of the catalog, which removes no file."""
+        if not self.spark.catalog.tableExists(name):
+            return
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} exists, but was not published by this library")
+        if kind != unless:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
     def _is_declared_as(self, table: str, description: str, columns: list[tuple]) -> bool:
         """Whether pointing the table at other files, which readers never notice, is enough."""

@@ -14,6 +14,8 @@ from repo_pulse.functions.payload import with_members
 from repo_pulse.functions.periods import whole_hours
 from repo_pulse.operators.frames import by_entity, completed, each_of, stacked, union_all
 
+WARN_AFTER_HOURS, ERROR_AFTER_HOURS = 192, 720
+
 JSON_TYPE = """CASE kind
     WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
@@ -23,8 +25,8 @@ def freshness(
     raw: Mapping[Entity, DataFrame],
     repositories: DataFrame,
     now: datetime,
-    warn_after_hours: int,
-    error_after_hours: int,
+    warn_after_hours: int = WARN_AFTER_HOURS,
+    error_after_hours: int = ERROR_AFTER_HOURS,
 ) -> DataFrame:
     """How long ago each live repository got rows, and with a null ``repo_id`` each whole table."""
     if warn_after_hours > error_after_hours:

@@ -11,7 +11,7 @@ from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS, Entity
 from repo_pulse.functions.payload import text
 from repo_pulse.models import staging
 from repo_pulse.models.catalog import STAGED
-from repo_pulse.operators.snapshots import last_snapshots, lightened
+from repo_pulse.operators.snapshots import last_snapshots
 
 
 class UnreadablePayloads(ValueError):
@@ -53,7 +53,7 @@ def checked_stage(raw: DataFrame, entity: Entity) -> DataFrame:
         .withColumn("payload", F.expr("if(size(problems) > 0, data, NULL)"))
     )
     columns = [*STAGED[entity].columns, "loaded_at", "problems", "payload"]
-    return last_snapshots(lightened(snapshots, raw), columns=columns)
+    return last_snapshots(snapshots, columns=columns)
 
 
 def sound(checked: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def source_freshness(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = PINNED,
-    warn_after_hours: int = 192,
-    error_after_hours: int = 720,
+    warn_after_hours: int = monitors.WARN_AFTER_HOURS,
+    error_after_hours: int = monitors.ERROR_AFTER_HOURS,
 ) -> DataFrame:
     """How long ago each raw table last received rows, overall and for each live repository."""
     activity = Activity(spark, data_dir)
@@ -77,9 +77,11 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.key_profile(raw.tables([*ENTITIES, PULL_REQUEST_DETAILS]))
 
 
-def merged_pr_commit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_pr_commit_check(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Merged pull requests against loaded commits: gaps in the load, true merges and squashes."""
-    activity = Activity(spark, data_dir)
+    activity = Activity(spark, data_dir, warehouse=warehouse)
     return monitors.merge_reconciliation(activity.pull_requests, activity.commits)
 
 

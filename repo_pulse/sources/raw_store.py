@@ -8,21 +8,20 @@ readers see all of an append or none of it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_pulse.entities import ENTITIES, Entity
 from repo_pulse.functions.periods import utc_date
 from repo_pulse.operators.frames import union_all
-from repo_pulse.settings import as_utc
+from repo_pulse.settings import as_utc, utc
 from repo_pulse.sources import schemas
 from repo_pulse.sources.storage import Location, write_once
-from repo_pulse.sources.tables import spread
 
 ORIGIN_FILE = "_origin"
 
@@ -40,10 +39,19 @@ class LoadRun:
 
 @dataclass(frozen=True)
 class LoadWindow:
-    """The loads with ``since <= loaded_at < until``. Either end may be open."""
+    """The loads with ``since <= loaded_at < until``. Either end may be open.
+
+    With ``days``, only the loads of those UTC days belong to it.
+    """
 
     since: datetime | None = None
     until: datetime | None = None
+    days: tuple[date, ...] = ()
+
+    def changed(self, before: Mapping[str, int], now: Mapping[str, int]) -> LoadWindow:
+        """The days of this window on which two results of ``RawStore.rows_by_day`` differ."""
+        days = sorted(date.fromisoformat(day) for day in now if now[day] != before.get(day))
+        return replace(self, days=tuple(days)) if before else self
 
     @property
     def label(self) -> str:
@@ -62,7 +70,9 @@ class LoadWindow:
             last = as_utc(self.until) - timedelta(microseconds=1)
             rows = rows.where(F.col("loaded_at") <= last)
             rows = rows.where(F.col("load_date") <= last.date()) if by_day else rows
-        return rows
+        if self.days and not by_day:
+            rows = rows.where(F.col("loaded_at") >= utc(*min(self.days).timetuple()[:3]))
+        return rows.where(_load_day(rows).isin(*self.days)) if self.days else rows
 
 
 ALL_LOADS = LoadWindow()
@@ -107,9 +117,23 @@ class RawStore:
 
     def read(self, entity: Entity, window: LoadWindow = ALL_LOADS) -> DataFrame:
         """The entity's snapshots, in the declared raw schema."""
-        scans = (window.select(spread(scan)) for scan in self._scans(entity))
+        scans = (window.select(scan) for scan in self._scans(entity))
         return union_all(scan.selectExpr(*schemas.RAW.names) for scan in scans)
 
+    def rows_by_day(self, entity: Entity, window: LoadWindow = ALL_LOADS) -> dict[str, int]:
+        """The number of rows of each UTC load day, from one small column.
+
+        A job that keeps these finds what is new since, late rows of old runs included.
+        """
+        scans = map(window.select, self._scans(entity))
+        days = union_all(scan.select(_load_day(scan).cast("string").alias("day")) for scan in scans)
+        return dict(days.groupBy("day").count().dropna().collect())
+
+    def folders(self, entity: Entity) -> list[Location]:
+        """The folders that hold the entity's rows: those of the stores it was cloned from too."""
+        origin = self._origin(entity)
+        return [*(origin.folders(entity) if origin else []), self.folder(entity)]
+
     def tables(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         """The snapshots of several entities."""
         return {entity: self.read(entity) for entity in entities}
@@ -133,9 +157,13 @@ class RawStore:
             origin.check_schema(entity)
 
     def append(self, entity: Entity, items: DataFrame, run: LoadRun) -> None:
-        """Append ``items`` (``record_id``, ``data``, ``repo_id``) as a run's rows, only once."""
+        """Append ``items`` (``record_id``, ``data``, ``repo_id``) as a run's rows, only once.
+
+        An item without a payload fails the whole append, since no stored row can be taken back.
+        """
+        data = F.coalesce("data", F.raise_error(f"an item for {entity.table} has no payload"))
         rows = items.withColumns(
-            {"loaded_at": F.lit(run.loaded_at), "batch_id": F.lit(run.batch_id)}
+            {"data": data, "loaded_at": F.lit(run.loaded_at), "batch_id": F.lit(run.batch_id)}
         )
         schemas.require_columns(entity.table, rows.schema, schemas.RAW)
         # Rebalancing sizes the files evenly, and splits a record that has very many copies.
@@ -169,3 +197,7 @@ class RawStore:
 
     def _run_folder(self, entity: Entity, run: LoadRun) -> Location:
         return self.folder(entity) / f"load_date={run.loaded_at.date()}" / f"run={run.batch_id}"
+
+
+def _load_day(scan: DataFrame) -> Column:
+    return F.col("load_date") if "load_date" in scan.columns else utc_date("loaded_at")

@@ -54,6 +54,10 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def holds(self, pattern: str) -> bool:
         """Whether anything below this folder matches a glob pattern."""
         return bool(self._matches(pattern))

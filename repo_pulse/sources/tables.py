@@ -5,8 +5,8 @@ A data folder holds each table as ``<name>.parquet``, which may be a file or a f
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,32 +18,10 @@ from repo_pulse.sources import schemas
 
 PAGE_FILE_PATTERN = r"/([^/]+)/(\d+)/(\d+)/(\d+)\.json$"
 
-# Sizes of compressed Parquet. Larger tables have enough splits of their own.
-SPREAD_BELOW_BYTES = 32 << 20
-SPREAD_BYTES_PER_TASK = 256 << 10
-
-
-def file_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` reads, which Spark knows from listing them."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A digest of the names and the total size of the files that ``rows`` reads."""
-    return hashlib.sha256(repr((sorted(rows.inputFiles()), file_bytes(rows))).encode()).hexdigest()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a small table, which is often one row group that one task would parse alone."""
-    size = file_bytes(scan)
-    tasks = min(size // SPREAD_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks) if tasks > 1 and size < SPREAD_BELOW_BYTES else scan
-
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses of the host's list endpoints, one row each."""
-    return spread(spark.read.schema(schemas.PAGES).parquet(f"{data_dir}/api_pages.parquet"))
+    return spark.read.schema(schemas.PAGES).parquet(f"{data_dir}/api_pages.parquet")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +65,24 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{table}.parque[t]", recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The raw tables of a data folder, both as streams and for looking rows up again."""
+
+    spark: SparkSession
+    data_dir: str
+    batch_files: int | None = None
+
+    def stream(self, table: str) -> DataFrame:
+        """A raw table's files as they appear."""
+        return read_stream(self.spark, self.data_dir, table, self.batch_files)
+
+    def table(self, table: str) -> DataFrame:
+        """All files that the stream has seen so far, and perhaps later ones."""
+        reader = self.spark.read.schema(schemas.RAW)
+        return reader.parquet(f"{self.data_dir}/{table}.parquet", recursiveFileLookup=True)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few rows of run metadata as a local relation, which needs no Python worker to read."""
     schema = StructType.fromDDL(ddl)

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from repo_pulse.sources.storage import Location
 
-# An upsert that finds this many change sets first folds them into a new full copy, which bounds
-# the work that readers have.
+# An upsert that finds this many change sets first merges them into one, which bounds the work that
+# readers have. Only once that has grown to a share of the table is the table written anew, so all
+# rewriting stays in proportion to the changes.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.25
 # Log files begin with their number, padded to this width so that they sort by name.
 NUMBER_WIDTH = 10
 
@@ -30,19 +32,28 @@ CHANGE_FIELDS = [StructField("_change", IntegerType()), StructField("_deleted",
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the folder of a full copy, then those of later changes, in order."""
+    """A state of a table: the folder of a full copy, then those of later changes, in order.
+
+    ``notes`` are the writer's own, such as how far it has read. They take effect with the rows.
+    """
 
     schema: StructType
     folders: tuple[str, ...]
+    buckets: int = 0
+    notes: Mapping = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A stored table. ``key`` names the non-null columns by which upserts match rows."""
+    """A stored table. ``key`` names the non-null columns by which upserts match rows.
+
+    A table that is created with ``buckets`` is partitioned by a hash of its first key column.
+    """
 
-    def __init__(self, folder: Location, key: Sequence[str] = ()) -> None:
+    def __init__(self, folder: Location, key: Sequence[str] = (), buckets: int = 0) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.key = list(key)
+        self._buckets = buckets
         self._log = folder / "log"
         self._data = folder / "data"
 
@@ -60,46 +71,81 @@ class VersionedTable:
         if name is None:
             raise FileNotFoundError(f"no such version has been written to {self.folder}")
         entry = json.loads((self._log / name).read_text())
-        return Version(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
+        schema, folders = StructType.fromJson(entry.pop("schema")), tuple(entry.pop("folders"))
+        return Version(schema, folders, **entry)
+
+    def notes(self) -> Mapping:
+        """The notes of the last finished write, if there is one."""
+        return self.version().notes if self.exists() else {}
 
     def paths(self, version: Version) -> list[str]:
         """The Parquet folders of a version. After ``replace`` there is exactly one."""
-        return [(self._data / name).path for name in version.folders]
+        return [name if "/" in name else (self._data / name).path for name in version.folders]
 
     def superseded(self) -> list[str]:
         """The folders of older versions and of writes that never finished."""
         in_use = self.version().folders
         return [(self._data / name).path for name in self._data.names() if name not in in_use]
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table as it is now, or in a version. Later writes do not change the result."""
+    def read(self, version: Version | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or in a version. Later writes do not change the result.
+
+        With ``near``, buckets that cannot hold any key of those rows are left unread.
+        """
         version = version or self.version()
-        paths = self.paths(version)
-        rows = self.spark.read.schema(version.schema).parquet(*paths[:1])
+        paths, buckets = self.paths(version), "*"
+        if version.buckets and near is not None:
+            touched = near.select(self._bucket(version)).distinct().collect()
+            buckets = f"{{{','.join(str(row[0]) for row in touched) or 'none'}}}"
+        rows = self._scan(version, version.schema, paths[:1], buckets)
         if len(paths) <= 1:
             return rows
-        change_schema = StructType(version.schema.fields + CHANGE_FIELDS)
-        latest = changes = self.spark.read.schema(change_schema).parquet(*paths[1:])
-        if len(paths) > 2:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_change"))
-            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
-            latest = ranked.where("_rank = 1")
+        changes = self._changes(version, buckets)
         untouched = rows.join(changes, self.key, "left_anti").selectExpr(*rows.columns)
+        latest = self._latest(changes) if len(paths) > 2 else changes
         return untouched.union(latest.where("NOT _deleted").selectExpr(*rows.columns))
 
+    def as_sql(self, version: Version) -> str:
+        """``read`` as a query for a catalog view, for a version with changes and no buckets."""
+        qualified = (Location(self.spark, path).qualified for path in self.paths(version))
+        rows, *sets = (f"parquet.`{path.replace('`', '``')}`" for path in qualified)
+        columns, key = ", ".join(version.schema.names), ", ".join(self.key)
+        changes = " UNION ALL ".join(f"SELECT {columns}, _change, _deleted FROM {s}" for s in sets)
+        rank = f"row_number() OVER (PARTITION BY {key} ORDER BY _change DESC) AS _rank"
+        return (
+            f"SELECT {columns} FROM {rows} LEFT ANTI JOIN ({changes}) USING ({key})"
+            f" UNION ALL SELECT {columns} FROM (SELECT *, {rank} FROM ({changes}))"
+            " WHERE _rank = 1 AND NOT _deleted"
+        )
+
     def read_upsert(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The table as an upsert found it, and the rows that the upsert was given."""
+        """The buckets that an upsert touched as it found them, and the rows that it was given."""
         version = self.version(label)
-        before, own = version.folders[:-1], version.folders[-1:]
-        return self.read(Version(version.schema, before)), self.read(Version(version.schema, own))
+        given = self.read(replace(version, folders=version.folders[-1:]))
+        return self.read(replace(version, folders=version.folders[:-1]), near=given), given
 
     def replace(
-        self, rows: DataFrame, label: str = "replace", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str = "replace",
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(Version(rows.schema, (self._write(rows, partition_by),)), label)
-
-    def upsert(self, rows: DataFrame, label: str, delete_where: str = "false") -> None:
+        empty = Version(rows.schema, (), self._buckets, notes or {})
+        self._commit(self._extended(empty, rows, partition_by), label)
+
+    def follow(self, source: VersionedTable, columns: Sequence[str]) -> None:
+        """Make some columns of another table, as it is now, the content. No row is copied."""
+        theirs = source.version()
+        paths = tuple(Location(self.spark, path).qualified for path in source.paths(theirs))
+        if not self.exists() or self.version().folders != paths:
+            schema = StructType([theirs.schema[name] for name in columns])
+            self._commit(Version(schema, paths, theirs.buckets), "follow")
+
+    def upsert(
+        self, rows: DataFrame, label: str, delete_where: str = "false", notes: Mapping | None = None
+    ) -> None:
         """Insert ``rows``, or put them in the place of the stored rows with the same key.
 
         ``rows`` holds each key once. Those that satisfy the SQL condition ``delete_where``
@@ -110,25 +156,55 @@ class VersionedTable:
             raise ValueError(f"the table at {self.folder} has no key to upsert by")
         deleted = F.expr(f"({delete_where}) IS TRUE")
         if not self.exists():
-            self.replace(rows.where(~deleted), label)
+            self.replace(rows.where(~deleted), label, notes=notes)
             return
         version = self.version()
         if len(version.folders) > MAX_CHANGE_SETS:
-            self.replace(self.read(version), "folded")
-            version = self.version()
+            version = self._folded(version)
         changes = rows.withColumns({"_change": F.lit(len(version.folders)), "_deleted": deleted})
-        self._commit(Version(version.schema, (*version.folders, self._write(changes))), label)
+        self._commit(self._extended(replace(version, notes=notes or {}), changes), label)
+
+    def _folded(self, version: Version) -> Version:
+        whole, *changed = (Location(self.spark, path).size() for path in self.paths(version))
+        if sum(changed) >= REWRITE_SHARE * whole:
+            return self._extended(replace(version, folders=()), self.read(version))
+        merged = self._latest(self._changes(version, "*")).withColumn("_change", F.lit(1))
+        return self._extended(replace(version, folders=version.folders[:1]), merged)
+
+    def _bucket(self, version: Version) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), version.buckets).alias("bucket")
+
+    def _scan(
+        self, version: Version, schema: StructType, paths: Sequence[str], buckets: str
+    ) -> DataFrame:
+        if version.buckets:
+            files = f"bucket={buckets}/*.parquet"
+            paths = [f"{path}/{files}" for path in paths if Location(self.spark, path).holds(files)]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _changes(self, version: Version, buckets: str) -> DataFrame:
+        schema = StructType(version.schema.fields + CHANGE_FIELDS)
+        return self._scan(version, schema, self.paths(version)[1:], buckets)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_change")))
+        return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
     def _last_entry(self, label: str = "*") -> str | None:
         return self._log.last_name(f"{'?' * NUMBER_WIDTH}-{label}.json")
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _extended(
+        self, version: Version, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> Version:
+        if version.buckets:
+            rows = rows.select("*", self._bucket(version)).hint("rebalance", "bucket")
+            partition_by = ["bucket"]
         name = uuid.uuid4().hex
         rows.write.partitionBy(*partition_by).parquet((self._data / name).path)
-        return name
+        return replace(version, folders=(*version.folders, name))
 
     def _commit(self, version: Version, label: str) -> None:
-        entry = {"schema": version.schema.jsonValue(), "folders": version.folders}
+        entry = {**vars(version), "schema": version.schema.jsonValue()}
         last = self._last_entry()
         number = int(last[:NUMBER_WIDTH]) + 1 if last else 0
         self._log.add_text(f"{number:0{NUMBER_WIDTH}}-{label}.json", json.dumps(entry))

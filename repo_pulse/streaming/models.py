@@ -1,7 +1,8 @@
 """Models that are maintained from streams of raw rows.
 
-Spark's state decides which snapshot of a record is current, so a batch emits only the records
-that it has seen, and only their rows are written.
+A table of current records decides which snapshot counts. It holds no payloads and is partitioned
+into ``buckets``, of which a batch reads only those that it touches. Choose their number when a job
+first starts, so that a bucket stays at a few hundred megabytes.
 
 A job that must take something back first upserts the batch into a table of records. It then
 derives its result from that table's rows before and after, which a retry finds unchanged.
@@ -9,6 +10,9 @@ derives its result from that table's rows before and after, which a retry finds
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +21,27 @@ from repo_pulse.functions.payload import time, with_fields
 from repo_pulse.functions.periods import period_start, utc_date
 from repo_pulse.models import history, intermediate, marts, staging
 from repo_pulse.models.catalog import STAGED
-from repo_pulse.operators.frames import join_totals, union_all
-from repo_pulse.operators.snapshots import SNAPSHOT_ORDER, last_snapshots
+from repo_pulse.operators.frames import cached, join_totals, stacked, union_all
 from repo_pulse.settings import Settings
 from repo_pulse.sources.storage import Location
+from repo_pulse.sources.tables import Feed
 from repo_pulse.sources.versioned import VersionedTable
+from repo_pulse.streaming.records import CurrentRecords
 from repo_pulse.streaming.runner import StreamJob, upsert_once
 
+BUCKETS = 8
+
 
-def staged_table(raw: DataFrame, entity: Entity, folder: Location) -> StreamJob:
+def staged_table(feed: Feed, entity: Entity, folder: Location, buckets: int = BUCKETS) -> StreamJob:
     """Keep an entity's staged table current. A late, older snapshot never replaces a newer."""
     model = STAGED[entity]
-    current = last_snapshots(staging.snapshots(raw, entity), columns=model.columns)
-    return _upserting(current, folder, VersionedTable(folder / model.name, ["record_id"]))
+    table = VersionedTable(folder / model.name, ["record_id"], buckets)
+    current = CurrentRecords(
+        feed, lambda read: staging.snapshots(read(entity.table), entity), table, model.columns
+    )
+    return StreamJob(
+        current.stream(), folder, current.take, lambda: table.read().select(*model.columns)
+    )
 
 
 def commit_daily_counts(raw_commits: DataFrame, folder: Location) -> StreamJob:
@@ -52,17 +64,18 @@ def commit_daily_counts(raw_commits: DataFrame, folder: Location) -> StreamJob:
             F.max("committed_at").alias("last_commit_at"),
         )
     )
-    return _upserting(counts, folder, VersionedTable(folder / "commit_daily_counts", day))
+    table = VersionedTable(folder / "commit_daily_counts", day)
+    return StreamJob(counts, folder, partial(upsert_once, table), table.read)
 
 
-def issues_monthly(raw_issues: DataFrame, folder: Location) -> StreamJob:
+def issues_monthly(feed: Feed, folder: Location, buckets: int = BUCKETS) -> StreamJob:
     """Keep opened and closed counts per repository and month, the unfinished month included.
 
     A new snapshot takes back what the issue's earlier one had counted.
     """
     month = ["repo_id", "month"]
-    counted = VersionedTable(folder / "counted_issues", ["record_id"])
-    monthly = VersionedTable(folder / "issues_monthly", month)
+    counted = VersionedTable(folder / "counted_issues", ["record_id"], buckets)
+    monthly = VersionedTable(folder / "issues_monthly", month, buckets)
 
     def tally(issues: DataFrame, sign: int) -> DataFrame:
         return intermediate.issue_events(issues).select(
@@ -74,10 +87,10 @@ def issues_monthly(raw_issues: DataFrame, folder: Location) -> StreamJob:
         )
 
     def totals(before: DataFrame, seen: DataFrame) -> DataFrame:
-        parts = [tally(seen, 1), tally(before.join(seen, "record_id", "left_semi"), -1)]
+        parts = tally(seen, 1).union(tally(before.join(seen, "record_id", "left_semi"), -1))
         sums = intermediate.closing_measures(F.sum("opened_count"), F.sum("closed_count"))
         return (
-            union_all([*parts, monthly.read()] if monthly.exists() else parts)
+            union_all([parts, monthly.read(near=parts)] if monthly.exists() else [parts])
             .groupBy(*month)
             .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
             .where("is_touched")
@@ -85,76 +98,80 @@ def issues_monthly(raw_issues: DataFrame, folder: Location) -> StreamJob:
         )
 
     def apply(batch: DataFrame, label: str) -> None:
-        upsert_once(counted, batch, label)
+        current.take(batch, label)
         changed = totals(*counted.read_upsert(label))
         upsert_once(monthly, changed, label, delete_where="opened_count = 0 AND closed_count = 0")
 
-    snapshots = staging.snapshots(raw_issues, ISSUES)
-    current = last_snapshots(snapshots, columns=["repo_id", "created_at", "closed_at"])
-    return StreamJob(current, folder, apply, monthly.read)
+    times = ["created_at", "closed_at"]
+    current = CurrentRecords(
+        feed, lambda read: staging.snapshots(read(ISSUES.table), ISSUES), counted, times
+    )
+    return StreamJob(current.stream(), folder, apply, monthly.read)
 
 
 def contributors(
-    raw_commits: DataFrame, raw_pull_requests: DataFrame, folder: Location, settings: Settings
+    feed: Feed, folder: Location, settings: Settings, buckets: int = BUCKETS
 ) -> StreamJob:
     """Keep the contributor dimension current, from the streams of commits and pull requests.
 
     Earliest times and latest logins cannot be taken back. So the accounts that a batch's
-    records have, or had before, are worked out again from their stored contributions.
+    records have, or had before, are worked out again from their contributions, which are also
+    stored by account for that.
     """
-    record = ["entity", "record_id"]
-    contributed = VersionedTable(folder / "contributions", record)
+    record, credit = ["record_id", "entity"], ["author_id", "record_id", "entity"]
+    columns = ["author_login", "is_bot", "contributed_at"]
+    by_record = VersionedTable(folder / "contributions", record, buckets)
+    by_account = VersionedTable(folder / "contributions_by_account", credit, buckets)
     dimension = VersionedTable(folder / "dim_contributors", ["author_id"])
 
-    def accounts(before: DataFrame, seen: DataFrame) -> DataFrame:
-        replaced = before.join(seen, record, "left_semi")
-        touched = seen.unionByName(replaced).select("author_id").distinct()
-        kept = join_totals(before.join(seen, record, "left_anti"), touched, "author_id", "semi")
+    def snapshots(read: Callable[[str], DataFrame]) -> DataFrame:
+        typed = (staging.snapshots(read(each.table), each) for each in (COMMITS, PULL_REQUESTS))
+        return intermediate.contributions(*typed, extra=["loaded_at", "updated_at", "data"])
+
+    def credits(before: DataFrame, seen: DataFrame) -> DataFrame:
+        lost = before.join(seen, record, "left_semi").join(seen, credit, "left_anti")
+        changes = stacked("change", {"given": seen, "lost": lost}).where("author_id IS NOT NULL")
+        return changes.select(*credit, *columns, "change")
+
+    def accounts(touched: DataFrame) -> DataFrame:
+        kept = join_totals(by_account.read(near=touched), touched, "author_id", "semi")
         # An account that has lost its last contribution still needs a row, to be deleted by.
-        rows = union_all([kept, seen, replaced.select("author_id")])
+        rows = union_all([kept, touched])
         return intermediate.accounts(rows, F.count("record_id").alias("contributions"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        upsert_once(contributed, batch, label)
-        changed = accounts(*contributed.read_upsert(label))
-        upsert_once(dimension, changed, label, delete_where="contributions = 0")
+        current.take(batch, label)
+        with cached(credits(*by_record.read_upsert(label))) as changes:
+            upsert_once(by_account, changes, label, delete_where="change = 'lost'")
+            changed = accounts(changes.select("author_id").distinct())
+            upsert_once(dimension, changed, label, delete_where="contributions = 0")
 
     def result() -> DataFrame:
         # Activity is judged on reading, because it also ends when nothing arrives.
         return marts.with_activity(dimension.read().drop("contributions"), settings)
 
-    snapshots = intermediate.contributions(
-        staging.snapshots(raw_commits, COMMITS),
-        staging.snapshots(raw_pull_requests, PULL_REQUESTS),
-        extra=[name for name in SNAPSHOT_ORDER if name != "repo_id"],
-    )
-    columns = ["author_id", "author_login", "is_bot", "contributed_at"]
-    return StreamJob(last_snapshots(snapshots, record, columns), folder, apply, result)
+    current = CurrentRecords(feed, snapshots, by_record, ["author_id", *columns])
+    return StreamJob(current.stream(), folder, apply, result)
 
 
-def pull_request_transitions(raw_pull_requests: DataFrame, folder: Location) -> StreamJob:
+def pull_request_transitions(feed: Feed, folder: Location, buckets: int = BUCKETS) -> StreamJob:
     """Keep each pull request's changes between draft, open, closed and merged.
 
     A late snapshot can land between two others, so the changes of every pull request in a batch
     are worked out again, and those that no longer hold are removed.
     """
-    moment = ["record_id", "updated_at"]
-    statuses = VersionedTable(folder / "statuses", moment)
+    statuses = VersionedTable(folder / "statuses", ["record_id", "updated_at"], buckets)
     transitions = VersionedTable(folder / "transitions", ["record_id", "changed_at"])
 
+    def snapshots(read: Callable[[str], DataFrame]) -> DataFrame:
+        return history.pull_request_statuses(read(PULL_REQUESTS.table))
+
     def apply(batch: DataFrame, label: str) -> None:
-        upsert_once(statuses, batch, label)
+        current.take(batch, label)
         _, seen = statuses.read_upsert(label)
         touched = seen.select("record_id").distinct()
-        steps = history.status_steps(join_totals(statuses.read(), touched, "record_id", "semi"))
-        upsert_once(transitions, steps, label, delete_where="from_status = to_status")
-
-    changes = history.pull_request_statuses(raw_pull_requests)
-    return StreamJob(changes, folder, apply, transitions.read)
-
-
-def _upserting(changes: DataFrame, folder: Location, table: VersionedTable) -> StreamJob:
-    def apply(batch: DataFrame, label: str) -> None:
-        upsert_once(table, batch, label)
+        own = join_totals(statuses.read(near=seen), touched, "record_id", "semi")
+        upsert_once(transitions, history.status_steps(own), label, "from_status = to_status")
 
-    return StreamJob(changes, folder, apply, table.read)
+    current = CurrentRecords(feed, snapshots, statuses, ["status"])
+    return StreamJob(current.stream(), folder, apply, transitions.read)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
+from repo_pulse.entities import COMMITS, PULL_REQUESTS
 from repo_pulse.settings import PINNED, Settings
 from repo_pulse.sources.storage import work_folder
-from repo_pulse.sources.tables import read_stream
+from repo_pulse.sources.tables import Feed, read_stream
 from repo_pulse.streaming import landing, models
 
 
@@ -25,19 +25,27 @@ def stream_land_pages(
 
 
 def stream_stg_pull_requests(
-    spark: SparkSession, data_dir: str, target: str | None = None, batch_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batch_files: int | None = None,
+    buckets: int = models.BUCKETS,
 ) -> DataFrame:
     """Keep the staged pull requests current, from snapshots that may come late or twice."""
-    raw = read_stream(spark, data_dir, PULL_REQUESTS.table, batch_files)
-    return models.staged_table(raw, PULL_REQUESTS, work_folder(spark, "stream", target)).catch_up()
+    feed, folder = Feed(spark, data_dir, batch_files), work_folder(spark, "stream", target)
+    return models.staged_table(feed, PULL_REQUESTS, folder, buckets).catch_up()
 
 
 def stream_issues_monthly(
-    spark: SparkSession, data_dir: str, target: str | None = None, batch_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batch_files: int | None = None,
+    buckets: int = models.BUCKETS,
 ) -> DataFrame:
     """Keep monthly issue counts per repository, taking them back when an issue reopens."""
-    raw = read_stream(spark, data_dir, ISSUES.table, batch_files)
-    return models.issues_monthly(raw, work_folder(spark, "stream", target)).catch_up()
+    feed, folder = Feed(spark, data_dir, batch_files), work_folder(spark, "stream", target)
+    return models.issues_monthly(feed, folder, buckets).catch_up()
 
 
 def stream_dim_contributors(
@@ -46,12 +54,11 @@ def stream_dim_contributors(
     target: str | None = None,
     batch_files: int | None = None,
     settings: Settings = PINNED,
+    buckets: int = models.BUCKETS,
 ) -> DataFrame:
     """Keep the contributor dimension current, from the streams of commits and pull requests."""
-    commits = read_stream(spark, data_dir, COMMITS.table, batch_files)
-    pull_requests = read_stream(spark, data_dir, PULL_REQUESTS.table, batch_files)
-    folder = work_folder(spark, "stream", target)
-    return models.contributors(commits, pull_requests, folder, settings).catch_up()
+    feed, folder = Feed(spark, data_dir, batch_files), work_folder(spark, "stream", target)
+    return models.contributors(feed, folder, settings, buckets).catch_up()
 
 
 def stream_commit_daily_counts(
@@ -63,8 +70,12 @@ def stream_commit_daily_counts(
 
 
 def stream_pull_request_transitions(
-    spark: SparkSession, data_dir: str, target: str | None = None, batch_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batch_files: int | None = None,
+    buckets: int = models.BUCKETS,
 ) -> DataFrame:
     """Keep the life-cycle changes of pull requests, such as ready, merged or reopened."""
-    raw = read_stream(spark, data_dir, PULL_REQUESTS.table, batch_files)
-    return models.pull_request_transitions(raw, work_folder(spark, "stream", target)).catch_up()
+    feed, folder = Feed(spark, data_dir, batch_files), work_folder(spark, "stream", target)
+    return models.pull_request_transitions(feed, folder, buckets).catch_up()

@@ -20,15 +20,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk, Spark's default way to write a checkpoint file starts several processes, and
-# Hadoop keeps checksums already.
-LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -57,8 +48,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch_{number}"))
         )
-        local = LOCAL_DISK_DEFAULTS if self.folder.qualified.startswith("file:") else {}
-        with defaults(self.changes.sparkSession, STATE_DEFAULTS | local):
+        with defaults(self.changes.sparkSession, STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from repo_pulse.cli import main
-from tests.builders import commit, item, page, row, user
+from tests.builders import add_file, commit, item, page, row, user
 from tests.support import tuples
 
 
@@ -27,12 +27,32 @@ def test_refresh_then_report(run, data, folder):
         ]
     )
     code, report = run("refresh", "--data", data_dir, "--warehouse", folder, "--now", "2025-04-02")
-    assert (code, len(report)) == (0, 2 + 35)
+    assert (code, len(report)) == (0, 2 + 12)
+    assert all("| passed |" in line for line in report[2:])
 
     _, summary = run("summary", "--warehouse", folder)
     assert "| cycle_time | 2025-01-01 00:00:00 | 1 |  | 24.0 |  |" in summary
     _, table = run("sql", "SELECT title, labels FROM stg_issues", "--warehouse", folder)
     assert table == ["| title | labels |", "| --- | --- |", r"| a\|b c |  |"]
+    not_backdated = "SELECT record_id FROM raw_issues WHERE loaded_at > '2025-04-03'"
+    assert run("sql", not_backdated, "--warehouse", folder)[1][2:] == ["| 2 |"]
+
+
+def test_a_failed_test_or_a_stale_source_leaves_the_old_marts_in_place(run, data, folder):
+    data_dir = data(raw_pull_requests=[row(item(1))], raw_issues=[row(item(1))])
+    places = ("--data", data_dir, "--raw", folder / "raw", "--warehouse", folder)
+    assert run("build", *places)[0] == 0
+    twin = {**item(2, updated_at="2025-02-01"), "number": 1}
+    add_file(data_dir, "api_pages", [page("issues", [twin])])
+    add_file(data_dir, "raw_pull_requests", [row(item(2))])
+    code, report = run("refresh", *places)
+    assert code == 1
+    assert "| stg_issues | failed | 1 | 2 |" in report
+    assert "| stg_pull_requests | skipped |  |  |" in report
+    tables = ("raw_issues", "fact_issues WHERE partition_day = '2025-01-01'", "fact_pull_requests")
+    counts = ", ".join(f"(SELECT count(*) FROM {table})" for table in tables)
+    assert run("sql", f"SELECT {counts}", "--warehouse", folder)[1][2:] == ["| 2 | 1 | 1 |"]
+    assert any("/stg_issues/" in path for path in run("superseded", "--warehouse", folder)[1])
 
 
 def test_failed_tests_set_the_exit_code(run, data, folder):
@@ -40,8 +60,8 @@ def test_failed_tests_set_the_exit_code(run, data, folder):
     sources = ("--data", data_dir, "--raw", folder / "raw")
     options = (*sources, "--warehouse", folder, "--select", "fact_issues")
     assert run("load", *sources)[0] == 0
-    assert run("build", *options, "--gated")[0] == 1
-    assert run("build", *options, "--incremental")[0] == 0
+    assert run("build", *options)[0] == 1
+    assert run("build", *options, "--incremental", "--ungated")[0] == 0
     code, report = run("test", *options)
     assert code == 1
     assert "| fact_issues | issue_number | not_null | 1 | false |" in report

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from repo_pulse.entities import ISSUES, PULL_REQUESTS
+from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
 from repo_pulse.models import kpis
 from repo_pulse.models.activity import Activity
+from repo_pulse.models.catalog import STAGED, with_upstream
 from repo_pulse.plans import queries
-from repo_pulse.plans.incremental import IncrementalStage, monthly_windows, restate
+from repo_pulse.plans.build import build
+from repo_pulse.plans.incremental import (
+    IncrementalStage,
+    monthly_windows,
+    restate,
+    staged_incrementally,
+)
+from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.settings import PINNED, utc
-from repo_pulse.sources.raw_store import LoadWindow, RawStore
+from repo_pulse.sources.raw_store import ALL_LOADS, LoadWindow, RawStore
 from repo_pulse.sources.versioned import VersionedTable
-from tests.builders import add_file, at, item, row
-from tests.support import differences, stated, tuples
+from tests.builders import add_file, at, commit, item, row, user
+from tests.support import differences, files_below, plan_of, stated, tuples
 
 EARLY = LoadWindow(until=utc(2025, 7, 7, 12))
 MIDDLE = LoadWindow(utc(2025, 7, 7, 12), utc(2026, 2))
@@ -24,19 +33,20 @@ LATE = LoadWindow(since=utc(2026, 2))
 @pytest.mark.parametrize("windows", [(LATE, EARLY, MIDDLE), (MIDDLE, LATE, MIDDLE, EARLY, LATE)])
 def test_borders_order_and_repeats_do_not_matter(spark, messy_dir, folder, windows):
     raw, stage = RawStore.at(spark, messy_dir), IncrementalStage(folder, PULL_REQUESTS)
-    for window in windows:
-        stage.merge(raw.read(PULL_REQUESTS, window), window.label)
+    stage.catch_up(raw, windows)
     assert not differences(stage.read(), stated("stg_pull_requests_incremental", messy_dir))
 
 
-def test_a_stopped_job_resumes_with_the_increment_that_died(spark, messy_dir, folder):
+def test_a_stopped_job_resumes_with_the_increment_that_died(spark, messy_dir, folder, monkeypatch):
     raw, stage = RawStore.at(spark, messy_dir), IncrementalStage(folder, PULL_REQUESTS)
     stage.catch_up(raw, [LoadWindow(until=utc(2026))])
     first_version = stage.table.version()
     january = monthly_windows(raw, PULL_REQUESTS, utc(2026))[0]
     dying = F.expr("if(repo_id = 2, raise_error('lost'), data)")
+    read = raw.read
+    monkeypatch.setattr(raw, "read", lambda *what: read(*what).withColumn("data", dying))
     with pytest.raises(Exception, match="lost"):
-        stage.merge(raw.read(PULL_REQUESTS, january).withColumn("data", dying), january.label)
+        stage.catch_up(raw, [january])
     assert stage.table.version() == first_version
 
     resumed = queries.stg_pull_requests_incremental(spark, messy_dir, target=folder.path)
@@ -44,19 +54,20 @@ def test_a_stopped_job_resumes_with_the_increment_that_died(spark, messy_dir, fo
     assert stage.table.version().folders[:-3] == first_version.folders
 
 
-def test_sync_merges_new_runs_and_late_rows_of_old_runs_and_nothing_else(spark, data, folder):
+def test_a_stage_merges_new_runs_and_late_rows_of_old_runs_and_nothing_else(spark, data, folder):
     stored = [row(item(1, title="stored")), row(item(2, title="untouched"), "2025-05-01")]
     data_dir = data(raw_issues=stored)
     raw, stage = RawStore.at(spark, data_dir), IncrementalStage(folder, ISSUES)
-    stage.sync(raw.read(ISSUES))
+    stage.catch_up(raw)
     late = row(item(1, title="late", updated_at="2025-03-01"))
     add_file(data_dir, "raw_issues", [late, row(item(3, title="new"), "2025-07-01")])
 
-    assert tuples(stage.sync(raw.read(ISSUES)), "title") == [("late",), ("new",), ("untouched",)]
-    _, merged = stage.table.read_upsert("synced")
+    stage.catch_up(raw)
+    assert tuples(stage.read(), "title") == [("late",), ("new",), ("untouched",)]
+    _, merged = stage.table.read_upsert("merged")
     assert tuples(merged, "record_id") == [("1",), ("3",)]
     version = stage.table.version()
-    stage.sync(raw.read(ISSUES))
+    stage.catch_up(raw)
     assert stage.table.version() == version
 
 
@@ -79,3 +90,58 @@ def test_a_restated_fact_equals_a_rebuild(spark, data, folder):
         (at("2025-05-01"), "added"),
     ]
     assert not differences(table.read(), rebuilt)
+
+
+@pytest.mark.parametrize("entity", [COMMITS, PULL_REQUESTS, ISSUES], ids=lambda each: each.name)
+def test_late_rows_and_runs_in_two_parts_equal_a_rebuild(spark, data, folder, entity):
+    def snapshot(number, state, loaded="2025-09-01"):
+        if entity == COMMITS:
+            return row(commit(str(number), author=user(state)), loaded)
+        return row(item(number, user(state), updated_at=f"2025-0{state}-01"), loaded)
+
+    query, model = getattr(queries, f"stg_{entity.name}_incremental"), STAGED[entity]
+    first = [snapshot(1, 1), snapshot(2, 2), snapshot(3, 1, "2026-01-05")]
+    data_dir = data(**{entity.table: first})
+    query(spark, data_dir, target=folder.path)
+    late = [snapshot(1, 2), snapshot(2, 1), snapshot(3, 2), snapshot(4, 1)]
+    add_file(data_dir, entity.table, late)
+    staged = query(spark, data_dir, target=folder.path).select(*model.columns)
+    authors = [("1", "2"), ("2", "2"), ("3", "1"), ("4", "1")]
+    assert tuples(staged, "record_id", "author_id") == authors
+    assert not differences(staged, stated(model.name, data_dir))
+
+
+def test_an_increment_reads_only_the_load_days_that_grew(spark, data, folder):
+    source = RawStore.at(spark, data(raw_issues=[row(item(n), f"2025-06-0{n}") for n in (1, 2, 3)]))
+    raw = RawStore(folder)
+    raw.fill(ISSUES, source.read(ISSUES))
+    grown = raw.read(ISSUES, ALL_LOADS.changed({"2025-06-02": 1}, raw.rows_by_day(ISSUES)))
+    assert tuples(grown, "record_id") == [("1",), ("3",)]
+    assert "PartitionFilters: [load_date" in plan_of(grown)
+
+
+def test_an_incremental_build_writes_only_the_changed_rows(spark, data, folder):
+    data_dir, warehouse = data(raw_issues=[row(item(1)), row(item(2))]), Warehouse(folder)
+    models = with_upstream(["int_issues"])
+
+    def rows_written(models) -> int:
+        before = files_below(folder.path)
+        build(Activity(spark, data_dir), warehouse, PINNED, models)
+        new = (path for path in files_below(folder.path) if path not in before)
+        return sum(pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet")
+
+    assert [rows_written(staged_incrementally(models, warehouse)) for _ in range(2)] == [2, 0]
+    add_file(data_dir, "raw_issues", [row(item(2, title="new"), "2025-07-01")])
+    for chosen, written in [(staged_incrementally(models, warehouse), 1), (models, 2)]:
+        assert rows_written(chosen) == written
+        titles = tuples(warehouse.table("int_issues"), "record_id", "title")
+        assert titles == [("1", None), ("2", "new")]
+
+
+def test_a_restatement_updates_the_published_fact(spark, data, folder):
+    data_dir, warehouse = data(raw_issues=[row(item(1, closed_at="2025-02-01"))]), Warehouse(folder)
+    build(Activity(spark, data_dir), warehouse, PINNED, with_upstream(["fact_issues_monthly"]))
+    add_file(data_dir, "raw_issues", [row(item(1), "2025-07-01")])
+    changes = queries.issues_monthly_restatement(spark, data_dir, target=folder.path)
+    assert tuples(changes, "status") == [("removed",), ("same",)]
+    assert tuples(warehouse.table("fact_issues_monthly")) == [(at("2025-01-01"), 1, 0, 0.0, None)]

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from repo_pulse.entities import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS
 from repo_pulse.ingest import audits, compaction, queries
 from repo_pulse.ingest.loader import load_pages
-from repo_pulse.ingest.marks import StoredMarks, resume_points
+from repo_pulse.ingest.marks import resume_points, stored_totals
 from repo_pulse.models import staging
 from repo_pulse.settings import PINNED, utc
 from repo_pulse.sources.raw_store import LoadRun, LoadWindow, RawStore
 from repo_pulse.sources.schemas import SchemaMismatch
 from repo_pulse.sources.tables import read_page_files, read_pages, read_repositories
+from repo_pulse.sources.versioned import VersionedTable
+from repo_pulse.streaming.queries import stream_land_pages
 from tests.builders import add_file, commit, item, page, row
 from tests.support import differences, files_below, plan_of, tuples
 
@@ -78,22 +80,61 @@ def test_kept_marks_are_reused_until_the_files_change_behind_them(spark, data):
     store = RawStore.at(spark, data_dir)
     load_pages(read_pages(spark, data_dir), store, LoadRun(), START, [ISSUES])
     written = files_below(data_dir)
-    assert tuples(StoredMarks.of(store, ISSUES).totals) == [(1, 2, "2025-02-02T00:00:00Z")]
+    assert tuples(stored_totals(store, ISSUES)) == [(1, 2, "2025-02-02T00:00:00Z")]
     assert files_below(data_dir) == written
 
     (run_folder,) = Path(data_dir).glob("raw_issues.parquet/*/run=*")
     late = RawStore.at(spark, data(raw_issues=[row(item(3, updated_at="2025-03-03"))]))
     late.read(ISSUES).write.mode("append").parquet(str(run_folder))
-    assert tuples(StoredMarks.of(store, ISSUES).totals) == [(1, 3, "2025-03-03T00:00:00Z")]
+    assert tuples(stored_totals(store, ISSUES)) == [(1, 3, "2025-03-03T00:00:00Z")]
 
 
-def test_a_file_that_arrives_during_a_run_is_not_lost_to_the_marks(spark, data):
+def test_a_file_that_arrives_during_a_run_is_not_lost_to_the_marks(spark, data, monkeypatch):
     data_dir = data(raw_issues=[row(item(1))])
-    store = RawStore.at(spark, data_dir)
-    marks = StoredMarks.of(store, ISSUES)
-    add_file(data_dir, "raw_issues", [row(item(2))])
-    marks.after(LoadRun())
-    assert tuples(StoredMarks.of(store, ISSUES).totals, "stored_rows") == [(2,)]
+    store, replace = RawStore.at(spark, data_dir), VersionedTable.replace
+
+    def overtaken(*arguments, **options):
+        add_file(data_dir, "raw_issues", [row(item(2))])
+        replace(*arguments, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "replace", overtaken)
+        stored_totals(store, ISSUES)
+    assert tuples(stored_totals(store, ISSUES), "stored_rows") == [(2,)]
+
+
+def test_marks_parse_no_payload_after_a_load_and_only_the_day_of_a_late_file(spark, data, folder):
+    data_dir = data(raw_issues=[row(item(1))], api_pages=[page("commits", [commit("a")])])
+    queries.load_activity_run(spark, data_dir, target=folder.path)
+    assert "from_json" not in plan_of(queries.high_water_marks(spark, data_dir, target=folder.path))
+    add_file(data_dir, "raw_issues", [row(item(2, updated_at="2025-07-07"), "2025-08-01")])
+    marks = queries.high_water_marks(spark, data_dir, target=folder.path)
+    assert "GreaterThanOrEqual(loaded_at,2025-08-01" in plan_of(marks)
+    assert ("issues", "2025-07-07T00:00:00Z") in tuples(marks, "entity", "mark")
+
+
+@pytest.mark.parametrize("load", [queries.load_issues, stream_land_pages])
+def test_half_an_emoji_and_long_numbers_are_stored_as_listed(spark, data, folder, load):
+    # Made up for the test: texts that were cut inside an emoji, and numbers beyond doubles.
+    titles = ["cut \ud83d", "\udc1b cut", "\ud83d🐛\udc1b", "\\ud83d\udc1b", 'v1.50, "2.0"]']
+    labels = [[{"name": title}, {"name": "bug"}] for title in titles]
+    numbers = "[0.12345678901234567890123,12345678.5,1e400,-0,1.50E-7,123456789012345678901234]"
+    listed = [item(n + 1, title=titles[n], labels=labels[n], score="?") for n in range(5)]
+    body = json.dumps(listed).replace('"?"', numbers)
+    load(spark, data(api_pages=[page("issues", body)]), target=folder.path)
+    raw = RawStore(folder).read(ISSUES)
+    stored = [text for _, text in tuples(raw, "record_id", "data")]
+    assert list(map(json.loads, stored)) == json.loads(body)
+    assert all(numbers in text for text in stored)
+    staged = tuples(staging.stage(raw, ISSUES), "record_id", "labels")
+    assert [json.loads(text) for _, text in staged] == labels
+
+
+def test_an_item_without_a_payload_is_refused(spark, folder):
+    items = spark.range(1).selectExpr("'a' AS record_id", "string(NULL) AS data", "id AS repo_id")
+    with pytest.raises(Exception, match="has no payload"):
+        RawStore(folder).create().append(COMMITS, items, LoadRun())
+    assert RawStore(folder).read(COMMITS).isEmpty()
 
 
 def test_an_append_that_dies_is_invisible_and_can_be_repeated(spark, folder):
@@ -160,7 +201,7 @@ def test_after_a_repair_nothing_is_missed_and_no_mark_has_moved(spark, messy_dir
     assert not queries.load_missed_repair(spark, messy_dir, target=folder.path).isEmpty()
     repaired = RawStore(folder).tables()
     assert audits.missed_records(read_pages(spark, messy_dir), repaired, START).isEmpty()
-    marks = resume_points(repaired, read_repositories(spark, messy_dir), PINNED)
+    marks = resume_points(RawStore(folder), read_repositories(spark, messy_dir), PINNED)
     assert not differences(marks, queries.high_water_marks(spark, messy_dir))
 
 

@@ -11,13 +11,13 @@ from repo_pulse.entities import ISSUES
 from repo_pulse.ingest import queries as ingest
 from repo_pulse.models import kpis, staging
 from repo_pulse.models import queries as models
-from repo_pulse.operators import snapshots
+from repo_pulse.models.catalog import RAW_TESTS
 from repo_pulse.operators.frames import join_totals
 from repo_pulse.quality import queries as quality
+from repo_pulse.quality.data_tests import run_tests
 from repo_pulse.settings import PINNED
 from repo_pulse.sources.raw_store import RawStore
-from tests.builders import item, row
-from tests.support import differences, plan_of, stated, tuples
+from tests.support import plan_of
 
 # Queries that write nothing, with the number of raw tables whose payloads they need.
 LAZY_QUERIES = {
@@ -69,28 +69,13 @@ def test_a_record_with_most_of_the_rows_shuffles_one_row_per_task(spark):
     assert "rowCount=5)" in operators_run(staging.stage(raw, ISSUES))
 
 
-@pytest.mark.parametrize("words", [8, snapshots.TIE_WORDS])
-@pytest.mark.parametrize(
-    "query",
-    [
-        models.stg_commits,
-        models.issue_state_history,
-        ingest.raw_snapshot_compaction,
-        quality.staging_quarantine,
-    ],
-)
-def test_the_way_of_large_tables_gives_the_same_rows(spark, messy_dir, monkeypatch, query, words):
-    monkeypatch.setattr(snapshots, "FIND_TIES_FROM_BYTES", 0)
-    monkeypatch.setattr(snapshots, "TIE_WORDS", words)
-    assert not differences(query(spark, messy_dir), stated(query.__name__, messy_dir))
-
-
-def test_only_rows_that_can_tie_keep_their_payload(spark, data, monkeypatch):
-    monkeypatch.setattr(snapshots, "FIND_TIES_FROM_BYTES", 0)
-    stored = [row(item(1)), row(item(1), "2025-07-01"), row(item(2)), row(item(2, title="again"))]
-    raw = RawStore.at(spark, data(raw_issues=stored)).read(ISSUES)
-    kept = snapshots.lightened(raw, raw).where("data IS NOT NULL")
-    assert tuples(kept, "record_id") == [("2",), ("2",)]
+def test_raw_null_tests_leave_it_to_parquet_statistics(spark, messy_dir):
+    report = run_tests("raw", RawStore.at(spark, messy_dir).read(ISSUES), RAW_TESTS)
+    assert re.search(r"PushedFilters: \[Or.*IsNull\(data\)", plan_of(report))
+
+
+def test_a_query_of_issue_times_parses_no_other_field(spark, messy_dir):
+    assert not re.search("title|labels", plan_of(models.repo_issues_monthly(spark, messy_dir)))
 
 
 def test_a_hot_key_is_split_when_it_meets_its_totals(spark, configure):

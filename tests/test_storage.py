@@ -19,9 +19,11 @@ def pairs(spark, values: dict):
     return small_table(spark, list(values.items()), "key int, value int")
 
 
-def test_upserts_and_deletes_act_like_a_dictionary(spark, folder, monkeypatch):
+@pytest.mark.parametrize("buckets, share", [(0, 0.25), (3, 1000)])
+def test_upserts_and_deletes_act_like_a_dictionary(spark, folder, monkeypatch, buckets, share):
+    monkeypatch.setattr(versioned, "REWRITE_SHARE", share)
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
-    table, expected, random = VersionedTable(folder, ["key"]), {}, Random(2)
+    table, expected, random = VersionedTable(folder, ["key"], buckets), {}, Random(2)
     for step in range(9):
         change = {random.randrange(12): random.choice([None, 0, 0, step + 1]) for _ in range(6)}
         table.upsert(pairs(spark, change), f"step_{step}", delete_where="value = 0")

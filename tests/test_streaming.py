@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from pathlib import Path
+from random import Random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from repo_pulse.entities import ISSUES, PULL_REQUESTS
 from repo_pulse.sources.raw_store import RawStore
-from repo_pulse.sources.tables import read_stream
+from repo_pulse.sources.tables import Feed
 from repo_pulse.sources.versioned import VersionedTable
 from repo_pulse.streaming import models, queries
 from tests.builders import add_file, at, commit, item, page, row, user
@@ -46,11 +50,11 @@ def test_a_job_that_dies_after_any_write_loses_and_doubles_nothing(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(RawStore, "append", dying_after(RawStore.append))
         job(spark, data_dir, folder.path)
-    try:
-        result = job(spark, data_dir, folder.path)
-    except StreamingQueryException:
-        # The job has a second table, and has now died after writing that one.
-        result = job(spark, data_dir, folder.path)
+    for _ in range(2):
+        # A job with several tables dies again after writing each of the others.
+        with suppress(StreamingQueryException):
+            job(spark, data_dir, folder.path)
+    result = job(spark, data_dir, folder.path)
     assert not differences(result, stated(job.__name__, data_dir))
 
 
@@ -105,7 +109,7 @@ def test_a_late_snapshot_moves_a_transition(spark, data, folder):
 
 def test_staging_follows_the_tables_that_landing_fills(spark, data, folder):
     raw = RawStore(folder / "raw").create().root.path
-    job = models.staged_table(read_stream(spark, raw, ISSUES.table), ISSUES, folder / "staged")
+    job = models.staged_table(Feed(spark, raw), ISSUES, folder / "staged")
     assert job.catch_up().isEmpty()
     running = job.start(interval="1 second")
     try:
@@ -114,3 +118,31 @@ def test_staging_follows_the_tables_that_landing_fills(spark, data, folder):
     finally:
         running.stop()
     assert tuples(job.result(), "issue_number") == [("1",)]
+
+
+def test_ties_across_batches_go_by_payloads_that_are_not_kept(spark, data, folder):
+    def snapshot(number, state):
+        return row(item(number, state=state, body=Random(number).randbytes(500_000).hex()))
+
+    data_dir = data(raw_pull_requests=[snapshot(1, "closed"), snapshot(2, "open")])
+    add_file(data_dir, "raw_pull_requests", [snapshot(1, "open"), snapshot(2, "closed")])
+    staged = queries.stream_stg_pull_requests(spark, data_dir, folder.path, batch_files=1)
+    assert tuples(staged, "record_id", "state") == [("1", "open"), ("2", "open")]
+    assert folder.size() < 100_000
+
+
+def test_a_batch_of_one_record_reads_one_bucket(spark, data, folder, monkeypatch):
+    data_dir = data(raw_pull_requests=[row(item(number)) for number in range(1, 60)])
+    queries.stream_stg_pull_requests(spark, data_dir, folder.path)
+    add_file(data_dir, "raw_pull_requests", [row(item(7, state="closed"), "2025-07-01")])
+    read, buckets = VersionedTable.read, []
+
+    def watched(*arguments, **options):
+        rows = read(*arguments, **options)
+        buckets.append(len({Path(file).parent.name for file in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", watched)
+    staged = queries.stream_stg_pull_requests(spark, data_dir, folder.path)
+    assert buckets == [1, models.BUCKETS]
+    assert tuples(staged.where("state = 'closed'"), "record_id") == [("7",)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import shutil
 from pathlib import Path
@@ -10,16 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
+from repo_pulse.expected_sql import statements
 from repo_pulse.models import queries as models
 from repo_pulse.models.activity import Activity
 from repo_pulse.models.catalog import CORE_MODELS, LAYERS, MODELS, with_upstream
-from repo_pulse.models.glossary import COLUMNS
 from repo_pulse.plans import queries
 from repo_pulse.plans.build import BuildFailed, build, build_gated
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.quality.data_tests import not_null, primary_key, run_tests
 from repo_pulse.quality.quarantine import UnreadablePayloads
 from repo_pulse.quality.queries import staging_quarantine
+from repo_pulse.queries import all_queries
+from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED
 from repo_pulse.sources.tables import small_table
 from tests.builders import add_file, commit, item, row, user
@@ -40,7 +43,26 @@ def test_a_model_is_published_with_its_rows_and_descriptions(spark, built, messy
     assert entry.description == MODELS[name].description
     assert entry.tableType == ("VIEW" if name.startswith("int_") else "EXTERNAL")
     comments = {field.name: field.metadata["comment"] for field in built.table(name).schema}
-    assert comments == {column: COLUMNS[column] for column in MODELS[name].columns}
+    assert comments == {column: MODELS[name].meaning(column) for column in MODELS[name].columns}
+
+
+def test_a_column_is_described_as_it_is_meant_in_each_model():
+    names = ("fact_pull_requests", "dim_users", "dim_repositories")
+    assert len({MODELS[name].meaning("commit_count") for name in names}) == 3
+
+
+def test_analyses_of_a_built_warehouse_need_no_raw_table(spark, built, messy_dir, tmp_path):
+    for table in ("repositories.parquet", "raw_pull_request_details.parquet"):
+        shutil.copytree(Path(messy_dir, table), tmp_path / table)
+
+    def run(query):
+        return query(spark, str(tmp_path), warehouse=built.root.path).toArrow()
+
+    able = [q for q in all_queries().values() if "warehouse" in inspect.signature(q).parameters]
+    assert len(able) > 25
+    for query, rows in side_by_side(spark, run, able).items():
+        if query.__name__ in statements():
+            assert not differences(rows, stated(query.__name__, messy_dir)), query.__name__
 
 
 def test_each_layer_holds_its_models_and_nothing_else(spark, built):
