@@ -166,7 +166,10 @@ def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
 
 
 def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare each distinct passage with its item once, however many documents have it."""
+    """Compare each distinct passage with its item once, however many documents have it.
+
+    Most candidates are close by chance and share no shingle, so they go before any is weighed.
+    """
 
     def shingles(words: str) -> str:
         starts = f"sequence(1, size({words}) - {SHINGLE_WORDS - 1})"
@@ -180,8 +183,9 @@ def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
         candidates.select("item", "passage")
         .distinct()
         .withColumn("words", F.split("passage", " "))
-        .selectExpr("item", "passage", f"{shingles('words')} AS present")
+        .selectExpr("item", "passage", f"explode(array({shingles('words')})) AS present")
         .join(items, "item")
+        .where("arrays_overlap(wanted, present)")
         .selectExpr("item", "item_id", "passage", "explode(concat(wanted, present)) AS shingle")
         .groupBy("item", "item_id", "passage", "shingle")
         .agg(F.expr("count(*) = 2 AS in_both"))
