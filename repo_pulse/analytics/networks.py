@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repo_pulse.functions.payload import first_element_text, text, time
+from repo_pulse.functions.payload import element_text, text, time
 from repo_pulse.operators.chains import chain_roots
 from repo_pulse.operators.components import with_groups
 from repo_pulse.operators.frames import join_totals, union_all
@@ -15,9 +15,16 @@ from repo_pulse.sources.storage import materialize, work_folder
 # The commit fields that ``identity_groups`` and ``history_depth`` need beyond the staged ones.
 IDENTITY_FIELDS = {"author_email": text("commit.author.email")}
 HISTORY_FIELDS = {
-    "first_parent_sha": first_element_text("parents", "sha"),
+    "first_parent_sha": element_text("parents", 0, "sha"),
     "committed_at": time("commit.committer.date"),
 }
+# Commits with those fields as the links that ``operators.chains`` follows.
+HISTORY_LINKS = (
+    "repo_id AS scope",
+    "record_id AS node",
+    "first_parent_sha AS parent",
+    "committed_at AS position",
+)
 
 
 def identity_groups(commits: DataFrame) -> DataFrame:
@@ -73,13 +80,7 @@ def contributor_overlap(contributed: DataFrame) -> DataFrame:
 
 def history_depth(commits: DataFrame) -> DataFrame:
     """Each commit's place in its first-parent history, and whether that breaks off in a gap."""
-    links = commits.selectExpr(
-        "repo_id AS scope",
-        "record_id AS node",
-        "first_parent_sha AS parent",
-        "committed_at AS position",
-    )
-    return chain_roots(links).selectExpr(
+    return chain_roots(commits.selectExpr(*HISTORY_LINKS)).selectExpr(
         "node AS record_id", "scope AS repo_id", "root AS root_id", "depth", "is_cut AS ends_in_gap"
     )
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from repo_pulse.analytics import (
     contributors,
     issues,
+    lead_time,
+    migration,
     networks,
     pull_requests,
     repositories,
@@ -212,3 +214,20 @@ def commit_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commit's depth in its history, and where commits were never loaded."""
     commits = Activity(spark, data_dir).current(COMMITS, **networks.HISTORY_FIELDS)
     return networks.history_depth(commits)
+
+
+def pull_request_lead_time(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Each merged pull request's branch: its commits, and the hours from the first to the merge."""
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    commits = activity.current(COMMITS, **lead_time.BRANCH_FIELDS)
+    return lead_time.lead_times(activity.pull_requests, commits)
+
+
+def contributor_migration(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, warehouse: str | None = None
+) -> DataFrame:
+    """Who stayed with each repository over the last two finished years, and where others went."""
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return migration.migration(activity.contributions, settings.now.year - 2)

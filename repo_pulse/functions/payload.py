@@ -57,9 +57,9 @@ def array_length(path: str) -> Field:
     return Field(path, "array<variant>", f"array_size(_payload.{path})")
 
 
-def first_element_text(path: str, key: str) -> Field:
-    """The text under ``key`` in the first element of the array at ``path``."""
-    return Field(path, "array<variant>", member_text_sql(f"get(_payload.{path}, 0)", key))
+def element_text(path: str, index: int, key: str) -> Field:
+    """The text under ``key`` in one element, counted from 0, of the array at ``path``."""
+    return Field(path, "array<variant>", member_text_sql(f"get(_payload.{path}, {index})", key))
 
 
 def has_key(key: str) -> Field:

@@ -16,6 +16,7 @@ picked AS (
            payload -> '$.draft' AS json_draft,
            payload -> '$.merge_commit_sha' AS json_merge_commit_sha,
            payload -> '$.parents[0].sha' AS json_first_parent,
+           payload -> '$.parents[1].sha' AS json_second_parent,
            payload -> '$.commit.author.email' AS json_email,
            payload -> '$.commit.author.date' AS json_authored_time,
            payload -> '$.commit.committer.date' AS json_committed_time,

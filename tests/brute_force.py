@@ -23,3 +23,17 @@ def chain_end(parents: Mapping[tuple, str | None], start: tuple) -> tuple:
             return node, depth, parent is not None
         node = parent
     return None, None, None
+
+
+def branch(parents: Mapping[tuple, str | None], scope: int, trunk: str, tip: str) -> list | None:
+    """The line of ``tip`` before its first node on the line of ``trunk``, if it has one."""
+
+    def line(node: str | None) -> list[str]:
+        nodes = []
+        while (scope, node) in parents and node not in nodes:
+            nodes.append(node)
+            node = parents[scope, node]
+        return nodes
+
+    shared, own = set(line(trunk)), line(tip)
+    return next((own[:place] for place, node in enumerate(own) if node in shared), None)

@@ -130,7 +130,7 @@ def test_arrays_are_read_whatever_their_elements(spark):
     lengths = {"[]": 0, '[null, 5, {"k": "v"}]': 3, '"[1, 2]"': None, "{}": None, "null": None}
     assert_reads(spark, payload.array_length("a"), lengths)
     firsts = {'[{"k": 5}, 1]': "5", '[1, {"k": "v"}]': None, '[{"k": []}]': None, "[]": None}
-    assert_reads(spark, payload.first_element_text("a", "k"), firsts)
+    assert_reads(spark, payload.element_text("a", 0, "k"), firsts)
 
 
 def test_json_text_is_compact_in_its_own_order_and_unescaped(spark):
