@@ -11,8 +11,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from repo_pulse.ingest.details import load_details
 from repo_pulse.ingest.loader import load_pages
-from repo_pulse.models.activity import Activity
+from repo_pulse.models.activity import RAW_TABLES, Activity
 from repo_pulse.models.catalog import CORE_MODELS, MODELS, Model, with_upstream
 from repo_pulse.plans import reports
 from repo_pulse.plans.build import BuildFailed, build, build_gated, release, report_tests
@@ -24,7 +25,7 @@ from repo_pulse.session import build_session
 from repo_pulse.settings import Settings
 from repo_pulse.sources.raw_store import LoadRun, RawStore
 from repo_pulse.sources.storage import Location
-from repo_pulse.sources.tables import read_page_files, read_pages
+from repo_pulse.sources.tables import read_detail_responses, read_page_files, read_pages
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return subparser
 
     command("load", _load, *DATA, *LOAD, "--start-date")
+    command("load-details", _load_details, *DATA, "--loaded-at", "--output")
     command("build", _build, *DATA, *WAREHOUSE, "--select", "--ungated", "--incremental", *SETTINGS)
     command("test", _test, *DATA, *WAREHOUSE, "--select")
     command("refresh", _refresh, *DATA, *LOAD, *WAREHOUSE, "--incremental", *SETTINGS)
@@ -95,6 +97,15 @@ def _load(options: argparse.Namespace) -> None:
     load_pages(_pages(options), _activity(options).raw, _load_run(options), start_date)
 
 
+def _load_details(options: argparse.Namespace) -> None:
+    """Append the landed sizes of pull requests, and list those that still need fetching."""
+    activity = _activity(options)
+    responses = read_detail_responses(activity.spark, options.data)
+    loaded = load_details(responses, activity.raw, _load_run(options))
+    waiting = loaded.where("status_after != 'fresh'")
+    _emit(waiting.select("repo_id", "record_id", "outcome", "status_after"), options.output)
+
+
 def _build(options: argparse.Namespace) -> None:
     """Publish and test the models, holding back all that depends on a failed test."""
     warehouse = _warehouse(options)
@@ -167,7 +178,7 @@ def _activity(options: argparse.Namespace) -> Activity:
     spark = build_session()
     raw = RawStore.at(spark, options.data)
     if options.raw:
-        raw = raw.clone(Location(spark, options.raw))
+        raw = raw.clone(Location(spark, options.raw), RAW_TABLES.values())
     return Activity(spark, options.data, raw)
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.entities import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS, Entity
 from repo_pulse.functions.payload import Field, text, with_fields
-from repo_pulse.ingest import audits, compaction, loader, marks
+from repo_pulse.ingest import audits, compaction, details, loader, marks
 from repo_pulse.ingest.pages import set_aside_unusable
 from repo_pulse.operators.frames import by_entity
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED, Settings
 from repo_pulse.sources.raw_store import LoadRun, RawStore
 from repo_pulse.sources.storage import materialize, work_folder
-from repo_pulse.sources.tables import read_pages, read_repositories
+from repo_pulse.sources.tables import read_detail_responses, read_pages, read_repositories
 
 
 def load_activity_run(
@@ -58,6 +58,16 @@ def load_issues(
     return _load_one(ISSUES, spark, data_dir, settings, target, title=text("title"))
 
 
+def load_pull_request_details(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
+    """Append fetched sizes where they are missing or stale, and show which still need fetching."""
+    responses, run = read_detail_responses(spark, data_dir), LoadRun(settings.now)
+    folder = work_folder(spark, "raw", target)
+    store = RawStore.at(spark, data_dir).clone(folder, details.TABLES)
+    return details.load_details(responses, store, run)
+
+
 def load_resume_after_stop(
     spark: SparkSession,
     data_dir: str,

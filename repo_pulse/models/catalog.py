@@ -269,6 +269,8 @@ CORE_MODELS = (
     MART_CONTRIBUTOR_CONCENTRATION,
     MART_CONTRIBUTOR_ACTIVITY,
 )
+# The raw tables, and those of the core models that are stored.
+CORE_TABLES = (*SOURCES.values(), *(model for model in CORE_MODELS if model.kind == "table"))
 OPTIONAL_MODELS = (DIM_USERS, DIM_REPOSITORIES, FACT_PULL_REQUEST_SIZES, ISSUE_STATE_HISTORY)
 
 MODELS = {model.name: model for model in CORE_MODELS + OPTIONAL_MODELS}
@@ -282,3 +284,10 @@ def with_upstream(names: Iterable[str]) -> list[Model]:
         if model.name in needed:
             needed.update(model.inputs)
     return [model for model in MODELS.values() if model.name in needed]
+
+
+def raw_sources(name: str) -> list[str]:
+    """The sorted source tables that feed a relation, directly or not. A source names itself."""
+    if name not in MODELS:
+        return [name]
+    return sorted({source for each in MODELS[name].inputs for source in raw_sources(each)})

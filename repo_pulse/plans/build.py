@@ -38,7 +38,12 @@ class Outcome(NamedTuple):
 
 
 class BuildFailed(RuntimeError):
-    """Tests have failed or sources are stale. All that does not depend on them was still built."""
+    """Tests have failed or sources are stale. All that does not depend on them was still built.
+
+    ``report`` holds the rows that the job would have returned, if it has any.
+    """
+
+    report: DataFrame | None = None
 
 
 def build(
@@ -58,6 +63,16 @@ def build(
         )
 
 
+def open_or_build(
+    activity: Activity, settings: Settings, target: str | None, models: Sequence[Model]
+) -> Warehouse:
+    """The built warehouse that ``activity`` names as it stands, or else a build at ``target``."""
+    warehouse = Warehouse.at(activity.spark, activity.warehouse or target)
+    if not activity.warehouse:
+        build(activity, warehouse, settings, models)
+    return warehouse.attach()
+
+
 def build_gated(
     activity: Activity,
     warehouse: Warehouse,

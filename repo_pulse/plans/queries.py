@@ -9,22 +9,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
 from repo_pulse.models import kpis, staging
 from repo_pulse.models.activity import Activity
-from repo_pulse.models.catalog import CORE_MODELS, FACT_ISSUES_MONTHLY, MODELS, with_upstream
+from repo_pulse.models.catalog import (
+    CORE_MODELS,
+    CORE_TABLES,
+    FACT_ISSUES_MONTHLY,
+    MODELS,
+    with_upstream,
+)
 from repo_pulse.models.intermediate import reviewable
 from repo_pulse.operators.frames import stacked
 from repo_pulse.plans import incremental, layout, reports
-from repo_pulse.plans.build import BuildFailed, build, build_gated, refresh
+from repo_pulse.plans.build import BuildFailed, build, build_gated, open_or_build, refresh, release
+from repo_pulse.plans.dictionary import data_dictionary
 from repo_pulse.plans.warehouse import Warehouse, relations_named
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED, Settings, utc
-from repo_pulse.sources.raw_store import LoadWindow, RawStore
+from repo_pulse.sources.raw_store import LoadRun, LoadWindow, RawStore
 from repo_pulse.sources.storage import materialize, work_folder
 from repo_pulse.sources.tables import read_pages
 
@@ -75,6 +82,63 @@ def warehouse_build_gated(
     return warehouse.audit_table("run_results").read()
 
 
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    target: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Every raw, staging and mart column with its type, meaning, tests, sources and null count.
+
+    A built ``warehouse`` is documented as it stands. Otherwise one is built first.
+    """
+    activity = Activity(spark, data_dir, warehouse=warehouse)
+    return data_dictionary(open_or_build(activity, settings, target, CORE_MODELS), CORE_TABLES)
+
+
+def daily_release(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    target: str | None = None,
+    loaded_at: datetime | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load, check freshness, build and test, and tell what became of each table.
+
+    Tables downstream of stale data or a failed test keep their earlier version. A warehouse that
+    has none first gets one from the stored rows. The load is stamped ``loaded_at``. By default that
+    is the wall clock, or the fixed clock under the default settings, but never a reporting date.
+
+    The report is stored as the audit table ``release``. A failure is logged as an error or, if
+    ``strict``, raised as a ``BuildFailed`` that carries the report.
+    """
+    run = LoadRun(loaded_at or (PINNED.now if settings is PINNED else datetime.now(UTC)))
+    warehouse = Warehouse.at(spark, target)
+    activity = Activity(spark, data_dir, RawStore.at(spark, data_dir).clone(warehouse.root / "raw"))
+    models = layout.with_partitioned_facts(CORE_MODELS)
+    if not any(warehouse.stored(model.name).exists() for model in models):
+        build(activity, warehouse, settings, models)
+    before = reports.row_counts(warehouse, CORE_TABLES, "rows_before")
+    before = materialize(before, work_folder(spark, "row-counts"))
+
+    def report() -> DataFrame:
+        after = reports.row_counts(warehouse, CORE_TABLES, "rows_after")
+        stored = warehouse.audit_table("release")
+        stored.replace(reports.release_report(warehouse, before, after))
+        return stored.read()
+
+    try:
+        release(read_pages(spark, data_dir), activity, warehouse, settings, run, models)
+    except BuildFailed as failure:
+        if strict:
+            failure.report = report()
+            raise
+        log.error("%s", failure)
+    return report()
+
+
 def refresh_end_to_end(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repo_pulse.models.catalog import Model
+from repo_pulse.models.catalog import Model, Relation
 from repo_pulse.operators.frames import stacked, union_all
 from repo_pulse.plans.warehouse import Warehouse
 
@@ -76,6 +76,28 @@ def inventory(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     return union_all(map(measured, models))
 
 
+def row_counts(warehouse: Warehouse, relations: Sequence[Relation], name: str) -> DataFrame:
+    """The rows that readers now find in each relation, in the column ``name``."""
+    warehouse.attach()
+    tables = {each.name: warehouse.table(each.name) for each in relations}
+    counts = {table: rows.agg(F.count("*").alias(name)) for table, rows in tables.items()}
+    return stacked("relation_name", counts)
+
+
+def release_report(warehouse: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The stored freshness and outcomes of the latest release, beside two ``row_counts``."""
+    outcomes = (warehouse.audit_table(name).read() for name in ("source_results", "run_results"))
+    ages = warehouse.audit_table("freshness").read().where("repo_id IS NULL")
+    ages = ages.selectExpr("concat('raw_', entity) AS relation_name", "status AS freshness")
+    return (
+        union_all(outcomes)
+        .join(ages, "relation_name", "left")
+        .select("relation_name", "freshness", "status", "failed_tests")
+        .join(before, "relation_name")
+        .join(after, "relation_name")
+    )
+
+
 def markdown_lines(rows: DataFrame) -> Iterator[str]:
     """A result as the lines of a Markdown table, fetched one partition at a time."""
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.entities import ENTITIES, PULL_REQUEST_DETAILS, Entity
 from repo_pulse.models.activity import Activity
-from repo_pulse.models.catalog import STAGED
+from repo_pulse.models.catalog import MODELS, STAGED, with_upstream
 from repo_pulse.models.intermediate import contributions
 from repo_pulse.operators.frames import by_entity
-from repo_pulse.plans.build import build, report_tests
-from repo_pulse.plans.warehouse import Warehouse
-from repo_pulse.quality import monitors, quarantine
+from repo_pulse.plans.build import build, open_or_build, report_tests
+from repo_pulse.plans.warehouse import Warehouse, relations_named
+from repo_pulse.quality import monitors, quarantine, trace
 from repo_pulse.session import side_by_side
 from repo_pulse.settings import PINNED, Settings
 from repo_pulse.sources.raw_store import RawStore
@@ -90,3 +90,22 @@ def bot_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = Activity(spark, data_dir)
     records = (activity.commits, activity.pull_requests, activity.issues)
     return monitors.bot_flags(contributions(*records, extra=["author_type"]))
+
+
+def odd_fact_trace(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    target: str | None = None,
+    warehouse: str | None = None,
+    statement: str = trace.ODD_ROWS,
+) -> DataFrame:
+    """Every raw snapshot of the pull requests and issues whose published times are implausible.
+
+    A built ``warehouse`` is read as it stands. Otherwise the models that ``statement`` names are
+    built first. A statement of your own joins raw tables and models by name, may use ``:now``,
+    and selects ``entity``, ``problem`` and the raw columns.
+    """
+    models = with_upstream(name for name in relations_named(statement) if name in MODELS)
+    built = open_or_build(Activity(spark, data_dir, warehouse=warehouse), settings, target, models)
+    return trace.numbered_history(built.sql(statement, {"now": settings.now}))

@@ -43,6 +43,15 @@ PAGES = _described(
     ("body", StringType(), "A JSON array of payloads, an error text or null."),
 )
 
+DETAIL_RESPONSES = _described(
+    ("response_id", LongType(), "The id of the landed response."),
+    ("repo_id", LongType(), "The repository that was asked for."),
+    ("pr_number", StringType(), "The number of the pull request that was asked for."),
+    ("fetched_at", TimestampType(), "When the response came."),
+    ("status", IntegerType(), "The HTTP status; null if the connection broke."),
+    ("body", StringType(), "One payload with the pull request's sizes, an error text or null."),
+)
+
 REPOSITORIES = _described(
     ("repo_id", LongType(), "The id of the repository."),
     ("owner_login", StringType(), "The organisation that owns it."),

@@ -24,6 +24,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.PAGES).parquet(f"{data_dir}/api_pages.parquet")
 
 
+def read_detail_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses of the host's endpoint for a single pull request, one row each."""
+    reader = spark.read.schema(schemas.DETAIL_RESPONSES)
+    return reader.parquet(f"{data_dir}/api_detail_responses.parquet")
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that a fetcher saved as ``<entity>/<repo_id>/<listing_id>/<page_no>.json``.
 

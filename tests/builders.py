@@ -15,7 +15,11 @@ from repo_pulse.settings import as_utc
 from repo_pulse.sources import schemas
 from tests.support import TABLES
 
-_SCHEMAS = {"api_pages": schemas.PAGES, "repositories": schemas.REPOSITORIES}
+_SCHEMAS = {
+    "api_pages": schemas.PAGES,
+    "api_detail_responses": schemas.DETAIL_RESPONSES,
+    "repositories": schemas.REPOSITORIES,
+}
 _page_ids = count(1)
 
 
@@ -78,6 +82,19 @@ def page(entity: str, body: list | str | None, fetched: str = "2026-03-11", **co
     }
 
 
+def response(number: int, body: dict | str | None, fetched: str = "2026-03-11", **columns) -> dict:
+    """A landed response for a single pull request."""
+    return {
+        "response_id": number,
+        "repo_id": 1,
+        "pr_number": "1",
+        "fetched_at": as_utc(at(fetched)),
+        "status": 200,
+        "body": json.dumps(body) if isinstance(body, dict) else body,
+        **columns,
+    }
+
+
 def repository(number: int, owner: str = "acme", archived: bool = False) -> dict:
     return {
         "repo_id": number,

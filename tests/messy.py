@@ -10,7 +10,7 @@ import json
 from datetime import timedelta
 from random import Random
 
-from tests.builders import at, page, repository, row
+from tests.builders import at, page, repository, response, row
 
 ABSENT = object()
 
@@ -79,6 +79,7 @@ class _Mess(Random):
                 repository(n, self.choice(["acme", "Acme", "zeta"]), archived=n == 3)
                 for n in (1, 2, 3, 4, 5, 6, 7, 10, 11, 40)
             ],
+            "api_detail_responses": [self.response(number) for number in range(600)] * 2,
         }
 
     def mostly(self, usual: object, others: tuple, odds: float = 0.15) -> object:
@@ -185,6 +186,15 @@ class _Mess(Random):
             status=self.mostly(200, (403, 403, 500, None), 0.2),
         )
 
+    def response(self, number: int) -> dict:
+        record = self.mostly(self.randrange(880, 1320), (None, ABSENT, {"n": 1}), 0.1)
+        return response(
+            number,
+            self.mostly(self.text(self.details(record)), ('{"message": "Not Found"}', None)),
+            self.choice(["2026-03-11", "2026-03-13"]),
+            status=self.mostly(200, (403, 404, None)),
+        )
+
     def element(self, entity: str) -> object:
         number = self.mostly(self.randrange(1150, 1230), (None, ABSENT, {"n": 1}), 0.1)
         recent = self.time("2026-02-15", 25)

@@ -19,6 +19,7 @@ TABLES = (
     "raw_issues",
     "raw_pull_request_details",
     "api_pages",
+    "api_detail_responses",
     "repositories",
 )
 

@@ -39,7 +39,9 @@ def results(request, spark):
 def test_query_equals_its_sql(results, name):
     data_dir, futures = results
     actual = futures[name].result()
-    if name in ("load_commits", "load_pull_requests", "load_issues"):
-        assert len(actual["batch_id"].unique()) == min(1, len(actual))
+    if name in ("load_commits", "load_pull_requests", "load_issues", "load_pull_request_details"):
+        appended = actual.filter(actual["loaded_at"].is_valid())
+        assert len(appended["batch_id"].unique().drop_null()) == min(1, len(appended))
+        assert actual["batch_id"].is_valid() == actual["loaded_at"].is_valid()
         actual = actual.drop_columns("batch_id")
     assert not differences(actual, stated(name, data_dir))
