@@ -4,8 +4,9 @@ The method is that of Mallia, Suel and Tonellotto, "Faster learned sparse retrie
 pruning" (SIGIR 2024), extended to signed weights. Each component of a vector is a term, and a
 block is a range of consecutive ids. A query's bound for a block sums, over the terms, the most
 that any member can contribute. Blocks are scored from their forward index in order of falling
-bound, until the bound is below the k-th score. The sparser the vectors and the more alike
-neighbouring ids are, the fewer blocks are scored.
+bound, until the bound is below the k-th score, which a task carries from one segment of the index
+to the next. The sparser the vectors and the more alike neighbouring ids are, the fewer blocks are
+scored.
 """
 
 from __future__ import annotations
@@ -60,17 +61,21 @@ def search_top_k(
     lanes = spark.sparkContext.defaultParallelism
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group, kth_by_batch = None, {}
         for batch in batches:
-            for segment, asked in zip(batch["segment"], batch["queries"], strict=True):
+            for group, segment, asked in zip(*batch.select(["query_group", "segment", "queries"])):
+                if group != last_group:
+                    last_group, kth_by_batch = group, {}
                 index = BlockIndex(*_unpack(segment), block_size)
-                query_ids, weights = _unpack(asked)
-                for start in range(0, len(query_ids), QUERIES_PER_SCAN):
+                ids, weights = _unpack(asked)
+                kth = kth_by_batch.setdefault(ids.tobytes(), np.full(len(ids), LOWEST))
+                for start in range(0, len(ids), QUERIES_PER_SCAN):
                     part = slice(start, start + QUERIES_PER_SCAN)
-                    yield pa.record_batch(index.search(query_ids[part], weights[part], k))
+                    yield pa.record_batch(index.search(ids[part], weights[part], k, kth[part]))
 
     # Each segment meets each batch of queries in exactly one cell of a grid of lanes and groups.
     in_order = vectors.select("vec_id", "vector").repartitionByRange("vec_id", F.hash("vector"))
-    segments = _packed(in_order.sortWithinPartitions("vec_id")).selectExpr(
+    segments = _packed(in_order).selectExpr(
         "struct(ids, weights) AS segment",
         f"pmod(hash(ids), {lanes}) AS lane",
         f"explode(sequence(0, {query_groups - 1})) AS query_group",
@@ -95,14 +100,20 @@ class BlockIndex:
         self.forward = padded.reshape(-1, block_size, weights.shape[1])
         self.maxima, self.minima = self.forward.max(axis=1), self.forward.min(axis=1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
-        """Each query's k best. All queries advance together, by ever more blocks at a step."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, kth: np.ndarray | None = None
+    ) -> dict[str, np.ndarray]:
+        """Each query's k best. All queries advance together, by ever more blocks at a step.
+
+        ``kth`` holds each query's k-th score in other segments, and is raised in place. Nothing
+        below it is looked for.
+        """
         block_count, block_size, terms = self.forward.shape
         queries = np.pad(queries[:, :terms], ((0, 0), (0, max(0, terms - queries.shape[1]))))
         queries = queries.astype(self._exact_type(queries))
         bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
         order = np.argsort(-bounds, axis=1)
-        kth = np.full(len(queries), LOWEST, queries.dtype)
+        kth = np.full(len(queries), LOWEST) if kth is None else kth
         best = (np.empty(0, np.int64),) * 3
         active, done = np.arange(len(queries)), 0
         while done < block_count:
@@ -153,7 +164,11 @@ def _keep_best(found: list[np.ndarray], k: int, kth: np.ndarray) -> tuple[np.nda
 
 
 def _packed(vectors: DataFrame) -> DataFrame:
-    """Consecutive vectors as one row: their ids and their matrix, both as raw 64-bit integers."""
+    """Consecutive vectors as one row: their ids and their matrix, both as raw 64-bit integers.
+
+    Their order is total. So a task that runs again after an executor was lost packs the same rows,
+    and the cells that have finished and those that have not still share out each vector once.
+    """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +182,8 @@ def _packed(vectors: DataFrame) -> DataFrame:
                 ids = batch["vec_id"][part].to_numpy().astype(np.int64)
                 yield pa.record_batch({"ids": [ids.tobytes()], "weights": [matrix.tobytes()]})
 
-    return vectors.mapInArrow(pack, "ids binary, weights binary")
+    ordered = vectors.sortWithinPartitions("vec_id", "vector")
+    return ordered.mapInArrow(pack, "ids binary, weights binary")
 
 
 def _unpack(packed: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:

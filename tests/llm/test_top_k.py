@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from repo_pulse.llm import top_k
 from repo_pulse.llm.top_k import BlockIndex, quantize, search_top_k
 from repo_pulse.sources.tables import small_table
 from tests.llm import brute_force
@@ -32,6 +33,32 @@ def test_search_is_exact_with_ties_and_odd_rows(spark, rows):
     assert bag(found) == bag(brute_force.top_k(rows, every=50, k=5))
 
 
+def test_search_is_exact_over_many_segments_and_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "11"})
+    vectors = quantize(small_table(spark, odd_vectors(), "vec_id long, embedding array<double>"))
+    found = search_top_k(vectors, vectors.where("vec_id % 25 = 0"), k=5, block_size=4)
+    assert bag(found) == bag(brute_force.top_k(odd_vectors(), every=25, k=5))
+
+
+def test_a_repeated_task_packs_the_same_rows_in_whatever_order_they_come(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    rows = [(number // 3, [number]) for number in range(30)]
+    first, again = (
+        top_k._packed(small_table(spark, order, "vec_id long, vector array<long>").coalesce(1))
+        for order in (rows, rows[::-1])
+    )
+    assert first.collect() == again.collect()
+
+
+def test_a_segment_below_the_kth_score_of_an_earlier_one_is_not_scored():
+    ids, kth = np.arange(1, 65), np.full(1, top_k.LOWEST)
+    strong, weak = (BlockIndex(ids, ids[:, None] + lift, 16) for lift in (100, 0))
+    query = np.array([0]), np.array([[1]])
+    assert strong.search(*query, 2, kth)["score"].tolist() == [164, 163]
+    assert weak.search(*query, 2, kth)["score"].tolist() == []
+    assert (kth.tolist(), weak.blocks_scored) == ([163], 0)
+
+
 def test_blocks_of_other_topics_are_skipped():
     generator, ids = np.random.default_rng(13), np.arange(2048)
     weights = generator.integers(50, 100, (2048, 64)) * (np.arange(64) // 2 == ids[:, None] // 64)
