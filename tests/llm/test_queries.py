@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import duckdb
 import pytest
 
+from repo_pulse.expected_sql import expected_sql
 from repo_pulse.llm import queries
 from tests.llm import brute_force
 from tests.llm.corpora import bag
+from tests.support import differences
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +24,19 @@ def rows(spark, data_dir) -> list:
     return queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.nearest_vectors, queries.near_duplicate_groups, queries.repeated_passage_removal],
+)
+def test_a_report_equals_its_sql(spark, sample_dir, query):
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(expected_sql(query.__name__)).to_arrow_table()
+    assert len(expected) > 0
+    assert not differences(query(spark, sample_dir), expected)
+
+
 def test_repeated_bytes(spark, data_dir, rows):
     assert bag(queries.repeated_byte_removal(spark, data_dir)) == bag(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
