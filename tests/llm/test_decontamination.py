@@ -81,6 +81,12 @@ def test_clean_rows_stay_whole(spark, items):
     assert bag(kept) == bag((*row, *CLASHING) for row in (clean if items else [*clean, leaked]))
 
 
+def test_a_text_that_ends_within_a_shingle_of_an_item_is_clean(spark):
+    rows = [(1, "a b c d"), (2, "x y a b c d"), (3, "c d e f x y")]
+    report = contamination_report(documents(spark, rows), benchmark(spark, [(1, "a b c d e f")]))
+    assert bag(report) == bag((doc_id, False, 0, 0.0) for doc_id, _ in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     items = benchmark(spark, [(1, "a b c d e f")])
     assert contamination_report(documents(spark, []), items).collect() == []
