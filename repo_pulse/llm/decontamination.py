@@ -6,7 +6,8 @@ exactly an item's fingerprint, and a lightly edited one most likely has one clos
 fingerprints within ``radius`` bits differ by at most a quarter of that in one of their four blocks
 (multi-index hashing: Norouzi, Punjani and Fleet, CVPR 2012). The index lists those variants of the
 items' blocks, so a join on blocks finds all such pairs. The passage that then lines up with the
-item is verified by its exact weighted Jaccard similarity on shingles.
+item is verified by its exact weighted Jaccard similarity on shingles, from the first shingle that
+they share to the last. So a shortened copy scores the same whatever text surrounds it.
 
 The corpus is never shuffled: fingerprints are computed and looked up within the scan.
 """
@@ -174,10 +175,15 @@ def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
     def shingles(words: str) -> str:
         starts = f"sequence(1, size({words}) - {SHINGLE_WORDS - 1})"
         shingle = f"array_join(slice({words}, at, {SHINGLE_WORDS}), ' ')"
-        return f"array_distinct(transform({starts}, at -> {shingle}))"
+        return f"transform({starts}, at -> {shingle})"
+
+    def first_shared(ordered: str) -> str:
+        return f"int(array_position({ordered}, get(array_intersect({ordered}, wanted), 0)))"
 
     item_count = items.count()
-    items = items.selectExpr("item", "item_id", f"{shingles('words')} AS wanted")
+    items = items.selectExpr("item", "item_id", f"array_distinct({shingles('words')}) AS wanted")
+    margins = f"{first_shared('present')} AS head", f"{first_shared('reverse(present)')} AS tail"
+    trimmed = "array_distinct(slice(present, head, size(present) - head - tail + 2))"
     holders = items.select(F.explode("wanted").alias("shingle")).groupBy("shingle").count()
     either = (
         candidates.select("item", "passage")
@@ -187,7 +193,8 @@ def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
         .selectExpr("item", "passage", f"explode(array({shingles('words')})) AS present")
         .join(items, "item")
         .where("arrays_overlap(wanted, present)")
-        .selectExpr("item", "item_id", "passage", "explode(concat(wanted, present)) AS shingle")
+        .selectExpr("*", *margins)
+        .selectExpr("item", "item_id", "passage", f"explode(concat(wanted, {trimmed})) AS shingle")
         .groupBy("item", "item_id", "passage", "shingle")
         .agg(F.expr("count(*) = 2 AS in_both"))
     )

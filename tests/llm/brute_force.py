@@ -55,6 +55,18 @@ def shingles(text: str | None, size: int) -> set:
     return {words[at : at + size] for at in range(max(len(words) - size + 1, bool(words)))}
 
 
+def holds(text: str, item: str) -> bool:
+    """Whether any passage of at most the item's length has a similarity of 0.75 with it."""
+    words, wanted = tuple(text.split()), shingles(item, 5)
+    for start in range(len(words)):
+        found = set()
+        for end in range(start + 5, min(start + len(item.split()), len(words)) + 1):
+            found.add(words[end - 5 : end])
+            if 4 * len(wanted & found) >= 3 * len(wanted | found):
+                return True
+    return False
+
+
 def jaccard_groups(rows: list, percent: int, size: int) -> list[tuple]:
     sets, holders = [shingles(text, size) for _, text in rows], defaultdict(list)
     for row, own in enumerate(sets):

@@ -14,7 +14,8 @@ from repo_pulse.llm.decontamination import (
     find_benchmark_passages,
 )
 from repo_pulse.sources.tables import small_table
-from tests.llm.corpora import CLASHING, bag, documents, odd_corpus, prose
+from tests.llm.brute_force import holds
+from tests.llm.corpora import CLASHING, bag, documents, edited, odd_corpus, prose
 
 
 def benchmark(spark, rows):
@@ -65,12 +66,36 @@ def test_exactly_the_fingerprints_within_the_radius_are_candidates(spark):
     assert 50 < len(close) < 150
 
 
+def test_edited_copies_are_found_like_comparing_every_passage(spark):
+    random = Random(5)
+    items = [prose(random, random.randint(6, 90)) for _ in range(40)]
+    texts = [
+        f"{prose(random, n % 9)} {edited(random, item, 1 + n % 3)} {prose(random, n % 7)}"
+        for n, item in enumerate(items * 10)
+    ]
+    expected = {n for n, (text, item) in enumerate(zip(texts, items * 10)) if holds(text, item)}
+    docs = documents(spark, list(enumerate(texts)))
+    passages = find_benchmark_passages(docs, benchmark(spark, enumerate(items)))
+    found = {row.doc_id for row in passages.collect()}
+    assert found <= expected
+    assert len(found) >= 0.97 * len(expected) > 100
+
+
+def test_words_around_a_copy_do_not_count_but_words_inside_it_do(spark):
+    item = [f"w{number}" for number in range(104)]
+    texts = [item[:84], ["x", *item[:84], *"y" * 30], [*item[:50], "x", *item[51:]], item[:74]]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    report = contamination_report(docs, benchmark(spark, [(1, " ".join(item))]))
+    similarities = [row.similarity for row in report.orderBy("doc_id").collect()]
+    assert similarities == pytest.approx([0.8, 0.8, 95 / 105, 0])
+
+
 def test_shingles_of_many_items_weigh_less(spark):
     shared = " ".join(f"s{number}" for number in range(13))
     items = [(1, f"{shared} a"), (2, f"{shared} b")]
     docs = documents(spark, [(7, f"{shared} c")])
     found = find_benchmark_passages(docs, benchmark(spark, items), 0.0).collect()
-    common, rare = 9 * math.log(1 + 2 / 2), 2 * math.log(1 + 2 / 1)
+    common, rare = 9 * math.log(1 + 2 / 2), math.log(1 + 2 / 1)
     assert [row.similarity for row in found] == [pytest.approx(common / (common + rare))] * 2
 
 
