@@ -216,11 +216,9 @@ def commit_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.history_depth(commits)
 
 
-def pull_request_lead_time(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
-) -> DataFrame:
+def pull_request_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merged pull request's branch: its commits, and the hours from the first to the merge."""
-    activity = Activity(spark, data_dir, warehouse=warehouse)
+    activity = Activity(spark, data_dir)
     commits = activity.current(COMMITS, **lead_time.BRANCH_FIELDS)
     return lead_time.lead_times(activity.pull_requests, commits)
 
