@@ -20,6 +20,8 @@ STEP_DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(16 << 20),
+    # A batch is held outside the heap several times over, by the JVM and by the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

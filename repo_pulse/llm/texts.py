@@ -78,6 +78,7 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch["text"], limit):
                 yield work(batch[part])
+        pa.default_memory_pool().release_unused()  # An idle worker would otherwise keep it.
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(task, schema)
