@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,21 +41,25 @@ FOUND = np.dtype([("start", "i8"), ("kind", "i8"), ("end", "i8"), ("by_pattern",
 def train_tagger(examples: DataFrame, max_examples: int = 5000) -> Crf:
     """Learn from short texts with ``spans`` (``kind``, ``start``, ``end`` in code points).
 
-    At most ``max_examples`` rows are used, chosen by hash. Null texts teach nothing, and null
-    spans mean none. A tagger without examples adds nothing to the patterns.
+    At most ``max_examples`` rows are used, chosen by hash. Null texts teach nothing, null spans
+    and spans with a null field mean none, and a span marks words of its own text only. A kind
+    that is not in ``KINDS`` is an error. A tagger without examples adds nothing to the patterns.
     """
     sample = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans"))
-    rows = sample.limit(max_examples).toArrow()
+    complete = "filter(spans, s -> s.kind IS NOT NULL AND s.start < s.end) AS spans"
+    rows = sample.limit(max_examples).selectExpr("text", complete).toArrow()
     tokens = Tokens.of(rows["text"].combine_chunks())
     words = tokens.words
     starts, ends, bases = (
         _code_points(words, at) for at in (words.starts, words.ends, words.text_offsets)
     )
     labels = np.zeros(len(starts), np.intp)
-    for base, spans in zip(bases, rows["spans"].to_pylist()):
+    for (base, text_end), spans in zip(pairwise(bases), rows["spans"].to_pylist()):
         for span in spans or []:
-            first = np.searchsorted(ends, base + span["start"], "right")
-            last = np.searchsorted(starts, base + span["end"])
+            if span["kind"] not in KINDS:
+                raise ValueError(f"the kind {span['kind']!r} is not one of {', '.join(KINDS)}")
+            first = np.searchsorted(ends, base + max(span["start"], 0), "right")
+            last = np.searchsorted(starts, min(base + span["end"], text_end))
             labels[first:last] = KINDS.index(span["kind"]) + 1
     return Crf.train(tokens.features, labels, tokens.chains, (FEATURE_COUNT, len(KINDS) + 1))
 

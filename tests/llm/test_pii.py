@@ -10,7 +10,8 @@ import pytest
 
 from repo_pulse.llm.crf import Crf, Lockstep
 from repo_pulse.llm.pii import find_personal_data, pattern_spans, redact, train_tagger
-from repo_pulse.llm.pii_examples import seed_examples
+from repo_pulse.llm.pii_examples import EXAMPLES, seed_examples
+from repo_pulse.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, documents, odd_corpus
 
@@ -77,6 +78,18 @@ def test_no_rows_and_no_examples(spark):
     assert redact(documents(spark, [(1, "Mr. A a@b.c")]), untrained).first().text == "Mr. A [EMAIL]"
 
 
+def test_incomplete_and_overlong_spans_teach_what_the_sound_ones_do(spark):
+    def trained(*spans):
+        marked = [span and dict(zip(("kind", "start", "end"), span)) for span in spans]
+        plain = [(f"plain words {number}", None) for number in range(4)]
+        return train_tagger(small_table(spark, [("Vela", marked), (None, marked), *plain], EXAMPLES))
+
+    odd = trained(None, (None, 0, 4), ("ip", None, 4), ("ip", 0, None), ("name", -99, 99))
+    assert np.allclose(odd.emissions, trained(("name", 0, 4)).emissions, atol=1e-3)
+    with pytest.raises(ValueError, match="'street' is not one of"):
+        trained(("street", 0, 4))
+
+
 def test_viterbi_and_marginals_equal_trying_every_path():
     generator, lengths = np.random.default_rng(16), np.array([3, 1, 5, 2, 5])
     model = Crf(generator.normal(size=(9, 3)), generator.normal(size=(3, 3)))
