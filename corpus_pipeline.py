@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns of the
-documents. Run it with ``spark-submit corpus_pipeline.py DATA_DIR TARGET``.
+documents, whatever further ones they have. Every stage reads texts of any length whole, and gives
+no rows for no rows. Run it with ``spark-submit corpus_pipeline.py DATA_DIR TARGET``.
 """
 
 from __future__ import annotations
@@ -22,22 +23,34 @@ from repo_pulse.sources.storage import work_folder, write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the labelled ones, rejects."""
+    """Drop the documents that the classifier, trained on the labelled ones, rejects.
+
+    A null text is judged as an empty one, and repeated rows alike. Without labels all rows stay.
+    """
     return keep_good(docs, quality_model(docs, sf_dir), QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id comes last. Null and wordless texts are copies of nothing; repeated rows stay once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Each row is judged by its text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. ``n_chars``, if there, is the new text's length."""
+    """Replace personal data by placeholders. ``n_chars``, if there, is the new text's length.
+
+    Every row stays. A null text stays null, and has a null length.
+    """
     redacted = redact(docs, train_tagger(seed_examples(spark)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -45,7 +58,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece of every document its place in a training sequence."""
+    """Tokenize, and give every piece of every document its place in a training sequence.
+
+    Every row is packed, whatever its id. A null or empty text is the end token alone.
+    """
     return training_pieces(docs)
 
 
@@ -62,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
 
     A stage's folder appears whole or not at all. So a run that is given the ``target`` of one that
-    was stopped goes on behind its last finished stage. Odd rows fare as each operator describes.
+    was stopped goes on behind its last finished stage.
     """
     folder = work_folder(spark, "corpus", target)
     docs = read_table(spark, sf_dir, "documents")
