@@ -4,10 +4,11 @@ Items fall into classes by length, and each class has a window of nearly their s
 fingerprinted at a stride and items at every offset, so a verbatim copy always has a window with
 exactly an item's fingerprint, and a lightly edited one most likely has one close to it. Two
 fingerprints within ``radius`` bits differ by at most a quarter of that in one of their four blocks
-(multi-index hashing: Norouzi, Punjani and Fleet, CVPR 2012). The index lists those variants of the
-items' blocks, so a join on blocks finds all such pairs. The passage that then lines up with the
-item is verified by its exact weighted Jaccard similarity on shingles, from the first shingle that
-they share to the last. So a shortened copy scores the same whatever text surrounds it.
+(multi-index hashing: Norouzi, Punjani and Fleet, CVPR 2012). The index lists each fingerprint of an
+item under all those variants of its blocks, so a join on blocks finds all such pairs. The passage
+that then lines up with the item is verified by its exact weighted Jaccard similarity on shingles,
+from the first shingle that they share to the last. So a shortened copy scores the same whatever
+text surrounds it.
 
 The corpus is never shuffled: fingerprints are computed and looked up within the scan.
 """
@@ -36,7 +37,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     min_similarity: float = 0.75,
     radius: int = 7,
-    index_rows: int = 1_000_000,
+    index_entries: int = 8_000_000,
 ) -> DataFrame:
     """``doc_id``, ``row_key``, ``item_id``, first word ``start`` and ``similarity`` of each find.
 
@@ -47,8 +48,8 @@ def find_benchmark_passages(
     Items with the same words count once, under their least id. Repeated rows are reported once,
     ids may be null, texts of any length are searched whole, and further columns are ignored.
 
-    The index is broadcast in parts of about ``index_rows``, each with its own scan of the corpus.
-    A smaller ``radius`` makes the index smaller and finds fewer edited copies.
+    The index is broadcast in parts of about ``index_entries`` of eight bytes, each part with its
+    own scan of the corpus. A smaller ``radius`` makes it smaller and finds fewer edited copies.
     """
     if not 0 <= radius < 12:
         raise ValueError("radius must be 0 to 11")
@@ -62,23 +63,20 @@ def find_benchmark_passages(
     )
     items = stored(items, "items")
     widths = [row[0] for row in items.select("item_width").distinct().collect()] or [max(STRIDES)]
-    index = _fingerprints(items, dict.fromkeys(widths, 1)).where("width = item_width")
-    index = index.selectExpr("item", "width", "start", "fingerprint", "size(words) AS item_words")
-    block_radius = radius * BLOCK_BITS // 64
-    flips = (bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= block_radius)
-    index = (
-        _blocks(stored(index, "item-windows"))
-        .withColumn("flip", each_of(flips))
-        .selectExpr("block ^ flip", "item", "item_words", "start", "fingerprint")
-        .toDF("block", "item", "item_words", "offset", "item_fingerprint")
+    windows = (
+        _fingerprints(items, dict.fromkeys(widths, 1))
+        .where("width = item_width")
+        .selectExpr("item", "size(words) AS item_words", "width", "start AS offset", "fingerprint")
     )
+    windows = stored(windows, "item-windows")
 
     corpus = _with_words(texts_of(docs).select("*", row_key()))
     probes = _blocks(_fingerprints(corpus, {width: STRIDES[width] for width in widths}))
-    parts = max(1, -(-index.count() // index_rows))
+    entries = windows.count() * (64 // BLOCK_BITS) * len(_flips(radius))
+    parts = max(1, -(-entries // index_entries))
     part_of = F.pmod(F.xxhash64("item", "offset"), parts)
     candidates = union_all(
-        stored(_passages(probes, index.where(part_of == part), radius), "candidates")
+        stored(_passages(probes, windows.where(part_of == part), radius), "candidates")
         for part in range(parts)
     )
     return _with_similarity(candidates, items).where(F.col("similarity") >= min_similarity)
@@ -155,12 +153,36 @@ def _blocks(windows: DataFrame) -> DataFrame:
     return places.withColumn("block", F.expr(key))
 
 
-def _passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The words of a document that line up with an item, for each fingerprint close to its own."""
+def _flips(radius: int) -> list[int]:
+    """The ways in which the closest blocks of two fingerprints within ``radius`` can differ."""
+    block_radius = radius * BLOCK_BITS // 64
+    return [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= block_radius]
+
+
+def _index(windows: DataFrame, radius: int) -> DataFrame:
+    """For each ``block``, the fingerprints of ``windows`` that are ``listed`` under it."""
+    return (
+        _blocks(windows.select("width", "fingerprint").distinct())
+        .withColumn("flip", each_of(_flips(radius)))
+        .selectExpr("block ^ flip AS block", "fingerprint")
+        .repartition("block")  # Partial lists would be no smaller than their rows.
+        .groupBy("block")
+        .agg(F.collect_list("fingerprint").alias("listed"))
+    )
+
+
+def _passages(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+    """The words of a document that line up with an item, for each fingerprint close to its own.
+
+    The index holds fingerprints alone. Only the few that are close are traced to their items.
+    """
     passage = "array_join(slice(words, first + 1, start - offset + item_words - first), ' ')"
+    owners = windows.withColumnRenamed("fingerprint", "item_fingerprint")
     return (
-        probes.join(F.broadcast(index), "block")
+        probes.join(F.broadcast(_index(windows, radius)), "block")
+        .withColumn("item_fingerprint", F.explode("listed"))
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+        .join(F.broadcast(owners), ["width", "item_fingerprint"])
         .withColumn("first", F.expr("greatest(start - offset, 0)"))
         .selectExpr("doc_id", "row_key", "item", "first AS start", f"{passage} AS passage")
     )

@@ -40,7 +40,8 @@ def test_every_verbatim_copy_is_found_and_odd_rows_are_clean(spark):
     both = (None, f"{items[1]}, {items[2]}")
     rows = [*odd_corpus(), *enumerate(planted, start=1000), both, both]
     listed = [*enumerate(items), (0, items[0]), (20, None), (21, ""), (None, "one two")]
-    report = contamination_report(documents(spark, rows), benchmark(spark, listed), index_rows=5000)
+    docs = documents(spark, rows)
+    report = contamination_report(docs, benchmark(spark, listed), index_entries=5000)
     assert bag(report) == bag(
         [(doc_id, False, 0, 0.0) for doc_id, _ in odd_corpus()]
         + [(1000 + number, True, 1, 1.0) for number in range(len(planted))]
