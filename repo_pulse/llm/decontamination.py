@@ -30,6 +30,7 @@ STRIDES = {31: 8, 16: 6, 8: 5, 4: 2}
 # Each fingerprint is the majority of this many votes, which the window's words cast in turn.
 VOTES = 31
 BLOCK_BITS = 16
+BLOCKS, BLOCK_MASK = 64 // BLOCK_BITS, (1 << BLOCK_BITS) - 1
 
 
 def find_benchmark_passages(
@@ -72,7 +73,7 @@ def find_benchmark_passages(
 
     corpus = _with_words(texts_of(docs).select("*", row_key()))
     probes = _blocks(_fingerprints(corpus, {width: STRIDES[width] for width in widths}))
-    entries = windows.count() * (64 // BLOCK_BITS) * len(_flips(radius))
+    entries = windows.count() * BLOCKS * len(_flips(radius))
     parts = max(1, -(-entries // index_entries))
     part_of = F.pmod(F.xxhash64("item", "offset"), parts)
     candidates = union_all(
@@ -147,7 +148,7 @@ def _fingerprints(rows: DataFrame, strides: Mapping[int, int]) -> DataFrame:
 
 def _blocks(windows: DataFrame) -> DataFrame:
     """A row for each block of a fingerprint, keyed by its bits, its place and the width."""
-    bits = f"(shiftright(fingerprint, place) & {(1 << BLOCK_BITS) - 1})"
+    bits = f"(shiftright(fingerprint, place) & {BLOCK_MASK})"
     key = f"{bits} | shiftleft(place | shiftleft(width, 6), {BLOCK_BITS})"
     places = windows.withColumn("place", each_of(range(0, 64, BLOCK_BITS)))
     return places.withColumn("block", F.expr(key))
@@ -155,8 +156,7 @@ def _blocks(windows: DataFrame) -> DataFrame:
 
 def _flips(radius: int) -> list[int]:
     """The ways in which the closest blocks of two fingerprints within ``radius`` can differ."""
-    block_radius = radius * BLOCK_BITS // 64
-    return [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= block_radius]
+    return [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= radius // BLOCKS]
 
 
 def _index(windows: DataFrame, radius: int) -> DataFrame:
@@ -174,14 +174,21 @@ def _index(windows: DataFrame, radius: int) -> DataFrame:
 def _passages(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
     """The words of a document that line up with an item, for each fingerprint close to its own.
 
-    The index holds fingerprints alone. Only the few that are close are traced to their items.
+    The index holds fingerprints alone. Only the few that are close are traced to their items, and
+    a pair that meets in several blocks counts in the first of them.
     """
+    first_meeting = " ".join(
+        f"WHEN bit_count(shiftright(difference, {place}) & {BLOCK_MASK}) <= {radius // BLOCKS}"
+        f" THEN {place}"
+        for place in range(0, 64, BLOCK_BITS)
+    )
     passage = "array_join(slice(words, first + 1, start - offset + item_words - first), ' ')"
     owners = windows.withColumnRenamed("fingerprint", "item_fingerprint")
     return (
         probes.join(F.broadcast(_index(windows, radius)), "block")
         .withColumn("item_fingerprint", F.explode("listed"))
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+        .withColumn("difference", F.expr("fingerprint ^ item_fingerprint"))
+        .where(f"bit_count(difference) <= {radius} AND place = CASE {first_meeting} END")
         .join(F.broadcast(owners), ["width", "item_fingerprint"])
         .withColumn("first", F.expr("greatest(start - offset, 0)"))
         .selectExpr("doc_id", "row_key", "item", "first AS start", f"{passage} AS passage")
@@ -191,7 +198,7 @@ def _passages(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
 def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Compare each distinct passage with its item once, however many documents have it.
 
-    Most candidates are close by chance and share no shingle, so they go before any is weighed.
+    Most candidates are close by chance and share no shingle, so they go before any is grouped.
     """
 
     def shingles(words: str) -> str:
@@ -204,6 +211,8 @@ def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
 
     item_count = items.count()
     items = items.selectExpr("item", "item_id", f"array_distinct({shingles('words')}) AS wanted")
+    plausible = candidates.join(items, "item").where("exists(wanted, s -> contains(passage, s))")
+    candidates = stored(plausible.select(*candidates.columns).distinct(), "plausible")
     margins = f"{first_shared('present')} AS head", f"{first_shared('reverse(present)')} AS tail"
     trimmed = "array_distinct(slice(present, head, size(present) - head - tail + 2))"
     holders = items.select(F.explode("wanted").alias("shingle")).groupBy("shingle").count()
@@ -227,5 +236,5 @@ def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("item", "item_id", "passage")
         .agg(F.expr(f"sum(if(in_both, {weight}, 0)) / sum({weight}) AS similarity"))
     )
-    found = candidates.distinct().join(similarities, ["item", "passage"])
+    found = candidates.join(similarities, ["item", "passage"])
     return found.select("doc_id", "row_key", "item_id", "start", "similarity")
