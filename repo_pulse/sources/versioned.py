@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from repo_pulse.sources.storage import Location
 # rewriting stays in proportion to the changes.
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.25
-# Log files begin with their number, padded to this width so that they sort by name.
+# Log files are numbered from 0 without gaps, padded to this width so that they sort by name.
 NUMBER_WIDTH = 10
 
 CHANGE_FIELDS = [StructField("_change", IntegerType()), StructField("_deleted", BooleanType())]
@@ -56,23 +57,23 @@ class VersionedTable:
         self._buckets = buckets
         self._log = folder / "log"
         self._data = folder / "data"
+        self._writes_seen = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._last_entry() is not None
+        return self._writes() > 0
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished. A restarted job resumes from that."""
-        return self._last_entry(label) is not None
+    def ends_with(self, label: str) -> bool:
+        """Whether the last finished write has this label, so that a retry of it can be skipped."""
+        return any(entry["label"] == label for entry in islice(self._entries(), 1))
 
-    def version(self, label: str = "*") -> Version:
+    def version(self, label: str | None = None) -> Version:
         """The state after the last finished write, or the last with the given label."""
-        name = self._last_entry(label)
-        if name is None:
-            raise FileNotFoundError(f"no such version has been written to {self.folder}")
-        entry = json.loads((self._log / name).read_text())
-        schema, folders = StructType.fromJson(entry.pop("schema")), tuple(entry.pop("folders"))
-        return Version(schema, folders, **entry)
+        for entry in self._entries():
+            if label in (None, entry["label"]):
+                schema, folders = StructType.fromJson(entry["schema"]), tuple(entry["folders"])
+                return Version(schema, folders, entry["buckets"], entry["notes"])
+        raise FileNotFoundError(f"no such version has been written to {self.folder}")
 
     def notes(self) -> Mapping:
         """The notes of the last finished write, if there is one."""
@@ -190,8 +191,21 @@ class VersionedTable:
         rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_change")))
         return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
-    def _last_entry(self, label: str = "*") -> str | None:
-        return self._log.last_name(f"{'?' * NUMBER_WIDTH}-{label}.json")
+    def _writes(self) -> int:
+        """How many writes have finished. A stream's log grows for ever, so it is never listed."""
+        known, step = self._writes_seen, 1
+        while (self._log / _entry_name(known + step - 1)).exists():
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            if (self._log / _entry_name(known + step - 1)).exists():
+                known += step
+        self._writes_seen = known
+        return known
+
+    def _entries(self) -> Iterator[dict]:
+        """The log from its end backwards, read only as far as it is asked for."""
+        for number in reversed(range(self._writes())):
+            yield json.loads((self._log / _entry_name(number)).read_text())
 
     def _extended(
         self, version: Version, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -204,7 +218,9 @@ class VersionedTable:
         return replace(version, folders=(*version.folders, name))
 
     def _commit(self, version: Version, label: str) -> None:
-        entry = {**vars(version), "schema": version.schema.jsonValue()}
-        last = self._last_entry()
-        number = int(last[:NUMBER_WIDTH]) + 1 if last else 0
-        self._log.add_text(f"{number:0{NUMBER_WIDTH}}-{label}.json", json.dumps(entry))
+        entry = {**vars(version), "schema": version.schema.jsonValue(), "label": label}
+        self._log.add_text(_entry_name(self._writes()), json.dumps(entry))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:0{NUMBER_WIDTH}}.json"

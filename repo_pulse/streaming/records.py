@@ -38,7 +38,7 @@ class CurrentRecords:
 
     def take(self, batch: DataFrame, label: str) -> None:
         """Merge a batch of ``stream``, unless that is done. Only its own buckets are read."""
-        if self.table.has_label(label):
+        if self.table.ends_with(label):
             return
         with cached(self._last(batch.withColumn("digest", F.md5("data")))) as arrived:
             if not self.table.exists():

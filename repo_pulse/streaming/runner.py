@@ -65,7 +65,7 @@ def upsert_once(
     table: VersionedTable, rows: DataFrame, label: str, delete_where: str = "false"
 ) -> None:
     """Upsert what a batch gives, unless an earlier attempt at the batch did."""
-    if table.has_label(label):
+    if table.ends_with(label):
         # Spark saves the batch's state only as its rows are computed.
         rows.write.format("noop").mode("append").save()
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repo_pulse.sources import versioned
-from repo_pulse.sources.storage import shared_folder
+from repo_pulse.sources.storage import Location, shared_folder
 from repo_pulse.sources.tables import small_table
 from repo_pulse.sources.versioned import VersionedTable
 from tests.support import files_below, tuples
@@ -49,7 +50,25 @@ def test_a_write_that_dies_leaves_the_table_as_it_was(spark, folder):
     with pytest.raises(Exception, match="lost"):
         table.upsert(dying, "dying")
     assert tuples(table.read()) == [(1, 1)]
-    assert not table.has_label("dying")
+    assert not table.ends_with("dying")
+
+
+def test_the_end_of_a_long_log_is_found_by_a_few_probes(spark, folder, monkeypatch):
+    writer = VersionedTable(folder, ["key"])
+    writer.replace(pairs(spark, {1: 1}), "old")
+    (first,) = Path(folder.path, "log").glob("*.json")
+    for number in range(1, 3000):
+        first.with_stem(f"{number:010}").write_text(first.read_text())
+    writer.upsert(pairs(spark, {2: 2}), "new")
+    assert first.with_stem("0000003000").exists()
+
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    monkeypatch.setattr(Location, "_matches", lambda *_: pytest.fail("listed a folder"))
+    reader = VersionedTable(folder, ["key"])
+    assert (reader.ends_with("new"), reader.ends_with("old")) == (True, False)
+    assert tuples(reader.read()) == [(1, 1), (2, 2)]
+    assert len(probes) < 30
 
 
 def test_replacing_deletes_nothing_that_a_reader_may_hold(spark, folder):
