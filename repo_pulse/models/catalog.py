@@ -42,17 +42,22 @@ class Model(Relation):
     Attributes:
         inputs: The models and source tables that it reads, in the order ``query`` takes them.
         query: Takes the inputs and then the settings.
+        settings_used: The attributes of the settings that ``query`` reads.
         view_measures: For a view, the SQL of the columns that it adds to its one input.
         upkeep: If set, a build calls this in place of ``query``, to bring a stored table up to
             date, and publishes that table's own files.
         partitioned: Whether a build lays the fact out as ``plans.layout`` describes.
+        lazy: Whether a build leaves the published table as it is while the tables and settings
+            that it was made from are the same.
     """
 
     inputs: Sequence[str]
     query: Callable[..., DataFrame]
+    settings_used: Sequence[str] = ()
     view_measures: Sequence[str] = ()
     upkeep: Callable[[RawStore], VersionedTable] | None = None
     partitioned: bool = False
+    lazy: bool = False
 
     @property
     def kind(self) -> str:
@@ -134,6 +139,7 @@ DIM_CONTRIBUTORS = Model(
     description="One row per account that wrote a commit or a pull request, bots included.",
     inputs=["stg_commits", "stg_pull_requests"],
     query=marts.contributors,
+    settings_used=["active_since"],
     columns="""author_id author_login is_bot first_contribution_at last_contribution_at
         is_active""".split(),
     tests=primary_key("author_id")
@@ -168,6 +174,7 @@ FACT_ISSUES_MONTHLY = Model(
     description="Issue resolution health: issues opened and closed in each complete month.",
     inputs=["int_issues"],
     query=kpis.issue_resolution,
+    settings_used=["complete_months"],
     columns="month opened_count closed_count closed_to_opened_ratio ratio_mom_change".split(),
     tests=primary_key("month"),
 )
@@ -178,6 +185,7 @@ FACT_PULL_REQUESTS_MONTHLY = Model(
     description="Cycle time: the merges of each complete month, without drafts and bots.",
     inputs=["int_pull_requests"],
     query=kpis.cycle_time,
+    settings_used=["complete_months"],
     columns="month total_merged_prs avg_cycle_time_hours cycle_time_mom_change".split(),
     tests=primary_key("month"),
 )
@@ -188,6 +196,7 @@ MART_CONTRIBUTOR_CONCENTRATION = Model(
     description="How few people account for most merged pull requests of each finished quarter.",
     inputs=["fact_pull_requests"],
     query=marts.contributor_concentration,
+    settings_used=["finished_quarters", "concentration_pct"],
     columns="quarter total_quarter_prs total_contributors contributors_for_80pct".split(),
     tests=primary_key("quarter"),
 )
@@ -222,6 +231,7 @@ DIM_REPOSITORIES = Model(
     description="One row per repository that is listed or has records, with its totals.",
     inputs=["repositories", "stg_commits", "stg_pull_requests", "stg_issues"],
     query=marts.repositories,
+    settings_used=["now"],
     columns="""repo_id full_name main_language is_archived commit_count pr_count issue_count
         open_prs open_issues contributor_count last_contribution_at""".split(),
 )

@@ -209,18 +209,40 @@ def _publish(
             return MODELS[name].build(read, settings)
         return warehouse.table(name)
 
+    basis = _basis(model, warehouse, settings)
+    if basis and basis == warehouse.stored(model.name).notes():
+        warehouse.register(model)
+        log.info("%s is up to date", warehouse.full_name(model.name))
+        return
     if model.kind == "view":
         warehouse.publish_view(model)
     elif model.upkeep:
         warehouse.stored(model.name).follow(model.upkeep(activity.raw), model.columns)
         warehouse.register(model)
     elif model.name in LAYOUTS and (model.partitioned or warehouse.is_partitioned(model.name)):
-        publish_partitioned(LAYOUTS[model.name], model.build(read, settings), warehouse)
+        publish_partitioned(LAYOUTS[model.name], model.build(read, settings), warehouse, basis)
     else:
-        warehouse.publish(model, model.build(read, settings))
+        warehouse.publish(model, model.build(read, settings), notes=basis)
     log.info("published %s", warehouse.full_name(model.name))
 
 
+def _basis(model: Model, warehouse: Warehouse, settings: Settings) -> dict[str, object]:
+    """All that a lazy model's table follows from. It is empty if the model must be built anyway.
+
+    Every write makes a folder with a new name, so a table's folders stand for its rows.
+    """
+    if not model.lazy or model.kind == "view" or not MODELS.keys() >= set(model.inputs):
+        return {}
+    inputs = (MODELS[name] for name in model.inputs)
+    tables = (each.inputs[0] if each.kind == "view" else each.name for each in inputs)
+    return {
+        "inputs": {name: list(warehouse.stored(name).version().folders) for name in tables},
+        "settings": {name: repr(getattr(settings, name)) for name in model.settings_used},
+        "columns": list(model.columns),
+        "partitioned": model.partitioned,
+    }
+
+
 def _tested(model: Model, warehouse: Warehouse) -> Outcome:
     rows = warehouse.table(model.name)
     if not model.tests:

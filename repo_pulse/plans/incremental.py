@@ -66,7 +66,11 @@ class IncrementalStage:
 
 
 def staged_incrementally(models: Iterable[Model], warehouse: Warehouse) -> list[Model]:
-    """The models of a build, with staging that parses and writes only what is new."""
+    """The models of a build, with staging that parses and writes only what is new.
+
+    A mart is built again only if a table that it reads, or a setting that it uses, has changed.
+    After a change to the models' code, run a plain build.
+    """
 
     def synced(entity: Entity) -> Model:
         def upkeep(raw: RawStore) -> VersionedTable:
@@ -77,7 +81,7 @@ def staged_incrementally(models: Iterable[Model], warehouse: Warehouse) -> list[
         return replace(STAGED[entity], upkeep=upkeep)
 
     entities = {model: entity for entity, model in STAGED.items()}
-    return [synced(entities[model]) if model in entities else model for model in models]
+    return [synced(entities[m]) if m in entities else replace(m, lazy=True) for m in models]
 
 
 def _newer_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:

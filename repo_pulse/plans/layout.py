@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -34,7 +34,9 @@ def with_partitioned_facts(models: Iterable[Model]) -> list[Model]:
     return [replace(each, partitioned=True) if each.name in LAYOUTS else each for each in models]
 
 
-def publish_partitioned(fact: PartitionedFact, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def publish_partitioned(
+    fact: PartitionedFact, rows: DataFrame, warehouse: Warehouse, notes: Mapping | None = None
+) -> DataFrame:
     """Publish a fact partitioned by month and clustered by author. Undated rows are kept.
 
     Each file holds one sorted range of authors, so a lookup skips the others by their Parquet
@@ -43,7 +45,7 @@ def publish_partitioned(fact: PartitionedFact, rows: DataFrame, warehouse: Wareh
     order = ["partition_day", "author_id", "record_id"]
     dated = rows.withColumn("partition_day", F.trunc(utc_date(fact.time), "month"))
     clustered = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-    return warehouse.publish(fact.model, clustered, partition_by=["partition_day"])
+    return warehouse.publish(fact.model, clustered, partition_by=["partition_day"], notes=notes)
 
 
 def partition_totals(fact: PartitionedFact, published: DataFrame) -> DataFrame:

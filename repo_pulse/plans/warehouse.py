@@ -87,11 +87,15 @@ class Warehouse:
         (self.root / "audit" / name).add_text(f"{uuid.uuid4().hex}.json", lines)
 
     def publish(
-        self, relation: Relation, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        relation: Relation,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> DataFrame:
-        """Replace a table by ``rows``, and return it as published."""
+        """Replace a table by ``rows``, with the writer's ``notes``, and return it as published."""
         rows = rows.selectExpr(*relation.columns, *partition_by)
-        self.stored(relation.name).replace(rows, partition_by=partition_by)
+        self.stored(relation.name).replace(rows, partition_by=partition_by, notes=notes)
         self.register(relation)
         return self.table(relation.name)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUESTS
 from repo_pulse.models import kpis
 from repo_pulse.models.activity import Activity
-from repo_pulse.models.catalog import STAGED, with_upstream
+from repo_pulse.models.catalog import MODELS, STAGED, with_upstream
 from repo_pulse.plans import queries
 from repo_pulse.plans.build import build
 from repo_pulse.plans.incremental import (
@@ -18,6 +21,7 @@ from repo_pulse.plans.incremental import (
     restate,
     staged_incrementally,
 )
+from repo_pulse.plans.layout import with_partitioned_facts
 from repo_pulse.plans.warehouse import Warehouse
 from repo_pulse.settings import PINNED, utc
 from repo_pulse.sources.raw_store import ALL_LOADS, LoadWindow, RawStore
@@ -138,6 +142,34 @@ def test_an_incremental_build_writes_only_the_changed_rows(spark, data, folder):
         assert titles == [("1", None), ("2", "new")]
 
 
+def test_an_incremental_build_leaves_marts_alone_until_their_basis_changes(spark, data, folder):
+    data_dir, warehouse = data(raw_issues=[row(item(1, created_at="2026-03-02"))]), Warehouse(folder)
+    marts = ["fact_issues", "fact_issues_monthly"]
+    models = staged_incrementally(with_partitioned_facts(with_upstream(marts)), warehouse)
+
+    def rebuilt(now) -> list[str]:
+        before = files_below(folder.path)
+        build(Activity(spark, data_dir), warehouse, replace(PINNED, now=now), models)
+        new = files_below(folder.path).keys() - before.keys()
+        return [name for name in marts if any(name in path.parts for path in new)]
+
+    assert [rebuilt(utc(2026, 3, day)) for day in (15, 16)] == [marts, []]
+    assert rebuilt(utc(2026, 4, 1)) == ["fact_issues_monthly"]
+    assert tuples(warehouse.table("fact_issues"), "record_id") == [("1",)]
+    add_file(data_dir, "raw_issues", [row(item(2, created_at="2026-03-03"), "2026-04-01")])
+    assert rebuilt(utc(2026, 4, 1)) == marts
+    assert tuples(warehouse.table("fact_issues_monthly"), "opened_count") == [(2,)]
+
+
+def test_models_read_only_the_settings_that_they_declare(spark, empty_dir):
+    activity, built = Activity(spark, empty_dir), {}
+    for model in MODELS.values():
+        declared = SimpleNamespace(**{name: getattr(PINNED, name) for name in model.settings_used})
+        built[model.name] = model.build(
+            lambda name: built[name] if name in MODELS else activity.source(name), declared
+        )
+
+
 def test_a_restatement_updates_the_published_fact(spark, data, folder):
     data_dir, warehouse = data(raw_issues=[row(item(1, closed_at="2025-02-01"))]), Warehouse(folder)
     build(Activity(spark, data_dir), warehouse, PINNED, with_upstream(["fact_issues_monthly"]))
