@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ RATES = {
     "quarter_rate": "sum(if(age BETWEEN 1 AND 3, opened, 0)) / 3",
     "year_rate": "sum(if(age BETWEEN 1 AND 12, opened, 0)) / 12",
 }
+# A fit on this many repositories is trusted as much as the plain rate of the last quarter.
+PRIOR_REPOSITORIES = 30
 
 
 def forecast_issues(issues: DataFrame, origin: datetime, months: int) -> Trained:
@@ -28,6 +32,7 @@ def forecast_issues(issues: DataFrame, origin: datetime, months: int) -> Trained
 
     One repository's series is too short and sparse to fit on its own. So one regression over all
     of them learns how far recent rates carry on, from origins whose outcomes end by ``origin``.
+    The fewer repositories it had to learn from, the closer it stays to the last quarter's rate.
     The errors that are reported are sums of squares, for the forecast and for two baselines.
     """
     if months < 1:
@@ -53,12 +58,13 @@ def forecast_issues(issues: DataFrame, origin: datetime, months: int) -> Trained
     series = materialize(series, work_folder(issues.sparkSession, "issue-rates"))
     # Counts vary more as they grow, so without weights the largest repository would set the fit.
     training = series.where(f"origin < {final}").selectExpr(
-        *RATES, "explode(outcomes) AS opened_count", "1 / (1 + year_rate) AS weight"
+        "repo_id", *RATES, "explode(outcomes) AS opened_count", "1 / (1 + year_rate) AS weight"
     )
-    if training.isEmpty():
-        model = constant("year_rate")
+    if repositories := training.select("repo_id").distinct().count():
+        fitted = fit_linear(training, list(RATES), "opened_count", weightCol="weight")
+        model = _shrunk(fitted, trust=repositories / (repositories + PRIOR_REPOSITORIES))
     else:
-        model = fit_linear(training, list(RATES), "opened_count", weightCol="weight")
+        model = constant("quarter_rate")
 
     forecast = model.transform(series.where(f"origin = {final}")).selectExpr(
         "repo_id",
@@ -75,3 +81,9 @@ def forecast_issues(issues: DataFrame, origin: datetime, months: int) -> Trained
         "repo_id", month_at(f"{final} + ahead").alias("month"), "opened_count", "forecast_count"
     )
     return Trained(model, predictions, quality.first().asDict())
+
+
+def _shrunk(fitted: PipelineModel, trust: float) -> PipelineModel:
+    blend = f"quarter_rate + {trust}D * (prediction - quarter_rate) AS prediction"
+    stage = SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {blend} FROM __THIS__")
+    return PipelineModel([*fitted.stages, stage])
