@@ -59,11 +59,18 @@ def similarity_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
-    """One whole row of each group of ``similarity_groups``: the one with the least id."""
+    """One whole row of each group of ``similarity_groups``: the one with the least id.
+
+    The rows to keep are picked by one join. Only those that the table holds several times, with
+    the same id and text, are then grouped to leave one of each.
+    """
+    key, rows = ["row_key", "doc_id"], wrapped(docs)
     groups = _groups(docs, percent, shingle_words, None)
-    heads = stored(groups.select("head.doc_id", "head.row_key").distinct(), "heads")
-    rows = wrapped(docs).dropDuplicates(["row_key", "doc_id"])
-    return join_by_row(rows, heads, "semi").select("row.*")
+    heads = groups.where("row_key = head.row_key AND doc_id <=> head.doc_id")
+    heads = stored(heads.groupBy(*key).count(), "heads")
+    single = join_by_row(rows, heads.where("count = 1"), "semi")
+    repeated = join_by_row(rows, stored(heads.where("count > 1"), "repeated-heads"), "semi")
+    return single.union(repeated.dropDuplicates(key)).select("row.*")
 
 
 def cheapest_boundary(sizes: Sequence[tuple[int, int, float]]) -> int:
@@ -108,7 +115,7 @@ class Tile(NamedTuple):
 
 
 def _groups(docs: DataFrame, percent: int, shingle_words: int, boundary: int | None) -> DataFrame:
-    """Per row its size, its links and ``head``: id and key of the first row of its group."""
+    """Per row its key, size, links and ``head``: id and key of the first row of its group."""
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be 1 to 100, and shingle_words positive")
     texts = texts_of(docs).select("*", row_key())
@@ -144,6 +151,7 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, boundary: int | N
     heads = labelled.groupBy("component").agg(F.min("first_row").alias("head"))
     return rows.join(join_totals(labelled, heads, "component"), "digest", "left").select(
         "doc_id",
+        "row_key",
         "n_shingles",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("head", itself).alias("head"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -14,6 +15,7 @@ from repo_pulse.llm.jaccard import (
 )
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, documents, edited, odd_corpus, prose
+from tests.support import plan_of
 
 
 def test_odd_rows_a_group_of_several_tiles_and_the_threshold(spark):
@@ -50,5 +52,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(found) == bag((*row, *CLASHING) for row in kept)
 
 
+def test_rows_that_do_not_repeat_are_kept_without_being_grouped(spark):
+    found = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A B"), (3, "c")]))
+    assert sorted(row.doc_id for row in found.collect()) == [1, 3]
+    final_plan = plan_of(found).partition("== Initial Plan ==")[0]
+    assert not re.search(r"Aggregate|Sort|ShuffleQueryStage", final_plan)
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
