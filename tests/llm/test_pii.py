@@ -82,7 +82,8 @@ def test_incomplete_and_overlong_spans_teach_what_the_sound_ones_do(spark):
     def trained(*spans):
         marked = [span and dict(zip(("kind", "start", "end"), span)) for span in spans]
         plain = [(f"plain words {number}", None) for number in range(4)]
-        return train_tagger(small_table(spark, [("Vela", marked), (None, marked), *plain], EXAMPLES))
+        rows = [("Vela", marked), (None, marked), *plain]
+        return train_tagger(small_table(spark, rows, EXAMPLES))
 
     odd = trained(None, (None, 0, 4), ("ip", None, 4), ("ip", 0, None), ("name", -99, 99))
     assert np.allclose(odd.emissions, trained(("name", 0, 4)).emissions, atol=1e-3)
