@@ -143,8 +143,8 @@ def test_an_incremental_build_writes_only_the_changed_rows(spark, data, folder):
 
 
 def test_an_incremental_build_leaves_marts_alone_until_their_basis_changes(spark, data, folder):
-    data_dir, warehouse = data(raw_issues=[row(item(1, created_at="2026-03-02"))]), Warehouse(folder)
-    marts = ["fact_issues", "fact_issues_monthly"]
+    data_dir = data(raw_issues=[row(item(1, created_at="2026-03-02"))])
+    warehouse, marts = Warehouse(folder), ["fact_issues", "fact_issues_monthly"]
     models = staged_incrementally(with_partitioned_facts(with_upstream(marts)), warehouse)
 
     def rebuilt(now) -> list[str]:

@@ -155,7 +155,8 @@ def test_volume_forecast(spark, data_dir, large_dir, folder):
 def test_one_past_surge_does_not_multiply_the_forecast(spark):
     opened = {"2025-01": 1, **{f"2025-0{month}": 40 for month in range(3, 9)}}
     rows = [(1, at(f"{month}-05")) for month, count in opened.items() for _ in range(count)]
-    issues = small_table(spark, [*rows, (2, at("2024-04-05"))], "repo_id long, created_at timestamp")
+    rows.append((2, at("2024-04-05")))
+    issues = small_table(spark, rows, "repo_id long, created_at timestamp")
     forecast = forecast_issues(issues, utc(2025, 9), 6).predictions
     assert all(20 < guess < 400 for (guess,) in tuples(forecast, "forecast_count"))
     assert forecast.count() == 6
