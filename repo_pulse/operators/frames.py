@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from repo_pulse.entities import Entity
 
+# The 64-bit words of a Bloom filter. With a million keys in it, about 1 % of all others pass.
+FILTER_WORDS = 2**18
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -60,6 +63,20 @@ def join_totals(
     return rows.join(totals.hint("rebalance"), on, how)
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and a few others, for an exact join to sort out.
+
+    ``rows`` are not shuffled: the keys are broadcast as a Bloom filter, whose size is bounded
+    however many they are. The columns in ``on`` must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (40, 46, 52))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are computed again."""

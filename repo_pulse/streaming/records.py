@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repo_pulse.operators.frames import cached
+from repo_pulse.operators.frames import cached, possible_matches
 from repo_pulse.operators.snapshots import last_snapshots
 from repo_pulse.sources.tables import Feed
 from repo_pulse.sources.versioned import VersionedTable
@@ -65,10 +65,12 @@ class CurrentRecords:
         first, last = tied.agg(F.min(loads), F.max(loads)).first()
         if first is None:
             return clear
-        again = (
-            self.snapshots(self.feed.table)
-            .where(f"loaded_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-            .withColumn("digest", F.md5("data"))
-            .join(tied, tied.columns, "semi")
-        )
-        return clear.unionByName(self._last(again))
+        in_span = f"loaded_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+
+        def read_tied(table: str) -> DataFrame:
+            # A few ties can span all loads, whose other payloads must not be parsed or shuffled.
+            raw = self.feed.table(table).where(in_span)
+            return possible_matches(raw, tied, ["record_id", "loaded_at"])
+
+        again = self.snapshots(read_tied).withColumn("digest", F.md5("data"))
+        return clear.unionByName(self._last(again.join(tied, tied.columns, "semi")))

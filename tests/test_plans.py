@@ -12,7 +12,7 @@ from repo_pulse.ingest import queries as ingest
 from repo_pulse.models import kpis, staging
 from repo_pulse.models import queries as models
 from repo_pulse.models.catalog import RAW_TESTS
-from repo_pulse.operators.frames import join_totals
+from repo_pulse.operators.frames import join_totals, possible_matches
 from repo_pulse.quality import queries as quality
 from repo_pulse.quality.data_tests import run_tests
 from repo_pulse.settings import PINNED
@@ -55,6 +55,16 @@ def test_payloads_are_parsed_once_and_nothing_must_be_broadcast(spark, messy_dir
     assert sum(f"Generate {number}" in tree for number in parses) == LAZY_QUERIES[query]
 
 
+def test_a_million_keys_narrow_rows_without_loss_or_a_shuffle_of_them(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(2_000_000).selectExpr("id", "string(id) AS data")
+    narrowed = possible_matches(rows, spark.range(0, 2_000_000, 2), ["id"])
+    assert narrowed.columns == rows.columns
+    assert narrowed.where("id % 2 = 0").count() == 1_000_000
+    assert narrowed.where("id % 2 = 1").count() < 10_000
+    assert not re.search(r"Exchange\nInput.*data#", plan_of(narrowed))
+
+
 def test_freshness_reads_no_payloads(spark, messy_dir):
     assert "data:string" not in plan_of(quality.source_freshness(spark, messy_dir))
 

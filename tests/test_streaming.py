@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repo_pulse.entities import ISSUES, PULL_REQUESTS
+from repo_pulse.models import staging
 from repo_pulse.sources.raw_store import RawStore
 from repo_pulse.sources.tables import Feed
 from repo_pulse.sources.versioned import VersionedTable
@@ -131,6 +132,29 @@ def test_ties_across_batches_go_by_payloads_that_are_not_kept(spark, data, folde
     assert folder.size() < 100_000
 
 
+def test_only_tied_payloads_are_parsed_again(spark, data, folder, monkeypatch):
+    def authored(sha, number, loaded):
+        return row(commit(sha, author=user(number)), loaded)
+
+    untied = [authored(f"c{number}", 9, "2025-04-01") for number in range(200)]
+    first = [authored("a", 1, "2025-03-01"), authored("b", 4, "2025-05-01")]
+    second = [authored("a", 2, "2025-03-01"), authored("b", 3, "2025-05-01")]
+    data_dir = data(raw_commits=[*first, *untied], raw_pull_requests=[row(item(1), "2025-04-01")])
+    queries.stream_dim_contributors(spark, data_dir, folder.path)
+    add_file(data_dir, "raw_commits", second)
+    snapshots, parsed = staging.snapshots, []
+
+    def watched(raw, entity):
+        if not raw.isStreaming:
+            parsed.extend(tuples(raw, "record_id"))
+        return snapshots(raw, entity)
+
+    monkeypatch.setattr(staging, "snapshots", watched)
+    dimension = queries.stream_dim_contributors(spark, data_dir, folder.path)
+    assert not differences(dimension, stated("stream_dim_contributors", data_dir))
+    assert parsed == [("a",), ("a",), ("b",), ("b",)]
+
+
 def test_a_batch_of_one_record_reads_one_bucket(spark, data, folder, monkeypatch):
     data_dir = data(raw_pull_requests=[row(item(number)) for number in range(1, 60)])
     queries.stream_stg_pull_requests(spark, data_dir, folder.path)
