@@ -33,6 +33,7 @@ def forecast_issues(issues: DataFrame, origin: datetime, months: int) -> Trained
     One repository's series is too short and sparse to fit on its own. So one regression over all
     of them learns how far recent rates carry on, from origins whose outcomes end by ``origin``.
     The fewer repositories it had to learn from, the closer it stays to the last quarter's rate.
+    With nothing to learn from, the forecast is the last year's rate.
     The errors that are reported are sums of squares, for the forecast and for two baselines.
     """
     if months < 1:
@@ -64,7 +65,7 @@ def forecast_issues(issues: DataFrame, origin: datetime, months: int) -> Trained
         fitted = fit_linear(training, list(RATES), "opened_count", weightCol="weight")
         model = _shrunk(fitted, trust=repositories / (repositories + PRIOR_REPOSITORIES))
     else:
-        model = constant("quarter_rate")
+        model = constant("year_rate")
 
     forecast = model.transform(series.where(f"origin = {final}")).selectExpr(
         "repo_id",
