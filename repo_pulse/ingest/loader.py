Reuse what daily_release has already staged and counted

Symptom: daily_release read its tables many times over, and a first release parsed and shuffled every stored payload in both of its builds.
Evidence: On 0.11 GB, the second staging shuffled 211 MB. Marks after the load, freshness and the final row counts each read about 1.4 million rows, much of it to find what the run already knew.
Fix: A first release merges only the later loads into the tables it has just staged. Marks add the appended rows of a new day, both freshness levels share one scan, and models and views are reported with the counts from their tests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1433 -> 1150 s, shuffle 4.80 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.94 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 5219 -> 3826 s, shuffle 29.10 -> 19.85 GB, spill 0.00 -> 0.00 GB, read 25.56 -> 23.66 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1432 -> 1031 s, shuffle 4.74 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.84 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -63,11 +63,12 @@ def load_pages(
 
     def conclude(entity: Entity) -> Load:
         marks, items = judged[entity]
-        return Load(marks, stored_totals(store, entity), items)
+        return Load(marks, stored_totals(store, entity, appended=appended[entity]), items)
 
     judged = side_by_side(store.spark, judge, entities)
+    appended = {}
     for entity, (_, items) in judged.items():
-        _append_news(items, entity, store, run)
+        appended[entity] = _append_news(items, entity, store, run)
     return side_by_side(store.spark, conclude, entities)
 
 
@@ -159,9 +160,11 @@ def _judged_items(pages: DataFrame, entity: Entity, marks: DataFrame, start: dat
     )
 
 
-def _append_news(items: DataFrame, entity: Entity, store: RawStore, run: LoadRun) -> None:
+def _append_news(items: DataFrame, entity: Entity, store: RawStore, run: LoadRun) -> dict[str, int]:
+    """Append the new items, and return their number by load day."""
     counts = items.where("is_new").selectExpr("count_if(NOT is_stray)", "count_if(is_stray)")
     appended, strays = counts.first()
     if appended:
         store.append(entity, items.where(IS_APPENDED), run)
     log.info("%s: appended %d rows, dropped %d of another kind", entity.table, appended, strays)
+    return {run.loaded_at.date().isoformat(): appended} if appended else {}

@@ -30,24 +30,35 @@ def all_dated(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return by_entity({entity: dated(rows, entity) for entity, rows in raw.items()})
 
 
-def stored_totals(store: RawStore, entity: Entity, keep: bool = True) -> DataFrame:
+def stored_totals(
+    store: RawStore, entity: Entity, keep: bool = True, appended: Mapping[str, int] | None = None
+) -> DataFrame:
     """A raw table's ``stored_rows`` and their ``newest_date``, by ``repo_id``.
 
     Finding the dates takes a parse of every payload, which would dwarf a load. So the totals are
     kept beside the table with the rows per load day that they cover, and only the days that have
     grown since are parsed. Without ``keep``, kept totals are used but nothing is written.
+
+    The table's writer may give the rows per load day that it has ``appended`` since its last call.
+    If those days are new, their rows are added to the totals and the table is not counted again.
     """
     kept = VersionedTable(store.root / "marks" / entity.name)
     covered, exists = kept.notes(), kept.exists()
-    days = store.rows_by_day(entity) if keep or exists else {}
+    only_new_days = appended is not None and bool(covered) and covered.keys().isdisjoint(appended)
+    if only_new_days:
+        days = {**covered, **appended}
+    else:
+        days = store.rows_by_day(entity) if keep or exists else {}
     if exists and days == covered:
         return kept.read()
     # The table is listed after it was counted, so the totals cover at least the counted rows.
     rows = store.read(entity)
     if exists and all(days.get(day, 0) >= count for day, count in covered.items()):
         grown = _as_totals(store.read(entity, ALL_LOADS.changed(covered, days)), entity)
-        dates = kept.read().union(grown).drop("stored_rows")
-        parts = union_all([rows.selectExpr("repo_id", "1L AS stored_rows"), dates])
+        parts = kept.read().union(grown)
+        if not only_new_days:
+            dates = parts.drop("stored_rows")
+            parts = union_all([rows.selectExpr("repo_id", "1L AS stored_rows"), dates])
     else:
         parts = _as_totals(rows, entity)
     totals = parts.groupBy("repo_id").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from repo_pulse.entities import COMMITS, ISSUES, PULL_REQUEST_DETAILS, PULL_REQUESTS, Entity
 from repo_pulse.functions.accounts import IS_BOT, author_fields
 from repo_pulse.functions.payload import Field, array_length, count, json_text, text, time
+from repo_pulse.operators.frames import union_all
 from repo_pulse.operators.snapshots import last_snapshots, typed_snapshots
 
 FIELDS = {
@@ -69,6 +70,14 @@ def stage(raw: DataFrame, entity: Entity, **extra: Field) -> DataFrame:
     return last_snapshots(snapshots(raw, entity, **extra))
 
 
+def restage(staged: DataFrame, later: DataFrame, entity: Entity) -> DataFrame:
+    """A published ``staged`` table, brought up to date by all raw rows from some load time on.
+
+    Published rows have no load time, so every snapshot in ``later`` comes after them.
+    """
+    return last_snapshots(union_all([snapshots(later, entity), staged]), columns=staged.columns)
+
+
 def stage_fields(raw: DataFrame, entity: Entity, *names: str) -> DataFrame:
     """``stage`` with only the named fields and no flags. The parser skips all else."""
     return last_snapshots(typed_snapshots(raw, {name: FIELDS[entity][name] for name in names}))

@@ -99,6 +99,10 @@ def build_gated(
         if blocked.intersection(model.inputs):
             return Outcome(model.name, "skipped")
         _publish(model, activity, warehouse, settings)
+        counts = {outcome.relation_name: outcome.row_count for outcome in outcomes}
+        if model.kind == "view" and not model.tests and model.inputs[0] in counts:
+            # A view only adds columns to its input, whose rows have just been counted.
+            return Outcome(model.name, "passed", 0, counts[model.inputs[0]])
         return _tested(model, warehouse)
 
     outcomes = []

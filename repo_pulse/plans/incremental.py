@@ -84,6 +84,25 @@ def staged_incrementally(models: Iterable[Model], warehouse: Warehouse) -> list[
     return [synced(entities[m]) if m in entities else replace(m, lazy=True) for m in models]
 
 
+def staged_since(
+    models: Iterable[Model], warehouse: Warehouse, raw: RawStore, since: datetime
+) -> list[Model]:
+    """The models of a build whose published staged tables cover all loads before ``since``.
+
+    A record's latest load decides its state, so only the loads from ``since`` on are parsed.
+    """
+
+    def topped_up(entity: Entity) -> Model:
+        def query(*_: object) -> DataFrame:
+            staged = warehouse.table(STAGED[entity].name)
+            return staging.restage(staged, raw.read(entity, LoadWindow(since)), entity)
+
+        return replace(STAGED[entity], query=query)
+
+    entities = {model: entity for entity, model in STAGED.items()}
+    return [topped_up(entities[m]) if m in entities else m for m in models]
+
+
 def _newer_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The later row of each record, with the earlier first load. A run read again wins."""
     record = Window.partitionBy("record_id")

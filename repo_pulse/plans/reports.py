@@ -85,16 +85,22 @@ def row_counts(warehouse: Warehouse, relations: Sequence[Relation], name: str) -
 
 
 def release_report(warehouse: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The stored freshness and outcomes of the latest release, beside two ``row_counts``."""
+    """The stored freshness and outcomes of the latest release, beside two ``row_counts``.
+
+    ``after`` needs only the raw tables. A rebuilt model was counted as published when it was
+    tested, and a skipped one still has the rows that it had before.
+    """
     outcomes = (warehouse.audit_table(name).read() for name in ("source_results", "run_results"))
     ages = warehouse.audit_table("freshness").read().where("repo_id IS NULL")
     ages = ages.selectExpr("concat('raw_', entity) AS relation_name", "status AS freshness")
     return (
         union_all(outcomes)
         .join(ages, "relation_name", "left")
-        .select("relation_name", "freshness", "status", "failed_tests")
+        .select("relation_name", "freshness", "status", "failed_tests", "row_count")
         .join(before, "relation_name")
-        .join(after, "relation_name")
+        .join(after, "relation_name", "left")
+        .withColumn("rows_after", F.coalesce("rows_after", "row_count", "rows_before"))
+        .drop("row_count")
     )
 
 

@@ -32,11 +32,17 @@ def freshness(
     if warn_after_hours > error_after_hours:
         raise ValueError("the warning limit must not lie above the error limit")
     names = [entity.name for entity in raw]
-    loads = by_entity(raw)
-    latest = F.max("loaded_at").alias("last_loaded_at")
+    latest = F.max("last_loaded_at").alias("last_loaded_at")
+    rows = by_entity(raw).withColumnRenamed("loaded_at", "last_loaded_at")
+    loads = rows.groupBy("repo_id", "entity").agg(latest)
     live = repositories.where("NOT is_archived").select("repo_id", each_of(names).alias("entity"))
-    by_repository = live.join(
-        loads.groupBy("repo_id", "entity").agg(latest), ["repo_id", "entity"], "left"
+    # Rows without a repository count only for the whole table. The null-safe join leaves them in
+    # ``loads``, so that both levels share one scan.
+    same_key = F.expr("live.repo_id <=> loads.repo_id AND live.entity = loads.entity")
+    by_repository = (
+        live.alias("live")
+        .join(loads.alias("loads"), same_key, "left")
+        .selectExpr("live.*", "if(live.repo_id IS NULL, NULL, last_loaded_at) AS last_loaded_at")
     )
     overall = completed(loads.groupBy("entity").agg(latest), [], "entity", names)
     age = whole_hours("last_loaded_at", now)

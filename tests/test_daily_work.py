@@ -7,14 +7,17 @@ import json
 import pytest
 
 from repo_pulse.cli import main
+from repo_pulse.entities import ISSUES
 from repo_pulse.ingest.queries import load_pull_request_details
+from repo_pulse.models import staging
+from repo_pulse.plans import reports
 from repo_pulse.plans.build import BuildFailed
 from repo_pulse.plans.queries import daily_release, warehouse_catalog
 from repo_pulse.plans.warehouse import Warehouse
-from repo_pulse.quality.queries import odd_fact_trace
+from repo_pulse.quality.queries import odd_fact_trace, source_freshness
 from repo_pulse.settings import utc
-from tests.builders import at, commit, item, page, response, row, user, write_folder
-from tests.support import files_below, tuples
+from tests.builders import at, commit, item, page, repository, response, row, user, write_folder
+from tests.support import differences, files_below, tuples
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +60,71 @@ def test_a_release_holds_back_only_what_depends_on_a_failure(spark, released):
     assert all(map(Warehouse.at(spark, target).is_partitioned, facts))
 
 
+def test_a_first_release_stages_and_counts_the_stored_rows_once(spark, data, folder, monkeypatch):
+    def listed(number):
+        return item(number, title="listed", updated_at="2025-02-01")
+
+    stored = [row(item(number, title="stored")) for number in (1, 2, 2)]
+    # The payload that is cut off is made up for the test.
+    stored += [row('{"id": 3', record=3), row(item(4, title="ahead"), "2030-01-01")]
+    stored += [row(item(5, title="same instant"), "2026-03-15 12:00")]
+    data_dir = data(
+        raw_issues=stored,
+        raw_commits=[{**row(commit("a"), "2026-03-14"), "record_id": None}] * 2,
+        api_pages=[page("issues", list(map(listed, (1, 4, 5, 6, 6))))],
+    )
+    snapshots, parsed = staging.snapshots, []
+    row_counts, counted = reports.row_counts, []
+
+    def parsing(raw, entity):
+        parsed.extend(tuples(raw.where("batch_id = 'run of 2025-06-01'"), "record_id"))
+        return snapshots(raw, entity)
+
+    def counting(warehouse, relations, name):
+        counted.extend(each.name for each in relations if each.layer != "raw")
+        return row_counts(warehouse, relations, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(staging, "snapshots", parsing)
+        patch.setattr(reports, "row_counts", counting)
+        report = daily_release(spark, data_dir, target=folder.path)
+
+    warehouse = Warehouse(folder)
+    staged = warehouse.table("stg_issues")
+    titles = {"1": "listed", "2": "stored", "3": None, "4": "ahead", "5": "listed", "6": "listed"}
+    assert tuples(staged, "record_id", "title") == list(titles.items())
+    whole = staging.stage(warehouse.sources().read(ISSUES), ISSUES)
+    assert not differences(staged, whole.select(*staged.columns))
+    assert {"passed", "failed", "skipped"} == {status for (status,) in tuples(report, "status")}
+    for name, rows_after in tuples(report, "relation_name", "rows_after"):
+        assert rows_after == warehouse.table(name).count(), name
+    assert parsed == [("1",), ("2",), ("2",), ("3",)]
+    assert len(counted) == len(set(counted))
+
+
+def test_a_view_is_reported_with_the_rows_of_its_table(spark, released):
+    results = Warehouse.at(spark, released[1]).audit_table("run_results").read()
+    assert tuples(results.where("startswith(relation_name, 'int_')")) == [
+        ("int_issues", "skipped", None, None),
+        ("int_pull_requests", "passed", 0, 2),
+    ]
+
+
+def test_rows_without_a_repository_refresh_only_the_whole_table(spark, data):
+    data_dir = data(
+        raw_issues=[row(item(1), "2026-03-01"), row(item(2), "2026-03-14", repo=None)],
+        repositories=[repository(1), repository(1), {**repository(2), "repo_id": None}],
+    )
+    ages = source_freshness(spark, data_dir)
+    assert tuples(ages.where("entity = 'issues'"), "repo_id", "status") == [
+        (None, "empty"),
+        (None, "pass"),
+        (1, "warn"),
+        (1, "warn"),
+    ]
+    assert tuples(ages.where("entity = 'commits'"), "status") == [("empty",)] * 4
+
+
 def test_the_dictionary_documents_a_built_warehouse_without_touching_it(spark, released):
     data_dir, target, _ = released
     before = files_below(target)

@@ -89,6 +89,26 @@ def test_kept_marks_are_reused_until_the_files_change_behind_them(spark, data):
     assert tuples(stored_totals(store, ISSUES)) == [(1, 3, "2025-03-03T00:00:00Z")]
 
 
+def test_a_load_adds_to_the_totals_without_counting_the_table_again(spark, data, monkeypatch):
+    listed = [item(2, updated_at="2025-02-02"), item(3, updated_at=None)]
+    stored = [row(item(1)), row(item(1)), {**row(item(4), repo=None), "loaded_at": None}]
+    data_dir = data(raw_issues=stored, api_pages=[page("issues", listed)])
+    store, pages, run = RawStore.at(spark, data_dir), read_pages(spark, data_dir), LoadRun()
+    rows_by_day, counted = RawStore.rows_by_day, []
+    monkeypatch.setattr(RawStore, "rows_by_day", lambda *a: counted.append(a) or rows_by_day(*a))
+
+    def totals_after(run):
+        return tuples(load_pages(pages, store, run, START, [ISSUES])[ISSUES].after)
+
+    totals = [(None, 1, "2025-01-01T00:00:00Z"), (1, 4, "2025-02-02T00:00:00Z")]
+    assert totals_after(run) == totals
+    assert len(counted) == 1
+    assert VersionedTable(store.root / "marks" / "issues").notes() == store.rows_by_day(ISSUES)
+    # A retried run appends nothing. Another run of the same day stores the undated issue again.
+    assert totals_after(run) == totals
+    assert totals_after(LoadRun(run.loaded_at)) == [totals[0], (1, 5, "2025-02-02T00:00:00Z")]
+
+
 def test_a_file_that_arrives_during_a_run_is_not_lost_to_the_marks(spark, data, monkeypatch):
     data_dir = data(raw_issues=[row(item(1))])
     store, replace = RawStore.at(spark, data_dir), VersionedTable.replace

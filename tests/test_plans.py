@@ -7,7 +7,7 @@ import re
 import pytest
 
 from repo_pulse.analytics import queries as analytics
-from repo_pulse.entities import ISSUES
+from repo_pulse.entities import ENTITIES, ISSUES
 from repo_pulse.ingest import queries as ingest
 from repo_pulse.models import kpis, staging
 from repo_pulse.models import queries as models
@@ -69,6 +69,11 @@ def test_freshness_reads_no_payloads(spark, messy_dir):
     assert "data:string" not in plan_of(quality.source_freshness(spark, messy_dir))
 
 
+def test_freshness_scans_each_raw_table_once(spark, messy_dir):
+    ages = quality.source_freshness(spark, messy_dir)
+    assert operators_run(ages).count("Scan parquet") == len(ENTITIES) + 1
+
+
 def test_a_record_with_most_of_the_rows_shuffles_one_row_per_task(spark):
     raw = spark.range(0, 40_000, numPartitions=4).selectExpr(
         "if(id = 0, 'other', 'hot') AS record_id",
