@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import islice
 
@@ -88,23 +88,23 @@ class VersionedTable:
         in_use = self.version().folders
         return [(self._data / name).path for name in self._data.names() if name not in in_use]
 
-    def read(self, version: Version | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        version: Version | None = None,
+        near: DataFrame | None = None,
+        pick: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The table as it is now, or in a version. Later writes do not change the result.
 
         With ``near``, buckets that cannot hold any key of those rows are left unread.
+        ``pick`` selects rows by key columns alone, as a semi join does. That is cheaper than
+        selecting afterwards: every file is scanned once, and only picked rows meet their changes.
         """
-        version = version or self.version()
-        paths, buckets = self.paths(version), "*"
+        version, buckets = version or self.version(), "*"
         if version.buckets and near is not None:
             touched = near.select(self._bucket(version)).distinct().collect()
-            buckets = f"{{{','.join(str(row[0]) for row in touched) or 'none'}}}"
-        rows = self._scan(version, version.schema, paths[:1], buckets)
-        if len(paths) <= 1:
-            return rows
-        changes = self._changes(version, buckets)
-        untouched = rows.join(changes, self.key, "left_anti").selectExpr(*rows.columns)
-        latest = self._latest(changes) if len(paths) > 2 else changes
-        return untouched.union(latest.where("NOT _deleted").selectExpr(*rows.columns))
+            buckets = _any_of(str(row[0]) for row in touched)
+        return self._picked(version, buckets, pick) if pick else self._rows(version, buckets)
 
     def as_sql(self, version: Version) -> str:
         """``read`` as a query for a catalog view, for a version with changes and no buckets."""
@@ -119,11 +119,22 @@ class VersionedTable:
             " WHERE _rank = 1 AND NOT _deleted"
         )
 
-    def read_upsert(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The buckets that an upsert touched as it found them, and the rows that it was given."""
+    def read_upsert(self, label: str, only_replaced: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The buckets that an upsert touched as it found them, and the rows that it was given.
+
+        With ``only_replaced``, the first holds just the keys of the second.
+        """
         version = self.version(label)
         given = self.read(replace(version, folders=version.folders[-1:]))
-        return self.read(replace(version, folders=version.folders[:-1]), near=given), given
+        before = replace(version, folders=version.folders[:-1])
+        if not before.folders:
+            return given.limit(0), given
+        written = Location(self.spark, self.paths(version)[-1]).names("bucket=*")
+        buckets = _any_of(name.removeprefix("bucket=") for name in written)
+        if only_replaced:
+            found = self._picked(before, buckets, lambda rows: rows.join(given, self.key, "semi"))
+            return found, given
+        return self._rows(before, buckets), given
 
     def replace(
         self,
@@ -183,12 +194,37 @@ class VersionedTable:
             paths = [f"{path}/{files}" for path in paths if Location(self.spark, path).holds(files)]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _rows(self, version: Version, buckets: str) -> DataFrame:
+        paths = self.paths(version)
+        rows = self._scan(version, version.schema, paths[:1], buckets)
+        if len(paths) <= 1:
+            return rows
+        changes = self._changes(version, buckets)
+        untouched = rows.join(changes, self.key, "left_anti").selectExpr(*rows.columns)
+        latest = self._latest(changes) if len(paths) > 2 else changes
+        return untouched.union(latest.where("NOT _deleted").selectExpr(*rows.columns))
+
+    def _picked(
+        self, version: Version, buckets: str, pick: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        paths, columns = self.paths(version), version.schema.names
+        schema = StructType(version.schema.fields + CHANGE_FIELDS)
+        rows = pick(self._scan(version, schema, paths, buckets))
+        if len(paths) <= 1:
+            return rows.selectExpr(*columns)
+        # Rows of the full copy have no ``_change``. As in a join, none with a null key is replaced.
+        has_null_key = " OR ".join(f"{name} IS NULL" for name in self.key)
+        is_unmatched = F.expr(f"_change IS NULL AND ({has_null_key})")
+        # After a join on a part of the key, this spreads the rows of a very frequent value again.
+        latest = self._latest(rows.repartition(*self.key), is_unmatched)
+        return latest.where("_deleted IS NOT TRUE").selectExpr(*columns)
+
     def _changes(self, version: Version, buckets: str) -> DataFrame:
         schema = StructType(version.schema.fields + CHANGE_FIELDS)
         return self._scan(version, schema, self.paths(version)[1:], buckets)
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_change")))
+    def _latest(self, changes: DataFrame, *apart: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*self.key, *apart).orderBy(F.desc("_change")))
         return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
     def _writes(self) -> int:
@@ -222,5 +258,9 @@ class VersionedTable:
         self._log.add_text(_entry_name(self._writes()), json.dumps(entry))
 
 
+def _any_of(buckets: Iterable[str]) -> str:
+    return f"{{{','.join(buckets) or 'none'}}}"
+
+
 def _entry_name(number: int) -> str:
     return f"{number:0{NUMBER_WIDTH}}.json"

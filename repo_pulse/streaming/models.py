@@ -21,7 +21,7 @@ from repo_pulse.functions.payload import time, with_fields
 from repo_pulse.functions.periods import period_start, utc_date
 from repo_pulse.models import history, intermediate, marts, staging
 from repo_pulse.models.catalog import STAGED
-from repo_pulse.operators.frames import cached, join_totals, stacked, union_all
+from repo_pulse.operators.frames import cached, join_totals, union_all
 from repo_pulse.settings import Settings
 from repo_pulse.sources.storage import Location
 from repo_pulse.sources.tables import Feed
@@ -114,9 +114,9 @@ def contributors(
 ) -> StreamJob:
     """Keep the contributor dimension current, from the streams of commits and pull requests.
 
-    Earliest times and latest logins cannot be taken back. So the accounts that a batch's
-    records have, or had before, are worked out again from their contributions, which are also
-    stored by account for that.
+    Earliest times and latest logins cannot be taken back. So the accounts that a batch's new or
+    changed contributions have, or had before, are worked out again from all their contributions,
+    which are also stored by account for that.
     """
     record, credit = ["record_id", "entity"], ["author_id", "record_id", "entity"]
     columns = ["author_login", "is_bot", "contributed_at"]
@@ -128,20 +128,25 @@ def contributors(
         typed = (staging.snapshots(read(each.table), each) for each in (COMMITS, PULL_REQUESTS))
         return intermediate.contributions(*typed, extra=["loaded_at", "updated_at", "data"])
 
-    def credits(before: DataFrame, seen: DataFrame) -> DataFrame:
-        lost = before.join(seen, record, "left_semi").join(seen, credit, "left_anti")
-        changes = stacked("change", {"given": seen, "lost": lost}).where("author_id IS NOT NULL")
-        return changes.select(*credit, *columns, "change")
+    def credits(replaced: DataFrame, seen: DataFrame) -> DataFrame:
+        contribution = F.struct("author_id", *columns)
+        earlier = replaced.select(*record, contribution.alias("was"))
+        changed = seen.join(earlier, record, "left").where(~contribution.eqNullSafe(F.col("was")))
+        sides = "stack(2, author_id, 'given', nullif(was.author_id, author_id), 'lost')"
+        changes = changed.selectExpr(*record, *columns, f"{sides} AS (author_id, change)")
+        return changes.where("author_id IS NOT NULL").select(*credit, *columns, "change")
 
     def accounts(touched: DataFrame) -> DataFrame:
-        kept = join_totals(by_account.read(near=touched), touched, "author_id", "semi")
+        kept = by_account.read(
+            near=touched, pick=lambda rows: join_totals(rows, touched, "author_id", "semi")
+        )
         # An account that has lost its last contribution still needs a row, to be deleted by.
         rows = union_all([kept, touched])
         return intermediate.accounts(rows, F.count("record_id").alias("contributions"))
 
     def apply(batch: DataFrame, label: str) -> None:
         current.take(batch, label)
-        with cached(credits(*by_record.read_upsert(label))) as changes:
+        with cached(credits(*by_record.read_upsert(label, only_replaced=True))) as changes:
             upsert_once(by_account, changes, label, delete_where="change = 'lost'")
             changed = accounts(changes.select("author_id").distinct())
             upsert_once(dimension, changed, label, delete_where="contributions = 0")

@@ -44,7 +44,9 @@ class CurrentRecords:
             if not self.table.exists():
                 self.table.upsert(arrived, label)
                 return
-            stored = self.table.read(near=arrived).join(arrived, self.table.key, "semi")
+            stored = self.table.read(
+                near=arrived, pick=lambda rows: rows.join(arrived, self.table.key, "semi")
+            )
             with cached(self._contenders(arrived.unionByName(stored))) as contenders:
                 self.table.upsert(self._winners(contenders), label)
 

@@ -17,6 +17,7 @@ from repo_pulse.quality import queries as quality
 from repo_pulse.quality.data_tests import run_tests
 from repo_pulse.settings import PINNED
 from repo_pulse.sources.raw_store import RawStore
+from repo_pulse.sources.versioned import VersionedTable
 from tests.support import plan_of
 
 # Queries that write nothing, with the number of raw tables whose payloads they need.
@@ -108,6 +109,26 @@ def test_a_hot_key_is_split_when_it_meets_its_totals(spark, configure):
     assert "skew=true" in operators_run(join_totals(rows, totals, "key", "left"))
 
 
+def test_a_busy_account_is_split_when_its_upserted_rows_are_looked_up(spark, folder, configure):
+    table = VersionedTable(folder, ["account", "id"], buckets=2)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS account", "id")
+    for step in range(3):
+        table.upsert(rows, f"step_{step}")
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+            "spark.sql.shuffle.partitions": "40",
+        }
+    )
+    wanted = rows.select("account").distinct()
+    found = table.read(near=wanted, pick=lambda kept: join_totals(kept, wanted, "account", "semi"))
+    assert "skew=true" in operators_run(found)
+    assert found.count() == 30_000
+
+
 def test_kpi_periods_reach_the_scan_of_a_published_fact(spark, messy_dir):
     plan = plan_of(kpis.cycle_time(models.fact_pull_requests(spark, messy_dir), PINNED))
     assert "GreaterThanOrEqual(merged_at" in plan

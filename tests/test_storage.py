@@ -13,7 +13,7 @@ from repo_pulse.sources import versioned
 from repo_pulse.sources.storage import Location, shared_folder
 from repo_pulse.sources.tables import small_table
 from repo_pulse.sources.versioned import VersionedTable
-from tests.support import files_below, tuples
+from tests.support import files_below, plan_of, tuples
 
 
 def pairs(spark, values: dict):
@@ -41,6 +41,30 @@ def test_an_upsert_can_be_looked_at_later(spark, folder):
     assert list(map(tuples, table.read_upsert("second"))) == [[(1, 1), (2, 1)], [(2, 2)]]
 
 
+def test_picked_rows_are_scanned_once_and_agree_with_the_whole_table(spark, folder):
+    table = VersionedTable(folder, ["key"], buckets=2)
+    changes = [{1: 1, 2: 1, 3: 1, 4: 1, None: 1}, {2: 0, 3: 0, None: 2}, {3: None, 5: 3, None: 3}]
+    for step, change in enumerate(changes):
+        table.upsert(pairs(spark, change), f"step_{step}", delete_where="value = 0")
+    picked = table.read(pick=lambda rows: rows.where("key IS DISTINCT FROM 4"))
+    assert tuples(picked) == [(None, 1), (None, 3), (1, 1), (3, None), (5, 3)]
+    assert tuples(picked) == tuples(table.read().where("key IS DISTINCT FROM 4"))
+    assert plan_of(picked).count(") Scan parquet") == 1
+
+
+def test_the_buckets_of_an_upsert_are_found_without_reading_it(spark, folder, monkeypatch):
+    table, first = VersionedTable(folder, ["key"], buckets=4), dict.fromkeys(range(40), 1)
+    for label, change in [("first", first), ("second", {7: 2}), ("nothing", {})]:
+        table.upsert(pairs(spark, change), label)
+    monkeypatch.setattr(type(table.read()), "collect", lambda _: pytest.fail("ran a query"))
+    before, given = table.read_upsert("second")
+    assert len({Path(file).parent for file in before.inputFiles()}) == 1
+    assert (tuples(before.where("key = 7")), tuples(given)) == ([(7, 1)], [(7, 2)])
+    assert tuples(table.read_upsert("second", only_replaced=True)[0]) == [(7, 1)]
+    assert list(map(tuples, table.read_upsert("first"))) == [[], list(first.items())]
+    assert list(map(tuples, table.read_upsert("nothing"))) == [[], []]
+
+
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, folder):
     table = VersionedTable(folder, ["key"])
     table.replace(pairs(spark, {1: 1}))

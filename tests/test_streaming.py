@@ -96,6 +96,30 @@ def test_an_account_disappears_with_its_last_contribution(spark, data, folder):
     assert tuples(dimension, "author_id") == [("2",)]
 
 
+def test_only_contributions_that_differ_are_credited_again(spark, data, folder):
+    def load(loaded, **authors):
+        return [row(commit(sha, author=n and user(n)), loaded) for sha, n in authors.items()]
+
+    data_dir = data(raw_commits=load("2025-03-01", same=1, moved=2, lost=3, found=None, cut=4))
+    queries.stream_dim_contributors(spark, data_dir, folder.path)
+    # The payload that is cut off is made up for the test.
+    later = [row('{"sha": "cut"', "2025-04-01", record="cut")]
+    later += load("2025-04-01", same=1, moved=5, lost=None, found=6) * 2
+    add_file(data_dir, "raw_commits", later)
+    dimension = queries.stream_dim_contributors(spark, data_dir, folder.path)
+    assert not differences(dimension, stated("stream_dim_contributors", data_dir))
+    by_account = VersionedTable(folder / "contributions_by_account", ["author_id"])
+    assert tuples(by_account.read_upsert("batch_1")[1], "author_id", "record_id", "change") == [
+        ("2", "moved", "lost"),
+        ("3", "lost", "lost"),
+        ("4", "cut", "lost"),
+        ("5", "moved", "given"),
+        ("6", "found", "given"),
+    ]
+    add_file(data_dir, "raw_commits", later)
+    assert not differences(queries.stream_dim_contributors(spark, data_dir, folder.path), dimension)
+
+
 def test_a_late_snapshot_moves_a_transition(spark, data, folder):
     known = [item(1, draft=True, updated_at="2025-01-01"), item(1, updated_at="2025-01-09")]
     data_dir = data(raw_pull_requests=list(map(row, known)))
