@@ -10,7 +10,8 @@ from repo_pulse.operators.frames import stacked
 from repo_pulse.operators.snapshots import SNAPSHOT_ORDER, typed_snapshots
 
 # Equal for rows with the same payload and repository.
-CONTENT = "unhex(sha2(concat(repo_id, ':', data), 256))"
+CONTENT = "unhex(sha2(concat_ws(':', coalesce(string(repo_id), ''), data), 256))"
+IS_COMPLETE = "repo_id IS NOT NULL AND data IS NOT NULL"
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:
@@ -19,23 +20,38 @@ def without_repeats(raw: DataFrame) -> DataFrame:
     No task sorts a whole record. Within one load, equal rows are neighbours, so one of them
     stays. Across loads, only the first row of a load can repeat, namely the last of the load
     before.
+
+    ``raw`` is scanned and hashed once. Both sides of the join read the same shuffle, as long as
+    they need the same columns and rows from it.
     """
-    rows = raw.withColumn("content", F.expr(CONTENT))
     snapshot = ["record_id", "loaded_at", "content"]
-    copies = Window.partitionBy(*snapshot).orderBy("batch_id")
-    distinct = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return distinct.join(_carried_over(rows), snapshot, "left_anti").select(*raw.columns)
+    copies = Window.partitionBy(*snapshot).orderBy("batch_id", "updated_at")
+    distinct = _with_content(raw).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    kept = distinct.join(_carried_over(distinct), snapshot, "left_anti")
+    return kept.where(f"({IS_COMPLETE}) OR content IS NULL").select(*raw.columns)
+
+
+def _with_content(raw: DataFrame) -> DataFrame:
+    """Raw rows with their ``updated_at`` and ``content``.
+
+    A record's incomplete rows of one load count as copies of one another, under a null content.
+    Each comes a second time with its own content, only to hold its place in the order of the load.
+    """
+    typed = typed_snapshots(raw.withColumnRenamed("batch_id", "batch"), {})
+    content = F.expr(f"explode(if({IS_COMPLETE}, array({CONTENT}), array(NULL, {CONTENT})))")
+    return typed.withColumnRenamed("batch", "batch_id").withColumn("content", content)
 
 
 def _carried_over(rows: DataFrame) -> DataFrame:
     order = F.struct(*SNAPSHOT_ORDER)
     by_load = Window.partitionBy("record_id").orderBy("loaded_at")
     return (
-        typed_snapshots(rows, {})
-        .groupBy("record_id", "loaded_at")
+        rows.groupBy("record_id", "loaded_at")
         .agg(F.min_by("content", order).alias("content"), F.max_by("content", order).alias("last"))
-        .withColumn("before", F.lag("last").over(by_load))
-        .where("content = before")
+        .withColumn("before", F.lag(F.struct("record_id", "last")).over(by_load))
+        .where("content = before.last")
+        # With the row's own id, the join's null filter would reach the scan on this side alone.
+        .select("before.record_id", "loaded_at", "content")
     )
 
 

@@ -235,3 +235,31 @@ def test_compaction_changes_no_staged_row_and_is_done_after_once(spark, messy_di
         assert not differences(compaction.without_repeats(after), after)
     with pytest.raises(FileExistsError):
         queries.raw_snapshot_compaction(spark, messy_dir, messy_dir)
+
+
+def test_compaction_of_copies_returning_payloads_and_missing_values(spark, data):
+    # Made up for the test: single letters in place of payloads, by record and month of loading.
+    def loads(record, *payloads, **columns):
+        return [
+            {**row(letter, f"2025-0{month}-01", record=record), **columns}
+            for month, letters in enumerate(payloads, start=1)
+            for letter in letters
+        ]
+
+    rows = loads("returns", "aa", "ab", "b", "a") + loads("no id", "aa", "a", record_id=None)
+    rows += loads("no data", "aa", "a", data=None) + loads("no repo", "aa", "a", repo_id=None)
+    rows += loads("mixed", "ac", repo_id=None) + loads("mixed", "b", "b", "b")
+    rows += loads("both", "b", "b") + loads("both", "", "a", data=None)
+    rows += loads("both", "", "c", repo_id=None, batch_id="first")
+    raw = RawStore.at(spark, data(raw_issues=rows))
+    kept = compaction.without_repeats(raw.read(ISSUES))
+    months = F.expr("sort_array(collect_list(month(loaded_at)))")
+    assert dict(kept.groupBy("record_id").agg(months).collect()) == {
+        "returns": [1, 2, 4],
+        None: [1, 2],
+        "no data": [1, 2],
+        "no repo": [1, 2],
+        "mixed": [1, 1, 2],
+        "both": [1, 2, 2],
+    }
+    assert compaction.without_repeats(raw.read(COMMITS)).isEmpty()

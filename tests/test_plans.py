@@ -9,6 +9,7 @@ import pytest
 from repo_pulse.analytics import queries as analytics
 from repo_pulse.entities import ENTITIES, ISSUES
 from repo_pulse.ingest import queries as ingest
+from repo_pulse.ingest.compaction import without_repeats
 from repo_pulse.models import kpis, staging
 from repo_pulse.models import queries as models
 from repo_pulse.models.catalog import RAW_TESTS
@@ -18,6 +19,7 @@ from repo_pulse.quality.data_tests import run_tests
 from repo_pulse.settings import PINNED
 from repo_pulse.sources.raw_store import RawStore
 from repo_pulse.sources.versioned import VersionedTable
+from tests.builders import item, row
 from tests.support import plan_of
 
 # Queries that write nothing, with the number of raw tables whose payloads they need.
@@ -85,6 +87,14 @@ def test_a_record_with_most_of_the_rows_shuffles_one_row_per_task(spark):
     assert "rowCount=5)" in operators_run(staging.stage(raw, ISSUES))
 
 
+def test_compaction_scans_once_and_shuffles_one_copy_per_task(spark, data):
+    raw = RawStore.at(spark, data(raw_issues=[row(item(1)), row(item(1), "2025-07-01")] * 500))
+    kept = without_repeats(raw.read(ISSUES))
+    tree = operators_run(kept)
+    assert (tree.count("Scan parquet"), tree.count("ReusedExchange")) == (1, 1)
+    assert set(re.findall(r"rowCount=([^)]+)", tree)) == {"1", "2"}
+
+
 def test_raw_null_tests_leave_it_to_parquet_statistics(spark, messy_dir):
     report = run_tests("raw", RawStore.at(spark, messy_dir).read(ISSUES), RAW_TESTS)
     assert re.search(r"PushedFilters: \[Or.*IsNull\(data\)", plan_of(report))
